@@ -1,0 +1,156 @@
+"""Loading and saving models.
+
+Models come either from a weight table, which holds all tensors as ``<model>.<tensor>`` rows, or from a
+self-contained folder::
+
+    manifest.json   the kind of model, its tensor shapes and its settings; written last
+    tensors/        Parquet: name, row_no, weights
+    embedding/      Parquet: word_id, word, vector (classifiers only)
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import asdict
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+
+from tonebridge.models.affine import AffineMap
+from tonebridge.models.classifier import Classifier, InvalidModelError
+from tonebridge.models.networks import Network, Tensors
+from tonebridge.operators.encoding import MAX_ENGLISH_TOKENS
+from tonebridge.operators.vocabulary import CHINESE_VOCABULARY_CAP, top_vocabulary, vector_dim
+from tonebridge.plans.arrays import contiguous, from_matrix
+from tonebridge.plans.workspace import materialize
+from tonebridge.sources.files import read_json, write_json
+from tonebridge.sources.tables import VECTORS
+
+MANIFEST = "manifest.json"
+TENSOR_ROWS = "name string, row_no bigint, weights array<double>"
+# A weight table does not record this, but its stacked model was trained on sequences of this length.
+STORED_STACKED_LENGTH = 98
+
+
+class WeightTable:
+    """The three models of a ``model_weights`` table. Its size is that of the networks, whatever the corpus."""
+
+    def __init__(self, model_weights: DataFrame) -> None:
+        rows = model_weights.toArrow()
+        self._tensors = {
+            name.as_py(): _reshape(name.as_py(), weights.values.to_numpy(zero_copy_only=False), shape.as_py())
+            for name, shape, weights in zip(rows["name"], rows["shape"], rows["weights"])
+        }
+
+    def map(self) -> AffineMap:
+        return AffineMap(self._tensor("map.w"), self._tensor("map.b"))
+
+    def bilstm(self, english_vectors: DataFrame) -> Classifier:
+        network = Network(self._width("bilstm.fwd.w"), self._width("bilstm.fwd.u"))
+        return _checked(Classifier(network, self._part("bilstm"), english_vectors, MAX_ENGLISH_TOKENS))
+
+    def stacked(self, chinese_vectors: DataFrame) -> Classifier:
+        network = Network(*(self._width(f"stacked.{name}") for name in ("fwd.w", "fwd.u", "top.u")))
+        vectors = top_vocabulary(chinese_vectors, CHINESE_VOCABULARY_CAP)
+        tensors = self._part("stacked")
+        return _checked(Classifier(network, tensors, vectors, STORED_STACKED_LENGTH, CHINESE_VOCABULARY_CAP))
+
+    def _tensor(self, name: str) -> np.ndarray:
+        if name not in self._tensors:
+            raise InvalidModelError(f"tensor {name} is missing")
+        return self._tensors[name]
+
+    def _width(self, name: str) -> int:
+        return self._tensor(name).shape[-1]
+
+    def _part(self, model: str) -> Tensors:
+        prefix = f"{model}."
+        return {name.removeprefix(prefix): tensor for name, tensor in self._tensors.items() if name.startswith(prefix)}
+
+
+def save_map(spark: SparkSession, mapping: AffineMap, path: str) -> None:
+    """Write the map to its own folder, replacing the model that is there."""
+    manifest = {"kind": "map", "input_dim": mapping.input_dim, "output_dim": mapping.output_dim}
+    _save(spark, path, manifest, {"w": mapping.weights, "b": mapping.bias})
+
+
+def load_map(spark: SparkSession, path: str) -> AffineMap:
+    _, tensors = _load(spark, path, ("map",))
+    return AffineMap(tensors["w"], tensors["b"])
+
+
+def save_classifier(model: Classifier, path: str) -> None:
+    """Write the classifier with its word vectors to its own folder, replacing the model that is there."""
+    manifest = {"kind": model.network.kind, "network": asdict(model.network), "length": model.length, "cap": model.cap}
+    _save(model.vectors.sparkSession, path, manifest, model.tensors, model.vectors.select("word_id", "word", "vector"))
+
+
+def load_classifier(spark: SparkSession, path: str, kind: str | None = None) -> Classifier:
+    """The classifier saved at ``path``, which must be of the given ``kind`` if one is named."""
+    manifest, tensors = _load(spark, path, (kind,) if kind else ("bilstm", "stacked"))
+    vectors = spark.read.schema(VECTORS).parquet(f"{path}/embedding")
+    return _checked(Classifier(Network(**manifest["network"]), tensors, vectors, manifest["length"], manifest["cap"]))
+
+
+def tensor_rows(spark: SparkSession, tensors: Tensors) -> DataFrame:
+    """One row per matrix row; a one-dimensional tensor is its row 0."""
+    matrices = {name: np.atleast_2d(tensor).astype(np.float64) for name, tensor in tensors.items()}
+    rows = pa.concat_tables(
+        pa.table({"name": pa.repeat(name, len(matrix)), "row_no": range(len(matrix)), "weights": from_matrix(matrix)})
+        for name, matrix in matrices.items()
+    )
+    return spark.createDataFrame(rows, TENSOR_ROWS)
+
+
+def write_tensors(spark: SparkSession, tensors: Tensors, path: str) -> None:
+    tensor_rows(spark, tensors).write.parquet(path, mode="overwrite")
+
+
+def read_tensors(spark: SparkSession, path: str, shapes: dict[str, tuple[int, ...]]) -> Tensors:
+    """The tensors that ``write_tensors`` wrote, each checked against its shape."""
+    rows = spark.read.schema(TENSOR_ROWS).parquet(path).toArrow().sort_by("row_no")
+    tensors = {}
+    for name, shape in shapes.items():
+        own = rows.filter(pc.equal(rows["name"], name))
+        if not own.num_rows:
+            raise InvalidModelError(f"tensor {name} is missing from {path}")
+        tensors[name] = _reshape(name, contiguous(own["weights"]).flatten().to_numpy(zero_copy_only=False), shape)
+        if own["row_no"].to_pylist() != list(range(len(np.atleast_2d(tensors[name])))):
+            raise InvalidModelError(f"the rows of tensor {name} do not match its shape {tuple(shape)}")
+    return tensors
+
+
+def _save(spark: SparkSession, path: str, manifest: dict, tensors: Tensors, vectors: DataFrame | None = None) -> None:
+    if read_json(spark, f"{path}/{MANIFEST}") is not None:
+        # The vectors may be those of the model that is being replaced, which must not look complete meanwhile.
+        vectors = None if vectors is None else materialize(vectors)
+        write_json(spark, f"{path}/{MANIFEST}", {"kind": "unfinished"})
+    write_tensors(spark, tensors, f"{path}/tensors")
+    if vectors is not None:
+        vectors.write.parquet(f"{path}/embedding", mode="overwrite")
+    shapes = {name: tensor.shape for name, tensor in tensors.items()}
+    write_json(spark, f"{path}/{MANIFEST}", manifest | {"shapes": shapes})
+
+
+def _load(spark: SparkSession, path: str, kinds: tuple[str, ...]) -> tuple[dict, Tensors]:
+    manifest = read_json(spark, f"{path}/{MANIFEST}")
+    if manifest is None:
+        raise InvalidModelError(f"there is no saved model at {path}")
+    if manifest["kind"] not in kinds:
+        raise InvalidModelError(f"the model at {path} is {manifest['kind']}, expected {' or '.join(kinds)}")
+    return manifest, read_tensors(spark, f"{path}/tensors", manifest["shapes"])
+
+
+def _reshape(name: str, values: np.ndarray, shape: list[int]) -> np.ndarray:
+    if values.size != math.prod(shape):
+        raise InvalidModelError(f"tensor {name} has {values.size} values, which disagrees with its shape {tuple(shape)}")
+    return values.astype(np.float64).reshape(shape)
+
+
+def _checked(model: Classifier) -> Classifier:
+    expected = model.network.input_dim
+    if (found := vector_dim(model.vectors, default=expected)) != expected:
+        raise InvalidModelError(f"the network reads vectors of length {expected}, but the word vectors have {found}")
+    return model

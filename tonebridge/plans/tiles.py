@@ -1,0 +1,47 @@
+"""Block-matrix layout for comparing two vector tables, neither of which need fit in one place.
+
+Each side is hashed into blocks, and one task multiplies one block of each. The pairs exist only inside
+that matrix product: a task emits a few winners per row, so the shuffles stay small next to the work.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_BLOCK_ROWS = 24_576
+MIN_BLOCK_ROWS = 1_024
+
+
+def grid_shape(n_left: int, n_right: int, tasks: int = 1) -> tuple[int, int]:
+    """Into how many blocks to cut each side: enough to bound a task's memory, and to make ``tasks`` tiles."""
+    left, right = (max(1, math.ceil(n / MAX_BLOCK_ROWS)) for n in (n_left, n_right))
+    while left * right < tasks and max(n_left / left, n_right / right) >= 2 * MIN_BLOCK_ROWS:
+        left, right = (2 * left, right) if n_left / left >= n_right / right else (left, 2 * right)
+    return left, right
+
+
+def over_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    grid: tuple[Column, Column, Column],
+    n_tiles: int,
+    task: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Run ``task`` on each tile. For any row, ``grid`` gives its grid's two block counts and first tile number."""
+    left_blocks, right_blocks, first_tile = grid
+    row_start = first_tile + F.pmod(F.hash(key), left_blocks) * right_blocks
+    column_start = first_tile + F.pmod(F.hash(key), right_blocks)
+    along_row = F.sequence(row_start, row_start + right_blocks - 1)
+    down_column = F.sequence(column_start, column_start + (left_blocks - 1) * right_blocks, right_blocks)
+    left_tiles, right_tiles = (
+        side.toDF(*side.columns).withColumn("tile", F.explode(tiles)).repartitionById(n_tiles, "tile").groupBy("tile")
+        for side, tiles in ((left, along_row), (right, down_column))
+    )
+    return left_tiles.cogroup(right_tiles).applyInArrow(task, schema)

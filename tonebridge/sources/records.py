@@ -1,0 +1,72 @@
+"""What all file readers share: file names, record numbers and the quarantine of broken lines."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
+
+from tonebridge.plans.lookup import lookup_join
+from tonebridge.plans.ordering import with_position
+from tonebridge.plans.workspace import materialize
+from tonebridge.sources.tables import write_table
+
+
+def file_name() -> Column:
+    """Over a file scan: the name of the record's file. Spark reports it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def origin() -> Column:
+    """Over a file scan: where the record came from, as ``number_records`` needs it."""
+    return F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("sequence"),
+    ).alias("origin")
+
+
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str, *extra: Column) -> DataFrame:
+    """``file_name`` and ``line`` of plain or compressed text files. Only LF or CRLF ends a line."""
+    text = F.col("value")
+    without_cr = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    line = F.when(text.endswith("\r"), without_cr).otherwise(text)
+    return reader.text(path, lineSep="\n").select(file_name(), line.alias("line"), *extra)
+
+
+def number_records(records: DataFrame, name: str, per_file: bool = False) -> DataFrame:
+    """Replace the ``origin`` column by a number from 0 that rises in file order.
+
+    Files follow one another by path, or with ``per_file`` each starts again. Records that were filtered
+    out inside a split leave gaps. Only the sizes of the splits are shuffled.
+    """
+    records = materialize(records).withColumns(
+        {"_split": F.concat_ws(" ", "origin.split", "origin.file"), "_sequence": F.col("origin.sequence")}
+    )
+    splits = records.groupBy("_split", "origin.file", "origin.split").agg(
+        F.min("_sequence").alias("first"), (F.max("_sequence") - F.min("_sequence") + 1).alias("size")
+    )
+    if per_file:
+        so_far = F.sum("size").over(Window.partitionBy("file").orderBy("split"))
+        splits = splits.withColumn("position", so_far - F.col("size"))
+    else:
+        splits = with_position(splits, ["file", "split"], span="size")
+    shifts = materialize(splits.select("_split", (F.col("position") - F.col("first")).alias("_shift")))
+    return (
+        lookup_join(records, shifts, "_split", salt_by="_sequence")
+        .withColumn(name, F.col("_sequence") + F.col("_shift"))
+        .drop("origin", "_split", "_sequence", "_shift")
+    )
+
+
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    """The file name and raw text of each line that a parser set aside in ``bad_line``."""
+    return parsed.where(F.col("bad_line").isNotNull()).select("file_name", F.col("bad_line").alias("raw_text"))
+
+
+def ingest(parsed: DataFrame, output: str) -> DataFrame:
+    """Parse once into ``output/records``, copy the bad lines to ``output/quarantine``, and return the records."""
+    records = write_table(parsed, f"{output}/records")
+    write_table(bad_lines(records), f"{output}/quarantine")
+    return records
