@@ -17,8 +17,8 @@ from tonebridge.plans.workspace import materialize
 
 # How many partitions' triangular factors one task merges.
 FAN_IN = 16
-# Singular values below this share of the largest are rounding noise, not directions that the pairs span.
-RANK_TOLERANCE = 1e-11
+# Singular values and coefficients below this share of the largest are floating-point noise.
+NOISE_LEVEL = 1e-12
 
 
 @dataclass(frozen=True, eq=False)
@@ -75,7 +75,9 @@ def fit_affine(pairs: DataFrame, input_dim: int, output_dim: int, ridge: float =
 
     penalty = math.sqrt(ridge) * np.eye(input_dim, width)
     system = np.vstack([to_matrix(factors.toArrow()["equation"], width), penalty])
-    solution = np.linalg.lstsq(system[:, :unknowns], system[:, unknowns:], rcond=RANK_TOLERANCE)[0]
+    solution = np.linalg.lstsq(system[:, :unknowns], system[:, unknowns:], rcond=NOISE_LEVEL)[0]
+    # A coefficient that is zero but for noise must be zero, or a zero vector would be mapped to a direction.
+    solution[np.abs(solution) < NOISE_LEVEL * np.abs(solution).max()] = 0
     return AffineMap(np.ascontiguousarray(solution[:-1].T), solution[-1].copy())
 
 

@@ -54,6 +54,8 @@ def sum_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """The distinct keys in ascending order, and the sum of the matrix rows under each."""
     order = np.argsort(keys, kind="stable")
     distinct, starts, counts = np.unique(keys[order], return_index=True, return_counts=True)
+    if len(distinct) == len(keys):
+        return distinct, rows[order]
     sums = np.empty((len(distinct), rows.shape[1]), rows.dtype)
     # Keys with equally many rows form one rectangular block, which NumPy sums at memory speed.
     for count in np.unique(counts):

@@ -57,7 +57,7 @@ def drop_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 DROP_NULL_COLUMNS_SQL = """
 WITH counts AS (
     SELECT count(*) - count(COLUMNS(*)) AS "\\0"
-    FROM (SELECT * REPLACE (nullif(overall, 'NaN'::DOUBLE) AS overall) FROM en_reviews)
+    FROM (SELECT * REPLACE (if(isnan(overall), NULL, overall) AS overall) FROM en_reviews)
 )
 SELECT *, n_missing = 0 AS kept FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME column_name VALUE n_missing)
 """
@@ -149,7 +149,7 @@ def select_rename(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SELECT_RENAME_SQL = """
-SELECT review_id, product_id, review_text AS text, nullif(overall, 'NaN'::DOUBLE) AS rating, summary FROM en_reviews
+SELECT review_id, product_id, review_text AS text, if(isnan(overall), NULL, overall) AS rating, summary FROM en_reviews
 """
 
 
@@ -160,7 +160,7 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNION_ALL_SQL = f"""
-SELECT 'zh' AS lang, review_id, product_id, content AS text, nullif(score, 'NaN'::DOUBLE) AS rating, source_file
+SELECT 'zh' AS lang, review_id, product_id, content AS text, if(isnan(score), NULL, score) AS rating, source_file
 FROM zh_reviews
 UNION ALL BY NAME SELECT 'en' AS lang, * FROM ({SELECT_RENAME_SQL})
 """

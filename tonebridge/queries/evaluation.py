@@ -8,7 +8,7 @@ from tonebridge.functions.scores import decide, probability
 from tonebridge.operators import loss_curves, metrics
 from tonebridge.queries.dataset import Dataset
 
-_LOGITS_SQL = "SELECT DISTINCT eval_id, model_tag, review_id, nullif(logit, 'NaN'::DOUBLE) AS logit FROM eval_logits"
+_LOGITS_SQL = "SELECT DISTINCT eval_id, model_tag, review_id, if(isnan(logit), NULL, logit) AS logit FROM eval_logits"
 
 JUDGED_LOGITS_SQL = f"""
 SELECT model_tag, logit, (overall > 3)::INTEGER AS label, (logit > 0)::INTEGER AS prediction
@@ -16,7 +16,7 @@ FROM ({_LOGITS_SQL}) JOIN en_reviews USING (review_id)
 WHERE logit IS NOT NULL AND overall <> 3 AND NOT isnan(overall)
 """
 
-_LOSSES_SQL = "SELECT DISTINCT * REPLACE (nullif(loss, 'NaN'::DOUBLE) AS loss) FROM batch_losses"
+_LOSSES_SQL = "SELECT DISTINCT * REPLACE (if(isnan(loss), NULL, loss) AS loss) FROM batch_losses"
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
