@@ -5,7 +5,9 @@ import os
 import pytest
 
 from tests.support.awkward_tables import write_awkward_tables
+from tests.support.toy_corpus import write_toy_tables
 from tonebridge.plans.sizing import BROADCAST_SETTING
+from tonebridge.queries.dataset import Dataset
 from tonebridge.session import build_session
 
 pytest.register_assert_rewrite("tests.support.compare")
@@ -39,6 +41,18 @@ def data_dir(request, table_folder):
     return table_folder(request.param)
 
 
+@pytest.fixture
+def awkward(spark, table_folder):
+    return Dataset(spark, table_folder("awkward"))
+
+
+@pytest.fixture(scope="session")
+def toy(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("toy")
+    write_toy_tables(folder)
+    return Dataset(spark, folder)
+
+
 @pytest.fixture
 def setting(spark):
     """Sets session options for the length of one test."""

@@ -1,18 +1,12 @@
-"""All ready-made queries, found by looking through their modules."""
+"""All ready-made queries, and the SQL of those that have some."""
 
 from __future__ import annotations
 
-import importlib
 import inspect
-import pkgutil
 
-import tonebridge.queries
+from tonebridge.queries.catalog import all_queries
 
-QUERIES, SQL = {}, {}
-for _, module_name, _ in pkgutil.iter_modules(tonebridge.queries.__path__, "tonebridge.queries."):
-    module = importlib.import_module(module_name)
-    for name, function in inspect.getmembers(module, inspect.isfunction):
-        if function.__module__ == module_name and not name.startswith("_"):
-            QUERIES[name] = function
-            if hasattr(module, f"{name.upper()}_SQL"):
-                SQL[name] = getattr(module, f"{name.upper()}_SQL")
+QUERIES = all_queries()
+SQL = {
+    name: sql for name, query in QUERIES.items() if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", ""))
+}

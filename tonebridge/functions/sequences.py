@@ -1,4 +1,4 @@
-"""Cutting, padding and comparing arrays. A null array always stays null."""
+"""Cutting and padding arrays. A null array always stays null."""
 
 from __future__ import annotations
 
@@ -24,9 +24,3 @@ def pad_fixed(items: Column | str, length: int, padding: object = 0) -> Column:
 def pad_right(items: Column | str, length: Column, padding: object) -> Column:
     """The items, followed by as much padding as it takes to reach ``length``."""
     return F.concat(items, F.array_repeat(F.lit(padding), length - F.array_size(items)))
-
-
-def mean_squared_difference(left: Column | str, right: Column | str) -> Column:
-    """The squared difference of two vectors in double precision, averaged over their dimensions."""
-    differences = F.zip_with(left, right, lambda a, b: a.cast("double") - b.cast("double"))
-    return F.aggregate(differences, F.lit(0.0), lambda total, d: total + d * d) / F.array_size(right)

@@ -7,8 +7,10 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonebridge.sources.files import read_json, write_json
+from tonebridge.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +31,13 @@ def finish(output: str, rows: DataFrame, report: dict) -> JobResult:
     return JobResult(rows, report)
 
 
+def write_scores(scored: DataFrame, output: str) -> JobResult:
+    """Finish a scoring job: write the scores to ``output/scores`` and report how many are positive."""
+    scores = write_table(scored.select("review_id", "probability", "prediction"), f"{output}/scores")
+    counts = scores.agg(F.count("prediction").alias("n_scored"), F.count_if(scores.prediction == 1).alias("n_positive"))
+    return finish(output, scores, counts.first().asDict())
+
+
 def saved_report(spark: SparkSession, output: str) -> dict | None:
     """The report of the job that wrote to ``output``; None if it has not finished."""
     return read_json(spark, f"{output}/{REPORT_FILE}")

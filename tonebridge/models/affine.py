@@ -40,16 +40,31 @@ class AffineMap:
     def output_dim(self) -> int:
         return self.weights.shape[0]
 
+    @classmethod
+    def identity(cls, dim: int) -> AffineMap:
+        return cls(np.eye(dim), np.zeros(dim))
+
     def project(self, vector: Column | str) -> Column:
         """The mapped vector in double precision, at one matrix product per batch of rows."""
-        transposed, bias = self.weights.T.astype(np.float64), self.bias
 
         @F.arrow_udf("array<double>")
         def project(vectors: pa.Array) -> pa.Array:
-            return from_matrix(to_matrix(vectors, len(transposed)).astype(np.float64) @ transposed + bias)
+            return from_matrix(self._apply(vectors))
 
         return project(vector)
 
+    def squared_error(self, vector: Column | str, target: Column | str) -> Column:
+        """The squared difference between the mapped vector and the target, averaged over the dimensions."""
+
+        @F.arrow_udf("double")
+        def squared_error(vectors: pa.Array, targets: pa.Array) -> pa.Array:
+            return pa.array(np.square(self._apply(vectors) - to_matrix(targets, self.output_dim)).mean(axis=1))
+
+        return squared_error(vector, target)
+
+    def _apply(self, vectors: pa.Array) -> np.ndarray:
+        return to_matrix(vectors, self.input_dim).astype(np.float64) @ self.weights.T + self.bias
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per output dimension: out_dim, weights and bias."""
         out_dim = np.arange(self.output_dim, dtype=np.int32)

@@ -36,28 +36,35 @@ class Packing:
 
 
 def _recur(u: np.ndarray, inputs: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield (c, h) for each step's ``w.x + b``, which is overwritten with the activated gates."""
+    """Yield (c, h) for each step's ``w.x + b`` [rows, 4H], whose memory then holds the gates as [4, rows, H]."""
     units = u.shape[1]
     recurrent = np.ascontiguousarray(u.T)
-    # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so a single tanh activates all four gates.
-    scale = np.repeat(np.array([0.5, 0.5, 1.0, 0.5], u.dtype), units)
-    shift = 1 - scale
     c = h = None
-    for gates in inputs:
-        rows = len(gates)
+    for given in inputs:
+        rows = len(given)
         if h is None:
             c = h = np.zeros((rows, units), u.dtype)
-        gates += h[:rows] @ recurrent
-        gates *= scale
-        np.tanh(gates, out=gates)
-        gates *= scale
-        gates += shift
-        i, f, g, o = gates.reshape(rows, 4, units).swapaxes(0, 1)
-        c = f * c[:rows] + i * g
-        h = o * np.tanh(c)
+        total = h[:rows] @ recurrent
+        total += given
+        gates = given.reshape(4, rows, units)
+        gates[:] = total.reshape(rows, 4, units).swapaxes(0, 1)
+        i, f, g, o = gates
+        _sigmoid_in_place(gates[:2])
+        _sigmoid_in_place(o)
+        c = f * c[:rows]
+        c += i * np.tanh(g, out=g)
+        h = np.tanh(c)
+        h *= o
         yield c, h
 
 
+def _sigmoid_in_place(values: np.ndarray) -> None:
+    values *= 0.5
+    np.tanh(values, out=values)
+    values *= 0.5
+    values += 0.5
+
+
 def final_states(u: np.ndarray, projected: np.ndarray, slots: np.ndarray, packing: Packing) -> np.ndarray:
     """Each sequence's last h, zeros for an empty one. Slot ``n`` has the input ``projected[slots[n]]``."""
     states = np.zeros((packing.rows, u.shape[1]), u.dtype)
@@ -82,23 +89,19 @@ def unroll(u: np.ndarray, gates: np.ndarray, packing: Packing) -> tuple[np.ndarr
         cells[step], states[step] = c, h
 
     def backpropagate(d_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        later = slice(len(gates) - len(packing.previous), None)
-        earlier_cells = np.zeros_like(cells)
-        earlier_cells[later] = cells[packing.previous]
         carried_h, carried_c = np.zeros((2, packing.rows, units), u.dtype)
-        for step in reversed(packing.steps):
+        for step, before in reversed(list(zip(packing.steps, [None, *packing.steps]))):
             rows = step.stop - step.start
-            i, f, g, o = gates[step].reshape(rows, 4, units).swapaxes(0, 1)
-            squashed = np.tanh(cells[step])
+            i, f, g, o = gates[step].reshape(4, rows, units)
+            squashed, c_before = np.tanh(cells[step]), cells[before][:rows] if before else 0
             through_o = (d_states[step] + carried_h[:rows]) * o
             d_c = carried_c[:rows] + through_o * (1 - squashed * squashed)
             through_i, through_f = d_c * i, d_c * f
-            # Each gate's activation is replaced by its gradient.
-            i[:], g[:] = through_i * g * (1 - i), through_i * (1 - g * g)
-            f[:] = through_f * earlier_cells[step] * (1 - f)
-            o[:] = through_o * squashed * (1 - o)
+            d_i, d_f = through_i * g * (1 - i), through_f * c_before * (1 - f)
+            d_g, d_o = through_i * (1 - g * g), through_o * squashed * (1 - o)
+            d_total = np.concatenate([d_i, d_f, d_g, d_o], axis=1, out=gates[step])
             carried_c[:rows] = through_f
-            carried_h[:rows] = gates[step] @ u
-        return gates, gates[later].T @ states[packing.previous]
+            np.matmul(d_total, u, out=carried_h[:rows])
+        return gates, gates[len(gates) - len(packing.previous) :].T @ states[packing.previous]
 
     return states, backpropagate

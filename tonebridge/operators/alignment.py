@@ -10,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonebridge.functions.sequences import mean_squared_difference
 from tonebridge.functions.text import split_white_space
 from tonebridge.models.affine import AffineMap, fit_affine
 from tonebridge.operators.lexicon import embed_lexicon, first_translations
@@ -36,17 +35,9 @@ def project_vectors(vectors: DataFrame, mapping: AffineMap) -> DataFrame:
     return vectors.withColumn("vector", mapping.project("vector"))
 
 
-def with_squared_error(pairs: DataFrame, mapping: AffineMap) -> DataFrame:
-    """Add ``squared_error``: the mean over dimensions of the squared miss of the mapped source vector."""
-    return pairs.withColumn("squared_error", mean_squared_difference(mapping.project("src_vector"), "tgt_vector"))
-
-
-def compare_maps(pairs: DataFrame, maps: dict[str, AffineMap | None]) -> DataFrame:
-    """map_name, n_pairs and mse for each map, from one pass. None stands for leaving the vectors as they are."""
-    errors = (
-        F.avg(mean_squared_difference(mapping.project("src_vector") if mapping else "src_vector", "tgt_vector"))
-        for mapping in maps.values()
-    )
+def compare_maps(pairs: DataFrame, maps: dict[str, AffineMap]) -> DataFrame:
+    """map_name, n_pairs and mse for each map, from one pass."""
+    errors = (F.avg(mapping.squared_error("src_vector", "tgt_vector")) for mapping in maps.values())
     totals = pairs.agg(F.count("*").alias("n_pairs"), *(error.alias(name) for name, error in zip(maps, errors)))
     return totals.unpivot("n_pairs", list(maps), "map_name", "mse").select("map_name", "n_pairs", "mse")
 

@@ -17,34 +17,34 @@ MAX_ENGLISH_TOKENS = 300
 
 
 def encode_tokens(
-    docs: DataFrame, id_col: str, vocabulary: DataFrame, specials: dict[str, int], max_tokens: int = MAX_ENGLISH_TOKENS
+    docs: DataFrame, vocabulary: DataFrame, specials: dict[str, int], max_tokens: int = MAX_ENGLISH_TOKENS
 ) -> DataFrame:
     """Replace ``tokens`` by ``ids``: the start marker, the first ``max_tokens`` tokens, and the end marker.
 
     ``vocabulary`` and ``specials`` are what ``add_special_tokens`` returns.
     """
-    heads = docs.withColumn("ids", truncate_head("tokens", max_tokens)).drop("tokens")
-    encoded = lookup_elements(heads, id_col, "ids", vocabulary.select("word", "word_id"), default=specials[UNKNOWN])
-    return encoded.withColumn("ids", enclose("ids", specials[START], specials[END]))
+    heads = docs.withColumn("tokens", truncate_head("tokens", max_tokens))
+    encoded = lookup_elements(heads, "tokens", vocabulary.select("word", "word_id"), "ids", specials[UNKNOWN])
+    return encoded.withColumn("ids", enclose("ids", specials[START], specials[END])).drop("tokens")
 
 
-def encode_capped(docs: DataFrame, id_col: str, vectors: DataFrame, cap: int) -> DataFrame:
+def encode_capped(docs: DataFrame, vectors: DataFrame, cap: int) -> DataFrame:
     """Replace ``tokens`` by ``ids``, with 0 for a word that is unknown or whose id is not below ``cap``."""
     word_ids = top_vocabulary(vectors, cap).select("word", "word_id")
-    return lookup_elements(docs.withColumnRenamed("tokens", "ids"), id_col, "ids", word_ids, default=0)
+    return lookup_elements(docs, "tokens", word_ids, "ids", default=0).drop("tokens")
 
 
-def decode_ids(docs: DataFrame, id_col: str, vectors: DataFrame) -> DataFrame:
+def decode_ids(docs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Replace ``ids`` by ``decoded``, their words without separator. Id 0, padding or unknown, becomes a space."""
     words = vectors.where(F.col("word_id") != 0).select("word_id", "word")
-    pieces = lookup_elements(docs.withColumnRenamed("ids", "decoded"), id_col, "decoded", words, default=" ")
-    return pieces.withColumn("decoded", F.array_join("decoded", ""))
+    pieces = lookup_elements(docs, "ids", words, "decoded", default=" ")
+    return pieces.withColumn("decoded", F.array_join("decoded", "")).drop("ids")
 
 
-def embed_sequence(docs: DataFrame, id_col: str, vectors: DataFrame) -> DataFrame:
+def embed_sequence(docs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Replace ``ids`` by their ``vectors``, with zeros for an id that has none."""
-    table, zeros = vectors.select("word_id", "vector"), [0.0] * vector_dim(vectors)
-    return lookup_elements(docs.withColumnRenamed("ids", "vectors"), id_col, "vectors", table, default=zeros)
+    zeros = [0.0] * vector_dim(vectors)
+    return lookup_elements(docs, "ids", vectors.select("word_id", "vector"), "vectors", zeros).drop("ids")
 
 
 def embed_mixed_script(

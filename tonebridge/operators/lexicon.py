@@ -9,6 +9,7 @@ from tonebridge.functions.text import first_gloss, is_filled
 from tonebridge.operators.corpus import union_all, union_tagged
 from tonebridge.plans.literals import literal_table
 from tonebridge.plans.lookup import lookup_join
+from tonebridge.plans.sizing import shuffle_width
 
 SOURCED_LEXICON_SCHEMA = "src_word string, tgt_word string, in_wordsim boolean, first_line_id bigint"
 
@@ -69,7 +70,9 @@ def _with_side(pairs: DataFrame, side: str, table: DataFrame, how: str) -> DataF
 
 def embed_lexicon(lexicon: DataFrame, source: DataFrame, target: DataFrame) -> DataFrame:
     """The pairs whose words both have a vector, with ``src_vector`` and ``tgt_vector`` added."""
-    pairs = _with_side(lexicon, "src", source.select("word", "vector"), "inner")
+    # Rows are about to grow a hundredfold, so they must not be left in partitions that were sized for words.
+    pairs = lexicon.repartition(shuffle_width(lexicon.sparkSession), "src_word", "tgt_word")
+    pairs = _with_side(pairs, "src", source.select("word", "vector"), "inner")
     pairs = _with_side(pairs, "tgt", target.select("word", "vector"), "inner")
     return pairs.select(*lexicon.columns, "src_vector", "tgt_vector")
 

@@ -24,13 +24,13 @@ from tonebridge.operators.metrics import with_decisions
 from tonebridge.operators.segmentation import Segmenter
 from tonebridge.operators.translation import borrow_vectors, check_dimensions, translate_words, vectors_or_zeros
 from tonebridge.operators.vocabulary import END, START, UNKNOWN, top_vocabulary
-from tonebridge.plans.arrays import contiguous, list_lengths, positions_in, spans, to_matrix
+from tonebridge.plans.arrays import contiguous, list_lengths, pieces, positions_in, spans, to_matrix
 from tonebridge.plans.literals import literal_table
 from tonebridge.plans.lookup import TaskLookup
 
 # Together these bound a task's working memory, however large the vocabulary is.
 TOKENS_PER_PROJECTION = 200_000
-SEQUENCES_PER_PASS = 128
+SEQUENCES_PER_PASS = 96
 
 _SCORE = StructField("_score", StructType().add("logit", DoubleType()).add("n_embedded", IntegerType()))
 
@@ -63,9 +63,9 @@ def _score_batch(sequences: pa.Array, table: tuple[pa.Array, np.ndarray], tensor
     starts = np.cumsum(lengths) - lengths
     found = positions_in(sequences.flatten(), keys)
     longest_first = np.argsort(-lengths, kind="stable")
-    _, group_starts = np.unique(np.cumsum(lengths[longest_first]) // TOKENS_PER_PROJECTION, return_index=True)
     logits = np.empty(len(sequences))
-    for group in np.split(longest_first, group_starts[1:]):
+    for piece in pieces(lengths[longest_first], TOKENS_PER_PROJECTION):
+        group = longest_first[piece]
         used = np.unique(found[spans(starts[group], lengths[group])])
         projected = project_words(tensors, vectors[used].astype(tensors["fwd.w"].dtype))
         for rows in np.array_split(group, len(group) // SEQUENCES_PER_PASS + 1):
@@ -89,7 +89,7 @@ class EnglishScorer:
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
         """Add logit, probability and prediction, which is 1 above one half."""
-        sequence = enclose(truncate_head(tokenize_words(text), self._model.length), START, END)
+        sequence = _marked(tokenize_words(text), self._model)
         return with_decisions(self._scorer.score(rows, sequence, self._model.tensors).drop("n_embedded"))
 
 
@@ -117,14 +117,21 @@ class TransferScorer:
     """Scores Chinese tokens with an English BiLSTM, each token borrowing the vector of its translation.
 
     ``vectors`` holds the Chinese ``word`` and the borrowed ``vector``. Other tokens keep their place as zeros.
+    Whole texts are read without markers, unless ``as_trained`` asks to cut and mark them like English ones.
     """
 
-    def __init__(self, model: Classifier, vectors: DataFrame) -> None:
-        self._model = model
-        self._scorer = SequenceScorer(vectors.select("word", "vector"), model.network.input_dim)
+    def __init__(self, model: Classifier, vectors: DataFrame, as_trained: bool = False) -> None:
+        vectors = vectors.select("word", "vector")
+        if as_trained:
+            is_marker = F.col("word").isin(START, END)
+            vectors = vectors.where(~is_marker).unionByName(model.vectors.where(is_marker).select("word", "vector"))
+        self._model, self._as_trained = model, as_trained
+        self._scorer = SequenceScorer(vectors, model.network.input_dim)
 
     @classmethod
-    def through_map(cls, model: Classifier, mapping: AffineMap, source: DataFrame, target: DataFrame) -> TransferScorer:
+    def through_map(
+        cls, model: Classifier, mapping: AffineMap, source: DataFrame, target: DataFrame, as_trained: bool = False
+    ) -> TransferScorer:
         """Translate each word of ``source`` into the word of ``target`` that is nearest to its mapped vector."""
         check_dimensions(source, target, mapping)
         if mapping.output_dim != model.network.input_dim:
@@ -132,9 +139,14 @@ class TransferScorer:
                 f"the map gives vectors of length {mapping.output_dim}, but the network reads {model.network.input_dim}"
             )
         borrowed = borrow_vectors(translate_words(source, target, mapping), target)
-        return cls(model, vectors_or_zeros(borrowed, mapping.output_dim))
+        return cls(model, vectors_or_zeros(borrowed, mapping.output_dim), as_trained)
 
     def score(self, rows: DataFrame, tokens: Column) -> DataFrame:
-        """Add n_tokens, n_embedded, logit, probability and prediction. The whole of ``tokens`` is read, unmarked."""
+        """Add n_tokens, n_embedded, logit, probability and prediction, which is 1 above one half."""
         counted = rows.withColumn("_tokens", tokens).withColumn("n_tokens", F.array_size("_tokens"))
-        return with_decisions(self._scorer.score(counted, F.col("_tokens"), self._model.tensors).drop("_tokens"))
+        sequence = _marked(F.col("_tokens"), self._model) if self._as_trained else F.col("_tokens")
+        return with_decisions(self._scorer.score(counted, sequence, self._model.tensors).drop("_tokens"))
+
+
+def _marked(tokens: Column, model: Classifier) -> Column:
+    return enclose(truncate_head(tokens, model.length), START, END)

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from tonebridge.functions.text import HAN, HAN_FIRST, HAN_LAST, strip_compact
-from tonebridge.plans.arrays import ArrowColumn, to_lists
+from tonebridge.plans.arrays import ArrowColumn, pieces, to_lists
 from tonebridge.plans.lookup import TaskLookup
 from tonebridge.plans.sizing import total_bytes
 
 TIE = 1e-9
+CHARACTERS_PER_PIECE = 50_000
 
 # One level of a trie: the sorted (parent node, character) keys, and ln(freq) of the words that end there.
 TrieLevel = tuple[np.ndarray, np.ndarray]
@@ -101,7 +102,7 @@ def _find_words(codes: np.ndarray, room: np.ndarray, trie: list[TrieLevel]) -> t
 def _best_word_lengths(codes: np.ndarray, room: np.ndarray, trie: list[TrieLevel], log_total: float) -> np.ndarray:
     """For each Han position, the length of the first word in the best split of the rest of its run."""
     starts, lengths, log_freq = _find_words(codes, room, trie)
-    order = np.argsort(room[starts], kind="stable")
+    order = np.argsort(room.astype(np.min_scalar_type(room.max(initial=0)))[starts], kind="stable")
     starts, lengths, gain = starts[order], lengths[order], log_freq[order] - log_total
     # The last cell of ``best`` stands for the end of a run.
     rest = np.where(lengths < room[starts], starts + lengths, len(codes))
@@ -117,6 +118,11 @@ def _best_word_lengths(codes: np.ndarray, room: np.ndarray, trie: list[TrieLevel
 
 
 def _segment_batch(texts: pa.Array, trie: list[TrieLevel], log_total: float) -> Iterator[pa.Array]:
+    for piece in pieces(pc.utf8_length(texts).fill_null(0).to_numpy(), CHARACTERS_PER_PIECE):
+        yield _segment(texts[piece], trie, log_total)
+
+
+def _segment(texts: pa.Array, trie: list[TrieLevel], log_total: float) -> pa.Array:
     joined, codes, offsets = _code_points(texts)
     is_han = (codes >= HAN_FIRST) & (codes <= HAN_LAST)
     is_alphanumeric = np.isin(codes, [code for code in range(128) if chr(code).isalnum()])
@@ -136,4 +142,4 @@ def _segment_batch(texts: pa.Array, trie: list[TrieLevel], log_total: float) ->
     utf8_bytes = 1 + (codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF)
     byte_bounds = np.concatenate([[0], np.cumsum(utf8_bytes)])[token_bounds].astype(np.int32)
     tokens = pa.StringArray.from_buffers(len(byte_bounds) - 1, pa.py_buffer(byte_bounds), pa.py_buffer(joined.encode()))
-    yield to_lists(tokens, np.diff(np.searchsorted(token_bounds, offsets)), texts.is_null())
+    return to_lists(tokens, np.diff(np.searchsorted(token_bounds, offsets)), texts.is_null())

@@ -47,18 +47,16 @@ def vectors_or_zeros(borrowed: DataFrame, dim: int) -> DataFrame:
     return borrowed.select("word", F.coalesce("vector", zeros).alias("vector"))
 
 
-def translate_tokens(docs: DataFrame, id_col: str, borrowed: DataFrame, dim: int) -> DataFrame:
+def translate_tokens(docs: DataFrame, borrowed: DataFrame, dim: int) -> DataFrame:
     """Replace ``tokens`` by ``words`` and ``vectors``. An untranslated token keeps its place as null and zeros."""
-    twice = docs.withColumnRenamed("tokens", "words").withColumn("vectors", F.col("words"))
-    worded = lookup_elements(twice, id_col, "words", borrowed.select("word", "tgt_word"))
-    return lookup_elements(worded, id_col, "vectors", vectors_or_zeros(borrowed, dim), default=[0.0] * dim)
+    worded = lookup_elements(docs, "tokens", borrowed.select("word", "tgt_word"), "words")
+    return lookup_elements(worded, "tokens", vectors_or_zeros(borrowed, dim), "vectors", [0.0] * dim).drop("tokens")
 
 
-def lookup_translation(docs: DataFrame, id_col: str, glossary: DataFrame) -> DataFrame:
+def lookup_translation(docs: DataFrame, glossary: DataFrame) -> DataFrame:
     """Replace ``tokens`` by ``translations``, null where the glossary has none, and count them in ``n_translated``."""
-    glosses = materialize(first_translations(glossary))
-    translated = lookup_elements(docs.withColumnRenamed("tokens", "translations"), id_col, "translations", glosses)
-    return translated.withColumn("n_translated", F.array_size(F.array_compact("translations")))
+    translated = lookup_elements(docs, "tokens", materialize(first_translations(glossary)), "translations")
+    return translated.withColumn("n_translated", F.array_size(F.array_compact("translations"))).drop("tokens")
 
 
 def _source_words(source: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -37,9 +37,17 @@ def top_vocabulary(vectors: DataFrame, cap: int) -> DataFrame:
     return vectors.where(F.col("word_id") < cap)
 
 
+def occurrences(docs: DataFrame, *kept: Column | str, tokens: Column | str = "tokens") -> DataFrame:
+    """One row per token, with the columns ``kept``, the token's ``position`` in its document, and ``word``."""
+    # For an inner explode Spark adds a filter on the array's size, which tokenizes every text a second time.
+    exploded = docs.select(*kept, F.posexplode_outer(tokens).alias("position", "word"))
+    return exploded.where(F.isnotnull("position"))
+
+
 def used_by(vectors: DataFrame, docs: DataFrame, tokens: str = "tokens", key: str = "word") -> DataFrame:
     """The rows of ``vectors`` whose ``key`` occurs among the documents' tokens."""
-    return vectors.join(docs.select(F.explode(tokens).alias(key)).distinct(), key, "left_semi")
+    used = occurrences(docs, tokens=tokens).select(F.col("word").alias(key)).distinct()
+    return vectors.join(used, key, "left_semi")
 
 
 def add_special_tokens(vectors: DataFrame) -> tuple[DataFrame, dict[str, int]]:
@@ -59,10 +67,9 @@ def add_special_tokens(vectors: DataFrame) -> tuple[DataFrame, dict[str, int]]:
 def build_vocabulary(docs: DataFrame, id_col: str) -> DataFrame:
     """The special tokens, then each distinct token numbered by first appearance in ``id_col`` order."""
     firsts = (
-        docs.select(id_col, F.posexplode_outer("tokens").alias("place", "word"))
-        .where(F.isnotnull("word"))
+        occurrences(docs, id_col)
         .groupBy("word")
-        .agg(F.min(id_col).alias("doc"), F.min_by("place", _reading_order(id_col)).alias("place"))
+        .agg(F.min(id_col).alias("doc"), F.min_by("position", _reading_order(id_col)).alias("place"))
     )
     numbered = with_position(materialize(firsts), ["doc", "place"])
     specials = literal_table(docs.sparkSession, enumerate(LEADING_SPECIALS), "word_id bigint, word string")
@@ -70,8 +77,8 @@ def build_vocabulary(docs: DataFrame, id_col: str) -> DataFrame:
 
 
 def _reading_order(id_col: str) -> Column:
-    """(document, place) as one decimal. A struct would force a sort-based aggregation over every token."""
-    return F.col(id_col).cast("decimal(20)") * (1 << 31) + F.col("place")
+    """(document, position) as one decimal. A struct would force a sort-based aggregation over every token."""
+    return F.col(id_col).cast("decimal(20)") * (1 << 31) + F.col("position")
 
 
 def flatten_tokens(docs: DataFrame, id_col: str) -> DataFrame:
@@ -87,26 +94,25 @@ def flatten_tokens(docs: DataFrame, id_col: str) -> DataFrame:
 
 def extract_han(docs: DataFrame, id_col: str) -> DataFrame:
     """The first run of Han characters in each token that has one, with the token's position."""
-    tokens = docs.select(id_col, F.posexplode_outer("tokens").alias("position", "token"))
-    return tokens.select(id_col, "position", first_han_run("token").alias("han_word")).where(F.col("han_word") != "")
+    runs = occurrences(docs, id_col).select(id_col, "position", first_han_run("word").alias("han_word"))
+    return runs.where(F.col("han_word") != "")
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """Each distinct token as ``word``, with its number of occurrences as ``freq``."""
-    return docs.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("freq"))
+    return occurrences(docs).groupBy("word").agg(F.count("*").alias("freq"))
 
 
 def unknown_words(docs: DataFrame, vectors: DataFrame) -> DataFrame:
     """The tokens without a vector, with how often and in how many documents they occur."""
     # Listing a document's distinct tokens after all its tokens gives both counts from one map-side aggregation.
-    listed = docs.select(
-        F.array_size("tokens").alias("n_tokens"), F.concat("tokens", F.array_distinct("tokens")).alias("both")
-    ).select("n_tokens", F.posexplode_outer("both").alias("place", "word"))
-    is_occurrence = F.col("place") < F.col("n_tokens")
+    sized = docs.withColumn("n_tokens", F.array_size("tokens"))
+    listed = occurrences(sized, "n_tokens", tokens=F.concat("tokens", F.array_distinct("tokens")))
+    is_occurrence = F.col("position") < F.col("n_tokens")
     counts = listed.groupBy("word").agg(
         F.count_if(is_occurrence).alias("n_occurrences"), F.count_if(~is_occurrence).alias("n_reviews")
     )
-    return _mark_known(counts, vectors).where(F.isnotnull("word") & F.isnull("known")).drop("known")
+    return _mark_known(counts, vectors).where(F.isnull("known")).drop("known")
 
 
 def coverage(docs: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -126,7 +132,7 @@ def _mark_known(words: DataFrame, vectors: DataFrame) -> DataFrame:
 
 def estimate_size(docs: DataFrame) -> DataFrame:
     """One row: the exact number of occurrences and a sketched number of distinct tokens. No token is shuffled."""
-    return docs.select(F.explode("tokens").alias("word")).agg(
+    return occurrences(docs).agg(
         F.count("word").alias("n_tokens"),
         F.hll_sketch_estimate(F.hll_sketch_agg("word", SKETCH_BITS)).alias("n_words"),
     )

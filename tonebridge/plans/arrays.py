@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,6 +52,12 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def pieces(lengths: np.ndarray, size: int) -> list[slice]:
+    """Cut rows of the given lengths into consecutive runs of about ``size`` elements. No row is ever split."""
+    _, firsts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)
+    return [slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(lengths)])]
+
+
 def sum_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the sum of the matrix rows under each."""
     order = np.argsort(keys, kind="stable")

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from tonebridge.plans.arrays import contiguous, list_lengths, positions_in, to_lists
-from tonebridge.plans.sizing import fits_broadcast, measure_bytes, shuffle_width
+from tonebridge.plans.arrays import contiguous, list_lengths, pieces, positions_in, to_lists
+from tonebridge.plans.sizing import fits_broadcast, shuffle_width
 from tonebridge.plans.workspace import materialize
 
 # A kernel takes a batch of values and the prepared table, and yields the results in consecutive pieces.
@@ -26,7 +26,7 @@ Kernel = Callable[[pa.Array, Any], Iterator[pa.Array]]
 
 SLICE_ROWS = 16_384
 WIDE_SLICE_ROWS = 1_024
-WIDE_PIECE_ELEMENTS = 4_096
+ELEMENTS_PER_PIECE = 4_096
 ROW_NUMBER_BITS = 33
 
 
@@ -117,48 +117,22 @@ def _with_slices(rows: DataFrame, slice_rows: int) -> DataFrame:
     return numbered.withColumn("_slice", (run * numbered.rdd.getNumPartitions() + partition).cast("int")).drop("_row")
 
 
-def lookup_elements(rows: DataFrame, id_col: str, array: str, table: DataFrame, default: Any = None) -> DataFrame:
-    """Replace each key in the column ``array`` by its value, or by ``default`` if it has none.
+def lookup_elements(rows: DataFrame, array: str, table: DataFrame, output: str, default: Any = None) -> DataFrame:
+    """Add ``output``: the column ``array`` with each key replaced by its value, or by ``default`` if it has none.
 
-    ``table`` has two columns, a unique key and its value. ``id_col`` identifies a row. Null arrays stay null.
+    ``table`` has two columns, a unique key and its value. Null arrays stay null. Spark cannot join inside an
+    array, and exploding, joining and regrouping would shuffle and sort every element of the corpus.
+    Gathering with Arrow leaves the arrays where they are.
     """
     key, value = table.schema
-    wide = isinstance(value.dataType, ArrayType)
-    size_bytes = measure_bytes(table)
-    if not wide and fits_broadcast(table, size_bytes):
-        return _join_elements(rows, id_col, array, F.broadcast(table.toDF("_key", "_value")), default)
-    # Regrouping after a join would sort or shuffle one value per element; gathering in the task moves none.
-    lookup = TaskLookup(table, key.name, _with_default(key.name, value.name, default), size_bytes)
-    output = StructField(array, ArrayType(value.dataType))
-    gathered = lookup.apply(rows, F.col(array), _gather, output, slice_rows=WIDE_SLICE_ROWS if wide else SLICE_ROWS)
-    return gathered.select(rows.columns)
-
-
-def _join_elements(rows: DataFrame, id_col: str, array: str, table: DataFrame, default: Any) -> DataFrame:
-    others = [name for name in rows.columns if name not in (id_col, array)]
-    # Partitioning by row before exploding shuffles each array once; the regrouping then stays in its task.
-    elements = (
-        rows.repartition(id_col)
-        .select(id_col, F.struct(F.isnotnull(array).alias("_present"), *others).alias("_rest"), array)
-        .select(id_col, "_rest", F.posexplode_outer(array).alias("_position", "_key"))
-        .join(table, "_key", "left")
-    )
-    position = F.col("_position")
-    element = F.struct(position, F.coalesce("_value", F.lit(default)).alias("value"))
-    regrouped = elements.groupBy(id_col).agg(
-        F.first(F.when(position.isNull() | (position == 0), F.col("_rest")), ignorenulls=True).alias("_rest"),
-        F.sort_array(F.collect_list(F.when(position.isNotNull(), element)))["value"].alias(array),
-    )
-    restored = regrouped.select(id_col, "_rest.*", F.when(F.col("_rest._present"), F.col(array)).alias(array))
-    return restored.select(rows.columns)
-
-
-def _with_default(key: str, value: str, default: Any) -> Callable[[pa.Table], tuple[pa.Array, pa.Array]]:
-    def prepare(table: pa.Table) -> tuple[pa.Array, pa.Array]:
-        values = contiguous(table[value])
-        return contiguous(table[key]), pa.concat_arrays([values, pa.array([default], values.type)])
-
-    return prepare
+
+    def prepare(entries: pa.Table) -> tuple[pa.Array, pa.Array]:
+        values = contiguous(entries[value.name])
+        return contiguous(entries[key.name]), pa.concat_arrays([values, pa.array([default], values.type)])
+
+    slice_rows = WIDE_SLICE_ROWS if isinstance(value.dataType, ArrayType) else SLICE_ROWS
+    field = StructField(output, ArrayType(value.dataType))
+    return TaskLookup(table, key.name, prepare).apply(rows, F.col(array), _gather, field, slice_rows=slice_rows)
 
 
 def _gather(arrays: pa.Array, table: tuple[pa.Array, pa.Array]) -> Iterator[pa.Array]:
@@ -166,7 +140,6 @@ def _gather(arrays: pa.Array, table: tuple[pa.Array, pa.Array]) -> Iterator[pa.A
     lengths = list_lengths(arrays)
     found = positions_in(arrays.flatten(), keys)
     offsets = np.concatenate([[0], np.cumsum(lengths)])
-    _, first_rows = np.unique(offsets[:-1] // WIDE_PIECE_ELEMENTS, return_index=True)
-    for start, stop in zip(first_rows, [*first_rows[1:], len(arrays)]):
-        taken = values.take(found[offsets[start] : offsets[stop]])
-        yield to_lists(taken, lengths[start:stop], arrays[start:stop].is_null())
+    for piece in pieces(lengths, ELEMENTS_PER_PIECE):
+        taken = values.take(found[offsets[piece.start] : offsets[piece.stop]])
+        yield to_lists(taken, lengths[piece], arrays[piece].is_null())

@@ -43,13 +43,11 @@ def total_bytes(table: DataFrame) -> Column:
     return F.coalesce(F.sum(row), F.lit(0))
 
 
-def measure_bytes(table: DataFrame) -> int:
-    """The table's size in memory, from a scan. File sizes and plan estimates can be far too low."""
-    return table.agg(total_bytes(table)).first()[0]
-
-
 def fits_broadcast(table: DataFrame, size_bytes: int | None = None) -> bool:
-    """Whether every task may get a copy of ``table``. Measures it, unless the caller has a bound already."""
+    """Whether every task may get a copy of ``table``.
+
+    Unless the caller has a bound already, a scan measures it; file sizes and plan estimates can be far too low.
+    """
     if size_bytes is None:
-        size_bytes = measure_bytes(table)
+        size_bytes = table.agg(total_bytes(table)).first()[0]
     return size_bytes <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonebridge.jobs import lexicon as lexicon_jobs
 from tonebridge.operators import lexicon
 from tonebridge.queries.dataset import LEXICON_SQL, OFFERED_PAIRS_SQL, VECTOR_PAIRS_SQL, Dataset
+from tonebridge.sources.tables import read_vector_pairs
 from tonebridge.sources.word_lists import write_lexicon
 
 
@@ -83,7 +84,7 @@ def vector_pairs_io(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = data.output("hand-over")
     saved_lexicon = write_lexicon(data.lexicon(), f"{folder}/lexicon")
     lexicon_jobs.embed_lexicon(saved_lexicon, data["zh_vectors"], data["en_vectors"], folder)
-    return lexicon_jobs.read_vector_pairs(spark, f"{folder}/pairs")
+    return read_vector_pairs(spark, f"{folder}/pairs")
 
 
 VECTOR_PAIRS_IO_SQL = VECTOR_PAIRS_SQL

@@ -108,5 +108,5 @@ def misclassified(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = label_by_source(data.spread("zh_reviews").where(F.isnotnull("content")))
     scored = ChineseScorer(model, data.segmenter).score(labelled, "content")
     wrong = metrics.misclassified(scored).select("review_id", "label", "prediction", "probability", "tokens")
-    encoded = encode_capped(wrong, "review_id", model.vectors, model.cap)
-    return decode_ids(encoded.withColumn("ids", pad_fixed("ids", model.length)), "review_id", model.vectors)
+    encoded = encode_capped(wrong, model.vectors, model.cap)
+    return decode_ids(encoded.withColumn("ids", pad_fixed("ids", model.length)), model.vectors)

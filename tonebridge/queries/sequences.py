@@ -22,7 +22,7 @@ BATCH_SIZE = 64
 def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each English review as vocabulary ids between a start and an end marker."""
     data = Dataset(spark, data_dir)
-    return encoding.encode_tokens(data.english_words(), "review_id", *add_special_tokens(data["en_vectors"]))
+    return encoding.encode_tokens(data.english_words(), *add_special_tokens(data["en_vectors"]))
 
 
 ENCODE_TOKENS_SQL = f"""
@@ -38,7 +38,7 @@ SELECT review_id, ids FROM en_reviews LEFT JOIN encoded USING (review_id)
 
 
 def _chinese_ids(data: Dataset) -> DataFrame:
-    return encoding.encode_capped(data.chinese_words(), "review_id", data["zh_vectors"], CHINESE_VOCABULARY_CAP)
+    return encoding.encode_capped(data.chinese_words(), data["zh_vectors"], CHINESE_VOCABULARY_CAP)
 
 
 def _model_vocabulary(data: Dataset) -> DataFrame:
@@ -53,7 +53,7 @@ def encode_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encoded Chinese review turned back into text, which shows what the classifier really sees."""
     data = Dataset(spark, data_dir)
-    return encoding.decode_ids(_chinese_ids(data), "review_id", _model_vocabulary(data))
+    return encoding.decode_ids(_chinese_ids(data), _model_vocabulary(data))
 
 
 def pad_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def pad_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 def embed_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encoded Chinese review as its sequence of word vectors."""
     data = Dataset(spark, data_dir)
-    return encoding.embed_sequence(_chinese_ids(data), "review_id", _model_vocabulary(data))
+    return encoding.embed_sequence(_chinese_ids(data), _model_vocabulary(data))
 
 
 def embed_mixed_script(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def pad_to_batch_max(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = encoding.assign_batches(labelled, ["review_id"], BATCH_SIZE).select(
         "review_id", "batch_id", "label", tokenize_words("review_text").alias("tokens")
     )
-    padded = encoding.pad_to_batch_max(encoding.encode_tokens(docs, "review_id", vocabulary, specials), specials[PAD])
+    padded = encoding.pad_to_batch_max(encoding.encode_tokens(docs, vocabulary, specials), specials[PAD])
     return padded.select("review_id", "batch_id", "label", "true_length", "ids")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonebridge.plans.sizing import spread
 
 VECTORS = "word_id bigint, word string, vector array<float>"
+VECTOR_PAIRS = "src_word string, tgt_word string, src_vector array<float>, tgt_vector array<float>"
 
 SCHEMAS = {
     "en_reviews": (
@@ -34,6 +35,11 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_vector_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """A saved embedded lexicon."""
+    return spark.read.schema(VECTOR_PAIRS).parquet(path)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what it now holds."""
     rows.write.parquet(path, mode="overwrite")

@@ -16,18 +16,18 @@ EVALUATION_TABLE = (
 
 
 def start_evaluation(
-    entries: DataFrame, reviews: DataFrame, output: str, checkpoint: str, follow: bool = False
+    eval_logits: DataFrame, en_reviews: DataFrame, output: str, checkpoint: str, follow: bool = False
 ) -> StreamingQuery:
-    """Judge the stream of log ``entries`` against the fixed ``reviews``, and upsert the figures by model."""
+    """Judge the stream of log entries against the fixed table of reviews, and upsert the figures by model."""
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        arrived = confusion(label_logged_logits(batch, reviews), ["model_tag"], weight="n")
+        arrived = confusion(label_logged_logits(batch, en_reviews), ["model_tag"], weight="n")
         both = stored.drop("accuracy").unionByName(arrived)
         totals = both.groupBy("model_tag").agg(*(F.sum(cell).alias(cell) for cell in CONFUSION_CELLS))
         return with_accuracy(totals).select(stored.columns)
 
-    table = SnapshotTable(entries.sparkSession, output, EVALUATION_TABLE)
-    return start(drop_redeliveries(entries, "eval_id"), upsert_with(table, merge), checkpoint, follow)
+    table = SnapshotTable(eval_logits.sparkSession, output, EVALUATION_TABLE)
+    return start(drop_redeliveries(eval_logits, "eval_id"), upsert_with(table, merge), checkpoint, follow)
 
 
 def read_evaluation(spark: SparkSession, output: str) -> DataFrame:
