@@ -28,7 +28,7 @@ ENGLISH_TEXTS = [
     "NA",
     ' "Good" \\ bad\r\nslow\rend\n',
     "bad " * 301 + "tail",
-    "café a lot 👍🏽 re_cut ² <unk> </s> 𠀋",
+    "cafe\u0301 a\u00a0lot 👍🏽 re_cut ² <unk> </s> 𠀋",
     "good phone, don't regret it!",
     "slow and bad",
     '\\"',
@@ -39,11 +39,11 @@ CHINESE_TEXTS = [
     "",
     "。。。",
     "NA",
-    "不好 用(很慢)　good，4K屏幕\t𠀋👍🏽\nＯＫ",
+    "不好 用(很慢)\u3000good，4K屏幕\t𠀋👍🏽\nＯＫ",
     "很好用" * 70 + "差",
     "手机很好用！",
     "天天天",
-    "的屏幕差 \u0085慢 〇 Good phone",
+    "的屏幕差\u00a0\u0085慢 〇 Good phone",
     "电池零罕",
 ]
 RATINGS = [5.0, 1.0, 4.0, 2.0, 3.0, None, nan, 3.5, -1.0, 9.0, 2.9, 5.0, 1.0]
@@ -74,7 +74,7 @@ def _columns(names, rows):
 def _reviews():
     n = 45
     ids = [BIG_ID, -7, *range(3 * n, 6, -3)]
-    times = [None, START, START + timedelta(minutes=59, seconds=59.9), START + timedelta(hours=1), START - timedelta(400)]
+    times = [None, START, START + timedelta(seconds=3599.9), START + timedelta(hours=1), START - timedelta(400)]
     lines = list(zip(ids, _repeat(["s1", None], n), _repeat(times, n), _repeat(CHINESE_TEXTS, n)))
     return {
         "en_reviews": {
@@ -114,7 +114,7 @@ def _word_lists():
         (2, "好", ",nothing first"),
         (3, "很", "very,quite"),
         (4, "屏幕", "screen"),
-        (5, "很 好　差", "very good"),
+        (5, "很 好\u3000差", "very good"),
         (6, "差", "poor，bad"),
         (7, None, "orphan"),
         (8, "慢", None),
@@ -139,11 +139,16 @@ def _vectors(random):
     chinese |= {"零": np.zeros(DIM), "不": chinese["差"]}
     english_ids = [*range(0, 2 * len(english) - 2, 2), BIG_ID]
     return {
-        name: {"word_id": list(ids)[::-1], "word": list(words)[::-1], "vector": pa.array(list(words.values())[::-1], FLOATS)}
-        for name, ids, words in (("en_vectors", english_ids, english), ("zh_vectors", CHINESE_IDS.values(), chinese))
+        "en_vectors": _vector_table(english_ids, english),
+        "zh_vectors": _vector_table(list(CHINESE_IDS.values()), chinese),
     }
 
 
+def _vector_table(ids, vectors):
+    """The rows are stored backwards, so that nothing can rely on their order."""
+    return {"word_id": ids[::-1], "word": list(vectors)[::-1], "vector": pa.array(reversed(vectors.values()), FLOATS)}
+
+
 def _weights(random):
     tensors = {"map.w": random.normal(size=(DIM, DIM)), "map.b": np.zeros(DIM)}
     for network in (Network(DIM, 4), Network(DIM, 3, 2)):
@@ -164,15 +169,16 @@ def _logs():
     train = zip([0, 1, 5, 6, 70_000, 2**31 - 1], [64, 64, 64, 64, 64, 3], [nan, 1.0, 2.0, None, 6.0, 4000.0])
     losses += [(1, "train", 1, *entry) for entry in train]
     batch_losses = _columns("run_id phase epoch step batch_rows loss", losses + losses[::3])
+    batch_losses |= {name: pa.array(batch_losses[name], pa.int32()) for name in ("epoch", "step", "batch_rows")}
     return {
         "eval_logits": _columns("eval_id model_tag review_id logit", entries + entries[::4] + entries[:1] * 30),
-        "batch_losses": batch_losses | {c: pa.array(batch_losses[c], pa.int32()) for c in ("epoch", "step", "batch_rows")},
+        "batch_losses": batch_losses,
     }
 
 
 def _landing_files():
     dump = [
-        '{"overall": 5, "reviewText": "caf\\u00e9 \\"ok\\"\\r\\n ", "style": {"overall": "x"}}\r',
+        '{"overall": 5, "reviewText": "caf\\u00e9 \\"ok\\"\\r\\n\u2028", "style": {"overall": "x"}}\r',
         '{"overall": 1.5, "reviewText": ""}',
         '{"overall": 1.5, "reviewText": ""}',
         '{"overall": 2,\r"reviewText": "a lone CR is white space"}',
@@ -206,10 +212,12 @@ def _landing_files():
             "a_pos.csv": f",content,score\r\n0,很好⊕—·,5\r\n,{quoted},无\r\n,,\r\n".encode("gbk"),
             "a_neg.csv": ",content,score\r\n0,乗,1\r\n0,乗,1\r\nx,NA,3d".encode("gbk"),
         },
-        "wordsim_tsv": {"w.txt": '好\t差\tgood\t"bad\t1.5\r\n\n \t\r\n手机\t\tNA\na\tb\tc\td\te\na\tb\tc\td\t1\tf\n'.encode()},
+        "wordsim_tsv": {
+            "w.txt": '好\t差\tgood\t"bad\t1.5\r\n\n \t\r\n手机\t\tNA\na\tb\tc\td\te\na\tb\tc\td\t1\tf\n'.encode(),
+        },
         "glossary_tsv": {"g.txt": "好\t good, fine \n好\n\tx\ry\na\tb\t\n好".encode()},
         "vectors_text": {
-            "a.vec": b"5 2\na 1 2 \n\xffa 3 4\n\xe3\x80\x80 5 6e-1\n\xef\xbf\xbd\xe4\xb8 -7 .5\n12 0 0\nbeyond the count\n",
+            "a.vec": b"5 2\na 1 2 \n\xffa 3 4\n\xe3\x80\x80 5 6e-1\n\xef\xbf\xbd\xe4\xb8 -7 .5\n12 0 0\none too many\n",
             "b.vec.bz2": b"2 1\r\n7 3\r\na 0.1",
             "few.vec": b"3 1\na 1\nb 2\n",
             "short.vec": b"2 2\na 1 2\nb 1\n",

@@ -8,5 +8,7 @@ from tonebridge.queries.catalog import all_queries
 
 QUERIES = all_queries()
 SQL = {
-    name: sql for name, query in QUERIES.items() if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", ""))
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }

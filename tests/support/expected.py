@@ -52,7 +52,8 @@ class Expected:
         return {r.word: np.array(r.vector) for r in sorted(self.table(name), key=lambda r: r.word_id)}
 
     def _files(self, kind):
-        return [(f.file_name, plain.unpack(f.file_name, f.content)) for f in self.table("landing_files") if f.kind == kind]
+        files = (f for f in self.table("landing_files") if f.kind == kind)
+        return [(f.file_name, plain.unpack(f.file_name, f.content)) for f in files]
 
     def _per_review(self, compute, width=1):
         return [(r.review_id, *([None] * width if r.content is None else compute(r.content))) for r in self.zh_reviews]
@@ -101,7 +102,8 @@ class Expected:
 
     @cache
     def _bilstm(self, *words):
-        probability = float(plain.sigmoid(plain.logit(self.models["bilstm"], [self.en.get(w, self.zeros) for w in words])))
+        inputs = [self.en.get(word, self.zeros) for word in words]
+        probability = float(plain.sigmoid(plain.logit(self.models["bilstm"], inputs)))
         return probability, int(probability > 0.5)
 
     def _transfer(self, tokens):
@@ -266,8 +268,10 @@ class Expected:
         return self._per_review(score, 3)
 
     def product_sentiment(self):
-        for product_id, reviews in grouped((r.product_id, r) for r in self.zh_reviews if r.product_id is not None).items():
-            scored = [(threshold_label(r), *self._by_characters(r.content)[1:]) for r in reviews if r.content is not None]
+        products = grouped((r.product_id, r) for r in self.zh_reviews if r.product_id is not None)
+        for product_id, reviews in products.items():
+            with_text = (r for r in reviews if r.content is not None)
+            scored = [(threshold_label(r), *self._by_characters(r.content)[1:]) for r in with_text]
             figures = [statistics.fmean(values) for values in zip(*((p, y == guess) for y, p, guess in scored))]
             yield product_id, len(reviews), len(scored), sum(guess for *_, guess in scored), *(figures or [None, None])
 
@@ -300,7 +304,8 @@ class Expected:
 
     def hourly_polarity_stream(self):
         timed = (line for line in self._live_lines() if line.sent_at is not None)
-        hours = grouped((r.sent_at.replace(minute=0, second=0, microsecond=0), self._stacked(r.text, 30_000)) for r in timed)
+        on_the_hour = {"minute": 0, "second": 0, "microsecond": 0}
+        hours = grouped((line.sent_at.replace(**on_the_hour), self._stacked(line.text, 30_000)) for line in timed)
         return [(hour, len(s), sum(y for _, y in s), statistics.fmean(p for p, _ in s)) for hour, s in hours.items()]
 
     def translation_table_stream(self):

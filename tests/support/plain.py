@@ -108,7 +108,7 @@ def least_squares(sources, targets):
 
 
 def unpack(name, content):
-    return gzip.decompress(content) if name.endswith(".gz") else bz2.decompress(content) if name.endswith(".bz2") else content
+    return {"gz": gzip.decompress, "bz2": bz2.decompress}.get(name.rpartition(".")[2], bytes)(content)
 
 
 def number(text):

@@ -68,6 +68,16 @@ def test_exact_search_over_many_tiles_agrees_with_brute_force(spark, monkeypatch
     assert_same_rows(found.drop("tgt_id"), expected)
 
 
+def test_mutual_neighbours_agree_with_two_brute_force_searches(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_BLOCK_ROWS", 150)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_PRODUCT", 16)
+    left, right = np.random.default_rng(3).integers(-2, 3, (2, 400, 4)) * 1.0
+    backward, forward = searchable(left), searchable(right)
+    choices = [(f"w{n}", *hit) for n, vector in enumerate(left) for hit in forward.nearest(vector)]
+    expected = [choice for choice in choices if backward.nearest(right[int(choice[1][1:])])[0][0] == choice[0]]
+    assert_same_rows(neighbours.mutual_neighbours(word_table(spark, left), word_table(spark, right)), expected)
+
+
 @pytest.mark.parametrize("block_rows", [1, 1_000])
 def test_only_cosines_within_the_tolerance_of_the_highest_tie(spark, monkeypatch, block_rows):
     monkeypatch.setattr(tiles, "MAX_BLOCK_ROWS", block_rows)
@@ -96,8 +106,7 @@ def test_approximate_search_has_high_recall_true_cosines_and_a_fixed_result(spar
     assert all(cosine == pytest.approx(cosines[int(word[1:]), n]) for word, n, _, cosine in found)
     assert np.mean([cosine > cosines[int(word[1:])].max() - 1e-9 for word, _, _, cosine in found]) >= 0.9
 
-    monkeypatch.setattr(tiles, "MAX_BLOCK_ROWS", 1_500)
-    monkeypatch.setattr(approximate_neighbours, "MAX_BLOCK_ROWS", 1_500)
+    monkeypatch.setattr(approximate_neighbours, "CODES_PER_BLOCK", 1_500)
     again = approximate_neighbours.approximate_nearest_word(query_table.repartition(3), target_table.repartition(11))
     assert_same_rows(again, found)
 

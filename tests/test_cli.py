@@ -31,12 +31,12 @@ def raw(toy, tmp_path_factory):
     en, zh = (toy[name].where("review_id < 500").collect() for name in ("en_reviews", "zh_reviews"))
     header = b"60 12\n"
     text_vectors = "".join(f"{r.word} {' '.join(map(str, r.vector))}\n" for r in toy["zh_vectors"].collect())
-    binary_vectors = b"".join(f"{r.word} ".encode() + np.float32(r.vector).tobytes() for r in toy["en_vectors"].collect())
+    entries = [f"{r.word} ".encode() + np.float32(r.vector).tobytes() for r in toy["en_vectors"].collect()]
     dump = "".join(json.dumps({"overall": r.overall, "reviewText": r.review_text}) + "\n" for r in en) + "{"
     labelled = "".join(f"{r.review_id},{float(r.overall > 3)},{r.review_text}\n" for r in en)
     files = {
         "zh.vec.bz2": bz2.compress(header + text_vectors.encode()),
-        "en.bin.gz": gzip.compress(header + binary_vectors),
+        "en.bin.gz": gzip.compress(header + b"".join(entries)),
         "dump.json.gz": gzip.compress(dump.encode()),
         "films_even.csv": f",overall,reviewText\n{labelled}".encode(),
         "wordsim.txt": "".join("\t".join(r[:4]) + "\t1\n" for r in toy["wordsim"].collect()).encode(),
@@ -68,12 +68,14 @@ def test_from_raw_files_to_cross_lingual_scores(spark, run, raw, tmp_path):
     assert run(f"load-vectors --path {raw}/zh.vec.bz2 --output {out}/zh") == {"n_entries": 60, "n_rejected": 0}
     english = f"--en-vectors {raw}/en.bin.gz --en-vectors-format binary"
     vectors = f"--zh-vectors {out}/zh/vectors {english}"
-    assert run(f"embed-lexicon --lexicon {out}/a/lexicon {vectors} --output {out}/b") == {"n_pairs": 60, "n_embedded": 60}
+    embedded = run(f"embed-lexicon --lexicon {out}/a/lexicon {vectors} --output {out}/b")
+    assert embedded == {"n_pairs": 60, "n_embedded": 60}
     held_out = run(f"align-languages --pairs {out}/b/pairs --test-share 0.25 --seed 1 --output {out}/c")["test"]
     assert held_out["n_pairs"] == 15 and held_out["mse"] < 1e-10
 
     run(f"train-english --corpus {raw} --corpus-format csv {english} --units 16 {QUICK} --output {out}/d")
-    reviews, models = f"--zh-reviews {raw} --zh-reviews-format gbk-by-name", f"--mapping {out}/c/map --bilstm {out}/d/model"
+    reviews = f"--zh-reviews {raw} --zh-reviews-format gbk-by-name"
+    models = f"--mapping {out}/c/map --bilstm {out}/d/model"
     report = run(f"score-crosslingual {reviews} {vectors} {models} --output {out}/e")
     assert report["n_scored"] == 500 and report["micro_f1"] > 0.85
 
@@ -88,7 +90,8 @@ def test_a_rerun_replaces_the_prepared_corpus(spark, run, raw, tmp_path):
     paths = f"--en-reviews {raw}/dump.json.gz --en-reviews-format jsonl --output {tmp_path}"
     written = run(f"prepare-reviews {paths}")["written"]
     balanced = run(f"prepare-balanced-reviews {paths} --class-size 20 --seed 3")
-    assert sum(written.values()) == 500 and balanced == {"eligible": written, "written": {"negative": 20, "positive": 20}}
+    assert sum(written.values()) == 500
+    assert balanced == {"eligible": written, "written": {"negative": 20, "positive": 20}}
     corpus = spark.read.csv(f"{tmp_path}/corpus", header=True)
     assert corpus.columns[0] == "review_id" and corpus.count() == 40
 

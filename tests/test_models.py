@@ -11,66 +11,66 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tonebridge.functions.text import tokenize_words
-from tonebridge.models import store
 from tonebridge.models.affine import AffineMap
 from tonebridge.models.classifier import InvalidModelError
 from tonebridge.operators.scoring import EnglishScorer, TransferScorer
+from tonebridge.sources import model_store
 from tonebridge.sources.files import write_json
 
 
 @pytest.fixture
 def saved(awkward, tmp_path):
-    store.save_classifier(awkward.weights.stacked(awkward["zh_vectors"]), str(tmp_path))
+    model_store.save_classifier(awkward.weights.stacked(awkward["zh_vectors"]), str(tmp_path))
     return str(tmp_path)
 
 
 def test_a_fitted_map_is_saved_without_losing_a_bit(spark, tmp_path):
     mapping = AffineMap(np.random.default_rng(0).normal(size=(3, 5)), np.array([1 / 3, -0.0, 1e-300]))
-    store.save_map(spark, mapping, str(tmp_path))
-    loaded = store.load_map(spark, str(tmp_path))
+    model_store.save_map(spark, mapping, str(tmp_path))
+    loaded = model_store.load_map(spark, str(tmp_path))
     assert (loaded.weights.tobytes(), loaded.bias.tobytes()) == (mapping.weights.tobytes(), mapping.bias.tobytes())
 
 
 def test_a_model_can_be_saved_over_the_folder_it_was_loaded_from(spark, saved):
-    model = store.load_classifier(spark, saved)
+    model = model_store.load_classifier(spark, saved)
     vectors = rows_of(model.vectors)
-    store.save_classifier(replace(model, length=7), saved)
-    again = store.load_classifier(spark, saved)
+    model_store.save_classifier(replace(model, length=7), saved)
+    again = model_store.load_classifier(spark, saved)
     assert (again.network, again.length, again.cap) == (model.network, 7, 60_000)
     assert_same_rows(again.vectors, vectors, tolerance=0)
 
 
 def test_a_missing_model_or_one_of_another_kind_is_rejected(spark, saved):
     with pytest.raises(InvalidModelError, match="no saved model"):
-        store.load_map(spark, f"{saved}/nothing")
+        model_store.load_map(spark, f"{saved}/nothing")
     with pytest.raises(InvalidModelError, match="is stacked, expected bilstm"):
-        store.load_classifier(spark, saved, "bilstm")
+        model_store.load_classifier(spark, saved, "bilstm")
 
 
 def test_a_saved_model_that_lacks_a_tensor_is_rejected(spark, saved):
-    tensors = store.load_classifier(spark, saved).tensors
+    tensors = model_store.load_classifier(spark, saved).tensors
     del tensors["top.u"]
-    store.write_tensors(spark, tensors, f"{saved}/tensors")
+    model_store.write_tensors(spark, tensors, f"{saved}/tensors")
     with pytest.raises(InvalidModelError, match="top.u is missing"):
-        store.load_classifier(spark, saved)
+        model_store.load_classifier(spark, saved)
 
 
 @pytest.mark.parametrize("shape", [[8, 3], [2, 8]])
 def test_a_saved_tensor_that_disagrees_with_its_shape_is_rejected(spark, saved, tmp_path, shape):
-    manifest = json.loads((tmp_path / store.MANIFEST).read_text())
+    manifest = json.loads((tmp_path / model_store.MANIFEST).read_text())
     manifest["shapes"]["top.u"] = shape
-    write_json(spark, f"{saved}/{store.MANIFEST}", manifest)
+    write_json(spark, f"{saved}/{model_store.MANIFEST}", manifest)
     with pytest.raises(InvalidModelError, match="top.u.*shape"):
-        store.load_classifier(spark, saved)
+        model_store.load_classifier(spark, saved)
 
 
 def test_a_weight_table_is_checked_against_the_network_and_the_vectors(awkward):
     weights, vectors = awkward["model_weights"], awkward["en_vectors"]
     with pytest.raises(InvalidModelError, match="head.w is missing"):
-        store.WeightTable(weights.where("name != 'bilstm.head.w'")).bilstm(vectors)
+        model_store.WeightTable(weights.where("name != 'bilstm.head.w'")).bilstm(vectors)
     turned = weights.withColumn("shape", F.expr("if(name = 'bilstm.bwd.w', reverse(shape), shape)"))
     with pytest.raises(InvalidModelError, match="bwd.w has shape"):
-        store.WeightTable(turned).bilstm(vectors)
+        model_store.WeightTable(turned).bilstm(vectors)
     with pytest.raises(InvalidModelError, match="vectors of length 6, but the word vectors have 2"):
         awkward.weights.bilstm(vectors.withColumn("vector", F.slice("vector", 1, 2)))
 

@@ -1,4 +1,4 @@
-"""File formats: round trips, file order, rejection and quarantine. The corrupted inputs are made up here."""
+"""File formats: reading back, file order, rejection and quarantine. The corrupted inputs are made up here."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ from tonebridge.sources.snapshots import KEPT_VERSIONS, SnapshotTable
 
 
 def test_every_text_reads_back_unchanged_from_the_written_corpus(spark, tmp_path):
-    alphabet = ['"', ",", "\\", "\r", "\n", " ", "\t", "#", "\0", "﻿", " ", "a"]
+    alphabet = ['"', ",", "\\", "\r", "\n", " ", "\t", "#", "\0", "\ufeff", "\u2028", "a"]
     texts = ["".join(chars) for n in range(4) for chars in product(alphabet, repeat=n)] + ["NA", "null", "长" * 2**21]
     rows = [(n, n % 2, text) for n, text in enumerate(texts)]
     corpus = literal_table(spark, rows, "review_id bigint, label int, review_text string")

@@ -70,7 +70,8 @@ def test_hourly_polarity_goes_by_utc_hours_in_any_time_zone(spark, awkward, deli
     setting("spark.sql.session.timeZone", "Asia/Kolkata")
     inputs = awkward.weights.stacked(awkward["zh_vectors"]), awkward["zh_dictionary"]
     output = deliver_roughly("live_texts", live_scoring, live_scoring.start_hourly_polarity, *inputs)
-    assert_same_rows(live_scoring.read_hourly_polarity(spark, output), Expected(awkward.folder).hourly_polarity_stream())
+    stored = live_scoring.read_hourly_polarity(spark, output)
+    assert_same_rows(stored, Expected(awkward.folder).hourly_polarity_stream())
 
 
 def test_translation_table(spark, awkward, deliver_roughly):
@@ -82,7 +83,15 @@ def test_translation_table(spark, awkward, deliver_roughly):
 
 def test_evaluation(spark, awkward, deliver_roughly):
     output = deliver_roughly("eval_logits", evaluation, evaluation.start_evaluation, awkward["en_reviews"])
-    assert_same_rows(evaluation.read_evaluation(spark, output), rows_of(streams.evaluation_stream(spark, awkward.folder)))
+    in_one_batch = streams.evaluation_stream(spark, awkward.folder)
+    assert_same_rows(evaluation.read_evaluation(spark, output), rows_of(in_one_batch))
+
+
+def test_bounded_state_still_catches_copies_within_the_horizon(spark, awkward, deliver_roughly, setting):
+    expected = rows_of(streams.evaluation_stream(spark, awkward.folder))
+    setting(runtime.HORIZON_SETTING, "1 hour")
+    output = deliver_roughly("eval_logits", evaluation, evaluation.start_evaluation, awkward["en_reviews"])
+    assert_same_rows(evaluation.read_evaluation(spark, output), expected)
 
 
 def test_each_review_dump_is_taken_in_once(spark, tmp_path):

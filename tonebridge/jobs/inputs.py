@@ -12,11 +12,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonebridge.models.store import load_classifier, load_map
 from tonebridge.operators.corpus import label_by_rating
 from tonebridge.plans.sizing import spread
 from tonebridge.plans.workspace import materialize
 from tonebridge.sources import reviews, vector_files, word_lists
+from tonebridge.sources.model_store import load_classifier, load_map
 from tonebridge.sources.records import bad_lines, number_records, origin
 from tonebridge.sources.tables import read_table, read_vector_pairs, write_table
 from tonebridge.streaming.runtime import stream_table

@@ -1 +1 @@
-"""Models that Spark fits and applies: the vector map, the LSTM classifiers and word vectors."""
+"""What the models are: the vector map, the two LSTM networks, and the training schedule."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tonebridge.functions.text import split_white_space
 from tonebridge.models.affine import AffineMap, fit_affine
 from tonebridge.operators.lexicon import embed_lexicon, first_translations
-from tonebridge.operators.neighbours import nearest_word
+from tonebridge.operators.neighbours import mutual_neighbours
 from tonebridge.operators.sampling import split_random
 from tonebridge.operators.vocabulary import vector_dim
 from tonebridge.plans.workspace import materialize
@@ -60,15 +60,6 @@ def fit_diagonal_alignment(glossary: DataFrame, source: DataFrame, target: DataF
     return dims.join(means, "dim", "left").fillna({"n_used": 0})
 
 
-def mutual_neighbours(mapped: DataFrame, target: DataFrame) -> DataFrame:
-    """src_word, tgt_word and cosine of the words that are each other's nearest neighbour."""
-    forward = materialize(nearest_word(mapped, target).select(*PAIR, "cosine"))
-    # A target that no source word chose cannot be in a match, so it need not be searched for.
-    chosen = target.join(forward.select(F.col("tgt_word").alias("word")).distinct(), "word", "left_semi")
-    backward = nearest_word(chosen, mapped).select("tgt_word", "src_word").toDF(*PAIR)
-    return forward.join(backward, PAIR, "left_semi")
-
-
 class Refinement(NamedTuple):
     """The last map, its matches (src_word, tgt_word, cosine, in_seed), and each iteration's number of matches."""
 

@@ -1,4 +1,8 @@
-"""Exact nearest-neighbour search by cosine between two tables of word_id, word and vector."""
+"""Exact nearest-neighbour search by cosine between two tables of word_id, word and vector.
+
+Zero vectors take no part on either side. Cosines within ``TIE`` tie, and the lower word_id wins. Each tile
+of the block-matrix product passes on the few targets that could still win, and a window ranks those.
+"""
 
 from __future__ import annotations
 
@@ -9,101 +13,136 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonebridge.plans.arrays import to_matrix
-from tonebridge.plans.sizing import cores
+from tonebridge.plans.sizing import cores, count_rows
 from tonebridge.plans.tiles import grid_shape, over_tiles
 
 TIE = 1e-9
-QUERIES_PER_PRODUCT = 128
+QUERIES_PER_PRODUCT = 512
+ROWS_PER_RESCORING = 64
 MATCH_SCHEMA = "src_word string, tgt_id bigint, tgt_word string, cosine double"
 
 
 def nearest_words(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """The ``k`` targets of highest cosine to each query: src_word, rank, tgt_id, tgt_word and cosine.
-
-    Zero vectors take no part on either side. Cosines within ``TIE`` tie, and the lower word_id wins.
-    """
-    return _rank(_contenders(queries, targets, k).where(F.isnotnull("tgt_id")), k)
+    """The ``k`` targets of highest cosine to each query: src_word, rank, tgt_id, tgt_word and cosine."""
+    ranked = _search(queries, targets, k).where(F.isnotnull("tgt_id"))
+    return ranked.select("src_word", "rank", "tgt_id", "tgt_word", "cosine")
 
 
 def nearest_word(queries: DataFrame, targets: DataFrame) -> DataFrame:
     """Exactly one row per query, with the first of its ``nearest_words``, or nulls if it has none."""
-    return _rank(_contenders(queries, targets, 1), 1).drop("rank")
+    return _search(queries, targets, 1).select("src_word", "tgt_id", "tgt_word", "cosine")
 
 
-def _contenders(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+def mutual_neighbours(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """src_word, tgt_word and cosine of the words that are each other's nearest. One product serves both ways."""
+    backward = F.col("backward")
+    pair = (
+        F.when(backward, F.col(other)).otherwise(F.col(own)).alias(own)
+        for own, other in (("src_word", "tgt_word"), ("tgt_word", "src_word"))
+    )
+    choices = _search(queries, targets, 1, both_ways=True).groupBy(*pair)
+    return choices.agg(F.max("cosine").alias("cosine"), F.count("*").alias("ways")).where("ways = 2").drop("ways")
+
+
+def _search(queries: DataFrame, targets: DataFrame, k: int, both_ways: bool = False) -> DataFrame:
     queries, targets = (side.select("word_id", "word", "vector") for side in (queries, targets))
-    rows, columns = grid_shape(queries.count(), targets.count(), cores(queries.sparkSession))
-    return over_tiles(
+    rows, columns = grid_shape(*count_rows(queries, targets), cores(queries.sparkSession))
+    contenders = over_tiles(
         queries,
         targets,
         "word_id",
         (F.lit(rows), F.lit(columns), F.lit(0)),
         rows * columns,
-        lambda own_queries, own_targets: _search_tile(own_queries, own_targets, k),
-        MATCH_SCHEMA,
+        lambda own_queries, own_targets: _search_tile(own_queries, own_targets, k, both_ways),
+        f"{MATCH_SCHEMA}, backward boolean",
     )
-
-
-def _rank(contenders: DataFrame, k: int) -> DataFrame:
     # A contender is ranked at the highest cosine that it ties with.
-    ties = f"PARTITION BY src_word ORDER BY cosine RANGE BETWEEN CURRENT ROW AND {TIE} FOLLOWING"
+    ties = f"PARTITION BY src_word, backward ORDER BY cosine RANGE BETWEEN CURRENT ROW AND {TIE} FOLLOWING"
     levelled = contenders.withColumn("level", F.expr(f"max(cosine) OVER ({ties})"))
-    best_first = Window.partitionBy("src_word").orderBy(F.desc_nulls_last("level"), "tgt_id")
-    ranked = levelled.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("src_word", "rank", "tgt_id", "tgt_word", "cosine")
-
-
-def unit_vectors(words: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """Inside a task: the rows with a non-zero vector, by ascending word_id, and those vectors at length 1."""
-    vectors = to_matrix(words["vector"])
-    order = np.argsort(words["word_id"].to_numpy())
-    order = order[vectors.any(axis=1)[order]]
-    units = vectors[order].astype(np.float64, copy=False)
-    units /= np.sqrt(np.einsum("ij,ij->i", units, units))[:, None]
-    return words.drop_columns("vector").take(order), units
-
-
-def matches(queries: pa.Table, found: pa.Table, cosine: np.ndarray) -> pa.Table:
-    """Inside a task: rows of ``MATCH_SCHEMA`` that pair each query with the target in the same row."""
-    words = {"src_word": queries["word"], "tgt_id": found["word_id"], "tgt_word": found["word"]}
-    return pa.table(words | {"cosine": cosine})
-
-
-def _search_tile(all_queries: pa.Table, all_targets: pa.Table, k: int) -> pa.Table:
-    """Screen all pairs in single precision, then settle the few that come close in double precision."""
-    (queries, query_units), (targets, target_units) = unit_vectors(all_queries), unit_vectors(all_targets)
-    pairs = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(queries) and len(targets):
-        k = min(k, len(targets))
-        rough_targets = target_units.astype(np.float32).T
-        margin = 2 * (len(rough_targets) + 2) * np.finfo(np.float32).eps
-        for start in range(0, len(queries), QUERIES_PER_PRODUCT):
-            chunk = query_units[start : start + QUERIES_PER_PRODUCT]
-            rough = chunk.astype(np.float32) @ rough_targets
-            close = np.flatnonzero((rough >= _kth_highest(rough, k) - margin).any(axis=0))
-            exact = chunk @ target_units[close].T
-            rows, columns = np.nonzero(_could_win(exact, k))
-            pairs.append((start + rows, close[columns], exact[rows, columns]))
-    rows, columns, cosine = (np.concatenate(part) for part in zip(*pairs))
-    matched = matches(queries.take(rows), targets.take(columns), cosine)
-    unmatched = all_queries["word"].filter(pc.invert(pc.is_in(all_queries["word"], matched["src_word"])))
-    return pa.concat_tables([matched, pa.table({"src_word": unmatched})], promote_options="default")
-
-
-def _kth_highest(cosines: np.ndarray, k: int) -> np.ndarray:
-    return cosines.max(axis=1, keepdims=True) if k == 1 else np.partition(cosines, -k, axis=1)[:, -k, None]
+    best_first = Window.partitionBy("src_word", "backward").orderBy(F.desc_nulls_last("level"), "tgt_id")
+    return levelled.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+
+
+class _Block:
+    """One side of a tile: its words with a non-zero vector, by ascending id, and those vectors at length 1.
+
+    Of words with the very same vector, only the first ``max_copies`` are kept.
+    """
+
+    def __init__(self, words: pa.Table, max_copies: int | None = None) -> None:
+        vectors = to_matrix(words["vector"])
+        kept = np.argsort(words["word_id"].to_numpy())
+        kept = kept[vectors.any(axis=1)[kept]]
+        if max_copies and len(kept) > max_copies:
+            whole = vectors[kept].view(f"V{vectors[0].nbytes}")[:, 0]
+            alike = np.argsort(whole, kind="stable")
+            kept = np.delete(kept, alike[max_copies:][whole[alike[max_copies:]] == whole[alike[:-max_copies]]])
+        self.words = words.select(["word_id", "word"]).take(kept)
+        self.units = vectors[kept].astype(np.float64, copy=False)
+        self.units /= np.sqrt(np.einsum("ij,ij->i", self.units, self.units))[:, None]
+
+
+class _Contenders:
+    """Collects, for each word of ``own``, the words of ``other`` that may be among its best ``k``."""
+
+    def __init__(self, own: _Block, other: _Block, k: int) -> None:
+        self._own, self._other, self._k = own, other, k
+        # Twice the worst error of a single-precision product of unit vectors.
+        self._margin = 2 * (own.units.shape[1] + 2) * np.finfo(np.float32).eps
+        self._floor = np.full(len(own.words), -np.inf, np.float32)
+        self._found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+
+    def screen(self, rough: np.ndarray, first_row: int, first_column: int) -> None:
+        """Take in a patch of single-precision cosines, and redo in double precision those that come close."""
+        k = min(self._k, rough.shape[1])
+        # The k-th highest of the stripes' maxima is a cheap lower bound for the k-th highest of all.
+        stripes = np.array_split(rough, min(rough.shape[1], 8 * k - 7), axis=1)
+        peaks = np.sort([stripe.max(axis=1) for stripe in stripes], axis=0)
+        floor = self._floor[first_row : first_row + len(rough)]
+        np.maximum(floor, peaks[-k] - self._margin, out=floor)
+        hopeful = np.flatnonzero(peaks[-1] >= floor)
+        for start in range(0, len(hopeful), ROWS_PER_RESCORING):
+            rows = hopeful[start : start + ROWS_PER_RESCORING]
+            columns = first_column + np.flatnonzero((rough[rows] >= floor[rows, None]).any(axis=0))
+            exact = self._own.units[first_row + rows] @ self._other.units[columns].T
+            at_row, at_column = np.nonzero(_could_win(exact, k))
+            self._found.append((first_row + rows[at_row], columns[at_column], exact[at_row, at_column]))
+
+    def to_table(self, backward: bool) -> pa.Table:
+        rows, columns, cosines = (np.concatenate(part) for part in zip(*self._found))
+        still = cosines >= self._floor[rows]
+        own, other = self._own.words.take(rows[still]), self._other.words.take(columns[still])
+        words = {"src_word": own["word"], "tgt_id": other["word_id"], "tgt_word": other["word"]}
+        return pa.table(words | {"cosine": cosines[still], "backward": np.full(len(own), backward)})
+
+
+def _search_tile(query_rows: pa.Table, target_rows: pa.Table, k: int, both_ways: bool) -> pa.Table:
+    queries, targets = _Block(query_rows), _Block(target_rows, max_copies=k)
+    forward, backward = _Contenders(queries, targets, k), _Contenders(targets, queries, k)
+    rough_targets = targets.units.astype(np.float32).T
+    patch = np.empty((QUERIES_PER_PRODUCT, len(targets.words)), np.float32)
+    for start in range(0, len(queries.words) if patch.size else 0, QUERIES_PER_PRODUCT):
+        chunk = queries.units[start : start + QUERIES_PER_PRODUCT].astype(np.float32)
+        rough = np.matmul(chunk, rough_targets, out=patch[: len(chunk)])
+        forward.screen(rough, start, 0)
+        if both_ways:
+            backward.screen(rough.T, 0, start)
+
+    matched = forward.to_table(backward=False)
+    lonely = query_rows["word"].filter(pc.invert(pc.is_in(query_rows["word"], matched["src_word"])))
+    unmatched = pa.table({"src_word": lonely, "backward": np.zeros(len(lonely), bool)})
+    return pa.concat_tables([matched, backward.to_table(backward=True), unmatched], promote_options="default")
 
 
 def _could_win(cosines: np.ndarray, k: int) -> np.ndarray:
     """Which columns, given by ascending id, may be among a row's best ``k`` whatever the other tiles hold.
 
-    A column is out once ``k`` earlier ones are at least as close. However many copies of a vector
-    there are, only the first few are therefore passed on.
+    A column is out once ``k`` earlier ones are at least as close. However many words point the same way,
+    only a few of them are therefore passed on.
     """
-    left = np.where(cosines >= _kth_highest(cosines, k) - TIE, cosines, -np.inf)
-    kept = np.zeros(left.shape, bool)
+    left = np.where(cosines >= np.partition(cosines, -k, axis=1)[:, -k, None] - TIE, cosines, -np.inf)
+    kept, best_before = np.zeros(left.shape, bool), np.full(left.shape, -np.inf)
     for _ in range(k):
-        best_before = np.full(left.shape, -np.inf)
         np.maximum.accumulate(left[:, :-1], axis=1, out=best_before[:, 1:])
         kept |= left > best_before
         left[kept] = -np.inf

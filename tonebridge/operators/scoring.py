@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -24,10 +24,13 @@ from tonebridge.operators.metrics import with_decisions
 from tonebridge.operators.segmentation import Segmenter
 from tonebridge.operators.translation import borrow_vectors, check_dimensions, translate_words, vectors_or_zeros
 from tonebridge.operators.vocabulary import END, START, UNKNOWN, top_vocabulary
-from tonebridge.plans.arrays import contiguous, list_lengths, pieces, positions_in, spans, to_matrix
+from tonebridge.plans.arrays import contiguous, first_equal_rows, list_lengths, pieces, positions_in, spans, to_matrix
 from tonebridge.plans.literals import literal_table
 from tonebridge.plans.lookup import TaskLookup
 
+# "single" about doubles the speed of scoring, but lets batching show in the last few digits of a probability.
+PRECISION_SETTING = "spark.tonebridge.scoringPrecision"
+
 # Together these bound a task's working memory, however large the vocabulary is.
 TOKENS_PER_PROJECTION = 200_000
 SEQUENCES_PER_PASS = 96
@@ -35,26 +38,38 @@ SEQUENCES_PER_PASS = 96
 _SCORE = StructField("_score", StructType().add("logit", DoubleType()).add("n_embedded", IntegerType()))
 
 
-class SequenceScorer:
-    """Runs a network over arrays of keys. ``vectors`` has two columns: the key, a word or an id, and ``vector``.
+def vector_lookup(vectors: DataFrame, dim: int, fallback: list[float] | None = None) -> TaskLookup:
+    """Prepare a table of a key, a word or an id, and its ``vector``. Other keys stand for ``fallback`` or zeros."""
+    key = vectors.columns[0]
+    last_row = np.array([fallback or [0.0] * dim], np.float32)
 
-    A key without a vector stands for ``fallback``, or for zeros.
-    """
+    def prepare(table: pa.Table) -> tuple[pa.Array, np.ndarray]:
+        return contiguous(table[key]), np.vstack([to_matrix(table["vector"], dim), last_row])
 
-    def __init__(self, vectors: DataFrame, dim: int, fallback: list[float] | None = None) -> None:
-        key = vectors.columns[0]
-        last_row = np.array([fallback or [0.0] * dim], np.float32)
+    return TaskLookup(vectors, key, prepare)
 
-        def prepare(table: pa.Table) -> tuple[pa.Array, np.ndarray]:
-            return contiguous(table[key]), np.vstack([to_matrix(table["vector"], dim), last_row])
 
-        self._lookup = TaskLookup(vectors, key, prepare)
+class SequenceScorer:
+    """Runs a network over arrays of the keys of a ``vector_lookup``, in the precision that its tensors have."""
+
+    def __init__(self, spark: SparkSession, tensors: Tensors, vectors: TaskLookup) -> None:
+        self._tensors, self._vectors = spark.sparkContext.broadcast(tensors), vectors
 
-    def score(self, rows: DataFrame, sequence: Column, tensors: Tensors, precision: type = np.float64) -> DataFrame:
+    def score(self, rows: DataFrame, sequence: Column) -> DataFrame:
         """Add ``logit``, and ``n_embedded``, the number of keys that have a vector. A null array gives nulls."""
-        shared = rows.sparkSession.sparkContext.broadcast({name: t.astype(precision) for name, t in tensors.items()})
-        scored = self._lookup.apply(rows, sequence, lambda *batch: _score_batch(*batch, shared.value), _SCORE)
-        return scored.select(*rows.columns, "_score.*")
+        tensors = self._tensors
+
+        def kernel(sequences: pa.Array, table: tuple[pa.Array, np.ndarray]) -> Iterator[pa.Array]:
+            return _score_batch(sequences, table, tensors.value)
+
+        return self._vectors.apply(rows, sequence, kernel, _SCORE).select(*rows.columns, "_score.*")
+
+
+def _word_scorer(model: Classifier, vectors: DataFrame, fallback: list[float] | None = None) -> SequenceScorer:
+    lookup = vector_lookup(vectors.select("word", "vector"), model.network.input_dim, fallback)
+    spark = vectors.sparkSession
+    precision = {"double": np.float64, "single": np.float32}[spark.conf.get(PRECISION_SETTING, "double")]
+    return SequenceScorer(spark, {name: tensor.astype(precision) for name, tensor in model.tensors.items()}, lookup)
 
 
 def _score_batch(sequences: pa.Array, table: tuple[pa.Array, np.ndarray], tensors: Tensors) -> Iterator[pa.Array]:
@@ -62,7 +77,10 @@ def _score_batch(sequences: pa.Array, table: tuple[pa.Array, np.ndarray], tensor
     lengths = list_lengths(sequences)
     starts = np.cumsum(lengths) - lengths
     found = positions_in(sequences.flatten(), keys)
-    longest_first = np.argsort(-lengths, kind="stable")
+    # Reposts and stock phrases are scored once per batch.
+    originals = first_equal_rows(found, lengths)
+    distinct = np.unique(originals)
+    longest_first = distinct[np.argsort(-lengths[distinct], kind="stable")]
     logits = np.empty(len(sequences))
     for piece in pieces(lengths[longest_first], TOKENS_PER_PROJECTION):
         group = longest_first[piece]
@@ -73,7 +91,7 @@ def _score_batch(sequences: pa.Array, table: tuple[pa.Array, np.ndarray], tensor
             logits[rows] = predict(tensors, projected, tokens, lengths[rows])
     known_before = np.concatenate([[0], np.cumsum(found < len(keys))])
     n_embedded = (known_before[starts + lengths] - known_before[starts]).astype(np.int32)
-    yield pa.StructArray.from_arrays([logits, n_embedded], ["logit", "n_embedded"], mask=sequences.is_null())
+    yield pa.StructArray.from_arrays([logits[originals], n_embedded], _SCORE.dataType.names, mask=sequences.is_null())
 
 
 class EnglishScorer:
@@ -85,12 +103,12 @@ class EnglishScorer:
         lacking = [(marker, zeros) for marker in (START, END) if marker not in specials]
         markers = literal_table(vectors.sparkSession, lacking, "word string, vector array<float>")
         self._model = model
-        self._scorer = SequenceScorer(vectors.unionByName(markers), len(zeros), specials.get(UNKNOWN))
+        self._scorer = _word_scorer(model, vectors.unionByName(markers), specials.get(UNKNOWN))
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
         """Add logit, probability and prediction, which is 1 above one half."""
         sequence = _marked(tokenize_words(text), self._model)
-        return with_decisions(self._scorer.score(rows, sequence, self._model.tensors).drop("n_embedded"))
+        return with_decisions(self._scorer.score(rows, sequence).drop("n_embedded"))
 
 
 class ChineseScorer:
@@ -104,12 +122,12 @@ class ChineseScorer:
         word_zero = model.vectors.where(F.col("word_id") == 0).first()
         fallback = None if word_zero is None else word_zero.vector
         self._model, self._segmenter = model, segmenter
-        self._scorer = SequenceScorer(vectors.select("word", "vector"), model.network.input_dim, fallback)
+        self._scorer = _word_scorer(model, vectors, fallback)
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
         """Add tokens, logit, probability and prediction, which is 1 from one half on."""
         sequence = pad_fixed("tokens", self._model.length, padding=None)
-        scored = self._scorer.score(self._segmenter.segment(rows, text), sequence, self._model.tensors)
+        scored = self._scorer.score(self._segmenter.segment(rows, text), sequence)
         return with_decisions(scored.drop("n_embedded"), inclusive=True)
 
 
@@ -126,7 +144,7 @@ class TransferScorer:
             is_marker = F.col("word").isin(START, END)
             vectors = vectors.where(~is_marker).unionByName(model.vectors.where(is_marker).select("word", "vector"))
         self._model, self._as_trained = model, as_trained
-        self._scorer = SequenceScorer(vectors, model.network.input_dim)
+        self._scorer = _word_scorer(model, vectors)
 
     @classmethod
     def through_map(
@@ -145,7 +163,7 @@ class TransferScorer:
         """Add n_tokens, n_embedded, logit, probability and prediction, which is 1 above one half."""
         counted = rows.withColumn("_tokens", tokens).withColumn("n_tokens", F.array_size("_tokens"))
         sequence = _marked(F.col("_tokens"), self._model) if self._as_trained else F.col("_tokens")
-        return with_decisions(self._scorer.score(counted, sequence, self._model.tensors).drop("_tokens"))
+        return with_decisions(self._scorer.score(counted, sequence).drop("_tokens"))
 
 
 def _marked(tokens: Column, model: Classifier) -> Column:

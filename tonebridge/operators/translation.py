@@ -15,7 +15,7 @@ from tonebridge.operators.alignment import PAIR, project_vectors
 from tonebridge.operators.lexicon import first_translations, mark_known
 from tonebridge.operators.neighbours import nearest_word, nearest_words
 from tonebridge.operators.vocabulary import vector_dim
-from tonebridge.plans.lookup import lookup_elements, lookup_join
+from tonebridge.plans.lookup import keep_listed, lookup_elements, lookup_join
 from tonebridge.plans.workspace import materialize
 
 
@@ -60,7 +60,7 @@ def lookup_translation(docs: DataFrame, glossary: DataFrame) -> DataFrame:
 
 
 def _source_words(source: DataFrame, pairs: DataFrame) -> DataFrame:
-    return materialize(source.join(pairs.select(F.col("src_word").alias("word")).distinct(), "word", "left_semi"))
+    return materialize(keep_listed(source, pairs.select("src_word"), "word"))
 
 
 def translate_held_out(pairs: DataFrame, source: DataFrame, target: DataFrame, mapping: AffineMap) -> DataFrame:

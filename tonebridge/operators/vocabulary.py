@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tonebridge.functions.text import first_han_run
 from tonebridge.plans.literals import literal_table
+from tonebridge.plans.lookup import keep_listed
 from tonebridge.plans.ordering import with_position
 from tonebridge.plans.workspace import materialize
 
@@ -46,8 +47,7 @@ def occurrences(docs: DataFrame, *kept: Column | str, tokens: Column | str = "to
 
 def used_by(vectors: DataFrame, docs: DataFrame, tokens: str = "tokens", key: str = "word") -> DataFrame:
     """The rows of ``vectors`` whose ``key`` occurs among the documents' tokens."""
-    used = occurrences(docs, tokens=tokens).select(F.col("word").alias(key)).distinct()
-    return vectors.join(used, key, "left_semi")
+    return keep_listed(vectors, occurrences(docs, tokens=tokens).select("word"), key)
 
 
 def add_special_tokens(vectors: DataFrame) -> tuple[DataFrame, dict[str, int]]:

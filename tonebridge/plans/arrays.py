@@ -58,6 +58,13 @@ def pieces(lengths: np.ndarray, size: int) -> list[slice]:
     return [slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(lengths)])]
 
 
+def first_equal_rows(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each of the consecutive sequences in ``values``, the number of the first one that equals it."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]) * values.itemsize
+    whole = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    return positions_in(whole, whole)
+
+
 def sum_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the sum of the matrix rows under each."""
     order = np.argsort(keys, kind="stable")

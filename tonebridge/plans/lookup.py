@@ -43,6 +43,15 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str, salt_by: str, how: s
     return salted.join(needed, [on, "_salt"], how).drop("_salt")
 
 
+def keep_listed(table: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows of ``table`` whose unique key ``on`` occurs in the single column of ``keys``.
+
+    Left to itself, Spark would start shuffling the table before it knows that the keys are few.
+    """
+    distinct = materialize(keys.toDF(on).distinct())
+    return table.join(F.broadcast(distinct) if fits_broadcast(distinct) else distinct, on, "left_semi")
+
+
 class TaskLookup:
     """A table that Python tasks consult beside their rows. Build it once and apply it many times.
 

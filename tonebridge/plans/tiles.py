@@ -17,11 +17,15 @@ MAX_BLOCK_ROWS = 24_576
 MIN_BLOCK_ROWS = 1_024
 
 
-def grid_shape(n_left: int, n_right: int, tasks: int = 1) -> tuple[int, int]:
-    """Into how many blocks to cut each side: enough to bound a task's memory, and to make ``tasks`` tiles."""
-    left, right = (max(1, math.ceil(n / MAX_BLOCK_ROWS)) for n in (n_left, n_right))
+def grid_shape(n_left: int, n_right: int, tasks: int, block_rows: int | None = None) -> tuple[int, int]:
+    """Into how many blocks to cut each side: enough to bound a task's memory, and to occupy ``tasks`` cores."""
+    left, right = (max(1, math.ceil(n / (block_rows or MAX_BLOCK_ROWS))) for n in (n_left, n_right))
     while left * right < tasks and max(n_left / left, n_right / right) >= 2 * MIN_BLOCK_ROWS:
         left, right = (2 * left, right) if n_left / left >= n_right / right else (left, 2 * right)
+    if left * right > tasks:
+        # Tiles are equally costly, so cut finer rather than leave most cores idle while the last few run.
+        slots = math.ceil(left * right / tasks) * tasks
+        left, right = (slots // right, right) if left >= right else (left, slots // left)
     return left, right
 
 

@@ -66,7 +66,8 @@ SELECT *, n_missing = 0 AS kept FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME col
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and cells of both corpora, per polarity and in all."""
     data = Dataset(spark, data_dir)
-    english, chinese = corpus.class_counts(data["en_reviews"], "overall"), corpus.class_counts(data["zh_reviews"], "score")
+    english = corpus.class_counts(data["en_reviews"], "overall")
+    chinese = corpus.class_counts(data["zh_reviews"], "score")
     return corpus.union_tagged("corpus", {"en": english, "zh": chinese})
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonebridge.functions.text import tokenize_chars, tokenize_words
-from tonebridge.models.store import WeightTable
 from tonebridge.operators.lexicon import build_lexicon, embed_lexicon
 from tonebridge.operators.segmentation import Segmenter
 from tonebridge.plans.workspace import scratch_path
 from tonebridge.sources.landing import lay_out
+from tonebridge.sources.model_store import WeightTable
 from tonebridge.sources.tables import Tables
 
 

@@ -1,4 +1,4 @@
-"""Judging earlier classifiers and training runs from their logs."""
+"""Evaluating earlier classifiers and training runs from their logs."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from tonebridge.queries.dataset import Dataset
 
 _LOGITS_SQL = "SELECT DISTINCT eval_id, model_tag, review_id, if(isnan(logit), NULL, logit) AS logit FROM eval_logits"
 
-JUDGED_LOGITS_SQL = f"""
+LABELLED_LOGITS_SQL = f"""
 SELECT model_tag, logit, (overall > 3)::INTEGER AS label, (logit > 0)::INTEGER AS prediction
 FROM ({_LOGITS_SQL}) JOIN en_reviews USING (review_id)
 WHERE logit IS NOT NULL AND overall <> 3 AND NOT isnan(overall)
@@ -19,13 +19,13 @@ WHERE logit IS NOT NULL AND overall <> 3 AND NOT isnan(overall)
 _LOSSES_SQL = "SELECT DISTINCT * REPLACE (if(isnan(loss), NULL, loss) AS loss) FROM batch_losses"
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     return metrics.label_logged_logits(data["eval_logits"].distinct(), data["en_reviews"])
 
 
 def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.confusion(_judged(spark, data_dir), ["model_tag"], weight="n")
+    return metrics.confusion(_labelled_logits(spark, data_dir), ["model_tag"], weight="n")
 
 
 def classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 ACCURACY_SQL = f"""
 SELECT model_tag, count(*) AS n_entries, count(*) FILTER (label = prediction) AS n_correct,
        n_correct / n_entries AS accuracy, n_correct / n_entries AS micro_f1
-FROM ({JUDGED_LOGITS_SQL}) GROUP BY model_tag
+FROM ({LABELLED_LOGITS_SQL}) GROUP BY model_tag
 """
 
 
@@ -68,7 +68,7 @@ CLASSIFICATION_REPORT_SQL = f"""
 WITH counts AS (
     SELECT model_tag, class, count(*) FILTER (label = class) AS support, count(*) FILTER (prediction = class) AS called,
            count(*) FILTER (label = class AND prediction = class) AS hits
-    FROM (SELECT *, unnest([0, 1]) AS class FROM ({JUDGED_LOGITS_SQL})) GROUP BY model_tag, class
+    FROM (SELECT *, unnest([0, 1]) AS class FROM ({LABELLED_LOGITS_SQL})) GROUP BY model_tag, class
 ),
 classes AS (
     SELECT *, hits / greatest(called, 1) AS p, hits / greatest(support, 1) AS r,
@@ -89,13 +89,13 @@ FROM classes GROUP BY model_tag
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cross-entropy and perplexity of each logged classifier."""
-    return metrics.log_loss(_judged(spark, data_dir), ["model_tag"])
+    return metrics.log_loss(_labelled_logits(spark, data_dir), ["model_tag"])
 
 
 LOG_LOSS_SQL = f"""
 SELECT model_tag, count(*) AS n_entries, avg(CASE WHEN z > 40 THEN z ELSE ln(1 + exp(z)) END) AS mean_loss,
        exp(mean_loss) AS perplexity
-FROM (SELECT model_tag, CASE WHEN label = 1 THEN -logit ELSE logit END AS z FROM ({JUDGED_LOGITS_SQL}))
+FROM (SELECT model_tag, CASE WHEN label = 1 THEN -logit ELSE logit END AS z FROM ({LABELLED_LOGITS_SQL}))
 GROUP BY model_tag
 """
 

@@ -27,7 +27,9 @@ def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENCODE_TOKENS_SQL = f"""
 WITH words AS ({ADD_SPECIAL_TOKENS_SQL}),
-marked AS (SELECT review_id, ['<s>'] || tokens[:300] || ['</s>'] AS items FROM ({ENGLISH_WORDS_SQL}) WHERE tokens NOTNULL),
+marked AS (
+    SELECT review_id, ['<s>'] || tokens[:300] || ['</s>'] AS items FROM ({ENGLISH_WORDS_SQL}) WHERE tokens IS NOT NULL
+),
 items AS (SELECT review_id, generate_subscripts(items, 1) AS place, unnest(items) AS word FROM marked),
 encoded AS (
     SELECT review_id, list(coalesce(word_id, (SELECT word_id FROM words WHERE word = '<unk>')) ORDER BY place) AS ids

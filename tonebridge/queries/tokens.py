@@ -91,7 +91,8 @@ def flatten_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of all Chinese reviews as one numbered sequence. White space ends a word, and ASCII spaces go."""
     data = Dataset(spark, data_dir)
     texts = data.spread("zh_reviews").select("review_id", "content")
-    return vocabulary.flatten_tokens(data.segmenter.segment(texts, text.strip_spaced("content"), clean=False), "review_id")
+    docs = data.segmenter.segment(texts, text.strip_spaced("content"), clean=False)
+    return vocabulary.flatten_tokens(docs, "review_id")
 
 
 def extract_han(spark: SparkSession, data_dir: str) -> DataFrame:

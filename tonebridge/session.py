@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark delete a checkpoint once nothing refers to it; a long stream would otherwise pile them up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression makes plans markedly slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -145,7 +145,7 @@ def _load(spark: SparkSession, path: str, kinds: tuple[str, ...]) -> tuple[dict,
 
 def _reshape(name: str, values: np.ndarray, shape: list[int]) -> np.ndarray:
     if values.size != math.prod(shape):
-        raise InvalidModelError(f"tensor {name} has {values.size} values, which disagrees with its shape {tuple(shape)}")
+        raise InvalidModelError(f"tensor {name} has {values.size} values, but its shape is {tuple(shape)}")
     return values.astype(np.float64).reshape(shape)
 
 

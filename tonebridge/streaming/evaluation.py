@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonebridge.operators.metrics import CONFUSION_CELLS, confusion, label_logged_logits, with_accuracy
+from tonebridge.plans.lookup import keep_listed
 from tonebridge.sources.snapshots import SnapshotTable
 from tonebridge.streaming.runtime import drop_redeliveries, start, upsert_with
 
@@ -18,10 +19,11 @@ EVALUATION_TABLE = (
 def start_evaluation(
     eval_logits: DataFrame, en_reviews: DataFrame, output: str, checkpoint: str, follow: bool = False
 ) -> StreamingQuery:
-    """Judge the stream of log entries against the fixed table of reviews, and upsert the figures by model."""
+    """Check the stream of log entries against the fixed table of reviews, and upsert the figures by model."""
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        arrived = confusion(label_logged_logits(batch, en_reviews), ["model_tag"], weight="n")
+        mentioned = keep_listed(en_reviews, batch.select("review_id"), "review_id")
+        arrived = confusion(label_logged_logits(batch, mentioned), ["model_tag"], weight="n")
         both = stored.drop("accuracy").unionByName(arrived)
         totals = both.groupBy("model_tag").agg(*(F.sum(cell).alias(cell) for cell in CONFUSION_CELLS))
         return with_accuracy(totals).select(stored.columns)

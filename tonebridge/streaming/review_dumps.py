@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tonebridge.operators.corpus import label_by_rating
 from tonebridge.sources.records import bad_lines, read_lines
 from tonebridge.sources.reviews import parse_review_dump
-from tonebridge.streaming.runtime import append_batch, read_appended, start
+from tonebridge.streaming.runtime import append_batch, file_stream, read_appended, start
 
 
 def start_review_intake(
@@ -20,7 +20,7 @@ def start_review_intake(
         append_batch(label_by_rating(batch).select("file_name", "review_text", "label"), f"{output}/reviews", batch_id)
         append_batch(bad_lines(batch), f"{output}/quarantine", batch_id)
 
-    return start(parse_review_dump(read_lines(spark.readStream, folder)), handle, checkpoint, follow)
+    return start(parse_review_dump(read_lines(file_stream(spark), folder)), handle, checkpoint, follow)
 
 
 def read_intake(spark: SparkSession, output: str) -> DataFrame:

@@ -8,42 +8,53 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tonebridge.plans.literals import literal_table
+from tonebridge.plans.sizing import cores
 from tonebridge.plans.workspace import materialize
 from tonebridge.sources.files import matching_paths
 from tonebridge.sources.snapshots import SnapshotTable
 from tonebridge.sources.tables import SCHEMAS
 
+BATCH_BYTES_PER_CORE = 256 << 20
+HORIZON_SETTING = "spark.tonebridge.redeliveryHorizon"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet folder or file at ``path`` as a stream, under the schema of the table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a glob. Braces make the last part a glob that matches only itself.
-    return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path))
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(re.sub(r"([^/]+)/*$", r"{\1}", path))
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that works through a backlog in bounded batches, so that a crash loses little work."""
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores(spark))
 
 
 def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
-    """One row per value of the integer column ``key``, however late a copy arrives.
+    """One row per value of the integer column ``key``. No row is ever lost for being late.
 
-    There is no watermark, since no row may be lost for being late, so the state holds every key seen.
-    Streaming deduplication has no map-side step of its own; the one here keeps a flood of copies of one
-    row from reaching a single task.
+    By default the state holds every key seen, so a copy is recognised however late it comes. Where copies
+    are known to arrive within, say, ``7 days`` of the first delivery, ``HORIZON_SETTING`` bounds the state.
     """
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
-    return stream.mapInArrow(first_of_each, stream.schema).dropDuplicates([key])
+    # Streaming deduplication has no map-side step, so a flood of copies of one row would all reach one task.
+    thinned = stream.mapInArrow(first_of_each, stream.schema)
+    horizon = stream.sparkSession.conf.get(HORIZON_SETTING, None)
+    if horizon is None:
+        return thinned.dropDuplicates([key])
+    stamped = thinned.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
+    return stamped.dropDuplicatesWithinWatermark([key]).drop("_arrived")
 
 
 def start(stream: DataFrame, handle: BatchHandler, checkpoint: str, follow: bool = False) -> StreamingQuery:
