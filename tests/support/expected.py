@@ -176,6 +176,11 @@ class Expected:
         budget = math.floor(mean + 2 * deviation)
         return [(len(lengths), mean, deviation, budget, statistics.fmean(n < budget for n in lengths))]
 
+    def length_coverage(self):
+        for corpus, length in (("en", 300), ("zh", 98)):
+            docs = self.tokenizations()[f"{corpus}_words"]
+            yield corpus, length, len(docs), statistics.fmean(len(doc) < length for doc in docs)
+
     def encode_capped(self):
         return self._per_review(lambda text: [self._ids(text)])
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tonebridge.operators.corpus import label_by_rating
 from tonebridge.plans.sizing import spread
-from tonebridge.plans.workspace import materialize
+from tonebridge.plans.workspace import materialize, scratch_path
 from tonebridge.sources import reviews, vector_files, word_lists
 from tonebridge.sources.model_store import load_classifier, load_map
 from tonebridge.sources.records import bad_lines, number_records, origin
@@ -60,7 +60,7 @@ def _glossary_tsv(at: Location) -> DataFrame:
 def _one_vocabulary(loaded: vector_files.VectorFiles) -> DataFrame:
     if rejected := loaded.rejected.first():
         raise ValueError(f"the vector file {rejected.file_name} is broken: {rejected.reason}")
-    vectors = materialize(loaded.vectors)
+    vectors = write_table(loaded.vectors, scratch_path(loaded.vectors.sparkSession, "vectors"))
     if vectors.where(F.col("word_id") == 0).count() > 1:
         raise ValueError("give a single vector file, since each file numbers its words from 0")
     return vectors.drop("file_name")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tonebridge.plans.arrays import contiguous, list_lengths, pieces, positions_in, to_lists
-from tonebridge.plans.sizing import fits_broadcast, shuffle_width
+from tonebridge.plans.sizing import fits_broadcast, never_broadcast, shuffle_width
 from tonebridge.plans.workspace import materialize
 
 # A kernel takes a batch of values and the prepared table, and yields the results in consecutive pieces.
@@ -39,8 +39,8 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str, salt_by: str, how: s
         return rows.join(F.broadcast(table), on, how)
     salt = F.pmod(F.hash(salt_by), F.lit(shuffle_width(rows.sparkSession)))
     salted = materialize(rows.withColumn("_salt", salt))
-    needed = salted.select(on, "_salt").distinct().join(table, on)
-    return salted.join(needed, [on, "_salt"], how).drop("_salt")
+    needed = salted.select(on, "_salt").distinct().join(never_broadcast(table), on)
+    return salted.join(never_broadcast(needed), [on, "_salt"], how).drop("_salt")
 
 
 def keep_listed(table: DataFrame, keys: DataFrame, on: str) -> DataFrame:
@@ -49,7 +49,7 @@ def keep_listed(table: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     Left to itself, Spark would start shuffling the table before it knows that the keys are few.
     """
     distinct = materialize(keys.toDF(on).distinct())
-    return table.join(F.broadcast(distinct) if fits_broadcast(distinct) else distinct, on, "left_semi")
+    return table.join(F.broadcast(distinct) if fits_broadcast(distinct) else never_broadcast(distinct), on, "left_semi")
 
 
 class TaskLookup:
@@ -104,7 +104,7 @@ class TaskLookup:
         kept = [field for field in rows.schema if field.name != output.name]
         sliced = _with_slices(rows.select(*(field.name for field in kept), values.alias("_values")), slice_rows)
         needed = sliced.select("_slice", F.explode(needed_keys(F.col("_values"))).alias(self._key)).distinct()
-        entries = needed.join(self._table, self._key)
+        entries = needed.join(never_broadcast(self._table), self._key)
 
         def look_up(own_rows: pa.Table, own_entries: pa.Table) -> pa.Table:
             pieces = list(kernel(contiguous(own_rows["_values"]), prepare(own_entries)))

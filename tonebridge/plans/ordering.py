@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonebridge.plans.sizing import never_broadcast
 from tonebridge.plans.workspace import materialize
 
 BLOCK_WIDTH = 65_536
@@ -58,7 +59,7 @@ def with_running_totals(rows: DataFrame, within: Sequence[str], order: str, amou
         .select(*keys, *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in amounts))
     )
     totals = {name: F.col(f"_before_{name}") + F.sum(name).over(_so_far(keys, order)) for name in amounts}
-    return blocked.join(offsets, keys).withColumns(totals).select(*rows.columns, *amounts)
+    return never_broadcast(blocked).join(offsets, keys).withColumns(totals).select(*rows.columns, *amounts)
 
 
 def _so_far(partition: Sequence[str], order: str) -> Window:

@@ -52,6 +52,11 @@ def total_bytes(table: DataFrame) -> Column:
     return F.coalesce(F.sum(row), F.lit(0))
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join side that may be far larger than Spark estimates, as vectors and decoded files are."""
+    return table.hint("merge")
+
+
 def fits_broadcast(table: DataFrame, size_bytes: int | None = None) -> bool:
     """Whether every task may get a copy of ``table``.
 

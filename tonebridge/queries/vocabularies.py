@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonebridge.operators import lengths, vocabulary
 from tonebridge.operators.corpus import union_tagged
+from tonebridge.operators.encoding import MAX_ENGLISH_TOKENS
 from tonebridge.plans.literals import literal_table
 from tonebridge.queries.dataset import ENGLISH_WORDS_SQL, Dataset
+from tonebridge.sources.model_store import STORED_STACKED_LENGTH
 
 LENGTH_PERCENTS = (50, 90, 95, 99)
 
@@ -93,6 +95,14 @@ def length_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, [budget], lengths.LENGTH_BUDGET_SCHEMA)
 
 
+def length_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each corpus that is shorter than the input length of its stored classifier."""
+    data = Dataset(spark, data_dir)
+    english = lengths.length_coverage(data.english_words(), MAX_ENGLISH_TOKENS)
+    chinese = lengths.length_coverage(data.chinese_words(), STORED_STACKED_LENGTH)
+    return union_tagged("corpus", {"en": english, "zh": chinese})
+
+
 def length_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of review length in both languages."""
     data = Dataset(spark, data_dir)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tonebridge.plans.literals import literal_table
 from tonebridge.plans.lookup import lookup_join
 from tonebridge.plans.ordering import with_running_totals
-from tonebridge.plans.sizing import shuffle_width
+from tonebridge.plans.sizing import never_broadcast, shuffle_width
 from tonebridge.plans.workspace import materialize
 from tonebridge.sources.files import task_path
 from tonebridge.sources.records import number_records, origin, read_lines
@@ -146,5 +146,5 @@ def _accept(entries: DataFrame, verdicts: DataFrame) -> VectorFiles:
     firsts = entries.groupBy("file_name", "word").agg(F.min("entry_no").alias("entry_no")).drop("word")
     kept = lookup_join(firsts, rejected, "file_name", salt_by="entry_no", how="left_anti")
     ranked = with_running_totals(kept, ["file_name"], "entry_no", {"rank": F.lit(1)})
-    vectors = entries.join(ranked, ["file_name", "entry_no"])
+    vectors = never_broadcast(entries).join(ranked, ["file_name", "entry_no"])
     return VectorFiles(vectors.select("file_name", (F.col("rank") - 1).alias("word_id"), "word", "vector"), rejected)
