@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
 from tests.support.catalog import QUERIES, SQL
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import Expected
 from tonebridge.sources.tables import SCHEMAS
 
@@ -38,26 +40,38 @@ def run_sql(sql, data_dir):
         return [column[0] for column in result.description], result.fetchall()
 
 
-def check(spark, name, data_dir):
+def run_query(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
+    return result.columns, rows_of(result)
+
+
+def check(name, data_dir, columns, rows):
     if name in SQL:
-        columns, rows = run_sql(SQL[name], data_dir)
-        assert result.columns == columns
+        expected_columns, expected = run_sql(SQL[name], data_dir)
+        assert columns == expected_columns
     else:
-        rows = getattr(Expected(data_dir), name)()
-    assert_same_rows(result, rows)
+        expected = getattr(Expected(data_dir), name)()
+    assert_same_rows(rows, expected)
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The selected queries, run side by side: on tables this small, each one mostly waits for Spark."""
+    names = {item.callspec.params["name"] for item in request.session.items if "runs" in item.fixturenames}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run_query, spark, name, data_dir) for name in sorted(names)}
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    check(spark, name, data_dir)
+def test_query_agrees_with_its_sql(runs, data_dir, name):
+    check(name, data_dir, *runs[name].result())
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCED)
-def test_query_agrees_with_brute_force(spark, data_dir, name):
-    check(spark, name, data_dir)
+def test_query_agrees_with_brute_force(runs, data_dir, name):
+    check(name, data_dir, *runs[name].result())
 
 
 @pytest.mark.parametrize("name", USING_LOOKUP_TABLES)
-def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, table_folder, nothing_fits_broadcast, name):
-    check(spark, name, table_folder("awkward"))
+def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward, nothing_fits_broadcast, name):
+    check(name, awkward.folder, *run_query(spark, name, awkward.folder))

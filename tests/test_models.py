@@ -13,7 +13,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tonebridge.functions.text import tokenize_words
 from tonebridge.models.affine import AffineMap
 from tonebridge.models.classifier import InvalidModelError
-from tonebridge.operators.scoring import EnglishScorer, TransferScorer
+from tonebridge.operators.scoring import PRECISION_SETTING, EnglishScorer, TransferScorer
 from tonebridge.sources import model_store
 from tonebridge.sources.files import write_json
 
@@ -81,6 +81,17 @@ def test_a_map_that_does_not_fit_the_vectors_fails_before_any_scoring(awkward):
         TransferScorer.through_map(model, AffineMap.identity(3), awkward["zh_vectors"], awkward["en_vectors"])
 
 
+def test_single_precision_scores_differ_only_in_the_last_digits(awkward, setting):
+    def scores():
+        scorer = EnglishScorer(awkward.weights.bilstm(awkward["en_vectors"]))
+        return rows_of(scorer.score(awkward["en_reviews"], "review_text").select("review_id", "probability"))
+
+    exact = scores()
+    setting(PRECISION_SETTING, "single")
+    assert (rough := scores()) != exact
+    assert_same_rows(rough, exact, tolerance=1e-5)
+
+
 def test_transfer_as_trained_reads_a_text_just_as_the_english_scorer_does(awkward):
     model = awkward.weights.bilstm(awkward["en_vectors"].where("word != '<unk>'"))
     transferred = TransferScorer(model, model.vectors, as_trained=True).score(

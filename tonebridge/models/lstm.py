@@ -44,8 +44,7 @@ def _recur(u: np.ndarray, inputs: Iterable[np.ndarray]) -> Iterator[tuple[np.nda
         rows = len(given)
         if h is None:
             c = h = np.zeros((rows, units), u.dtype)
-        total = h[:rows] @ recurrent
-        total += given
+        total = given + h[:rows] @ recurrent
         gates = given.reshape(4, rows, units)
         gates[:] = total.reshape(rows, 4, units).swapaxes(0, 1)
         i, f, g, o = gates
@@ -65,18 +64,30 @@ def _sigmoid_in_place(values: np.ndarray) -> None:
     values += 0.5
 
 
+def _read(u: np.ndarray, projected: np.ndarray, slots: np.ndarray, packing: Packing) -> Iterator[np.ndarray]:
+    """Yield each step's h. As long as all sequences have read the same, such as padding, one row stands for all."""
+
+    def inputs() -> Iterator[np.ndarray]:
+        alike = True
+        for step in packing.steps:
+            alike = alike and (slots[step] == slots[step.start]).all()
+            yield projected[slots[step][:1] if alike else slots[step]]
+
+    return (h for _, h in _recur(u, inputs()))
+
+
 def final_states(u: np.ndarray, projected: np.ndarray, slots: np.ndarray, packing: Packing) -> np.ndarray:
     """Each sequence's last h, zeros for an empty one. Slot ``n`` has the input ``projected[slots[n]]``."""
     states = np.zeros((packing.rows, u.shape[1]), u.dtype)
-    for _, h in _recur(u, (projected[slots[step]] for step in packing.steps)):
-        states[: len(h)] = h
+    for step, h in zip(packing.steps, _read(u, projected, slots, packing)):
+        states[: step.stop - step.start] = h
     return states
 
 
 def all_states(u: np.ndarray, projected: np.ndarray, slots: np.ndarray, packing: Packing) -> np.ndarray:
     """The h of every slot."""
     states = np.empty((len(slots), u.shape[1]), u.dtype)
-    for step, (_, h) in zip(packing.steps, _recur(u, (projected[slots[step]] for step in packing.steps))):
+    for step, h in zip(packing.steps, _read(u, projected, slots, packing)):
         states[step] = h
     return states
 

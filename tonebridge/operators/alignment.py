@@ -16,7 +16,7 @@ from tonebridge.operators.lexicon import embed_lexicon, first_translations
 from tonebridge.operators.neighbours import mutual_neighbours
 from tonebridge.operators.sampling import split_random
 from tonebridge.operators.vocabulary import vector_dim
-from tonebridge.plans.workspace import materialize
+from tonebridge.plans.workspace import materialize, materialize_spread
 
 PAIR = ["src_word", "tgt_word"]
 
@@ -73,6 +73,7 @@ def refine_alignment(lexicon: DataFrame, source: DataFrame, target: DataFrame, i
     if iterations < 1:
         raise ValueError("refinement needs at least one iteration")
     seed = materialize(lexicon.select(*PAIR))
+    source, target = (materialize_spread(side, "word_id") for side in (source, target))
     dims = vector_dim(source), vector_dim(target)
     training, previous, counts = seed, None, []
     for _ in range(iterations):

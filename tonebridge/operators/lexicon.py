@@ -71,7 +71,7 @@ def _with_side(pairs: DataFrame, side: str, table: DataFrame, how: str) -> DataF
 def embed_lexicon(lexicon: DataFrame, source: DataFrame, target: DataFrame) -> DataFrame:
     """The pairs whose words both have a vector, with ``src_vector`` and ``tgt_vector`` added."""
     # Rows are about to grow a hundredfold, so they must not be left in partitions that were sized for words.
-    pairs = lexicon.repartition(shuffle_width(lexicon.sparkSession), "src_word", "tgt_word")
+    pairs = lexicon.repartition(shuffle_width(lexicon.sparkSession), F.xxhash64("src_word", "tgt_word"))
     pairs = _with_side(pairs, "src", source.select("word", "vector"), "inner")
     pairs = _with_side(pairs, "tgt", target.select("word", "vector"), "inner")
     return pairs.select(*lexicon.columns, "src_vector", "tgt_vector")

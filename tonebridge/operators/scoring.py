@@ -77,10 +77,12 @@ def _score_batch(sequences: pa.Array, table: tuple[pa.Array, np.ndarray], tensor
     lengths = list_lengths(sequences)
     starts = np.cumsum(lengths) - lengths
     found = positions_in(sequences.flatten(), keys)
-    # Reposts and stock phrases are scored once per batch.
+    known_before = np.concatenate([[0], np.cumsum(found < len(keys))])
+    padding = np.searchsorted(known_before, known_before[starts], side="right") - starts
+    # Reposts and stock phrases are scored once per batch. Sequences with like padding share the steps over it.
     originals = first_equal_rows(found, lengths)
     distinct = np.unique(originals)
-    longest_first = distinct[np.argsort(-lengths[distinct], kind="stable")]
+    longest_first = distinct[np.lexsort((padding[distinct], -lengths[distinct]))]
     logits = np.empty(len(sequences))
     for piece in pieces(lengths[longest_first], TOKENS_PER_PROJECTION):
         group = longest_first[piece]
@@ -89,7 +91,6 @@ def _score_batch(sequences: pa.Array, table: tuple[pa.Array, np.ndarray], tensor
         for rows in np.array_split(group, len(group) // SEQUENCES_PER_PASS + 1):
             tokens = np.searchsorted(used, found[spans(starts[rows], lengths[rows])])
             logits[rows] = predict(tensors, projected, tokens, lengths[rows])
-    known_before = np.concatenate([[0], np.cumsum(found < len(keys))])
     n_embedded = (known_before[starts + lengths] - known_before[starts]).astype(np.int32)
     yield pa.StructArray.from_arrays([logits[originals], n_embedded], _SCORE.dataType.names, mask=sequences.is_null())
 

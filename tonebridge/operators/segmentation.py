@@ -43,9 +43,10 @@ class Segmenter:
 
     def segment(self, rows: DataFrame, text: Column | str, output: str = "tokens", clean: bool = True) -> DataFrame:
         """Add the tokens of ``text``, null for a null text. With ``clean``, ``strip_compact`` is applied first."""
+        column = F.col(text) if isinstance(text, str) else text
         return self._lookup.apply(
             rows,
-            strip_compact(text) if clean else F.concat(text),
+            strip_compact(column) if clean else column,
             partial(_segment_batch, log_total=math.log(self.total)),
             StructField(output, ArrayType(StringType())),
             needed_keys=self._possible_words,

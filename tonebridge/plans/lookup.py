@@ -27,6 +27,7 @@ Kernel = Callable[[pa.Array, Any], Iterator[pa.Array]]
 SLICE_ROWS = 16_384
 WIDE_SLICE_ROWS = 1_024
 ELEMENTS_PER_PIECE = 4_096
+# Spark's increasing ids hold the partition number above this many bits of row number.
 ROW_NUMBER_BITS = 33
 
 
@@ -104,16 +105,17 @@ class TaskLookup:
         kept = [field for field in rows.schema if field.name != output.name]
         sliced = _with_slices(rows.select(*(field.name for field in kept), values.alias("_values")), slice_rows)
         needed = sliced.select("_slice", F.explode(needed_keys(F.col("_values"))).alias(self._key)).distinct()
-        entries = needed.join(never_broadcast(self._table), self._key)
+        # The alias tells the two sides' slice columns apart, although one derives from the other.
+        entries = needed.join(never_broadcast(self._table), self._key).withColumn("_slice", F.col("_slice"))
 
         def look_up(own_rows: pa.Table, own_entries: pa.Table) -> pa.Table:
-            pieces = list(kernel(contiguous(own_rows["_values"]), prepare(own_entries)))
-            return own_rows.drop_columns(["_slice", "_values"]).append_column(output.name, pa.chunked_array(pieces))
+            results = list(kernel(contiguous(own_rows["_values"]), prepare(own_entries)))
+            return own_rows.drop_columns(["_slice", "_values"]).append_column(output.name, pa.chunked_array(results))
 
         return (
             sliced.repartitionById(width, "_slice")
             .groupBy("_slice")
-            .cogroup(entries.toDF(*entries.columns).repartitionById(width, "_slice").groupBy("_slice"))
+            .cogroup(entries.repartitionById(width, "_slice").groupBy("_slice"))
             .applyInArrow(look_up, StructType([*kept, output]))
         )
 
@@ -121,9 +123,10 @@ class TaskLookup:
 def _with_slices(rows: DataFrame, slice_rows: int) -> DataFrame:
     """Number runs of neighbouring rows as ``_slice``, so that a slice's keys are made distinct before any shuffle."""
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    partition = F.shiftright("_row", ROW_NUMBER_BITS)
+    partition, partitions = F.shiftright("_row", ROW_NUMBER_BITS), numbered.rdd.getNumPartitions()
     run = F.floor(F.col("_row") % (1 << ROW_NUMBER_BITS) / slice_rows)
-    return numbered.withColumn("_slice", (run * numbered.rdd.getNumPartitions() + partition).cast("int")).drop("_row")
+    # Rotating by the run sends the slices of one large partition to different tasks.
+    return numbered.withColumn("_slice", (run * partitions + (partition + run) % partitions).cast("int")).drop("_row")
 
 
 def lookup_elements(rows: DataFrame, array: str, table: DataFrame, output: str, default: Any = None) -> DataFrame:

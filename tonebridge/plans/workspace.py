@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonebridge.plans.sizing import spread
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,3 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def materialize_spread(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, in at least as many partitions as there are cores: for rows that are read many times."""
+    stored = materialize(rows)
+    wider = spread(stored, key)
+    return stored if wider is stored else materialize(wider)

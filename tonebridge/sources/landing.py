@@ -23,7 +23,8 @@ def lay_out(files: DataFrame, folder: str) -> int:
         file_system, root = task_path(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                if "/" in name or name in ("", ".", ".."):
+                # Spark takes a file whose name starts with a dot or an underscore as hidden, and would skip it.
+                if not name or "/" in name or name.startswith((".", "_")):
                     raise ValueError(f"not a plain file name: {name!r}")
                 with file_system.open_output_stream(f"{root}/{name}", compression=None) as stream:
                     stream.write(content.as_buffer())

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet folder or file at ``path`` as a stream, under the schema of the table ``name``."""
@@ -63,17 +67,20 @@ def start(stream: DataFrame, handle: BatchHandler, checkpoint: str, follow: bool
     After a crash the last batch is handed over again under the same id, so ``handle`` must be idempotent.
     State is kept on disk in RocksDB, unless the session names another store.
     """
-    conf = stream.sparkSession.conf
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: handle(materialize(batch), batch_id))
     writer = writer.option("checkpointLocation", checkpoint)
-    store_chosen = conf.get(STATE_STORE_SETTING, None) is not None
-    if not store_chosen:
-        conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-    try:
+    with _state_on_disk(stream.sparkSession):
         return (writer if follow else writer.trigger(availableNow=True)).start()
-    finally:
-        if not store_chosen:
-            conf.unset(STATE_STORE_SETTING)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so the session can be put back right afterwards."""
+    with _SETTINGS_LOCK, ExitStack() as undo:
+        if spark.conf.get(STATE_STORE_SETTING, None) is None:
+            spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+            undo.callback(spark.conf.unset, STATE_STORE_SETTING)
+        yield
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
