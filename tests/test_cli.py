@@ -121,3 +121,16 @@ def test_a_broken_vector_file_stops_the_job(run, raw, tmp_path):
     vectors = f"--zh-vectors {raw}/glossary.txt --zh-vectors-format text --en-vectors unused"
     with pytest.raises(ValueError, match="glossary.txt is broken: no valid header"):
         run(f"embed-lexicon --lexicon {raw}/films_even.csv {vectors} --output {tmp_path}")
+
+
+def test_the_wrong_table_is_not_taken_for_an_empty_one(run, awkward, tmp_path):
+    with pytest.raises(ValueError, match="is no en_reviews table: it lacks overall, review_text"):
+        run(f"prepare-reviews --en-reviews {awkward.path('zh_reviews')} --output {tmp_path}")
+
+
+def test_senseless_options_are_refused(run, toy, tmp_path):
+    inputs = f"--corpus {toy.path('en_reviews')} --en-vectors {toy.path('en_vectors')}"
+    with pytest.raises(ValueError, match="batch_size must be positive"):
+        run(f"train-english {inputs} --batch-size 0 --output {tmp_path}")
+    with pytest.raises(SystemExit, match="2"):
+        cli.build_parser().parse_args(["prepare-reviews", "--en-reviews", "reviews", "--output", ""])

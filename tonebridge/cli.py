@@ -85,9 +85,16 @@ def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
+def _filled(text: str) -> str:
+    # An unset shell variable must not turn an output path into the root folder.
+    if not text:
+        raise argparse.ArgumentTypeError("must not be empty")
+    return text
+
+
 def _add_option(options: argparse.ArgumentParser, name: str, hint: typing.Any, default: typing.Any) -> None:
     kind = (typing.get_args(hint) or [hint])[0]
-    parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+    parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _filled if kind is str else kind}
     if default is inspect.Parameter.empty:
         options.add_argument(_flag(name), required=True, **parsing)
     else:

@@ -21,6 +21,8 @@ from tonebridge.sources.records import bad_lines, number_records, origin
 from tonebridge.sources.tables import read_table, read_vector_pairs, write_table
 from tonebridge.streaming.runtime import stream_table
 
+OPTIONAL_COLUMNS = ("product_id", "reviewer_id", "summary", "verified", "reviewed_at", "score")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -31,7 +33,12 @@ class Location:
     quarantine: str
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path, name)
+        """A declared schema reads an absent column as nulls, so the wrong table would pass for an empty one."""
+        table = read_table(self.spark, self.path, name)
+        stored = self.spark.read.parquet(self.path).columns
+        if absent := [column for column in table.columns if column not in stored and column not in OPTIONAL_COLUMNS]:
+            raise ValueError(f"{self.path} is no {name} table: it lacks {', '.join(absent)}")
+        return table
 
     def good_lines(self, parsed: DataFrame) -> DataFrame:
         parsed = materialize(parsed)
