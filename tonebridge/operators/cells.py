@@ -36,7 +36,8 @@ def encode(vector: Column | str) -> Column:
         points = _on_grid(to_matrix(vectors)).astype("<i2")
         return pa.array([point.tobytes() for point in points], pa.binary(), mask=~points.any(axis=1))
 
-    return code(vector)
+    # The flag keeps a filter on the code from computing it a second time.
+    return code.asNondeterministic()(vector)
 
 
 def decode(codes: ArrowColumn) -> np.ndarray:
