@@ -47,6 +47,19 @@ def positions_in(values: ArrowColumn, known: ArrowColumn) -> np.ndarray:
     return pc.index_in(values, value_set=contiguous(known)).fill_null(len(known)).to_numpy()
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Marks the first of each run of equal values."""
+    starts = np.ones(len(values), bool)
+    starts[1:] = values[1:] != values[:-1]
+    return starts
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order. Where most are distinct, sorting is far faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[run_starts(values)]
+
+
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + length - 1``, one after another."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

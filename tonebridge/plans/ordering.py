@@ -62,5 +62,17 @@ def with_running_totals(rows: DataFrame, within: Sequence[str], order: str, amou
     return never_broadcast(blocked).join(offsets, keys).withColumns(totals).select(*rows.columns, *amounts)
 
 
+def range_number(key: Column, bounds: Sequence[int]) -> Column:
+    """How many of the ascending ``bounds`` are at most ``key``, by binary search; 0 for null."""
+    if not bounds:
+        return F.lit(0)
+    # One string is far cheaper to send to the JVM than many numbers, and it is folded into a constant.
+    table = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<long>")
+    strides = F.lit([1 << power for power in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(
+        strides, F.lit(0), lambda n, stride: F.when(F.get(table, n + stride - 1) <= key, n + stride).otherwise(n)
+    )
+
+
 def _so_far(partition: Sequence[str], order: str) -> Window:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

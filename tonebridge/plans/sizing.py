@@ -65,3 +65,8 @@ def fits_broadcast(table: DataFrame, size_bytes: int | None = None) -> bool:
     if size_bytes is None:
         size_bytes = table.agg(total_bytes(table)).first()[0]
     return size_bytes <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored join side by its measured size: for a broadcast, or else for a merge join that splits hot keys."""
+    return F.broadcast(table) if fits_broadcast(table) else never_broadcast(table)

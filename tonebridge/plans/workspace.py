@@ -30,12 +30,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/tonebridge/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a checkpoint that outlives any executor."""
+def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once, into a checkpoint that outlives any executor.
+
+    ``free_shuffles`` has Spark drop the shuffle files behind it at once, not at some later garbage collection.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if free_shuffles:
+        rows.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
 
 
 def materialize_spread(rows: DataFrame, key: str) -> DataFrame:
