@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
 from tonebridge.plans.literals import literal_table
-from tonebridge.sources import reviews, vector_files, word_lists
+from tonebridge.sources import listing, reviews, vector_files, word_lists
 from tonebridge.sources.landing import lay_out
 from tonebridge.sources.records import ingest, number_records, origin, read_lines
 from tonebridge.sources.snapshots import KEPT_VERSIONS, SnapshotTable
@@ -52,6 +52,30 @@ def test_bad_lines_are_quarantined_raw_with_their_file_name(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/*/quarantine"), expected)
 
 
+def test_a_line_that_closes_brackets_it_never_opened_is_bad(spark, tmp_path):
+    review = '{"overall":4,"reviewText":"t"}'
+    lines = [review + ",{}] junk", f"{review},{review}]", review + "]", review + review, f"[{review}]"]
+    (tmp_path / "dump.json").write_text("\n".join([*lines, review]))
+    parsed = reviews.read_review_dumps(spark, str(tmp_path)).select("review_text", "bad_line")
+    assert_same_rows(parsed, [*((None, line) for line in lines), ("t", None)])
+
+
+@pytest.mark.parametrize(
+    "read, entry, ending, compress",
+    [
+        (vector_files.read_text_vectors, b"w%d 1\n", "bz2", bz2.compress),
+        (vector_files.read_binary_vectors, b"w%d " + struct.pack("<f", 1), "gz", gzip.compress),
+    ],
+)
+def test_damaged_compression_rejects_only_its_own_file(spark, tmp_path, read, entry, ending, compress):
+    content = b"30000 1\n" + b"".join(entry % n for n in range(30_000))
+    for name, data in {"good": compress(content), "cut": compress(content)[:-500], "plain": content}.items():
+        (tmp_path / f"{name}.{ending}").write_bytes(data)
+    loaded = read(spark, str(tmp_path))
+    assert dict(rows_of(loaded.rejected)) == {f"cut.{ending}": listing.DAMAGED, f"plain.{ending}": listing.DAMAGED}
+    assert sorted(rows_of(loaded.vectors)) == [(f"good.{ending}", n, f"w{n}", [1.0]) for n in range(30_000)]
+
+
 def test_records_are_numbered_in_file_order_across_splits_and_files(spark, setting, tmp_path):
     setting("spark.sql.files.maxPartitionBytes", "500")
     (tmp_path / "a.txt").write_text("".join(f"{n}\n" for n in range(1_000)))

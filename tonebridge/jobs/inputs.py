@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonebridge.operators.corpus import label_by_rating
+from tonebridge.operators.vocabulary import top_vocabulary
 from tonebridge.plans.sizing import spread
 from tonebridge.plans.workspace import materialize, scratch_path
 from tonebridge.sources import reviews, vector_files, word_lists
@@ -26,11 +27,12 @@ OPTIONAL_COLUMNS = ("product_id", "reviewer_id", "summary", "verified", "reviewe
 
 @dataclass(frozen=True)
 class Location:
-    """Where an input lies, and where its broken lines are to be set aside."""
+    """Where an input lies, where its broken lines are to be set aside, and how many leading vectors to take."""
 
     spark: SparkSession
     path: str
     quarantine: str
+    limit: int | None = None
 
     def table(self, name: str) -> DataFrame:
         """A declared schema reads an absent column as nulls, so the wrong table would pass for an empty one."""
@@ -57,7 +59,10 @@ def _labelled_csv(at: Location) -> DataFrame:
 
 
 def _chinese_csv(at: Location, by_name: bool) -> DataFrame:
-    return number_records(reviews.read_chinese_csv(at.spark, at.path, by_name), "review_id")
+    records = number_records(reviews.read_chinese_csv(at.spark, at.path, by_name), "review_id")
+    # Only a job that labels reviews by their file ever evaluates this.
+    unsorted = F.raise_error(F.format_string("the name of %s says neither pos nor neg", "file_name"))
+    return records.withColumn("source_file", F.coalesce("source_file", unsorted))
 
 
 def _glossary_tsv(at: Location) -> DataFrame:
@@ -73,10 +78,14 @@ def _one_vocabulary(loaded: vector_files.VectorFiles) -> DataFrame:
     return vectors.drop("file_name")
 
 
-_VECTORS = {
-    "parquet": lambda at: at.table("en_vectors"),
-    "text": lambda at: _one_vocabulary(vector_files.read_text_vectors(at.spark, at.path)),
-    "binary": lambda at: _one_vocabulary(vector_files.read_binary_vectors(at.spark, at.path)),
+def _leading(at: Location, vectors: DataFrame) -> DataFrame:
+    return vectors if at.limit is None else top_vocabulary(vectors, at.limit)
+
+
+VECTOR_READERS = {
+    "parquet": lambda at: _leading(at, at.table("en_vectors")),
+    "text": lambda at: _leading(at, _one_vocabulary(vector_files.read_text_vectors(at.spark, at.path))),
+    "binary": lambda at: _one_vocabulary(vector_files.read_binary_vectors(at.spark, at.path, at.limit)),
 }
 
 # For each input, by the name that jobs give it: its formats, of which the first is the default.
@@ -101,8 +110,8 @@ READERS: dict[str, dict[str, Callable[[Location], Any]]] = {
     "lexicon": {"csv": lambda at: word_lists.read_lexicon(at.spark, at.path)},
     "pairs": {"parquet": lambda at: read_vector_pairs(at.spark, at.path)},
     "zh_dictionary": {"parquet": lambda at: at.table("zh_dictionary")},
-    "en_vectors": _VECTORS,
-    "zh_vectors": _VECTORS,
+    "en_vectors": VECTOR_READERS,
+    "zh_vectors": VECTOR_READERS,
     "model_weights": {"parquet": lambda at: at.table("model_weights")},
     "mapping": {"model": lambda at: load_map(at.spark, at.path)},
     "bilstm": {"model": lambda at: load_classifier(at.spark, at.path, "bilstm")},

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from tonebridge.plans.sizing import spread
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -49,3 +54,15 @@ def materialize_spread(rows: DataFrame, key: str) -> DataFrame:
     stored = materialize(rows)
     wider = spread(stored, key)
     return stored if wider is stored else materialize(wider)
+
+
+@contextmanager
+def with_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the caller's session for the length of a block, and then put it back."""
+    with _SETTINGS_LOCK:
+        earlier = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.unset(key) if earlier is None else spark.conf.set(key, earlier)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonebridge.operators.corpus import union_all
+from tonebridge.operators.vocabulary import ENGLISH_VOCABULARY_CAP
 from tonebridge.queries.dataset import Dataset
 from tonebridge.sources import reviews, vector_files, word_lists
-from tonebridge.sources.csv_files import CsvLayout, read_csv, write_csv
+from tonebridge.sources.csv_files import read_written_csv, write_csv
 from tonebridge.sources.records import ingest
 
 
@@ -46,9 +47,9 @@ def scan_vectors_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_vectors_binary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leading entries of the binary vector files that agree with their headers, numbered in file order."""
+    """The first million entries of each binary vector file that agrees with its header, numbered in file order."""
     data = Dataset(spark, data_dir)
-    loaded = vector_files.read_binary_vectors(spark, data.landed("vectors_binary"))
+    loaded = vector_files.read_binary_vectors(spark, data.landed("vectors_binary"), ENGLISH_VOCABULARY_CAP)
     return loaded.write(data.output("vectors")).vectors
 
 
@@ -57,8 +58,7 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     glossary, folder = data["glossary"], data.output("glossary-csv")
     write_csv(glossary, folder)
-    layout = CsvLayout({name: name for name in glossary.columns}, record_end="\n")
-    return read_csv(spark, folder, layout).select(F.col("line_id").cast("bigint"), "cn1", "en1")
+    return read_written_csv(spark, folder, glossary.columns).withColumn("line_id", F.col("line_id").cast("bigint"))
 
 
-SINK_CSV_SQL = "SELECT line_id, nullif(cn1, '') AS cn1, nullif(en1, '') AS en1 FROM glossary"
+SINK_CSV_SQL = "SELECT line_id, cn1, en1 FROM glossary"

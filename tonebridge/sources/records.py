@@ -12,10 +12,17 @@ from tonebridge.plans.ordering import with_position
 from tonebridge.plans.workspace import materialize
 from tonebridge.sources.tables import write_table
 
+ORIGIN = "origin struct<file: string, split: bigint, sequence: bigint>"
+
+
+def decoded(uri: str) -> Column:
+    """A column that holds a URI, or a part of one, without the percent-encoding."""
+    return F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
+
 
 def file_name() -> Column:
-    """Over a file scan: the name of the record's file. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    """Over a file scan: the name of the record's file."""
+    return decoded("_metadata.file_name").alias("file_name")
 
 
 def origin() -> Column:
@@ -27,7 +34,7 @@ def origin() -> Column:
     ).alias("origin")
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str, *extra: Column) -> DataFrame:
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str], *extra: Column) -> DataFrame:
     """``file_name`` and ``line`` of plain or compressed text files. Only LF or CRLF ends a line."""
     text = F.col("value")
     without_cr = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")

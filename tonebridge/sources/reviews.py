@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonebridge.functions.text import parse_number
-from tonebridge.sources.csv_files import CsvLayout, read_csv, write_csv
+from tonebridge.sources.csv_files import CsvLayout, read_csv, read_written_csv, write_csv
 from tonebridge.sources.records import read_lines
 
-INDEXED_CSV = CsvLayout({"row_index": "", "overall": "overall", "review_text": "reviewText"}, "*_even.csv*")
-MAPPED_CSV = CsvLayout({"review_text": "reviewText", "overall": "overall"}, "*_mapped.csv*")
-CORPUS_CSV = CsvLayout({name: name for name in ("review_id", "label", "review_text")}, record_end="\n")
+ENGLISH_CSV = CsvLayout(("overall", "review_text"), (("overall", "reviewText"),))
 # GB18030 contains GBK, and the JVM's own GBK table has the wrong character for the bytes A8 92.
-CHINESE_CSV = CsvLayout(
-    {"row_index": "", "content": "content", "score": "score"}, "*_{pos,neg}.csv*", "GB18030", record_end="\r\n"
-)
+CHINESE_CSV = CsvLayout(("content", "score"), (("content", "score"),), "GB18030")
+CORPUS_COLUMNS = ("review_id", "label", "review_text")
+# The last "pos" or "neg" that stands as a word of its own in a file's name.
+SORT_IN_NAME = r"(?s).*(?<![a-z])(pos|neg)(?:itive|ative)?(?![a-z])"
 
 # Variants keep a value's JSON type, where a string field would quietly accept a number.
 DUMP_FIELDS = "overall variant, reviewText variant"
@@ -28,14 +27,16 @@ def parse_review_dump(lines: DataFrame) -> DataFrame:
     A line that is not one complete object, or has a field of the wrong type, is kept raw in ``bad_line``
     and gives no values. Works on batches and on streams.
     """
-    # Spark stops at the end of the first value. Reading on to a second one exposes anything in between.
-    wrapped = F.concat(F.lit("["), "line", F.lit(",{}]"))
+    # Spark stops at the end of the first value. Reading on to a second one exposes anything in between. That
+    # one holds the line's own hash, so the line cannot supply it and close the array itself.
+    seal = F.xxhash64("line").cast("string")
+    wrapped = F.concat(F.lit("["), "line", F.lit(',{"reviewText":"'), seal, F.lit('"}]'))
     parsed = lines.where(F.col("line").rlike(r"\S")).withColumn(
         "parsed", F.from_json(wrapped, f"array<struct<{DUMP_FIELDS}>>", STRICT_JSON)
     )
     record = F.get("parsed", 0)
     good = (
-        (F.array_size("parsed") == 2)
+        (F.get("parsed", 1)["reviewText"].try_cast("string") == seal)
         & record.isNotNull()
         & _is_absent_or(record["overall"], "BIGINT|DECIMAL|DOUBLE")
         & _is_absent_or(record["reviewText"], "STRING")
@@ -59,18 +60,20 @@ def read_review_dumps(spark: SparkSession, path: str, *extra: Column) -> DataFra
 
 
 def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
-    """English reviews whose ``overall`` is already 0 or 1. A file's name tells whether it has an index column."""
-    records = read_csv(spark, path, INDEXED_CSV).unionByName(read_csv(spark, path, MAPPED_CSV), True)
-    return records.withColumns(
+    """English reviews whose ``overall`` is already 0 or 1. Each file's header tells where its columns are."""
+    return read_csv(spark, path, ENGLISH_CSV).withColumns(
         {"row_index": F.col("row_index").try_cast("bigint"), "overall": parse_number(F.col("overall"))}
     )
 
 
 def read_chinese_csv(spark: SparkSession, path: str, by_name: bool = False) -> DataFrame:
-    """The GBK files ``*_pos.csv`` and ``*_neg.csv`` as one table, in which ``source_file`` tells them apart."""
+    """GBK review files as one table. Their fields are an index, the content and the score, unless read ``by_name``.
+
+    ``source_file`` is ``pos`` or ``neg`` where the file's name says so, and else null.
+    """
     return read_csv(spark, path, CHINESE_CSV, by_name).select(
         "file_name",
-        F.regexp_extract("file_name", r".*_(pos|neg)\.csv", 1).alias("source_file"),
+        F.nullif(F.regexp_extract(F.lower("file_name"), SORT_IN_NAME, 1), F.lit("")).alias("source_file"),
         "row_index",
         "content",
         parse_number(F.col("score")).alias("score"),
@@ -80,14 +83,11 @@ def read_chinese_csv(spark: SparkSession, path: str, by_name: bool = False) -> D
 
 def write_corpus(corpus: DataFrame, path: str) -> DataFrame:
     """Write a labelled corpus as CSV with the id as its leading column, and return what was written."""
-    write_csv(corpus.select(*CORPUS_CSV.columns), path)
+    write_csv(corpus.select(*CORPUS_COLUMNS), path)
     return read_corpus(corpus.sparkSession, path)
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """The corpus that ``write_corpus`` wrote. It holds no null texts, so an empty field is an empty text."""
-    return read_csv(spark, path, CORPUS_CSV).select(
-        F.col("review_id").cast("bigint"),
-        F.col("label").cast("int"),
-        F.coalesce("review_text", F.lit("")).alias("review_text"),
-    )
+    """The corpus that ``write_corpus`` wrote."""
+    texts = read_written_csv(spark, path, CORPUS_COLUMNS)
+    return texts.select(F.col("review_id").cast("bigint"), F.col("label").cast("int"), "review_text")

@@ -7,29 +7,24 @@ are deleted from a word, and a word that then repeats keeps only its first entry
 
 from __future__ import annotations
 
-import io
 import re
 from collections.abc import Iterator
-from itertools import batched
-from typing import NamedTuple
-from urllib.parse import unquote
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonebridge.plans.literals import literal_table
+from tonebridge.plans.arrays import from_matrix
 from tonebridge.plans.lookup import lookup_join
 from tonebridge.plans.ordering import with_running_totals
 from tonebridge.plans.sizing import never_broadcast, shuffle_width
 from tonebridge.plans.workspace import materialize
-from tonebridge.sources.files import task_path
+from tonebridge.sources.listing import READ_BYTES, BrokenFile, inspect_files, list_files, open_file, read_through
 from tonebridge.sources.records import number_records, origin, read_lines
 from tonebridge.sources.tables import write_table
 
-DEFAULT_ENTRY_LIMIT = 1_000_000
-ENTRIES_PER_BATCH = 4_096
 HEADER = r"^([0-9]{1,18}) ([1-9][0-9]{0,5}) *$"
 REPLACEMENT_CHARACTER = "\ufffd"
 
@@ -54,9 +49,13 @@ class VectorFiles(NamedTuple):
 
 
 def read_text_vectors(spark: SparkSession, path: str) -> VectorFiles:
-    """Plain or bz2 text files. Both kinds are splittable, so many tasks share one large file."""
-    line = F.col("line")
-    lines = read_lines(spark.read, path, origin()).select(
+    """Plain or bz2 text files. Both kinds are splittable, so many tasks share one large file.
+
+    A file that cannot be decompressed just ends early, and so is rejected. Rejected files are then read once more,
+    to give damage as the reason and to let a failure of the storage raise.
+    """
+    line, files = F.col("line"), _vector_files(spark, path)
+    lines = read_lines(spark.read.option("ignoreCorruptFiles", True), path, origin()).select(
         "file_name",
         "origin",
         F.regexp_extract(line, HEADER, 1).try_cast("bigint").alias("count"),
@@ -76,8 +75,10 @@ def read_text_vectors(spark: SparkSession, path: str) -> VectorFiles:
         .when(F.coalesce("n_found", F.lit(0)) < F.col("count"), TOO_FEW_ENTRIES)
         .when(~F.col("complete"), WRONG_LENGTH)
     )
-    verdicts = _list_files(spark, path).join(headers, "file_name", "left").join(found, "file_name", "left")
-    return _accept(entries, verdicts.withColumn("reason", reason))
+    verdicts = files.join(headers, "file_name", "left").join(found, "file_name", "left")
+    faulty = materialize(verdicts.select(*files.columns, reason.alias("fault")).dropna(subset="fault"))
+    reread = inspect_files(faulty, read_through).join(faulty.select("uri", "fault"), "uri")
+    return _accept(entries, reread.withColumn("reason", F.coalesce("reason", "fault")))
 
 
 def _delete_invalid_bytes(word: Column) -> Column:
@@ -92,52 +93,56 @@ def _numbers_after_word(line: Column) -> Column:
     return F.split(F.rtrim(numbers), " ").try_cast("array<float>")
 
 
-def read_binary_vectors(spark: SparkSession, path: str, limit: int = DEFAULT_ENTRY_LIMIT) -> VectorFiles:
-    """The first ``limit`` entries of each plain or gzipped binary file.
+def read_binary_vectors(spark: SparkSession, path: str, limit: int | None = None) -> VectorFiles:
+    """All entries of each plain or compressed binary file, or only the first ``limit``.
 
-    The format cannot be split, so one task streams each file, holding a batch of entries at a time.
+    The format cannot be split, so one task streams each file, holding one buffer at a time.
     """
 
+    def records(uri: str) -> Iterator[pa.RecordBatch]:
+        try:
+            with open_file(uri) as stream:
+                yield from _binary_entries(stream, limit)
+        except BrokenFile as fault:
+            yield pa.RecordBatch.from_pylist([{"reason": str(fault)}], _BINARY_RECORDS)
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, uri in zip(batch["file_name"].to_pylist(), batch["uri"].to_pylist()):
-                file_system, location = task_path(uri)
-                with io.BufferedReader(file_system.open_input_stream(location, compression="detect")) as stream:
-                    for records in batched(_binary_records(stream, limit), ENTRIES_PER_BATCH):
-                        decoded = pa.record_batch([list(column) for column in zip(*records)], _BINARY_RECORDS)
-                        yield decoded.append_column("file_name", pa.repeat(name, len(records)))
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for decoded in records(file["uri"]):
+                yield decoded.append_column("file_name", pa.repeat(file["file_name"], len(decoded)))
 
     schema = "entry_no bigint, word string, vector array<float>, reason string, file_name string"
-    records = materialize(_list_files(spark, path).repartition(shuffle_width(spark)).mapInArrow(decode, schema))
-    return _accept(records.where(F.col("reason").isNull()), records)
+    entries = materialize(_vector_files(spark, path).repartition(shuffle_width(spark)).mapInArrow(decode, schema))
+    return _accept(entries.where(F.col("reason").isNull()), entries)
 
 
-def _binary_records(stream: io.BufferedReader, limit: int) -> Iterator[tuple]:
-    """Yield the file's entries; if it is broken, end with a record that holds only the reason."""
+def _binary_entries(stream: BinaryIO, limit: int | None) -> Iterator[pa.RecordBatch]:
     first_line = stream.readline(256).decode("ascii", "replace")
     header = re.match(HEADER, first_line.rstrip("\r\n"))
     if not header or not first_line.endswith("\n"):
-        yield None, None, None, NO_HEADER
-        return
-    count, vector_bytes = int(header[1]), 4 * int(header[2])
-    for entry_no in range(min(count, limit)):
-        word = bytearray()
-        while (byte := stream.read(1)) not in (b" ", b""):
-            word += byte
-        vector = stream.read(vector_bytes)
-        if len(vector) < vector_bytes:
-            yield None, None, None, TOO_FEW_ENTRIES
-            return
-        yield entry_no, word.lstrip(b"\n").decode("utf-8", "ignore"), np.frombuffer(vector, "<f4"), None
-
-
-def _list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files that Spark's own listing finds, the empty ones included."""
-    uris = spark.read.format("binaryFile").load(path).inputFiles()
-    names = [unquote(uri.rpartition("/")[2]) for uri in uris]
-    if len(set(names)) < len(names):
+        raise BrokenFile(NO_HEADER)
+    count, dim = int(header[1]) if limit is None else min(int(header[1]), limit), int(header[2])
+    # An entry's word and vector, or else the incomplete rest of the buffer.
+    entry = re.compile(rb"\n*+([^ ]*+) (.{%d})|(.+)" % (4 * dim), re.DOTALL)
+    done, rest = 0, b""
+    while done < count:
+        if not (buffer := stream.read1(READ_BYTES)):
+            raise BrokenFile(TOO_FEW_ENTRIES)
+        words, vectors, (*_, rest) = zip(*entry.findall(rest + buffer))
+        if found := min(len(words) - bool(rest), count - done):
+            spelled = b" ".join(words[:found]).decode(errors="ignore").split(" ")
+            matrix = np.frombuffer(b"".join(vectors[:found]), "<f4").reshape(found, dim)
+            columns = [np.arange(done, done + found), spelled, from_matrix(matrix), [None] * found]
+            yield pa.record_batch(columns, _BINARY_RECORDS)
+            done += found
+
+
+def _vector_files(spark: SparkSession, path: str) -> DataFrame:
+    files = materialize(list_files(spark, [path]).where(~F.col("hidden")))
+    # Only a pattern can reach into several folders.
+    if re.search(r"[*?{\[]", path) and not files.groupBy("file_name").count().where("count > 1").isEmpty():
         raise ValueError(f"the vector files under {path} must have distinct names")
-    return literal_table(spark, zip(names, uris), "file_name string, uri string")
+    return files
 
 
 def _accept(entries: DataFrame, verdicts: DataFrame) -> VectorFiles:
