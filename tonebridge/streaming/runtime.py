@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import re
-import threading
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +13,20 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tonebridge.plans.literals import literal_table
 from tonebridge.plans.sizing import cores
-from tonebridge.plans.workspace import materialize
+from tonebridge.plans.workspace import materialize, with_setting
 from tonebridge.sources.files import matching_paths
 from tonebridge.sources.snapshots import SnapshotTable
 from tonebridge.sources.tables import SCHEMAS
 
 BATCH_BYTES_PER_CORE = 256 << 20
+# By default Spark silently skips a file dated a week before the newest one, as a moved or backfilled file may be.
+NO_AGE_LIMIT = "3650000d"
 HORIZON_SETTING = "spark.tonebridge.redeliveryHorizon"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_SETTINGS_LOCK = threading.Lock()
-
 
 def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet folder or file at ``path`` as a stream, under the schema of the table ``name``."""
@@ -37,8 +35,8 @@ def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that works through a backlog in bounded batches, so that a crash loses little work."""
-    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores(spark))
+    """A reader that works through a backlog in bounded batches, and takes every file however old it is."""
+    return spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES_PER_CORE * cores(spark), maxFileAge=NO_AGE_LIMIT)
 
 
 def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -69,20 +67,12 @@ def start(stream: DataFrame, handle: BatchHandler, checkpoint: str, follow: bool
     """
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: handle(materialize(batch), batch_id))
     writer = writer.option("checkpointLocation", checkpoint)
-    with _state_on_disk(stream.sparkSession):
+    spark = stream.sparkSession
+    # A stream copies the session's settings when it starts, so the session can be put back right afterwards.
+    with with_setting(spark, STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)):
         return (writer if follow else writer.trigger(availableNow=True)).start()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so the session can be put back right afterwards."""
-    with _SETTINGS_LOCK, ExitStack() as undo:
-        if spark.conf.get(STATE_STORE_SETTING, None) is None:
-            spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-            undo.callback(spark.conf.unset, STATE_STORE_SETTING)
-        yield
-
-
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     """Add a batch to a Parquet table as a partition of its own, which a replay replaces."""
     if matching_paths(rows.sparkSession, f"{table}/batch_id={batch_id + 1}"):
