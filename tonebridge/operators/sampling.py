@@ -41,12 +41,18 @@ def sample_n(rows: DataFrame, keys: Sequence[str], n: int, seed: int) -> DataFra
 
 
 def balance_classes(
-    rows: DataFrame, keys: Sequence[str], per_class: int, seed: int, label: str = "label", classes: Sequence = (0, 1)
+    rows: DataFrame,
+    keys: Sequence[str],
+    per_class: int | None,
+    seed: int,
+    label: str = "label",
+    classes: Sequence = (0, 1),
 ) -> DataFrame:
-    """Equally many rows of each of ``classes``: ``per_class``, or as many as the smallest of them has."""
+    """Equally many rows of each of ``classes``: as many as the smallest has, but no more than any ``per_class``."""
 
     def quotas(sizes: dict[Any, int]) -> dict[Any, int]:
-        return dict.fromkeys(classes, min(per_class, *(sizes.get(name, 0) for name in classes)))
+        smallest = min(sizes.get(name, 0) for name in classes)
+        return dict.fromkeys(classes, smallest if per_class is None else min(smallest, per_class))
 
     return rows.where(_draw(rows, keys, seed, label, quotas))
 

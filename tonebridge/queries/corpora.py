@@ -33,9 +33,9 @@ def prepare_balanced_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Equally many Chinese reviews from the positive and the negative files."""
+    """Equally many Chinese reviews from the positive and the negative files: as many as the smaller class has."""
     labelled = corpus.label_by_source(Dataset(spark, data_dir)["zh_reviews"])
-    return sampling.balance_classes(labelled, ["review_id"], review_jobs.DEFAULT_CLASS_SIZE, review_jobs.DEFAULT_SEED)
+    return sampling.balance_classes(labelled, ["review_id"], None, review_jobs.DEFAULT_SEED)
 
 
 def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
