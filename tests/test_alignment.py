@@ -57,7 +57,8 @@ def test_vectors_of_unequal_length_are_rejected(spark):
 
 
 @pytest.mark.parametrize("k", [1, 4, 500])
-def test_exact_search_over_many_tiles_agrees_with_brute_force(spark, monkeypatch, k):
+def test_exact_search_over_many_blocks_agrees_with_brute_force(spark, monkeypatch, setting, either_lookup, k):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     monkeypatch.setattr(tiles, "MAX_BLOCK_ROWS", 40)
     random = np.random.default_rng(1)
     queries, targets = random.integers(-2, 3, (70, 3)) * 1.0, random.integers(-2, 3, (150, 3)) * 1.0
@@ -68,7 +69,7 @@ def test_exact_search_over_many_tiles_agrees_with_brute_force(spark, monkeypatch
     assert_same_rows(found.drop("tgt_id"), expected)
 
 
-def test_mutual_neighbours_agree_with_two_brute_force_searches(spark, monkeypatch):
+def test_mutual_neighbours_agree_with_two_brute_force_searches(spark, monkeypatch, either_lookup):
     monkeypatch.setattr(tiles, "MAX_BLOCK_ROWS", 150)
     monkeypatch.setattr(neighbours, "QUERIES_PER_PRODUCT", 16)
     left, right = np.random.default_rng(3).integers(-2, 3, (2, 400, 4)) * 1.0
@@ -79,7 +80,7 @@ def test_mutual_neighbours_agree_with_two_brute_force_searches(spark, monkeypatc
 
 
 @pytest.mark.parametrize("block_rows", [1, 1_000])
-def test_only_cosines_within_the_tolerance_of_the_highest_tie(spark, monkeypatch, block_rows):
+def test_only_cosines_within_the_tolerance_of_the_highest_tie(spark, monkeypatch, either_lookup, block_rows):
     monkeypatch.setattr(tiles, "MAX_BLOCK_ROWS", block_rows)
     targets = [[cosine, np.sqrt(1 - cosine**2)] for cosine in (0.5 - 1.3e-9, 0.5 - 0.6e-9, 0.5)]
     assert neighbours.nearest_word(word_table(spark, [[2.0, 0.0]]), word_table(spark, targets)).first().tgt_word == "w1"

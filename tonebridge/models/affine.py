@@ -49,7 +49,7 @@ class AffineMap:
 
         @F.arrow_udf("array<double>")
         def project(vectors: pa.Array) -> pa.Array:
-            return from_matrix(self._apply(vectors))
+            return from_matrix(self.apply(vectors))
 
         return project(vector)
 
@@ -58,11 +58,12 @@ class AffineMap:
 
         @F.arrow_udf("double")
         def squared_error(vectors: pa.Array, targets: pa.Array) -> pa.Array:
-            return pa.array(np.square(self._apply(vectors) - to_matrix(targets, self.output_dim)).mean(axis=1))
+            return pa.array(np.square(self.apply(vectors) - to_matrix(targets, self.output_dim)).mean(axis=1))
 
         return squared_error(vector, target)
 
-    def _apply(self, vectors: pa.Array) -> np.ndarray:
+    def apply(self, vectors: pa.Array) -> np.ndarray:
+        """Inside a task: the mapped vectors, one per row."""
         return to_matrix(vectors, self.input_dim).astype(np.float64) @ self.weights.T + self.bias
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

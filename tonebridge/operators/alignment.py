@@ -78,7 +78,7 @@ def refine_alignment(lexicon: DataFrame, source: DataFrame, target: DataFrame, i
     training, previous, counts = seed, None, []
     for _ in range(iterations):
         mapping = fit_affine(embed_lexicon(training, source, target), *dims)
-        matched = materialize(mutual_neighbours(project_vectors(source, mapping), target))
+        matched = materialize(mutual_neighbours(source, target, mapping))
         counts.append(matched.count())
         if previous is not None and counts[-1] == counts[-2] and matched.join(previous, PAIR, "left_anti").isEmpty():
             break

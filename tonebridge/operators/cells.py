@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonebridge.models.affine import AffineMap
 from tonebridge.operators.sampling import HASH_BITS, random_order, sample_n
 from tonebridge.plans.arrays import ArrowColumn, from_matrix, sum_by_key, to_matrix
 from tonebridge.plans.sizing import cores
@@ -28,12 +29,12 @@ CLUSTERING_PASSES = 2
 ROWS_PER_PRODUCT = 512
 
 
-def encode(vector: Column | str) -> Column:
-    """The vector's code as bytes; null for a zero vector."""
+def encode(vector: Column | str, mapping: AffineMap | None = None) -> Column:
+    """The code of the vector, or of its image under ``mapping``, as bytes; null for a zero vector."""
 
     @F.arrow_udf("binary")
     def code(vectors: pa.Array) -> pa.Array:
-        points = _on_grid(to_matrix(vectors)).astype("<i2")
+        points = _on_grid(mapping.apply(vectors) if mapping else to_matrix(vectors)).astype("<i2")
         return pa.array([point.tobytes() for point in points], pa.binary(), mask=~points.any(axis=1))
 
     # The flag keeps a filter on the code from computing it a second time.

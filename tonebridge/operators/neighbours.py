@@ -1,61 +1,81 @@
 """Exact nearest-neighbour search by cosine between two tables of word_id, word and vector.
 
-Zero vectors take no part on either side. Cosines within ``TIE`` tie, and the lower word_id wins. Each tile
-of the block-matrix product passes on the few targets that could still win, and a window ranks those.
+Zero vectors take no part on either side. Cosines within ``TIE`` tie, and the lower word_id wins. Each task
+passes on the few targets that could still win, and a window ranks those.
+
+Queries that fit a broadcast go to the targets, which are read where they lie. Beyond that, both sides are cut
+into the tiles of a block-matrix product. Given a ``mapping``, the queries travel as they are stored, and each
+task moves them into the target space.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonebridge.models.affine import AffineMap
 from tonebridge.plans.arrays import to_matrix
-from tonebridge.plans.sizing import cores, count_rows
+from tonebridge.plans.sizing import cores, fits_broadcast, spread, total_bytes
 from tonebridge.plans.tiles import grid_shape, over_tiles
 
 TIE = 1e-9
 QUERIES_PER_PRODUCT = 512
 ROWS_PER_RESCORING = 64
+# From this many queries on, a target table with fewer partitions than cores is worth dealing out.
+MANY_QUERIES = 4_096
 MATCH_SCHEMA = "src_word string, tgt_id bigint, tgt_word string, cosine double"
 
 
-def nearest_words(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+def nearest_words(queries: DataFrame, targets: DataFrame, k: int, mapping: AffineMap | None = None) -> DataFrame:
     """The ``k`` targets of highest cosine to each query: src_word, rank, tgt_id, tgt_word and cosine."""
-    ranked = _search(queries, targets, k).where(F.isnotnull("tgt_id"))
+    ranked = _search(queries, targets, k, mapping).where(F.isnotnull("tgt_id"))
     return ranked.select("src_word", "rank", "tgt_id", "tgt_word", "cosine")
 
 
-def nearest_word(queries: DataFrame, targets: DataFrame) -> DataFrame:
+def nearest_word(queries: DataFrame, targets: DataFrame, mapping: AffineMap | None = None) -> DataFrame:
     """Exactly one row per query, with the first of its ``nearest_words``, or nulls if it has none."""
-    return _search(queries, targets, 1).select("src_word", "tgt_id", "tgt_word", "cosine")
+    return _search(queries, targets, 1, mapping).select("src_word", "tgt_id", "tgt_word", "cosine")
 
 
-def mutual_neighbours(queries: DataFrame, targets: DataFrame) -> DataFrame:
+def mutual_neighbours(queries: DataFrame, targets: DataFrame, mapping: AffineMap | None = None) -> DataFrame:
     """src_word, tgt_word and cosine of the words that are each other's nearest. One product serves both ways."""
     backward = F.col("backward")
     pair = (
         F.when(backward, F.col(other)).otherwise(F.col(own)).alias(own)
         for own, other in (("src_word", "tgt_word"), ("tgt_word", "src_word"))
     )
-    choices = _search(queries, targets, 1, both_ways=True).groupBy(*pair)
+    choices = _search(queries, targets, 1, mapping, both_ways=True).groupBy(*pair)
     return choices.agg(F.max("cosine").alias("cosine"), F.count("*").alias("ways")).where("ways = 2").drop("ways")
 
 
-def _search(queries: DataFrame, targets: DataFrame, k: int, both_ways: bool = False) -> DataFrame:
+def _search(
+    queries: DataFrame, targets: DataFrame, k: int, mapping: AffineMap | None, both_ways: bool = False
+) -> DataFrame:
+    spark, schema = queries.sparkSession, f"{MATCH_SCHEMA}, backward boolean"
     queries, targets = (side.select("word_id", "word", "vector") for side in (queries, targets))
-    rows, columns = grid_shape(*count_rows(queries, targets), cores(queries.sparkSession))
-    contenders = over_tiles(
-        queries,
-        targets,
-        "word_id",
-        (F.lit(rows), F.lit(columns), F.lit(0)),
-        rows * columns,
-        lambda own_queries, own_targets: _search_tile(own_queries, own_targets, k, both_ways),
-        f"{MATCH_SCHEMA}, backward boolean",
-    )
+    n_queries, size = queries.agg(F.count("*"), total_bytes(queries)).first()
+    if fits_broadcast(queries, size):
+        shared = spark.sparkContext.broadcast(queries.toArrow())
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for found in _search_blocks(shared.value, batches, k, mapping, both_ways):
+                yield from found.to_batches()
+
+        found = (spread(targets, "word_id") if n_queries >= MANY_QUERIES else targets).mapInArrow(scan, schema)
+    else:
+        rows, columns = grid_shape(n_queries, targets.count(), cores(spark))
+
+        def multiply(own_queries: pa.Table, own_targets: pa.Table) -> pa.Table:
+            return pa.concat_tables(_search_blocks(own_queries, [own_targets], k, mapping, both_ways))
+
+        grid = F.lit(rows), F.lit(columns), F.lit(0)
+        found = over_tiles(queries, targets, "word_id", grid, rows * columns, multiply, schema)
+    unmatched = queries.select(F.col("word").alias("src_word"), F.lit(False).alias("backward"))
+    contenders = found.unionByName(unmatched, allowMissingColumns=True)
     # A contender is ranked at the highest cosine that it ties with.
     ties = f"PARTITION BY src_word, backward ORDER BY cosine RANGE BETWEEN CURRENT ROW AND {TIE} FOLLOWING"
     levelled = contenders.withColumn("level", F.expr(f"max(cosine) OVER ({ties})"))
@@ -69,8 +89,8 @@ class _Block:
     Of words with the very same vector, only the first ``max_copies`` are kept.
     """
 
-    def __init__(self, words: pa.Table, max_copies: int | None = None) -> None:
-        vectors = to_matrix(words["vector"])
+    def __init__(self, words: pa.Table, mapping: AffineMap | None = None, max_copies: int | None = None) -> None:
+        vectors = mapping.apply(words["vector"]) if mapping else to_matrix(words["vector"])
         kept = np.argsort(words["word_id"].to_numpy())
         kept = kept[vectors.any(axis=1)[kept]]
         if max_copies and len(kept) > max_copies:
@@ -83,29 +103,33 @@ class _Block:
 
 
 class _Contenders:
-    """Collects, for each word of ``own``, the words of ``other`` that may be among its best ``k``."""
+    """Collects, for each word of ``own``, the words of ``other`` that may be among its best ``k``.
+
+    ``floor`` holds the cosine that a contender has to reach, and is raised in place.
+    """
 
-    def __init__(self, own: _Block, other: _Block, k: int) -> None:
+    def __init__(self, own: _Block, other: _Block, k: int, floor: np.ndarray | None = None) -> None:
         self._own, self._other, self._k = own, other, k
         # Twice the worst error of a single-precision product of unit vectors.
         self._margin = 2 * (own.units.shape[1] + 2) * np.finfo(np.float32).eps
-        self._floor = np.full(len(own.words), -np.inf, np.float32)
+        self._floor = np.full(len(own.words), -np.inf, np.float32) if floor is None else floor
         self._found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
 
     def screen(self, rough: np.ndarray, first_row: int, first_column: int) -> None:
         """Take in a patch of single-precision cosines, and redo in double precision those that come close."""
-        k = min(self._k, rough.shape[1])
+        k = self._k
         # The k-th highest of the stripes' maxima is a cheap lower bound for the k-th highest of all.
         stripes = np.array_split(rough, min(rough.shape[1], 8 * k - 7), axis=1)
         peaks = np.sort([stripe.max(axis=1) for stripe in stripes], axis=0)
         floor = self._floor[first_row : first_row + len(rough)]
-        np.maximum(floor, peaks[-k] - self._margin, out=floor)
+        if len(peaks) >= k:
+            np.maximum(floor, peaks[-k] - self._margin, out=floor)
         hopeful = np.flatnonzero(peaks[-1] >= floor)
         for start in range(0, len(hopeful), ROWS_PER_RESCORING):
             rows = hopeful[start : start + ROWS_PER_RESCORING]
             columns = first_column + np.flatnonzero((rough[rows] >= floor[rows, None]).any(axis=0))
             exact = self._own.units[first_row + rows] @ self._other.units[columns].T
-            at_row, at_column = np.nonzero(_could_win(exact, k))
+            at_row, at_column = np.nonzero(_could_win(exact, min(k, len(columns))))
             self._found.append((first_row + rows[at_row], columns[at_column], exact[at_row, at_column]))
 
     def to_table(self, backward: bool) -> pa.Table:
@@ -116,22 +140,23 @@ class _Contenders:
         return pa.table(words | {"cosine": cosines[still], "backward": np.full(len(own), backward)})
 
 
-def _search_tile(query_rows: pa.Table, target_rows: pa.Table, k: int, both_ways: bool) -> pa.Table:
-    queries, targets = _Block(query_rows), _Block(target_rows, max_copies=k)
-    forward, backward = _Contenders(queries, targets, k), _Contenders(targets, queries, k)
-    rough_targets = targets.units.astype(np.float32).T
-    patch = np.empty((QUERIES_PER_PRODUCT, len(targets.words)), np.float32)
-    for start in range(0, len(queries.words) if patch.size else 0, QUERIES_PER_PRODUCT):
-        chunk = queries.units[start : start + QUERIES_PER_PRODUCT].astype(np.float32)
-        rough = np.matmul(chunk, rough_targets, out=patch[: len(chunk)])
-        forward.screen(rough, start, 0)
-        if both_ways:
-            backward.screen(rough.T, 0, start)
-
-    matched = forward.to_table(backward=False)
-    lonely = query_rows["word"].filter(pc.invert(pc.is_in(query_rows["word"], matched["src_word"])))
-    unmatched = pa.table({"src_word": lonely, "backward": np.zeros(len(lonely), bool)})
-    return pa.concat_tables([matched, backward.to_table(backward=True), unmatched], promote_options="default")
+def _search_blocks(
+    query_rows: pa.Table, target_blocks: Iterable[pa.Table], k: int, mapping: AffineMap | None, both_ways: bool
+) -> Iterator[pa.Table]:
+    queries = _Block(query_rows, mapping)
+    floor = np.full(len(queries.words), -np.inf, np.float32)
+    for target_rows in target_blocks:
+        targets = _Block(target_rows, max_copies=k)
+        forward, backward = _Contenders(queries, targets, k, floor), _Contenders(targets, queries, k)
+        rough_targets = targets.units.astype(np.float32).T
+        patch = np.empty((QUERIES_PER_PRODUCT, len(targets.words)), np.float32)
+        for start in range(0, len(queries.words) if patch.size else 0, QUERIES_PER_PRODUCT):
+            chunk = queries.units[start : start + QUERIES_PER_PRODUCT].astype(np.float32)
+            rough = np.matmul(chunk, rough_targets, out=patch[: len(chunk)])
+            forward.screen(rough, start, 0)
+            if both_ways:
+                backward.screen(rough.T, 0, start)
+        yield pa.concat_tables([forward.to_table(backward=False), backward.to_table(backward=True)])
 
 
 def _could_win(cosines: np.ndarray, k: int) -> np.ndarray:

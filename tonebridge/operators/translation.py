@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonebridge.models.affine import AffineMap
-from tonebridge.operators.alignment import PAIR, project_vectors
+from tonebridge.operators.alignment import PAIR
 from tonebridge.operators.lexicon import first_translations, mark_known
 from tonebridge.operators.neighbours import nearest_word, nearest_words
 from tonebridge.operators.vocabulary import vector_dim
@@ -26,12 +26,12 @@ def single_characters(vectors: DataFrame) -> DataFrame:
 
 def translate_words(source: DataFrame, target: DataFrame, mapping: AffineMap) -> DataFrame:
     """src_word, tgt_word and cosine: each source word with the target word nearest to its mapped vector, if any."""
-    return nearest_word(project_vectors(source, mapping), target).select(*PAIR, "cosine")
+    return nearest_word(source, target, mapping).select(*PAIR, "cosine")
 
 
 def candidate_translations(source: DataFrame, target: DataFrame, mapping: AffineMap, k: int) -> DataFrame:
     """src_word, rank, tgt_word and cosine of the ``k`` target words nearest to each mapped source vector."""
-    return nearest_words(project_vectors(source, mapping), target, k).drop("tgt_id")
+    return nearest_words(source, target, k, mapping).drop("tgt_id")
 
 
 def borrow_vectors(translations: DataFrame, target: DataFrame) -> DataFrame:
@@ -63,11 +63,12 @@ def _source_words(source: DataFrame, pairs: DataFrame) -> DataFrame:
     return materialize(keep_listed(source, pairs.select("src_word"), "word"))
 
 
-def translate_held_out(pairs: DataFrame, source: DataFrame, target: DataFrame, mapping: AffineMap) -> DataFrame:
-    """For the pairs whose ``split`` is ``test``: predicted_word, cosine and correct. Other pairs get nulls."""
-    pairs = pairs.select(*PAIR, "split")
+def translate_held_out(pairs: DataFrame, target: DataFrame, mapping: AffineMap) -> DataFrame:
+    """For the embedded pairs whose ``split`` is ``test``: predicted_word, cosine and correct. Other pairs get nulls."""
     is_test = F.col("split") == "test"
-    found = translate_words(_source_words(source, pairs.where(is_test)), target, mapping)
+    held_out = pairs.where(is_test).select(F.xxhash64("src_word"), "src_word", "src_vector")
+    words = materialize(held_out.toDF("word_id", "word", "vector").dropDuplicates(["word"]))
+    pairs, found = pairs.select(*PAIR, "split"), translate_words(words, target, mapping)
     predictions = materialize(found.select("src_word", F.col("tgt_word").alias("predicted_word"), "cosine"))
     return lookup_join(pairs, predictions, "src_word", salt_by="tgt_word").select(
         *PAIR,
