@@ -73,17 +73,34 @@ def test_from_raw_files_to_cross_lingual_scores(spark, run, raw, tmp_path):
     held_out = run(f"align-languages --pairs {out}/b/pairs --test-share 0.25 --seed 1 --output {out}/c")["test"]
     assert held_out["n_pairs"] == 15 and held_out["mse"] < 1e-10
 
-    run(f"train-english --corpus {raw} --corpus-format csv {english} --units 16 {QUICK} --output {out}/d")
-    reviews = f"--zh-reviews {raw} --zh-reviews-format gbk-by-name"
+    corpus = f"--corpus {raw}/films_even.csv --corpus-format csv"
+    run(f"train-english {corpus} {english} --units 16 {QUICK} --output {out}/d")
+    reviews = f"--zh-reviews {raw}/phone_* --zh-reviews-format gbk-by-name"
     models = f"--mapping {out}/c/map --bilstm {out}/d/model"
     report = run(f"score-crosslingual {reviews} {vectors} {models} --output {out}/e")
     assert report["n_scored"] == 500 and report["micro_f1"] > 0.85
 
 
 def test_training_on_chinese_files(run, raw, toy, tmp_path):
-    inputs = f"--zh-reviews {raw} --zh-reviews-format gbk --zh-vectors {raw}/zh.vec.bz2 --zh-vectors-format text"
+    reviews = f"--zh-reviews {raw}/phone_* --zh-reviews-format gbk"
+    inputs = f"{reviews} --zh-vectors {raw}/zh.vec.bz2 --zh-vectors-format text --tokenizer new-words"
     report = run(f"train-chinese {inputs} --zh-dictionary {toy.path('zh_dictionary')} {QUICK} --output {tmp_path}")
     assert report["test_accuracy"] > 0.9
+    assert run(f"score-chinese {reviews} --stacked {tmp_path}/model --output {tmp_path}/again")["n_scored"] == 500
+
+
+def test_jobs_take_a_vector_limit_and_an_indexed_lexicon(run, raw, toy, tmp_path):
+    toy["glossary"].toDF("", "cn1", "en1").write.csv(f"{tmp_path}/lexicon", header=True)
+    english = f"--en-vectors {raw}/en.bin.gz --en-vectors-format binary --en-vectors-limit 25"
+    vectors = f"{english} --zh-vectors {toy.path('zh_vectors')}"
+    assert run(f"embed-lexicon --lexicon {tmp_path}/lexicon {vectors} --output {tmp_path}/a")["n_embedded"] == 25
+    training = f"--corpus {toy.path('en_reviews')} {english} --units 2 --epochs 1"
+    assert run(f"train-english {training} --output {tmp_path}/b")["n_vector_entries"] == 25
+
+
+def test_a_mixed_folder_is_ingested(run, raw, tmp_path):
+    report = run(f"ingest-reviews --paths {raw} --output {tmp_path}")
+    assert (report["n_files"], report["n_files_skipped"], report["n_kept"]) == (8, 4, 1_500)
 
 
 def test_a_rerun_replaces_the_prepared_corpus(spark, run, raw, tmp_path):
@@ -120,7 +137,7 @@ def test_live_scoring_with_an_exported_model(spark, run, awkward, tmp_path):
 def test_a_broken_vector_file_stops_the_job(run, raw, tmp_path):
     vectors = f"--zh-vectors {raw}/glossary.txt --zh-vectors-format text --en-vectors unused"
     with pytest.raises(ValueError, match="glossary.txt is broken: no valid header"):
-        run(f"embed-lexicon --lexicon {raw}/films_even.csv {vectors} --output {tmp_path}")
+        run(f"embed-lexicon --lexicon {tmp_path} {vectors} --output {tmp_path}")
 
 
 def test_the_wrong_table_is_not_taken_for_an_empty_one(run, awkward, tmp_path):

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import os
+import time
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,9 +32,14 @@ def run_until_crash(module, start):
         start().awaitTermination()
 
 
+def backdate(path):
+    """Make a file a year old, as moving it in or restoring it from a backup would."""
+    os.utime(path, (time.time() - 365 * 86_400,) * 2)
+
+
 @pytest.fixture
 def deliver_roughly(spark, awkward, tmp_path, setting):
-    """Feeds a table to a stream in two overlapping parts, the later rows first, with a restart and a crash."""
+    """Feeds a table to a stream in two overlapping parts, the older one last, with a restart and a crash."""
     setting("spark.sql.shuffle.partitions", "2")
 
     def deliver(table_name, module, job, *inputs):
@@ -44,6 +52,7 @@ def deliver_roughly(spark, awkward, tmp_path, setting):
         pq.write_table(rows.slice(20), source / "first.parquet")
         start().awaitTermination()
         pq.write_table(rows.slice(0, 30), source / "second.parquet")
+        backdate(source / "second.parquet")
         run_until_crash(module, start)
         start().awaitTermination()
         return output
@@ -58,6 +67,13 @@ def test_polarity_scores(spark, awkward, deliver_roughly):
     assert_same_rows(scores, Expected(awkward.folder).score_stream())
 
 
+def test_serving_needs_nothing_but_the_model(spark, awkward, deliver_roughly):
+    model = replace(awkward.weights.stacked(awkward["zh_vectors"]), dictionary=awkward["zh_dictionary"])
+    output = deliver_roughly("live_texts", live_scoring, live_scoring.start_serving, model)
+    scores = runtime.read_appended(spark, output, live_scoring.SERVED_SCORES)
+    assert_same_rows(scores.dropna().drop("tokens"), Expected(awkward.folder).score_stream())
+
+
 def test_transfer_scores(spark, awkward, deliver_roughly):
     english = awkward["en_vectors"]
     inputs = awkward["zh_vectors"], english, awkward.weights.map(), awkward.weights.bilstm(english)
@@ -110,6 +126,7 @@ def test_each_review_dump_is_taken_in_once(spark, tmp_path):
     running.processAllAvailable()
     running.stop()
     (folder / "b.json.gz").write_bytes(dump)
+    backdate(folder / "b.json.gz")
     run_until_crash(review_dumps, start)
     start().awaitTermination()
 

@@ -9,12 +9,13 @@ import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import NoneType
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tonebridge.jobs import alignment, chinese, crosslingual, english, lexicon, reviews, transfer, vectors
-from tonebridge.jobs.inputs import READERS, Location
+from tonebridge.jobs import alignment, chinese, crosslingual, english, ingest, lexicon, reviews, transfer, vectors
+from tonebridge.jobs.inputs import READERS, VECTOR_READERS, Location
 from tonebridge.jobs.results import JobResult, finish
 from tonebridge.queries.catalog import all_queries
 from tonebridge.session import build_session
@@ -32,6 +33,7 @@ def run_query(spark: SparkSession, name: str, tables: str, output: str) -> JobRe
 
 
 COMMANDS: dict[str, Callable] = {
+    "ingest-reviews": ingest.ingest_reviews,
     "prepare-reviews": reviews.prepare_reviews,
     "prepare-balanced-reviews": reviews.prepare_balanced_reviews,
     "build-lexicon": lexicon.build_lexicon,
@@ -49,6 +51,7 @@ COMMANDS: dict[str, Callable] = {
     "score-crosslingual": crosslingual.score_crosslingual,
     "train-and-transfer": transfer.train_and_transfer,
     "stream-scores": live_scoring.start_polarity_scores,
+    "serve-chinese": live_scoring.start_serving,
     "stream-crosslingual": live_scoring.start_transfer_scores,
     "stream-hourly-polarity": live_scoring.start_hourly_polarity,
     "stream-translations": translation_table.start_translation_table,
@@ -68,11 +71,13 @@ def build_parser() -> argparse.ArgumentParser:
         hints = typing.get_type_hints(job)
         for name, parameter in inspect.signature(job).parameters.items():
             if name in READERS:
-                options.add_argument(_flag(name), metavar="PATH", required=parameter.default is parameter.empty)
+                options.add_argument(_flag(name), metavar="PATH", required=NoneType not in typing.get_args(hints[name]))
                 formats = list(READERS[name])
                 options.set_defaults(**{f"{name}_format": formats[0]})
                 if len(formats) > 1:
                     options.add_argument(_flag(f"{name}_format"), choices=formats, help="default: %(default)s")
+                if READERS[name] is VECTOR_READERS and f"{name}_limit" not in hints:
+                    _add_option(options, f"{name}_limit", int, None)
             elif dataclasses.is_dataclass(parameter.default):
                 for field, hint in typing.get_type_hints(type(parameter.default)).items():
                     _add_option(options, field, hint, getattr(parameter.default, field))
@@ -95,6 +100,10 @@ def _filled(text: str) -> str:
 def _add_option(options: argparse.ArgumentParser, name: str, hint: typing.Any, default: typing.Any) -> None:
     kind = (typing.get_args(hint) or [hint])[0]
     parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _filled if kind is str else kind}
+    if typing.get_origin(hint) is typing.Literal:
+        parsing = {"choices": typing.get_args(hint)}
+    elif typing.get_origin(hint) is list:
+        parsing["nargs"] = "+"
     if default is inspect.Parameter.empty:
         options.add_argument(_flag(name), required=True, **parsing)
     else:
@@ -105,7 +114,7 @@ def _arguments(spark: SparkSession, job: Callable, given: dict) -> dict:
     arguments = {}
     for name, parameter in inspect.signature(job).parameters.items():
         if name in READERS and given[name] is not None:
-            location = Location(spark, given[name], f"{given['output']}/_quarantine/{name}")
+            location = Location(spark, given[name], f"{given['output']}/_quarantine/{name}", given.get(f"{name}_limit"))
             arguments[name] = READERS[name][given[f"{name}_format"]](location)
         elif dataclasses.is_dataclass(parameter.default):
             fields = {field.name: given[field.name] for field in dataclasses.fields(parameter.default)}

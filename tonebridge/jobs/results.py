@@ -31,9 +31,9 @@ def finish(output: str, rows: DataFrame, report: dict) -> JobResult:
     return JobResult(rows, report)
 
 
-def write_scores(scored: DataFrame, output: str) -> JobResult:
+def write_scores(scored: DataFrame, output: str, *columns: str) -> JobResult:
     """Finish a scoring job: write the scores to ``output/scores`` and report how many are positive."""
-    scores = write_table(scored.select("review_id", "probability", "prediction"), f"{output}/scores")
+    scores = write_table(scored.select("review_id", "probability", "prediction", *columns), f"{output}/scores")
     counts = scores.agg(F.count("prediction").alias("n_scored"), F.count_if(scores.prediction == 1).alias("n_positive"))
     return finish(output, scores, counts.first().asDict())
 

@@ -27,7 +27,8 @@ class Classifier:
     """The network's tensors are small and held locally. Its word ``vectors`` stay a distributed table.
 
     ``length`` is how many leading tokens a BiLSTM reads, or the fixed length that a stacked network's input
-    is brought to. A stacked network also has a ``cap``: it treats words from that id on as unknown.
+    is brought to. Pretrained words from the id ``cap`` on are unknown to the model. ``tokenizer`` names how it
+    splits text, if that was chosen, and a Chinese model may bring the ``dictionary`` (word, freq, is_new) for that.
     """
 
     network: Network
@@ -35,6 +36,8 @@ class Classifier:
     vectors: DataFrame
     length: int
     cap: int | None = None
+    tokenizer: str | None = None
+    dictionary: DataFrame | None = None
 
     def __post_init__(self) -> None:
         check_shapes(self.tensors, self.network.shapes())

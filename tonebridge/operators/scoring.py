@@ -1,13 +1,13 @@
 """Applying the classifiers to tables of text.
 
 A scorer prepares its lookup tables once, and can then score any number of tables or micro-batches. While
-the word vectors fit a broadcast, scoring shuffles nothing. Sequences of vectors are never built as
+the vectors in use fit a broadcast, no text is moved. Sequences of vectors are never built as
 columns: tasks receive tokens and gather the vectors themselves, which keeps rows hundreds of times smaller.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from tonebridge.functions.linguistic import ENGLISH_TOKENIZERS
 from tonebridge.functions.sequences import enclose, pad_fixed, truncate_head
-from tonebridge.functions.text import tokenize_words
 from tonebridge.models.affine import AffineMap
 from tonebridge.models.classifier import Classifier, InvalidModelError
 from tonebridge.models.networks import Tensors, predict, project_words
@@ -35,7 +35,7 @@ PRECISION_SETTING = "spark.tonebridge.scoringPrecision"
 TOKENS_PER_PROJECTION = 200_000
 SEQUENCES_PER_PASS = 96
 
-_SCORE = StructField("_score", StructType().add("logit", DoubleType()).add("n_embedded", IntegerType()))
+_SCORE = StructField("_score", StructType().add("logit", DoubleType()).add("n_unknown", IntegerType()))
 
 
 def vector_lookup(vectors: DataFrame, dim: int, fallback: list[float] | None = None) -> TaskLookup:
@@ -55,14 +55,14 @@ class SequenceScorer:
     def __init__(self, spark: SparkSession, tensors: Tensors, vectors: TaskLookup) -> None:
         self._tensors, self._vectors = spark.sparkContext.broadcast(tensors), vectors
 
-    def score(self, rows: DataFrame, sequence: Column) -> DataFrame:
-        """Add ``logit``, and ``n_embedded``, the number of keys that have a vector. A null array gives nulls."""
+    def score(self, rows: DataFrame, sequence: Column, drop: Sequence[str] = ()) -> DataFrame:
+        """Add ``logit``, and ``n_unknown``, the number of keys that have no vector. A null array gives nulls."""
         tensors = self._tensors
 
         def kernel(sequences: pa.Array, table: tuple[pa.Array, np.ndarray]) -> Iterator[pa.Array]:
             return _score_batch(sequences, table, tensors.value)
 
-        return self._vectors.apply(rows, sequence, kernel, _SCORE).select(*rows.columns, "_score.*")
+        return self._vectors.apply(rows, sequence, kernel, _SCORE, drop=drop).select("*", "_score.*").drop("_score")
 
 
 def _word_scorer(model: Classifier, vectors: DataFrame, fallback: list[float] | None = None) -> SequenceScorer:
@@ -91,8 +91,8 @@ def _score_batch(sequences: pa.Array, table: tuple[pa.Array, np.ndarray], tensor
         for rows in np.array_split(group, len(group) // SEQUENCES_PER_PASS + 1):
             tokens = np.searchsorted(used, found[spans(starts[rows], lengths[rows])])
             logits[rows] = predict(tensors, projected, tokens, lengths[rows])
-    n_embedded = (known_before[starts + lengths] - known_before[starts]).astype(np.int32)
-    yield pa.StructArray.from_arrays([logits[originals], n_embedded], _SCORE.dataType.names, mask=sequences.is_null())
+    n_unknown = (lengths - known_before[starts + lengths] + known_before[starts]).astype(np.int32)
+    yield pa.StructArray.from_arrays([logits[originals], n_unknown], _SCORE.dataType.names, mask=sequences.is_null())
 
 
 class EnglishScorer:
@@ -107,9 +107,12 @@ class EnglishScorer:
         self._scorer = _word_scorer(model, vectors.unionByName(markers), specials.get(UNKNOWN))
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add logit, probability and prediction, which is 1 above one half."""
-        sequence = _marked(tokenize_words(text), self._model)
-        return with_decisions(self._scorer.score(rows, sequence).drop("n_embedded"))
+        """Replace ``text`` by logit, probability and prediction, which is 1 above one half.
+
+        ``n_unknown`` counts the tokens that were read as ``<unk>``. The tokenizer is the one saved with the model.
+        """
+        sequence = _marked(ENGLISH_TOKENIZERS[self._model.tokenizer or "words"](text), self._model)
+        return with_decisions(self._scorer.score(rows, sequence, drop=[text]))
 
 
 class ChineseScorer:
@@ -125,11 +128,19 @@ class ChineseScorer:
         self._model, self._segmenter = model, segmenter
         self._scorer = _word_scorer(model, vectors, fallback)
 
+    @classmethod
+    def with_dictionary(cls, model: Classifier, dictionary: DataFrame | None, cap: int | None = None) -> ChineseScorer:
+        """Segment with the given dictionary or, without one, with that which was saved with the model."""
+        dictionary = model.dictionary if dictionary is None else dictionary
+        if dictionary is None:
+            raise InvalidModelError("the model was saved without a dictionary, so one has to be given")
+        return cls(model, Segmenter(dictionary), cap)
+
     def score(self, rows: DataFrame, text: str) -> DataFrame:
         """Add tokens, logit, probability and prediction, which is 1 from one half on."""
         sequence = pad_fixed("tokens", self._model.length, padding=None)
         scored = self._scorer.score(self._segmenter.segment(rows, text), sequence)
-        return with_decisions(scored.drop("n_embedded"), inclusive=True)
+        return with_decisions(scored.drop("n_unknown"), inclusive=True)
 
 
 class TransferScorer:
@@ -164,7 +175,9 @@ class TransferScorer:
         """Add n_tokens, n_embedded, logit, probability and prediction, which is 1 above one half."""
         counted = rows.withColumn("_tokens", tokens).withColumn("n_tokens", F.array_size("_tokens"))
         sequence = _marked(F.col("_tokens"), self._model) if self._as_trained else F.col("_tokens")
-        return with_decisions(self._scorer.score(counted, sequence).drop("_tokens"))
+        scored = self._scorer.score(counted.withColumn("n_embedded", F.array_size(sequence)), sequence, ["_tokens"])
+        scored = scored.withColumn("n_embedded", F.col("n_embedded") - F.col("n_unknown")).drop("n_unknown")
+        return with_decisions(scored)
 
 
 def _marked(tokens: Column, model: Classifier) -> Column:

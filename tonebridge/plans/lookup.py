@@ -1,18 +1,19 @@
 """Looking up a corpus in a vocabulary-like table.
 
 Word frequencies are heavily skewed, so a plain shuffle join on the word would send a large share of
-the corpus to one task. Everything here measures the table first. A small one is broadcast. For a
-large one, each slice of the corpus lists the distinct keys it needs and receives only those rows, so
-the most frequent key costs one row per slice.
+the corpus to one task. Everything here measures the table first. A small one is broadcast, and so
+is a large one of which the corpus uses little. Otherwise each slice of the corpus lists the distinct keys
+it needs and receives only those rows, so the most frequent key costs one row per slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -26,6 +27,8 @@ Kernel = Callable[[pa.Array, Any], Iterator[pa.Array]]
 
 SLICE_ROWS = 16_384
 WIDE_SLICE_ROWS = 1_024
+# A slice holds that many rows of up to this length, and half as many for each doubling of it.
+ORDINARY_LENGTH = 128
 ELEMENTS_PER_PIECE = 4_096
 # Spark's increasing ids hold the partition number above this many bits of row number.
 ROW_NUMBER_BITS = 33
@@ -63,9 +66,7 @@ class TaskLookup:
         self, table: DataFrame, key: str, prepare: Callable[[pa.Table], Any], size_bytes: int | None = None
     ) -> None:
         self._table, self._key, self._prepare = table, key, prepare
-        self._broadcast = None
-        if fits_broadcast(table, size_bytes):
-            self._broadcast = table.sparkSession.sparkContext.broadcast(prepare(table.toArrow()))
+        self._broadcast = self._shared_if_small(table, size_bytes)
 
     def apply(
         self,
@@ -75,14 +76,21 @@ class TaskLookup:
         output: StructField,
         needed_keys: Callable[[Column], Column] = lambda keys: keys,
         slice_rows: int = SLICE_ROWS,
+        drop: Sequence[str] = (),
     ) -> DataFrame:
-        """Add the column ``output``, computed by ``kernel`` from ``values``.
+        """Add the column ``output``, computed by ``kernel`` from ``values``, which are texts or arrays.
 
-        ``needed_keys`` gives, for one value, an array of all the keys that the kernel may look up.
+        ``needed_keys`` gives, for one value, an array of all the keys that the kernel may look up. The columns in
+        ``drop`` serve only to compute the values, and go before any row is moved.
         """
-        if self._broadcast is None:
-            return self._apply_by_slice(rows, values, kernel, output, needed_keys, slice_rows)
-        shared = self._broadcast
+        kept = [name for name in rows.columns if name not in (output.name, *drop)]
+        valued, table, shared = rows.select(*kept, values.alias("_values")), self._table, self._broadcast
+        if shared is None:
+            keys = valued.select(F.explode_outer(needed_keys(F.col("_values"))))
+            table = materialize(keep_listed(table, keys, self._key).select(table.columns))
+            shared = self._shared_if_small(table)
+        if shared is None:
+            return self._apply_by_slice(_with_slices(valued, slice_rows), table, kernel, output, needed_keys)
 
         @F.arrow_udf(output.dataType)
         def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -90,43 +98,44 @@ class TaskLookup:
                 yield from kernel(batch, shared.value)
 
         # The flag stops the optimizer from copying this costly call into the filters that it infers.
-        return rows.withColumn(output.name, look_up.asNondeterministic()(values))
+        return valued.select(*kept, look_up.asNondeterministic()("_values").alias(output.name))
+
+    def _shared_if_small(self, table: DataFrame, size_bytes: int | None = None) -> Broadcast | None:
+        context = table.sparkSession.sparkContext
+        return context.broadcast(self._prepare(table.toArrow())) if fits_broadcast(table, size_bytes) else None
 
     def _apply_by_slice(
         self,
-        rows: DataFrame,
-        values: Column,
+        sliced: DataFrame,
+        table: DataFrame,
         kernel: Kernel,
         output: StructField,
         needed_keys: Callable[[Column], Column],
-        slice_rows: int,
     ) -> DataFrame:
-        prepare, width = self._prepare, shuffle_width(rows.sparkSession)
-        kept = [field for field in rows.schema if field.name != output.name]
-        sliced = _with_slices(rows.select(*(field.name for field in kept), values.alias("_values")), slice_rows)
+        prepare, width = self._prepare, shuffle_width(sliced.sparkSession)
         needed = sliced.select("_slice", F.explode(needed_keys(F.col("_values"))).alias(self._key)).distinct()
         # The alias tells the two sides' slice columns apart, although one derives from the other.
-        entries = needed.join(never_broadcast(self._table), self._key).withColumn("_slice", F.col("_slice"))
+        entries = needed.join(never_broadcast(table), self._key).withColumn("_slice", F.col("_slice"))
 
         def look_up(own_rows: pa.Table, own_entries: pa.Table) -> pa.Table:
             results = list(kernel(contiguous(own_rows["_values"]), prepare(own_entries)))
             return own_rows.drop_columns(["_slice", "_values"]).append_column(output.name, pa.chunked_array(results))
 
         return (
-            sliced.repartitionById(width, "_slice")
+            sliced.repartition(width, "_slice")
             .groupBy("_slice")
-            .cogroup(entries.repartitionById(width, "_slice").groupBy("_slice"))
-            .applyInArrow(look_up, StructType([*kept, output]))
+            .cogroup(entries.repartition(width, "_slice").groupBy("_slice"))
+            .applyInArrow(look_up, StructType([*sliced.drop("_slice", "_values").schema, output]))
         )
 
 
 def _with_slices(rows: DataFrame, slice_rows: int) -> DataFrame:
-    """Number runs of neighbouring rows as ``_slice``, so that a slice's keys are made distinct before any shuffle."""
+    """Mark neighbouring rows of like length as a ``_slice``, whose keys are made distinct before any shuffle."""
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    partition, partitions = F.shiftright("_row", ROW_NUMBER_BITS), numbered.rdd.getNumPartitions()
-    run = F.floor(F.col("_row") % (1 << ROW_NUMBER_BITS) / slice_rows)
-    # Rotating by the run sends the slices of one large partition to different tasks.
-    return numbered.withColumn("_slice", (run * partitions + (partition + run) % partitions).cast("int")).drop("_row")
+    length = F.array_size("_values") if isinstance(rows.schema["_values"].dataType, ArrayType) else F.length("_values")
+    doublings = F.ceil(F.log2(F.greatest(length / ORDINARY_LENGTH, F.lit(1))))
+    run = F.floor(F.col("_row") % (1 << ROW_NUMBER_BITS) * F.pow(2, doublings) / slice_rows)
+    return numbered.withColumn("_slice", F.xxhash64(F.shiftright("_row", ROW_NUMBER_BITS), doublings, run)).drop("_row")
 
 
 def lookup_elements(rows: DataFrame, array: str, table: DataFrame, output: str, default: Any = None) -> DataFrame:

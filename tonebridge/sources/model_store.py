@@ -6,6 +6,7 @@ self-contained folder::
     manifest.json   the kind of model, its tensor shapes and its settings; written last
     tensors/        Parquet: name, row_no, weights
     embedding/      Parquet: word_id, word, vector (classifiers only)
+    dictionary/     Parquet: word, freq, is_new (trained Chinese classifiers only)
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonebridge.models.affine import AffineMap
 from tonebridge.models.classifier import Classifier, InvalidModelError
@@ -32,13 +34,18 @@ MANIFEST = "manifest.json"
 TENSOR_ROWS = "name string, row_no bigint, weights array<double>"
 # A weight table does not record this, but its stacked model was trained on sequences of this length.
 STORED_STACKED_LENGTH = 98
+STORED_TENSOR = r"^(map\.[wb]|(bilstm|stacked)\.((fwd|bwd|top)\.[wub]|head\.[wb]))\z"
+MAX_TENSOR_VALUES = 1 << 24
 
 
 class WeightTable:
-    """The three models of a ``model_weights`` table. Its size is that of the networks, whatever the corpus."""
+    """The three models of a ``model_weights`` table. Only their own tensors are fetched, each of bounded size."""
 
     def __init__(self, model_weights: DataFrame) -> None:
-        rows = model_weights.toArrow()
+        bounded = F.when(F.array_size("weights") <= MAX_TENSOR_VALUES, F.col("weights"))
+        rows = model_weights.where(F.col("name").rlike(STORED_TENSOR)).withColumn("weights", bounded).toArrow()
+        if too_large := rows["name"].filter(rows["weights"].is_null()).to_pylist():
+            raise InvalidModelError(f"tensor {too_large[0]} must have at most {MAX_TENSOR_VALUES} values")
         self._tensors = {
             name.as_py(): _reshape(name.as_py(), weights.values.to_numpy(zero_copy_only=False), shape.as_py())
             for name, shape, weights in zip(rows["name"], rows["shape"], rows["weights"])
@@ -84,14 +91,20 @@ def load_map(spark: SparkSession, path: str) -> AffineMap:
 def save_classifier(model: Classifier, path: str) -> None:
     """Write the classifier with its word vectors to its own folder, replacing the model that is there."""
     manifest = {"kind": model.network.kind, "network": asdict(model.network), "length": model.length, "cap": model.cap}
-    _save(model.vectors.sparkSession, path, manifest, model.tensors, model.vectors.select("word_id", "word", "vector"))
+    manifest |= {"tokenizer": model.tokenizer, "has_dictionary": model.dictionary is not None}
+    tables = {"embedding": model.vectors.select("word_id", "word", "vector")}
+    if model.dictionary is not None:
+        tables["dictionary"] = model.dictionary
+    _save(model.vectors.sparkSession, path, manifest, model.tensors, **tables)
 
 
 def load_classifier(spark: SparkSession, path: str, kind: str | None = None) -> Classifier:
     """The classifier saved at ``path``, which must be of the given ``kind`` if one is named."""
     manifest, tensors = _load(spark, path, (kind,) if kind else ("bilstm", "stacked"))
     vectors = spark.read.schema(VECTORS).parquet(f"{path}/embedding")
-    return _checked(Classifier(Network(**manifest["network"]), tensors, vectors, manifest["length"], manifest["cap"]))
+    dictionary = spark.read.parquet(f"{path}/dictionary") if manifest.get("has_dictionary") else None
+    reading = manifest["length"], manifest["cap"], manifest.get("tokenizer"), dictionary
+    return _checked(Classifier(Network(**manifest["network"]), tensors, vectors, *reading))
 
 
 def tensor_rows(spark: SparkSession, tensors: Tensors) -> DataFrame:
@@ -122,14 +135,14 @@ def read_tensors(spark: SparkSession, path: str, shapes: dict[str, tuple[int, ..
     return tensors
 
 
-def _save(spark: SparkSession, path: str, manifest: dict, tensors: Tensors, vectors: DataFrame | None = None) -> None:
+def _save(spark: SparkSession, path: str, manifest: dict, tensors: Tensors, **tables: DataFrame) -> None:
     if read_json(spark, f"{path}/{MANIFEST}") is not None:
-        # The vectors may be those of the model that is being replaced, which must not look complete meanwhile.
-        vectors = None if vectors is None else materialize(vectors)
+        # The tables may be those of the model that is being replaced, which must not look complete meanwhile.
+        tables = {name: materialize(rows) for name, rows in tables.items()}
         write_json(spark, f"{path}/{MANIFEST}", {"kind": "unfinished"})
     write_tensors(spark, tensors, f"{path}/tensors")
-    if vectors is not None:
-        vectors.write.parquet(f"{path}/embedding", mode="overwrite")
+    for name, rows in tables.items():
+        rows.write.parquet(f"{path}/{name}", mode="overwrite")
     shapes = {name: tensor.shape for name, tensor in tensors.items()}
     write_json(spark, f"{path}/{MANIFEST}", manifest | {"shapes": shapes})
 
