@@ -53,6 +53,7 @@ def words_left(rows: list[tuple], window: int) -> list[tuple]:
     result = []
     for doc_id, words in split:
         starts = range(len(words) - window + 1) if doc_id is not None else []
-        gone = {start + n for start in starts if first[tuple(words[start : start + window])] < doc_id for n in range(window)}
+        repeated = [start for start in starts if first[tuple(words[start : start + window])] < doc_id]
+        gone = {start + n for start in repeated for n in range(window)}
         result.append((doc_id, len(words), [word for place, word in enumerate(words) if place not in gone]))
     return result

@@ -47,5 +47,6 @@ def documents(spark: SparkSession, rows, partitions: int = 3) -> DataFrame:
 def odd_documents(spark: SparkSession) -> DataFrame:
     """Every odd text twice, a very long one, a repeated row, and rows with extreme ids and without any."""
     long = prose(60_000, 1)
-    special = [(-(2**63), long[:40]), (2**63 - 1, long[:40]), (None, long[:40]), (None, None), *[(500, long[40:90])] * 2]
+    special = [(doc_id, long[:40]) for doc_id in (-(2**63), 2**63 - 1, None)]
+    special += [(None, None), (500, long[40:90]), (500, long[40:90])]
     return documents(spark, [*enumerate(ODD_TEXTS * 2), (100, long), *special])

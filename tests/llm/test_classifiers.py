@@ -48,7 +48,8 @@ def quality(spark):
 )
 def test_held_out_labels_are_predicted(spark, query, column, folds, fold, threshold, least_f1):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    scored, truth = rows_of(query(spark, folder)), dict(rows_of(queries.table(spark, folder, "labels")["doc_id", column]))
+    scored = rows_of(query(spark, folder))
+    truth = dict(rows_of(queries.table(spark, folder, "labels").select("doc_id", column)))
     assert len(scored) == queries.table(spark, folder, "documents").count()
     for doc_id, held_out, score, predicted in scored:
         assert held_out == (zlib.crc32(str(doc_id).encode()) % folds == fold)
@@ -109,7 +110,9 @@ def test_filters_keep_all_columns_and_shuffle_nothing(spark, toxicity, quality):
     assert drop_toxic(drop_low_quality(texts.limit(0), quality, 0.3), toxicity, 0.7).count() == 0
 
 
-@pytest.mark.parametrize("fit, settings", [(fit_toxicity, ToxicitySettings()), (fit_quality, QualitySettings(buckets=999))])
+@pytest.mark.parametrize(
+    "fit, settings", [(fit_toxicity, ToxicitySettings()), (fit_quality, QualitySettings(buckets=999))]
+)
 def test_fitting_copes_with_any_input_and_ignores_partitioning(spark, fit, settings):
     settings, probe = replace(settings, min_steps=200), documents(spark, [(0, "w1 w2 snarkle")])
 
@@ -118,7 +121,8 @@ def test_fitting_copes_with_any_input_and_ignores_partitioning(spark, fit, setti
 
     assert score(documents(spark, []), labels(spark, [])) == 0.5
     assert 0 <= score(documents(spark, [(0, None)]), labels(spark, [(0, 1)])) <= 1
-    assert 0 <= score(odd_documents(spark), labels(spark, [(None, 1), (500, None), *((n, n % 2) for n in range(20))])) <= 1
+    odd_labels = labels(spark, [(None, 1), (500, None), *((n, n % 2) for n in range(20))])
+    assert 0 <= score(odd_documents(spark), odd_labels) <= 1
     few, many = (score(*marked_corpus(spark, lambda mark, _: ["snarkle"] * mark, width)) for width in (1, 7))
     assert few == many
 

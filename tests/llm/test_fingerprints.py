@@ -33,8 +33,8 @@ def value(spark, column):
 
 def test_odd_texts_against_a_plain_sum(spark):
     lanes = odd_documents(spark).select("text", fingerprint("text").alias("lanes"))
-    written = lanes.withColumn("digits", fingerprints.to_hex("lanes")).withColumn("back", fingerprints.from_hex("digits"))
-    for text, numbers, digits, back in rows_of(written):
+    written = lanes.withColumn("digits", fingerprints.to_hex("lanes"))
+    for text, numbers, digits, back in rows_of(written.withColumn("back", fingerprints.from_hex("digits"))):
         assert digits == plain_fingerprint(text) and back == numbers
 
 

@@ -36,7 +36,8 @@ def test_thirteen_words_are_found_at_every_alignment_and_twelve_at_none(spark):
     rows = []
     for number, (size, first, second) in enumerate((s, a, b) for s in (12, 13) for a in range(8) for b in range(8)):
         passage = prose(size, number)
-        rows += [prose(first, 1_000 + number) + passage, prose(second, 2_000 + number) + passage + ["end"] * (first % 2)]
+        rows.append(prose(first, 1_000 + number) + passage)
+        rows.append(prose(second, 2_000 + number) + passage + ["end"] * (first % 2))
     assert_as_brute_force(documents(spark, enumerate(rows)))
 
 

@@ -45,7 +45,8 @@ def test_the_pages_table(spark, corpus_dir, sql):
     for page_id, url in sql("SELECT page_id, url FROM pages"):
         host, slash, rest = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
         host, path = host.lower(), slash + rest
-        fits = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        on_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+        fits = [rule for rule in on_host if path.startswith(rule.path)]
         rule = max(fits, key=lambda rule: len(rule.host + rule.path), default=None)
         found = verdicts.pop(page_id)
         assert found[:3] == (host, path, rule and rule.host + rule.path)
@@ -61,15 +62,17 @@ def test_only_anchors_that_name_a_host_are_links(spark):
 
 
 def test_trust_flows_along_links_and_distrust_against_them(spark):
-    links = {"good": "news", "news": "spam", "farm": "spam", "feeder": "farm", "spam": "victim", "victim": "", "lone": ""}
-    rows = [(n, f"http://{host}.test/", f'<a href="http://{to or host}.test">') for n, (host, to) in enumerate(links.items())]
+    links = {"good": "news", "news": "spam", "farm": "spam", "feeder": "farm", "spam": "victim"}
+    links |= {"victim": "victim", "lone": "lone"}
+    rows = [(0, f"http://{host}.test/", f'<a href="http://{to}.test">') for host, to in links.items()]
     judged = judge_urls(pages(spark, rows), [Rule("allow", "good.test"), Rule("block", "spam.test")])
     assert {row[1] for row in rows_of(judged) if row[4] == "block"} == {"spam.test", "farm.test", "feeder.test"}
 
 
 def test_scores_solve_the_pagerank_equations(spark, either_lookup):
     edges = np.random.default_rng(0).integers(0, 30, (90, 2)).tolist() + [[n, 0] for n in range(30)] * 2
-    links = literal_table(spark, [(str(a), str(b)) for a, b in edges] + [(None, "1"), ("1", "")], "source string, target string")
+    named = [(str(a), str(b)) for a, b in edges] + [(None, "1"), ("1", "")]
+    links = literal_table(spark, named, "source string, target string")
     weights = np.zeros((30, 2))
     weights[[1, 2, 2, 0], [0, 0, 1, 1]] = 1, 0.5, 0.25, 1
     seeds = [(str(n), trust or None, distrust) for n, (trust, distrust) in enumerate(weights.tolist())]

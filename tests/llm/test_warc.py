@@ -97,7 +97,9 @@ def test_small_payloads_are_not_revisited_and_no_pages_are_fine(spark, tmp_path,
     assert_same_rows(archive_catalogue(read_archive(spark, str(tmp_path))), expected_catalogue(rows, 4))
 
 
-@pytest.mark.parametrize("damage", [lambda raw: raw.replace(b"second", b"sec0nd"), lambda raw: raw[: raw.rindex(b"WARC/1")]])
+@pytest.mark.parametrize(
+    "damage", [lambda raw: raw.replace(b"second", b"sec0nd"), lambda raw: raw[: raw.rindex(b"WARC/1")]]
+)
 def test_damage_is_noticed(spark, tmp_path, damage):
     write_archive(pages(spark, [(1, "a", "first"), (2, "b", "second")]), str(tmp_path))
     (path,) = tmp_path.glob("*.warc.gz")
