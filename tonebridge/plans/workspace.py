@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonebridge.plans.sizing import spread
+from tonebridge.plans.sizing import never_broadcast, spread
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -56,6 +56,14 @@ def materialize_spread(rows: DataFrame, key: str) -> DataFrame:
     return stored if wider is stored else materialize(wider)
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined back on its own key, of which one may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, so the aggregate is stored first.
+    """
+    return never_broadcast(materialize(totals))
+
+
 @contextmanager
 def with_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a setting of the caller's session for the length of a block, and then put it back."""
