@@ -23,12 +23,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tonebridge.llm.merges import ABSORBED, MergeTable, byte_alphabet
-from tonebridge.llm.words import cut_bytes, in_slices, text_bytes
+from tonebridge.llm.words import by_slices, cut_bytes, text_bytes
 from tonebridge.plans.arrays import ArrowColumn, to_lists
 
 ID_BYTES = 4
 # The larger a slice, the more of its chunks are repeats.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # The two ways of preparing text for which the cuts between chunks are safe: (normalizer, pre-tokenizer).
@@ -72,12 +72,7 @@ class BytePairTokenizer:
         The spelling of a special token in a text becomes that token.
         """
         shared = self._shared
-
-        @F.arrow_udf("binary")
-        def encode(texts: pa.Array) -> pa.Array:
-            return _joined([_codec(shared).encode(some) for some in in_slices(texts, SLICE_BYTES)], pa.binary())
-
-        return encode(text)
+        return by_slices(text, lambda texts: _codec(shared).encode(texts).cast(pa.binary()), "binary", SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of the ids, special tokens included. Unknown ids are skipped, and null gives an empty text.
@@ -86,12 +81,7 @@ class BytePairTokenizer:
         UTF-8 become U+FFFD.
         """
         shared = self._shared
-
-        @F.arrow_udf("string")
-        def decode(packed: pa.Array) -> pa.Array:
-            return _joined([_codec(shared).decode(some) for some in in_slices(packed)], pa.string())
-
-        return decode(ids)
+        return by_slices(ids, lambda packed: _codec(shared).decode(packed), "string")
 
 
 def token_count(ids: Column | str) -> Column:
@@ -123,10 +113,6 @@ def _require_supported(spec: dict, path: str) -> None:
         raise ValueError(f"{path}: unsupported {', '.join(unsupported)}")
 
 
-def _joined(parts: list[pa.Array], data_type: pa.DataType) -> pa.Array:
-    return pa.chunked_array([part.cast(data_type) for part in parts], data_type).combine_chunks()
-
-
 def _codec(shared: Broadcast) -> _Codec:
     """Built once per Python worker, which holds on to a broadcast value from task to task."""
     held = shared.value

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonebridge.llm.words import release_memory
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -47,13 +49,18 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
 def fit_in_a_task(sample: DataFrame, fit: Callable[[pa.ChunkedArray, np.ndarray], pa.Table], schema: str) -> pa.Table:
     """Run a sequential learner on an executor, over the sample in a fixed order, and return the model it makes."""
 
+    def fitted(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        if not batches:
+            return []
+        rows = pa.Table.from_batches(batches)
+        return fit(rows["text"], rows["label"].to_numpy()).to_batches()
+
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            rows = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in ("doc_id", "label", "text")])
-            batches.clear()
-            yield from fit(rows["text"], rows["label"].to_numpy()).to_batches()
+        release_memory()
+        yield from fitted(list(batches))
+        release_memory()
 
-    return sample.coalesce(1).mapInArrow(learn, schema).toArrow()
+    return sample.coalesce(1).sortWithinPartitions("doc_id", "label", "text").mapInArrow(learn, schema).toArrow()
 
 
 def shuffled_passes(examples: int, steps: int, random: np.random.Generator) -> np.ndarray:

@@ -13,10 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tonebridge.llm.examples import SampleBound, fit_in_a_task, labelled_sample, shuffled_passes
-from tonebridge.llm.words import Words, in_slices, remaining, run_hashes
+from tonebridge.llm.words import Words, by_slices, in_slices, remaining, run_hashes
 from tonebridge.plans.arrays import ArrowColumn, from_matrix, spans, to_matrix
 
 CLASSES = 2
@@ -64,13 +63,7 @@ class QualityModel:
         """The probability that a text is good, from all of it. A text without words, or null, scores 0."""
         # The output layer is linear, so it can be applied to each bucket before the mean is taken.
         bucket_margins = self.embeddings @ (self.output[1] - self.output[0])
-
-        @F.arrow_udf("double")
-        def quality(texts: pa.Array) -> pa.Array:
-            scores = [_probabilities(some, bucket_margins) for some in in_slices(texts)]
-            return pa.array(np.concatenate([np.empty(0), *scores]))
-
-        return quality(text)
+        return by_slices(text, lambda texts: pa.array(_probabilities(texts, bucket_margins)), "double")
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
@@ -122,15 +115,15 @@ class _Features:
         return np.where(counts > 0, totals / counts.clip(1), -np.inf)
 
     def bags(self, texts: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per text, its distinct buckets and the share of its features that falls into each."""
+        """Per text, its distinct buckets and how many of its features fall into each."""
         lengths = self.subword_counts[self.entries]
         firsts = np.cumsum(self.subword_counts) - self.subword_counts
         owners = np.concatenate([self.gram_owners, np.repeat(self.owners, lengths)])
         buckets = np.concatenate([self.grams, self.subwords[spans(firsts[self.entries], lengths)]])
         pairs, counts = np.unique(owners << 32 | buckets, return_counts=True)
-        shares = (counts / np.bincount(owners, minlength=texts)[pairs >> 32]).astype(np.float32)
         cuts = np.searchsorted(pairs >> 32, np.arange(1, texts))
-        return list(zip(np.split(pairs.astype(np.int32), cuts), np.split(shares, cuts)))
+        narrow = (own.astype(np.min_scalar_type(own.max(initial=0))) for own in np.split(counts, cuts))
+        return list(zip(np.split(pairs.astype(np.int32), cuts), narrow))
 
 
 def _character_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,8 +153,8 @@ def _fit(texts: ArrowColumn, labels: np.ndarray, settings: QualitySettings) -> p
 
     order = shuffled_passes(len(bags), max(settings.epochs * len(bags), settings.min_steps), random)
     for step, number in enumerate(order):
-        buckets, shares = bags[number]
-        vectors = embeddings.take(buckets, axis=0)
+        buckets, counts = bags[number]
+        vectors, shares = embeddings.take(buckets, axis=0), (counts / counts.sum()).astype(np.float32)
         mean = shares @ vectors
         logits = output @ mean
         error = np.exp(logits - np.logaddexp.reduce(logits))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonebridge.llm.words import Words, cut_bytes, run_hashes, text_slices
+from tonebridge.llm.words import Words, cut_bytes, release_memory, run_hashes, text_slices
 from tonebridge.plans.arrays import contiguous, list_lengths, positions_in, run_starts, spans, to_lists
 from tonebridge.plans.sizing import cores
 from tonebridge.plans.workspace import materialize
@@ -110,6 +110,7 @@ def _probe(chunked: DataFrame, window: int, parts: int) -> DataFrame:
     """``chunk, anchors``: the hashes of each chunk's blocks that also occur somewhere else."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for rows in (batch[some] for batch in batches for some in text_slices(batch["text"], CHUNK_BYTES)):
             blocks = _Blocks(rows, window)
             probes = np.sort(blocks.rolling[spans(blocks.firsts, (blocks.counts - blocks.length + 1).clip(0))])

@@ -14,10 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tonebridge.llm.examples import SampleBound, fit_in_a_task, labelled_sample, shuffled_passes
-from tonebridge.llm.words import MULTIPLIER, Words, in_slices, mix, remaining
+from tonebridge.llm.words import MULTIPLIER, Words, by_slices, in_slices, mix, remaining
 from tonebridge.plans.arrays import ArrowColumn, sorted_distinct
 
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -73,23 +72,15 @@ class ToxicityModel:
         spark.createDataFrame(pa.table({"feature": self.features, "weight": self.weights})).write.parquet(path)
 
     def probabilities(self, texts: ArrowColumn) -> np.ndarray:
-        """The probability that each text of a batch is toxic."""
+        """The probability that each of some texts is toxic."""
         weighted = np.zeros(BIAS + 1, bool)
         weighted[self.features] = True
-        margins = [np.empty(0)]
-        for some in in_slices(texts):
-            owners, features = _distinct_features(some, weighted)
-            margins.append(np.bincount(owners, self.weights[np.searchsorted(self.features, features)], len(some)))
-        return _sigmoid(np.concatenate(margins))
+        owners, features = _distinct_features(texts, weighted)
+        return _sigmoid(np.bincount(owners, self.weights[np.searchsorted(self.features, features)], len(texts)))
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic, from all of its words. A null or empty text scores the bias alone."""
-
-        @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(self.probabilities(texts))
-
-        return toxicity(text)
+        return by_slices(text, lambda texts: pa.array(self.probabilities(texts)), "double")
 
 
 def fit_toxicity(

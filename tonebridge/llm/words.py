@@ -1,14 +1,18 @@
-"""Splitting a batch of texts into words and hashing them, on Arrow's own buffers. For use inside tasks."""
+"""Working through texts in slices of bounded size: splitting them into words and hashing those."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tonebridge.plans.arrays import ArrowColumn, contiguous, pieces
 
@@ -30,6 +34,28 @@ def in_slices(texts: ArrowColumn, size: int = SLICE_BYTES) -> Iterator[ArrowColu
     return (texts[rows] for rows in text_slices(texts, size))
 
 
+def by_slices(
+    column: Column | str, kernel: Callable[[pa.Array], pa.Array], kind: str, size: int = SLICE_BYTES
+) -> Column:
+    """A column of type ``kind``, computed by ``kernel`` from one slice of a text or binary column at a time."""
+
+    @F.arrow_udf(kind)
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            release_memory()
+            yield from map(kernel, in_slices(batch, size))
+
+    return over_slices(column)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A Python worker outlives its task, and would keep the peaks of all that it has run."""
+    pa.default_memory_pool().release_unused()
+    # NumPy allocates through the C library, and GNU's gives nothing back unless it is asked to.
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def text_bytes(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the ``len(texts) + 1`` offsets between them. Null counts as empty."""
     column = contiguous(texts.cast(pa.large_binary()).fill_null(b""))
