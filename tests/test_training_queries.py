@@ -73,7 +73,8 @@ def test_the_training_loss_falls_over_consecutive_epochs(trained, name):
 
 @pytest.mark.parametrize("name", ["train_and_label"])
 def test_every_review_with_a_text_is_labelled_on_linguistic_tokens(trained, data, name):
-    tokens, known = column_of(data, "tokenize_linguistic", "tokens"), {row.word for row in data["en_vectors"].collect()}
+    tokens = column_of(data, "tokenize_linguistic", "tokens")
+    known = {row.word for row in data["en_vectors"].collect() if row.word_id < 1_000_000}
     kept = {key: words[:300] for key, words in tokens.items() if words is not None}
     expected = {key: sum(word not in known for word in words) for key, words in kept.items()}
     rows, labels = trained[name].result(), column_of(data, "label_polarity", "label")

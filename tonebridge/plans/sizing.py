@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FloatType, NumericType, StringType
@@ -29,12 +27,6 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= width else scan.repartition(width, key)
 
 
-def count_rows(*tables: DataFrame) -> tuple[int, ...]:
-    """The number of rows of each table, from a single job."""
-    tagged = reduce(DataFrame.union, (table.select(F.lit(n).alias("table")) for n, table in enumerate(tables)))
-    return tuple(tagged.agg(*(F.count_if(F.col("table") == n) for n in range(len(tables)))).first())
-
-
 def _value_bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return 16 + F.coalesce(F.octet_length(value), F.lit(0))
