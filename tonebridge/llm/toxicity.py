@@ -7,7 +7,6 @@ small enough to hand to every task, so scoring is one pass over the corpus with
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

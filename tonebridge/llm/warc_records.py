@@ -60,13 +60,13 @@ def page_record(page: dict, copy: int, original: dict | None, date: str) -> byte
     }
     if not original:
         return _record(fields, http.encode() + payload)
-    reference = {
+    referral = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": record_id(original["page_id"], page["content"], 0, date),
         "WARC-Refers-To-Target-URI": target(original["url"]),
         "WARC-Refers-To-Date": date,
     }
-    return _record(fields | reference, http.encode())
+    return _record(fields | referral, http.encode())
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
