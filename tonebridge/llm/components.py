@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonebridge.plans.sizing import never_broadcast
-from tonebridge.plans.workspace import materialize
+from tonebridge.plans.workspace import materialize, splittable
 
 # Four megabytes of links.
 LINKS_PER_TASK = 250_000
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     for leaders in reversed(steps):
         joined = leaders.join(never_broadcast(roots.withColumnRenamed("node", "leader")), "leader", "left")
         roots = materialize(joined.select("node", F.coalesce("component", "leader").alias("component")))
-    smallest = never_broadcast(roots.groupBy("component").agg(F.min("node").alias("smallest")))
+    smallest = splittable(roots.groupBy("component").agg(F.min("node").alias("smallest")))
     return materialize(roots.join(smallest, "component").select("node", F.col("smallest").alias("component")))
 
 

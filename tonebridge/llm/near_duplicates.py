@@ -27,7 +27,7 @@ from tonebridge.llm.minhash import Similarity
 from tonebridge.llm.words import text_slices
 from tonebridge.plans.arrays import from_matrix, pieces, spans, to_matrix
 from tonebridge.plans.sizing import broadcast_if_small, never_broadcast, shuffle_width
-from tonebridge.plans.workspace import materialize
+from tonebridge.plans.workspace import materialize, splittable
 
 # A home holds about this many texts or this many shingles, whichever is less.
 HOME_TEXTS, HOME_SHINGLES = 256, 500_000
@@ -91,40 +91,43 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _groups(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, component`` for the distinct texts that are linked with another."""
     members = materialize(_bucket_members(distinct), free_shuffles=True)
-    largest = members.groupBy("doc_id").agg(F.max(F.struct("size", "bucket", "rooms")).alias("largest"))
-    home = F.xxhash64("largest.bucket", F.pmod(F.xxhash64("doc_id"), F.col("largest.rooms")))
-    homes = broadcast_if_small(materialize(largest.select("doc_id", home.alias("home"))))
+    homes = broadcast_if_small(materialize(_homes(members)))
     members = members.join(homes, "doc_id")
 
     housed = texts.join(homes, "doc_id").select("*", _digest()).dropDuplicates(["doc_id", "digest"])
     signatures = distinct.join(homes, "doc_id", "left_semi").drop("n_shingles")
     residents = materialize(housed.join(never_broadcast(signatures), ["doc_id", "digest"]), free_shuffles=True)
 
+    visits = materialize(members.select(F.col("envoy").alias("doc_id"), "home").distinct())
     alone = residents.withColumn("group", F.col("doc_id"))
-    visits = members.select(F.col("envoy").alias("doc_id"), "home").distinct()
-    groups = connected_components(_meet(alone, _visitors(alone, visits), similarity, among_hosts=True))
+    groups = connected_components(_meet(alone, visits, similarity, among_hosts=True))
 
     visits = materialize(_stray_visits(_with_group(members, groups), residents, similarity), free_shuffles=True)
-    grouped = _with_group(residents, groups)
-    hosts = grouped.join(never_broadcast(visits.select("home").distinct()), "home", "left_semi")
-    links = _meet(hosts, _visitors(grouped, visits), similarity, among_hosts=False)
+    links = _meet(_with_group(residents, groups), visits, similarity, among_hosts=False)
     return connected_components(links.union(groups))
 
 
 def _bucket_members(distinct: DataFrame) -> DataFrame:
-    """``bucket, band, doc_id, size, rooms, envoy`` for the buckets that hold more than one text.
+    """``bucket, band, doc_id, n_shingles, size, envoy`` for the buckets that hold more than one text.
 
     Each bucket draws its own envoy, so a text is held against many different members of its group.
     """
     bands = distinct.select("doc_id", "n_shingles", F.posexplode("signature").alias("band", "minima"))
     members = bands.select(F.xxhash64("band", "minima").alias("bucket"), "band", "doc_id", "n_shingles")
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.ceil(F.greatest(F.count("*") / HOME_TEXTS, F.sum("n_shingles") / HOME_SHINGLES)).alias("rooms"),
-        F.min_by("doc_id", F.hash("band", "doc_id")).alias("envoy"),
-    )
+    envoy = F.min_by("doc_id", F.hash("band", "doc_id"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), envoy.alias("envoy"))
     shared = materialize(buckets.where(F.col("size") > 1), free_shuffles=True)
-    return members.drop("n_shingles").join(never_broadcast(shared), "bucket")
+    return members.join(never_broadcast(shared), "bucket")
+
+
+def _homes(members: DataFrame) -> DataFrame:
+    """``doc_id, home``. A text lives in its largest bucket, which gets as many rooms as its residents need."""
+    largest = F.max(F.struct("size", "bucket", "n_shingles")).alias("largest")
+    settled = members.groupBy("doc_id").agg(largest).select("doc_id", "largest.bucket", "largest.n_shingles")
+    needed = F.ceil(F.greatest(F.count("*") / HOME_TEXTS, F.sum("n_shingles") / HOME_SHINGLES))
+    rooms = splittable(settled.groupBy("bucket").agg(needed.alias("rooms")))
+    home = F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id"), F.col("rooms")))
+    return settled.join(rooms, "bucket").select("doc_id", home.alias("home"))
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -132,35 +135,41 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("group", "doc_id"))
 
 
-def _visitors(residents: DataFrame, visits: DataFrame) -> DataFrame:
-    """A copy of a text for each home other than its own that ``visits`` (``doc_id, home``) sends it to."""
-    travelling = never_broadcast(residents.withColumnRenamed("home", "own")).join(visits, "doc_id")
-    return travelling.where(F.col("home") != F.col("own")).drop("own")
+def _sittings(residents: DataFrame, visits: DataFrame) -> DataFrame:
+    """The hosts and visitors of the homes in ``visits`` (``doc_id, home``). Many visitors get several sittings."""
+    sittings = splittable(visits.groupBy("home").agg(F.ceil(F.count("*") / HOME_TEXTS).alias("sittings")))
+    each, drawn = F.explode(F.sequence(F.lit(0), F.col("sittings") - 1)), F.pmod(F.hash("doc_id"), F.col("sittings"))
+    hosts = residents.join(sittings, "home").select("*", each.alias("sitting"), F.lit(False).alias("visiting"))
+    sent = never_broadcast(residents.withColumnRenamed("home", "own")).join(visits.join(sittings, "home"), "doc_id")
+    visitors = sent.where(F.col("home") != F.col("own")).drop("own")
+    return hosts.unionByName(visitors.withColumns({"sitting": drawn, "visiting": F.lit(True)}))
 
 
-def _meet(hosts: DataFrame, visitors: DataFrame, similarity: Similarity, among_hosts: bool) -> DataFrame:
+def _meet(residents: DataFrame, visits: DataFrame, similarity: Similarity, among_hosts: bool) -> DataFrame:
     """Confirmed links ``a, b`` between groups. A task holds the hosts of one home, and the visitors stream past."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         address = home = None
         for batch in batches:
             links, signatures = [], to_matrix(batch["signature"], similarity.bands)
-            columns = (batch[name].to_pylist() for name in ("home", "visiting", "group"))
-            for place, visiting, group, text, signature in zip(*columns, batch["text"], signatures):
+            columns = (batch[name].to_pylist() for name in ("home", "visiting", "guest", "group"))
+            for place, visiting, is_guest, group, text, signature in zip(*columns, batch["text"], signatures):
                 if place != address:
                     address, home = place, _Home(similarity)
                 guest = _Text(text.as_py(), signature, group)
-                if visiting or among_hosts:
+                if is_guest:
                     links += [(group, other) for other in home.introduce(guest)]
                 if not visiting:
                     home.admit(guest)
             ends = np.array(links, np.int64).reshape(-1, 2)
             yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
 
-    everyone = hosts.withColumn("visiting", F.lit(False)).unionByName(visitors.withColumn("visiting", F.lit(True)))
+    guest = F.col("visiting") | (F.lit(among_hosts) & (F.col("sitting") == 0))
     return (
-        everyone.select("home", "visiting", "group", "text", "signature")
-        .repartition(shuffle_width(hosts.sparkSession), "home")
+        _sittings(residents, visits)
+        .withColumns({"home": F.xxhash64("home", "sitting"), "guest": guest})
+        .select("home", "visiting", "guest", "group", "text", "signature")
+        .repartition(shuffle_width(residents.sparkSession), "home")
         .sortWithinPartitions("home", "visiting", "group")
         .mapInArrow(link, "a long, b long")
     )
@@ -213,7 +222,7 @@ def _stray_visits(members: DataFrame, residents: DataFrame, similarity: Similari
         F.ceil((F.sum("count") - F.max("count")) / TILE_SIDE).alias("rows"),
         F.ceil(F.sum("count") / TILE_SIDE).alias("columns"),
     )
-    mixed = materialize(buckets.where(F.col("rows") > 0))
+    mixed = splittable(buckets.where(F.col("rows") > 0))
 
     # A bucket's tiles form a grid. A stray seeks along one row, and every member waits down one column.
     rows, columns, stray = F.col("rows"), F.col("columns"), F.col("group") != F.col("main")
@@ -221,7 +230,7 @@ def _stray_visits(members: DataFrame, residents: DataFrame, similarity: Similari
     down = F.sequence(column, column + (rows - 1) * columns, columns)
     along = F.sequence(row * columns, (row + 1) * columns - 1)
     tiled = (
-        members.join(never_broadcast(mixed), "bucket")
+        members.join(mixed, "bucket")
         .join(never_broadcast(residents.select("doc_id", "signature")), "doc_id")
         .withColumn("cell", F.explode(F.when(stray, F.array_union(down, along)).otherwise(down)))
         .select(
