@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from tonebridge.llm.warc_records import BLANK_LINE, PAGE_ID_FIELD, digest, info_record, page_record, parse_records
 from tonebridge.plans.ordering import range_number
 from tonebridge.plans.sizing import never_broadcast, shuffle_width
-from tonebridge.plans.workspace import materialize
+from tonebridge.plans.workspace import materialize, splittable
 from tonebridge.sources.files import exists, make_folder, qualified_uri, rename, task_path
 
 MANIFEST = "file string, records long, bytes long, sha256 string, first_page_id long, last_page_id long"
@@ -153,7 +153,7 @@ def _revisit_notices(index: DataFrame, min_bytes: int) -> DataFrame:
     """``page_id, content, original`` for the pages whose payload another page holds."""
     large = index.where(F.col("size") >= min_bytes)
     shared = large.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
-    copies = large.join(never_broadcast(shared.where(F.col("n") > 1)), "content")
+    copies = large.join(splittable(shared.where(F.col("n") > 1)), "content")
     revisits = copies.where(~F.col("page_id").eqNullSafe(F.col("original.page_id")))
     return revisits.select("page_id", "content", "original")
 
