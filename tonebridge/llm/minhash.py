@@ -88,9 +88,9 @@ class Similarity:
         words = text.encode().lower().split()
         return set(map(b" ".join, zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words)))))))
 
-    def alike(self, first: set[bytes], second: set[bytes]) -> bool:
-        shared = len(first & second)
-        return shared > 0 and 100 * shared >= self.percent * (len(first) + len(second) - shared)
+    def alike(self, shared: np.ndarray, first_size: int, second_sizes: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes are alike, given how many shingles they share."""
+        return 100 * shared >= self.percent * (first_size + second_sizes - shared)
 
     @cached_property
     def _multipliers(self) -> np.ndarray:

@@ -15,6 +15,7 @@ So every candidate pair is either examined or known to be connected already.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -153,14 +154,13 @@ def _meet(residents: DataFrame, visits: DataFrame, similarity: Similarity, among
         for batch in batches:
             links, signatures = [], to_matrix(batch["signature"], similarity.bands)
             columns = (batch[name].to_pylist() for name in ("home", "visiting", "guest", "group"))
-            for place, visiting, is_guest, group, text, signature in zip(*columns, batch["text"], signatures):
+            for place, visiting, is_guest, group, text, signature in zip(*columns, map(str, batch["text"]), signatures):
                 if place != address:
                     address, home = place, _Home(similarity)
-                guest = _Text(text.as_py(), signature, group)
                 if is_guest:
-                    links += [(group, other) for other in home.introduce(guest)]
+                    links += [(group, other) for other in home.introduce(text, signature, group)]
                 if not visiting:
-                    home.admit(guest)
+                    home.admit(text, signature, group)
             ends = np.array(links, np.int64).reshape(-1, 2)
             yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
 
@@ -175,43 +175,49 @@ def _meet(residents: DataFrame, visits: DataFrame, similarity: Similarity, among
     )
 
 
-class _Text:
-    def __init__(self, text: str, signature: np.ndarray, group: int) -> None:
-        self.text, self.signature, self.group, self._shingles = text, signature, group, None
-
-    def shingles(self, similarity: Similarity) -> set[bytes]:
-        self._shingles = self._shingles or similarity.shingle_set(self.text)
-        return self._shingles
-
-
 class _Home:
     """The hosts of one home, each under some group that it is known to be connected with."""
 
     def __init__(self, similarity: Similarity) -> None:
-        self.similarity, self.hosts = similarity, []
+        self.similarity, self.texts = similarity, []
         self.groups = np.empty(0, np.int64)
         # The last row is kept free for the guest.
         self.signatures = np.empty((1, similarity.bands), np.int64)
-
-    def admit(self, guest: _Text) -> None:
-        self.hosts.append(guest)
-        self.groups = np.append(self.groups, guest.group)
-        self.signatures = np.vstack([self.signatures[:-1], guest.signature, guest.signature])
-
-    def introduce(self, guest: _Text) -> list[int]:
-        """The other groups with a host that is like the guest. From now on, their hosts are of the guest's group."""
-        similarity, joined = self.similarity, []
-        self.signatures[-1] = guest.signature
-        banded = np.flatnonzero((self.signatures[:-1] == guest.signature).any(axis=1) & (self.groups != guest.group))
-        for host in banded[similarity.plausible(self.signatures, banded, np.full(len(banded), -1))].tolist():
-            group = int(self.groups[host])
-            if group == guest.group:
-                continue
-            if similarity.alike(guest.shingles(similarity), self.hosts[host].shingles(similarity)):
-                joined.append(group)
-                self.groups[self.groups == group] = guest.group
+        # A host's shingles get numbers once a guest is worth an exact check against it. 0 stands for any other.
+        self.numbers, self.unused, self.sets = {}, itertools.count(1), {}
+
+    def admit(self, text: str, signature: np.ndarray, group: int) -> None:
+        self.texts.append(text)
+        self.groups = np.append(self.groups, group)
+        self.signatures = np.vstack([self.signatures[:-1], signature, signature])
+
+    def introduce(self, text: str, signature: np.ndarray, group: int) -> list[int]:
+        """The other groups with a host that is like this guest. From now on, their hosts are of the guest's group."""
+        self.signatures[-1] = signature
+        banded = np.flatnonzero((self.signatures[:-1] == signature).any(axis=1) & (self.groups != group))
+        survivors = banded[self.similarity.plausible(self.signatures, banded, np.full(len(banded), -1))]
+        if not len(survivors):
+            return []
+        shingles, joined = self.similarity.shingle_set(text), []
+        # The most promising host mostly settles the matter for all the others.
+        for hosts in (survivors[:1], survivors[1:]):
+            if len(hosts := hosts[self.groups[hosts] != group]):
+                for other in sorted(set(self.groups[hosts[self._alike(shingles, hosts.tolist())]].tolist())):
+                    self.groups[self.groups == other] = group
+                    joined.append(other)
         return joined
 
+    def _alike(self, shingles: set[bytes], hosts: list[int]) -> np.ndarray:
+        for host in set(hosts) - self.sets.keys():
+            own = self.similarity.shingle_set(self.texts[host])
+            self.sets[host] = np.fromiter(map(self.numbers.setdefault, own, self.unused), np.intp)
+        in_guest = np.zeros(next(self.unused), bool)
+        in_guest[np.fromiter(map(self.numbers.get, shingles, itertools.repeat(0)), np.intp)] = True
+        sets = [self.sets[host] for host in hosts]
+        sizes = np.fromiter(map(len, sets), np.int64)
+        shared = np.add.reduceat(in_guest[np.concatenate(sets)], np.cumsum(sizes) - sizes, dtype=np.int64)
+        return self.similarity.alike(shared, len(shingles), sizes)
+
 
 def _stray_visits(members: DataFrame, residents: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id, home``: the homes in which a text has a plausible candidate of another group."""
@@ -269,12 +275,16 @@ def _screen_tiles(rows: pa.Table, similarity: Similarity) -> Iterator[pa.RecordB
     seekers, waiters = np.flatnonzero(seeking), np.flatnonzero(waiting)
     starts, ends = (np.searchsorted(tile[waiters], tile[seekers], side) for side in ("left", "right"))
     counts = ends - starts
+    by_band = np.ascontiguousarray(signatures.T)
     for some in pieces(counts, PAIRS_AT_ONCE):
         seeker, waiter = np.repeat(seekers[some], counts[some]), waiters[spans(starts[some], counts[some])]
         # Two strays find each other twice, and texts of one home have met already.
-        keep = np.flatnonzero((~stray[waiter] | (group[waiter] < group[seeker])) & (home[waiter] != home[seeker]))
-        keep = keep[similarity.plausible(signatures, seeker[keep], waiter[keep])]
+        keep = (~stray[waiter] | (group[waiter] < group[seeker])) & (home[waiter] != home[seeker])
+        seeker, waiter = seeker[keep], waiter[keep]
         # A pair counts only in the first band that it shares.
-        keep = keep[(signatures[seeker[keep]] == signatures[waiter[keep]]).argmax(axis=1) == band[seeker[keep]]]
+        for earlier, minima in enumerate(by_band[: band[seekers[some]].max()]):
+            keep = (minima[seeker] != minima[waiter]) | (band[seeker] <= earlier)
+            seeker, waiter = seeker[keep], waiter[keep]
+        keep = similarity.plausible(signatures, seeker, waiter)
         visits = pa.table({"doc_id": doc_id[seeker[keep]], "home": home[waiter[keep]]})
         yield from visits.group_by(visits.column_names, use_threads=False).aggregate([]).to_batches()
