@@ -165,11 +165,12 @@ def _meet(residents: DataFrame, visits: DataFrame, similarity: Similarity, among
             yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
 
     guest = F.col("visiting") | (F.lit(among_hosts) & (F.col("sitting") == 0))
+    # Ranges are cut by row counts, whereas a hash would now and then give one task several full homes.
     return (
         _sittings(residents, visits)
         .withColumns({"home": F.xxhash64("home", "sitting"), "guest": guest})
         .select("home", "visiting", "guest", "group", "text", "signature")
-        .repartition(shuffle_width(residents.sparkSession), "home")
+        .repartitionByRange(shuffle_width(residents.sparkSession), "home")
         .sortWithinPartitions("home", "visiting", "group")
         .mapInArrow(link, "a long, b long")
     )
