@@ -72,7 +72,7 @@ def test_the_sequential_test_keeps_alike_pairs_and_prunes_unlike_ones():
     assert Similarity(miss_probability=0.01).fewest_matches[0] > similarity.fewest_matches[0]
 
 
-@pytest.mark.parametrize("links_per_task", [20, 10_000])
+@pytest.mark.parametrize("links_per_task", [0, 20, 10_000])
 def test_components_of_a_long_path_a_star_and_scattered_links(spark, links_per_task):
     draw = random.Random(0)
     path = draw.sample(range(300), 300)

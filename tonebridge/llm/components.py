@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonebridge.plans.sizing import never_broadcast
-from tonebridge.plans.workspace import materialize, splittable
+from tonebridge.plans.workspace import materialize, scratch_path, splittable
+from tonebridge.sources.tables import write_table
 
 # Four megabytes of links.
 LINKS_PER_TASK = 250_000
@@ -26,7 +27,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     links, steps = materialize(links.select("a", "b").where(F.col("a") != F.col("b"))), []
     while links.count() > links_per_task:
         steps.append(materialize(_leaders(links, seed=len(steps))))
-        links = materialize(_contracted(links, steps[-1]), free_shuffles=True)
+        # A checkpoint would inherit the optimizer's size estimate, which is cubed in every step.
+        links = write_table(_contracted(links, steps[-1]), scratch_path(links.sparkSession, "links"))
 
     roots = materialize(links.coalesce(1).mapInArrow(_finish, "node long, component long"))
     if not steps:

@@ -102,7 +102,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The responses and revisits of an archive, streamed file by file. A revisit's ``payload`` is null.
 
-    Digests are bare base32. A file that does not match its digests or its manifest entry fails the job.
+    Digests are bare base32. A record that does not match its digests fails the job, as does a missing one.
     """
     uri, schema = qualified_uri(spark, folder), to_arrow_schema(StructType.fromDDL(RECORDS))
 
