@@ -21,7 +21,7 @@ from tonebridge.sources.tables import write_table
 CSV_LAYOUTS = {"en_csv": ENGLISH_CSV, "zh_csv": CHINESE_CSV}
 UNRECOGNISED = "neither JSON lines nor a CSV of reviews"
 EMPTY = "empty"
-HIDDEN = "its name starts with a dot or an underscore, which marks a file as not being data"
+HIDDEN = "its name or its folder's starts with a dot or an underscore, which marks a file as not being data"
 
 
 def ingest_reviews(spark: SparkSession, paths: list[str], output: str) -> JobResult:
@@ -31,7 +31,7 @@ def ingest_reviews(spark: SparkSession, paths: list[str], output: str) -> JobRes
     ``output/quarantine``. ``output/files`` accounts for every file, with the records read and kept, or with the
     reason why it gave none.
     """
-    files = inspect_files(list_files(spark, paths, recursive=True), _recognise, f"layout string, {SHAPE}")
+    files = inspect_files(list_files(spark, paths), _recognise, f"layout string, {SHAPE}")
     files = files.withColumn("reason", F.when(F.col("hidden"), HIDDEN).otherwise(F.col("reason")))
     records = materialize(_records(files.where(F.isnull("reason"))))
     kept = F.isnotnull("text") & F.isnotnull("label")

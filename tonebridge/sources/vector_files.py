@@ -55,7 +55,7 @@ def read_text_vectors(spark: SparkSession, path: str) -> VectorFiles:
     to give damage as the reason and to let a failure of the storage raise.
     """
     line, files = F.col("line"), _vector_files(spark, path)
-    lines = read_lines(spark.read.option("ignoreCorruptFiles", True), path, origin()).select(
+    lines = read_lines(spark.read.options(ignoreCorruptFiles=True, recursiveFileLookup=True), path, origin()).select(
         "file_name",
         "origin",
         F.regexp_extract(line, HEADER, 1).try_cast("bigint").alias("count"),
@@ -139,8 +139,7 @@ def _binary_entries(stream: BinaryIO, limit: int | None) -> Iterator[pa.RecordBa
 
 def _vector_files(spark: SparkSession, path: str) -> DataFrame:
     files = materialize(list_files(spark, [path]).where(~F.col("hidden")))
-    # Only a pattern can reach into several folders.
-    if re.search(r"[*?{\[]", path) and not files.groupBy("file_name").count().where("count > 1").isEmpty():
+    if not files.groupBy("file_name").count().where("count > 1").isEmpty():
         raise ValueError(f"the vector files under {path} must have distinct names")
     return files
 
