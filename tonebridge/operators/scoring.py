@@ -103,16 +103,20 @@ class EnglishScorer:
         specials = dict(vectors.where(F.col("word").isin(START, END, UNKNOWN)).collect())
         lacking = [(marker, zeros) for marker in (START, END) if marker not in specials]
         markers = literal_table(vectors.sparkSession, lacking, "word string, vector array<float>")
-        self._model = model
+        self._model, self._not_words = model, [*model.added_tokens, *dict(lacking)]
         self._scorer = _word_scorer(model, vectors.unionByName(markers), specials.get(UNKNOWN))
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
         """Replace ``text`` by logit, probability and prediction, which is 1 above one half.
 
-        ``n_unknown`` counts the tokens that were read as ``<unk>``. The tokenizer is the one saved with the model.
+        ``n_unknown`` counts the tokens read that are no pretrained word. The model names the tokenizer.
         """
-        sequence = _marked(ENGLISH_TOKENIZERS[self._model.tokenizer or "words"](text), self._model)
-        return with_decisions(self._scorer.score(rows, sequence, drop=[text]))
+        tokens = truncate_head(ENGLISH_TOKENIZERS[self._model.tokenizer or "words"](text), self._model.length)
+        spelled_out = F.array_size(F.filter("_tokens", lambda token: token.isin(self._not_words)))
+        read = rows.withColumn("_tokens", tokens).withColumn("_n_special", spelled_out)
+        scored = self._scorer.score(read, enclose("_tokens", START, END), drop=[text, "_tokens"])
+        counted = scored.withColumn("n_unknown", F.col("n_unknown") + F.col("_n_special")).drop("_n_special")
+        return with_decisions(counted)
 
 
 class ChineseScorer:

@@ -92,6 +92,7 @@ def save_classifier(model: Classifier, path: str) -> None:
     """Write the classifier with its word vectors to its own folder, replacing the model that is there."""
     manifest = {"kind": model.network.kind, "network": asdict(model.network), "length": model.length, "cap": model.cap}
     manifest |= {"tokenizer": model.tokenizer, "has_dictionary": model.dictionary is not None}
+    manifest["added_tokens"] = model.added_tokens
     tables = {"embedding": model.vectors.select("word_id", "word", "vector")}
     if model.dictionary is not None:
         tables["dictionary"] = model.dictionary
@@ -104,7 +105,8 @@ def load_classifier(spark: SparkSession, path: str, kind: str | None = None) ->
     vectors = spark.read.schema(VECTORS).parquet(f"{path}/embedding")
     dictionary = spark.read.parquet(f"{path}/dictionary") if manifest.get("has_dictionary") else None
     reading = manifest["length"], manifest["cap"], manifest.get("tokenizer"), dictionary
-    return _checked(Classifier(Network(**manifest["network"]), tensors, vectors, *reading))
+    added = tuple(manifest.get("added_tokens", ()))
+    return _checked(Classifier(Network(**manifest["network"]), tensors, vectors, *reading, added))
 
 
 def tensor_rows(spark: SparkSession, tensors: Tensors) -> DataFrame:
