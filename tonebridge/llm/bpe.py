@@ -28,7 +28,7 @@ from tonebridge.plans.arrays import ArrowColumn, to_lists
 
 ID_BYTES = 4
 # The larger a slice, the more of its chunks are repeats.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # The two ways of preparing text for which the cuts between chunks are safe: (normalizer, pre-tokenizer).

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tonebridge.llm.components import connected_components
 from tonebridge.llm.minhash import Similarity
-from tonebridge.llm.words import text_slices
+from tonebridge.llm.words import release_memory, text_slices
 from tonebridge.plans.arrays import from_matrix, pieces, spans, to_matrix
 from tonebridge.plans.sizing import broadcast_if_small, never_broadcast, shuffle_width
 from tonebridge.plans.workspace import materialize, splittable
@@ -84,6 +84,7 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
             sizes, signatures = similarity.sign(batch["text"])
             sized = batch.drop_columns("text").append_column("n_shingles", pa.array(sizes))
             yield sized.append_column("signature", from_matrix(signatures))
+        release_memory()
 
     schema = "doc_id long, digest binary, n_shingles long, signature array<long>"
     return texts.select("doc_id", _digest(), "text").mapInArrow(sign, schema)

@@ -139,6 +139,7 @@ def _earliest_sources(chunked: DataFrame, hits: DataFrame, window: int, parts: i
     names, lists = ("windows", "doc_ids", "positions"), "windows array<long>, doc_ids array<long>, positions array<int>"
 
     def send(rows: pa.Table, own_hits: pa.Table) -> pa.Table:
+        release_memory()
         found = _Extensions(rows.sort_by("doc_id"), *_opened(own_hits, "anchors"), window)
         totals, starts = np.cumsum(np.append(np.uint64(0), found.blocks.hashes)), found.starts[found.earliest]
         columns = (found.fingerprints, found.doc_ids[found.earliest], found.positions[found.earliest])
@@ -161,6 +162,7 @@ def _earliest_sources(chunked: DataFrame, hits: DataFrame, window: int, parts: i
 
 
 def _cut_chunk(rows: pa.Table, news: pa.Table, window: int) -> pa.Table:
+    release_memory()
     rows = rows.sort_by("doc_id")
     anchors, windows, doc_ids, positions = _opened(news, "anchors", "windows", "doc_ids", "positions")
     found = _Extensions(rows, anchors, window)

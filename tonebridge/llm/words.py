@@ -44,6 +44,7 @@ def by_slices(
         for batch in batches:
             release_memory()
             yield from map(kernel, in_slices(batch, size))
+        release_memory()
 
     return over_slices(column)
 
