@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tonebridge.plans.arrays import ArrowColumn, contiguous, pieces
@@ -19,11 +19,22 @@ from tonebridge.plans.arrays import ArrowColumn, contiguous, pieces
 WHITESPACE = b" \t\n\v\f\r"
 # Working arrays are some tens of times the size of the text, so batches are worked off in slices.
 SLICE_BYTES = 1 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 # Longer words are hashed one by one, shorter ones together in steps of eight bytes.
 SHORT_WORD_BYTES = 32
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python ``BATCH_BYTES`` at a time, unless the session names a size of its own.
+
+    Spark's default is 64 MB, and the JVM and the worker each hold several copies of a batch outside the heap.
+    The size is read when a plan runs, not when it is built, so it stays set. It changes no result.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def text_slices(texts: ArrowColumn, size: int = SLICE_BYTES) -> list[slice]:
     """Consecutive runs of whole texts, of about ``size`` bytes each."""
     return pieces(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1, size)
