@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tonebridge.llm.examples import SampleBound, fit_in_a_task, labelled_sample, shuffled_passes
-from tonebridge.llm.words import MULTIPLIER, Words, by_slices, in_slices, mix, remaining
+from tonebridge.llm.words import MULTIPLIER, Words, by_slices, in_slices, mix, release_memory, remaining
 from tonebridge.plans.arrays import ArrowColumn, sorted_distinct
 
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -126,15 +126,18 @@ def _numbered_examples(texts: ArrowColumn) -> tuple[np.ndarray, list[np.ndarray]
     for some in in_slices(texts):
         owners, features = _distinct_features(some)
         examples += np.split(features, np.searchsorted(owners, np.arange(1, len(some))))
+    release_memory()
     seen = np.zeros(BIAS + 1, np.int32)
     seen[BIAS] = 1
     for example in examples:
         seen[example] += 1
     shared = seen > 1
-    position = np.cumsum(shared, out=seen)
+    # The counts have served, so their array is reused.
+    features, position = np.flatnonzero(shared).astype(np.int32), seen
+    position[features] = np.arange(len(features), dtype=np.int32)
     for number, example in enumerate(examples):
-        examples[number] = position[example[shared[example]]] - 1
-    return np.flatnonzero(shared).astype(np.int32), examples
+        examples[number] = position[example[shared[example]]]
+    return features, examples
 
 
 def _feature_values(
@@ -144,14 +147,18 @@ def _feature_values(
     for example, label in zip(examples, labels):
         counts[label, example] += 1
     counts *= len(labels) / np.bincount(labels, minlength=2).clip(1)[:, None]
-    values = np.abs(np.log((counts[1] + settings.smoothing) / (counts[0] + settings.smoothing)))
-    values[features >> RANGE_BITS > 0] *= settings.pair_scale
+    # There are millions of features, so the arithmetic is done in place.
+    counts += settings.smoothing
+    values = counts[1] / counts[0]
+    np.abs(np.log(values, out=values), out=values)
+    values[np.count_nonzero(features < 1 << RANGE_BITS) :] *= settings.pair_scale
     values[-1] = 1
     return values
 
 
 def _fit(texts: ArrowColumn, labels: np.ndarray, settings: ToxicitySettings) -> pa.Table:
     features, examples = _numbered_examples(texts)
+    release_memory()
     values = _feature_values(features, examples, labels, settings)
     random = np.random.default_rng(settings.sample.seed)
     order = shuffled_passes(len(labels), max(settings.epochs * len(labels), settings.min_steps), random)
@@ -160,7 +167,7 @@ def _fit(texts: ArrowColumn, labels: np.ndarray, settings: ToxicitySettings) ->
     # Per coordinate: the shifted sum of gradients, and the root of the sum of their squares.
     sums, norms = np.zeros((2, len(features)), np.float32)
 
-    def weights_at(coordinates: np.ndarray | slice) -> np.ndarray:
+    def weights_at(coordinates: np.ndarray) -> np.ndarray:
         pull = sums[coordinates]
         return (pull.clip(-l1, l1) - pull) / ((settings.beta + norms[coordinates]) / settings.alpha + l2)
 
@@ -174,5 +181,6 @@ def _fit(texts: ArrowColumn, labels: np.ndarray, settings: ToxicitySettings) ->
         norms[active] = after = np.sqrt(before**2 + gradient**2)
         sums[active] += gradient - (after - before) / settings.alpha * weights
 
-    weights = weights_at(slice(None)) * values
-    return pa.table({"feature": features[weights != 0], "weight": weights[weights != 0]})
+    beyond_penalty = np.flatnonzero((sums > l1) | (sums < -l1))
+    weights = weights_at(beyond_penalty) * values[beyond_penalty]
+    return pa.table({"feature": features[beyond_penalty][weights != 0], "weight": weights[weights != 0]})
