@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before it kept and ``sf_dir`` is the
 folder whose ``documents`` and ``labels`` the classifiers learn from. All but the last return the columns of ``docs``.
+A stage can be run on its own, so each one bounds the session's Arrow batches (see ``use_small_batches``).
 """
 
 from __future__ import annotations
@@ -14,22 +15,26 @@ from tonebridge.llm.near_duplicates import drop_near_duplicates
 from tonebridge.llm.quality import drop_low_quality
 from tonebridge.llm.substrings import remove_repeats
 from tonebridge.llm.toxicity import drop_toxic
+from tonebridge.llm.words import use_small_batches
 from tonebridge.plans.sizing import spread
 from tonebridge.plans.workspace import scratch_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality classifier rejects, as it does every null text and every text without words."""
+    use_small_batches(spark)
     return drop_low_quality(spread(docs, "doc_id"), queries.quality_model(spark, sf_dir), queries.QUALITY.threshold)
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the toxicity classifier rejects. A null text is judged as an empty one."""
+    use_small_batches(spark)
     return drop_toxic(spread(docs, "doc_id"), queries.toxicity_model(spark, sf_dir), queries.TOXICITY.threshold)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep one row: that with the smallest id. Rows without words or id stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(spread(docs, "doc_id"))
 
 
@@ -38,6 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row stays, even if nothing is left of its text.
     """
+    use_small_batches(spark)
     rest = F.struct("*").withField("text", F.lit("")).alias("rest")
     cleaned = remove_repeats(docs.select("doc_id", "text", rest), queries.REPEAT_WINDOW)
     row = F.col("rest").withField("text", F.col("text"))
@@ -48,6 +54,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 1024. A null or empty text is just the end-of-document id."""
+    use_small_batches(spark)
     return queries.packing_plan(docs)
 
 
