@@ -59,6 +59,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(kept, [rows[1], *rows[3:]])
 
 
+@pytest.mark.parametrize("direction", [1, -1])
+def test_which_row_of_an_id_stays_does_not_depend_on_their_order(spark, direction):
+    rows = [(1, None, "z"), (1, "two", "a"), (1, "two", "b"), (1, "one", "c")]
+    texts = literal_table(spark, rows[::direction], "doc_id long, text string, whole string")
+    kept = drop_near_duplicates(texts.withColumn("tags", F.create_map("whole", "text")))
+    assert rows_of(kept.drop("tags")) == [(1, "two", "b")]
+
+
 def test_the_sequential_test_keeps_alike_pairs_and_prunes_unlike_ones():
     similarity = Similarity()
     texts = [" ".join(prose(104, n)[:length]) for n in range(2_000) for length in (104, 79, 39)]

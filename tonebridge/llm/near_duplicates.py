@@ -59,7 +59,10 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, for each group of ``near_duplicate_groups``. Rows without an id all stay."""
+    """One row, with all its columns, for each group of ``near_duplicate_groups``. Rows without an id all stay.
+
+    Of rows that share the kept id, that whose text sorts last stays, so null loses; the other columns break ties.
+    """
     verdicts = near_duplicate_groups(documents, similarity).dropna(subset="doc_id").groupBy("doc_id")
     verdicts = verdicts.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     affected = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)), free_shuffles=True)
@@ -71,7 +74,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     untouched, repeated = matched(affected, "left_anti"), affected.where("kept")
     if repeated.isEmpty():
         return untouched
-    return untouched.union(matched(repeated, "left_semi").dropDuplicates(["doc_id"]))
+    rivals = matched(repeated, "left_semi").select("doc_id", "text", F.struct("*").alias("whole"))
+    last = F.max_by("whole", F.struct("text", F.col("whole").cast("string"))).alias("whole")
+    return untouched.union(rivals.groupBy("doc_id").agg(last).select("whole.*"))
 
 
 def _digest() -> Column:
