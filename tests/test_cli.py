@@ -63,7 +63,7 @@ def test_from_raw_files_to_cross_lingual_scores(spark, run, raw, tmp_path):
     lists = f"--wordsim {raw}/wordsim.txt --wordsim-format tsv --glossary {raw}/glossary.txt --glossary-format tsv"
     merged = run(f"build-lexicon {lists} --output {out}/a")["merged"]
     assert (merged["n_complete"], merged["n_distinct"]) == (80, 60)
-    assert rows_of(spark.read.parquet(f"{out}/a/_quarantine/glossary")) == [("glossary.txt", "a\tb\tc")]
+    assert rows_of(spark.read.parquet(f"{out}/a/_quarantine/glossary").drop("file")) == [("glossary.txt", "a\tb\tc")]
 
     assert run(f"load-vectors --path {raw}/zh.vec.bz2 --output {out}/zh") == {"n_entries": 60, "n_rejected": 0}
     english = f"--en-vectors {raw}/en.bin.gz --en-vectors-format binary"
@@ -100,7 +100,7 @@ def test_jobs_take_a_vector_limit_and_an_indexed_lexicon(run, raw, toy, tmp_path
 
 def test_a_mixed_folder_is_ingested(run, raw, tmp_path):
     report = run(f"ingest-reviews --paths {raw} --output {tmp_path}")
-    assert (report["n_files"], report["n_files_skipped"], report["n_kept"]) == (8, 4, 1_500)
+    assert (report["n_files_loaded"], report["n_files_rejected"], report["n_kept"]) == (4, 4, 1_500)
 
 
 def test_a_rerun_replaces_the_prepared_corpus(spark, run, raw, tmp_path):

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
 from tonebridge.plans.literals import literal_table
-from tonebridge.sources import listing, reviews, vector_files, word_lists
+from tonebridge.sources import reviews, vector_files, word_lists
 from tonebridge.sources.landing import lay_out
-from tonebridge.sources.records import ingest, number_records, origin, read_lines
+from tonebridge.sources.scans import ORIGIN, number_records
 from tonebridge.sources.snapshots import KEPT_VERSIONS, SnapshotTable
+from tonebridge.sources.splits import DAMAGED
 
 
 def test_every_text_reads_back_unchanged_from_the_written_corpus(spark, tmp_path):
@@ -40,23 +41,23 @@ def test_chinese_files_can_be_appended_by_column_name(spark, tmp_path):
         ("b_neg.csv", "neg", None, "差", 1.0),
         ("b_neg.csv", "neg", None, "content", None),
     ]
-    assert_same_rows(reviews.read_chinese_csv(spark, str(tmp_path), by_name=True).drop("origin"), expected)
+    assert_same_rows(reviews.read_chinese_csv(spark, str(tmp_path), by_name=True).drop(*ORIGIN), expected)
 
 
 def test_bad_lines_are_quarantined_raw_with_their_file_name(spark, tmp_path):
     (tmp_path / "dump.json").write_text('{"overall": 5}\n{"overall": "five"}\n{"cut\n')
     (tmp_path / "list.txt").write_text("a\tb\na\tb\tc\n")
-    ingest(reviews.read_review_dumps(spark, str(tmp_path / "dump.json")), f"{tmp_path}/dumps")
-    ingest(word_lists.read_glossary_tsv(spark, str(tmp_path / "list.txt")), f"{tmp_path}/lists")
+    for name, read in {"dump.json": reviews.read_review_dumps, "list.txt": word_lists.read_glossary_tsv}.items():
+        read(spark, f"{tmp_path}/{name}").account(f"{tmp_path}/{name}-out/quarantine", f"{tmp_path}/{name}-out/ledger")
     expected = [("dump.json", '{"overall": "five"}'), ("dump.json", '{"cut'), ("list.txt", "a\tb\tc")]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/*/quarantine"), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/*/quarantine").drop("file"), expected)
 
 
 def test_a_line_that_closes_brackets_it_never_opened_is_bad(spark, tmp_path):
     review = '{"overall":4,"reviewText":"t"}'
     lines = [review + ",{}] junk", f"{review},{review}]", review + "]", review + review, f"[{review}]"]
     (tmp_path / "dump.json").write_text("\n".join([*lines, review]))
-    parsed = reviews.read_review_dumps(spark, str(tmp_path)).select("review_text", "bad_line")
+    parsed = reviews.read_review_dumps(spark, str(tmp_path)).rows.select("review_text", "bad_line")
     assert_same_rows(parsed, [*((None, line) for line in lines), ("t", None)])
 
 
@@ -72,7 +73,7 @@ def test_damaged_compression_rejects_only_its_own_file(spark, tmp_path, read, en
     for name, data in {"good": compress(content), "cut": compress(content)[:-500], "plain": content}.items():
         (tmp_path / f"{name}.{ending}").write_bytes(data)
     loaded = read(spark, str(tmp_path))
-    assert dict(rows_of(loaded.rejected)) == {f"cut.{ending}": listing.DAMAGED, f"plain.{ending}": listing.DAMAGED}
+    assert dict(rows_of(loaded.rejected)) == {f"cut.{ending}": DAMAGED, f"plain.{ending}": DAMAGED}
     assert sorted(rows_of(loaded.vectors)) == [(f"good.{ending}", n, f"w{n}", [1.0]) for n in range(30_000)]
 
 
@@ -80,8 +81,8 @@ def test_records_are_numbered_in_file_order_across_splits_and_files(spark, setti
     setting("spark.sql.files.maxPartitionBytes", "500")
     (tmp_path / "a.txt").write_text("".join(f"{n}\n" for n in range(1_000)))
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress(b"1000\n1001\n"))
-    numbered = number_records(read_lines(spark.read, str(tmp_path), origin()), "n")
-    assert_same_rows(numbered.select("line", "n"), [(str(n), n) for n in range(1_002)])
+    numbered = number_records(word_lists.read_glossary_tsv(spark, str(tmp_path)).records, "n")
+    assert_same_rows(numbered.select("cn1", "n"), [(str(n), n) for n in range(1_002)])
 
 
 @pytest.mark.parametrize("name", ["big.vec", "big.vec.bz2"])

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import Expected
 from tonebridge.queries import streams
-from tonebridge.streaming import evaluation, live_scoring, review_dumps, runtime, translation_table
+from tonebridge.streaming import evaluation, folder_watch, live_scoring, review_dumps, runtime, translation_table
 
 
 def run_until_crash(module, start):
@@ -116,23 +116,30 @@ def test_each_review_dump_is_taken_in_once(spark, tmp_path):
     dump = gzip.compress(b'{"overall": 5, "reviewText": "good"}\n' * 2 + b'{"overall": 3, "reviewText": "so-so"}\n{"ov')
 
     def start(checkpoint="checkpoint", follow=False):
-        return review_dumps.start_review_intake(spark, str(folder), output, f"{tmp_path}/{checkpoint}", follow)
+        return review_dumps.start_review_intake(spark, str(folder), output, f"{tmp_path}/{checkpoint}", follow, 1)
 
     folder.mkdir()
     running = start(follow=True)
     assert review_dumps.read_intake(spark, output).isEmpty()
     (tmp_path / "a.json.gz").write_bytes(dump)
     (folder / "a.json.gz").hardlink_to(tmp_path / "a.json.gz")
-    running.processAllAvailable()
+    while review_dumps.read_intake(spark, output).isEmpty():
+        assert not running.awaitTermination(0.5)
     running.stop()
     (folder / "b.json.gz").write_bytes(dump)
     backdate(folder / "b.json.gz")
-    run_until_crash(review_dumps, start)
+    run_until_crash(folder_watch, start)
     start().awaitTermination()
+    start("lost-checkpoint").awaitTermination()
 
     assert_same_rows(review_dumps.read_intake(spark, output), [("a.json.gz", "good", 1), ("b.json.gz", "good", 1)] * 2)
-    quarantine = spark.read.parquet(f"{output}/quarantine").drop("batch_id")
+    quarantine = spark.read.parquet(f"{output}/quarantine").drop("batch_id", "file")
     assert_same_rows(quarantine, [("a.json.gz", '{"ov'), ("b.json.gz", '{"ov')])
-    with pytest.raises(Exception, match="another checkpoint"):
-        start("lost-checkpoint").awaitTermination()
     assert spark.conf.get(runtime.STATE_STORE_SETTING, None) is None
+
+
+def test_a_table_that_is_ahead_of_the_checkpoint_is_not_written_over(spark, tmp_path):
+    for batch_id in range(2):
+        runtime.append_batch(spark.range(1), str(tmp_path), batch_id)
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        runtime.append_batch(spark.range(1), str(tmp_path), 0)

@@ -20,7 +20,7 @@ from tonebridge.jobs.results import JobResult, finish
 from tonebridge.queries.catalog import all_queries
 from tonebridge.session import build_session
 from tonebridge.sources.tables import write_table
-from tonebridge.streaming import evaluation, live_scoring, review_dumps, translation_table
+from tonebridge.streaming import evaluation, landing, live_scoring, review_dumps, translation_table
 
 
 def run_query(spark: SparkSession, name: str, tables: str, output: str) -> JobResult:
@@ -57,6 +57,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-translations": translation_table.start_translation_table,
     "stream-evaluation": evaluation.start_evaluation,
     "stream-reviews": review_dumps.start_review_intake,
+    "stream-landing": landing.start_landing_intake,
     "query": run_query,
 }
 
@@ -114,7 +115,7 @@ def _arguments(spark: SparkSession, job: Callable, given: dict) -> dict:
     arguments = {}
     for name, parameter in inspect.signature(job).parameters.items():
         if name in READERS and given[name] is not None:
-            location = Location(spark, given[name], f"{given['output']}/_quarantine/{name}", given.get(f"{name}_limit"))
+            location = Location(spark, name, given[name], given["output"], given.get(f"{name}_limit"))
             arguments[name] = READERS[name][given[f"{name}_format"]](location)
         elif dataclasses.is_dataclass(parameter.default):
             fields = {field.name: given[field.name] for field in dataclasses.fields(parameter.default)}

@@ -2,80 +2,82 @@
 
 from __future__ import annotations
 
-from typing import BinaryIO
+import codecs
+import re
+from collections.abc import Iterator
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonebridge.functions.labels import label_polarity, label_threshold
 from tonebridge.functions.text import parse_number
 from tonebridge.jobs.results import JobResult, finish
-from tonebridge.operators.corpus import union_tagged
-from tonebridge.plans.workspace import materialize
-from tonebridge.sources.csv_files import SHAPE, first_line, scan_files
-from tonebridge.sources.listing import BrokenFile, inspect_files, list_files, read_through, reader_paths
-from tonebridge.sources.records import bad_lines, decoded, origin, read_lines
+from tonebridge.sources.csv_files import header_and_records
+from tonebridge.sources.intake import take_in
+from tonebridge.sources.listing import list_files
 from tonebridge.sources.reviews import CHINESE_CSV, ENGLISH_CSV, parse_review_dump
+from tonebridge.sources.scans import Columns, FileFormat, decode_lines, file_name, with_text_lines
+from tonebridge.sources.splits import BrokenFile, Split
 from tonebridge.sources.tables import write_table
 
-CSV_LAYOUTS = {"en_csv": ENGLISH_CSV, "zh_csv": CHINESE_CSV}
+CSV_LAYOUTS = {
+    "en_csv": replace(ENGLISH_CSV, columns=("rating", "text")),
+    "zh_csv": replace(CHINESE_CSV, columns=("text", "rating")),
+}
+RAW_FIELDS = "layout string, line binary, rating string, text string"
 UNRECOGNISED = "neither JSON lines nor a CSV of reviews"
 EMPTY = "empty"
-HIDDEN = "its name or its folder's starts with a dot or an underscore, which marks a file as not being data"
 
 
 def ingest_reviews(spark: SparkSession, paths: list[str], output: str) -> JobResult:
     """Load English JSON lines, English CSV and Chinese GBK CSV from files and folders into ``output/corpus``.
 
     The corpus has file_name, layout, text and label for each record with both a text and a label. Bad lines go to
-    ``output/quarantine``. ``output/files`` accounts for every file, with the records read and kept, or with the
-    reason why it gave none.
+    ``output/quarantine``. ``output/ledger`` accounts for every file, with the records read and kept, or with the
+    reason why it gave none. Each file is recognised by the task that reads it, in a single pass.
     """
-    files = inspect_files(list_files(spark, paths), _recognise, f"layout string, {SHAPE}")
-    files = files.withColumn("reason", F.when(F.col("hidden"), HIDDEN).otherwise(F.col("reason")))
-    records = materialize(_records(files.where(F.isnull("reason"))))
+    intake = take_in(list_files(spark, paths), FileFormat(RAW_FIELDS, _decode, _label, "text", splittable=True))
     kept = F.isnotnull("text") & F.isnotnull("label")
-    corpus = write_table(records.where(kept).select("file_name", "layout", "text", "label"), f"{output}/corpus")
-    write_table(bad_lines(records), f"{output}/quarantine")
-
-    counts = {"n_read": F.count("*"), "n_bad": F.count("bad_line"), "n_kept": F.count_if(kept)}
-    per_file = records.groupBy("file").agg(*(count.alias(name) for name, count in counts.items()))
-    listed = files.select(decoded("uri").alias("file"), "file_name", "layout", "reason")
-    accounts = listed.join(per_file.withColumn("file", decoded("file")), "file", "left").fillna(0, list(counts))
-    totals = write_table(accounts, f"{output}/files").agg(
-        F.count("*").alias("n_files"),
-        F.count("reason").alias("n_files_skipped"),
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
-    )
-    return finish(output, corpus, totals.first().asDict())
+    corpus = write_table(intake.records.where(kept).select(file_name(), "layout", "text", "label"), f"{output}/corpus")
+    totals = intake.account(f"{output}/quarantine", f"{output}/ledger", n_kept=F.count_if(kept), layout=F.max("layout"))
+    return finish(output, corpus, totals | {"n_kept": corpus.count()})
 
 
-def _recognise(stream: BinaryIO) -> dict:
-    line = first_line(stream)
-    if line.startswith(b"{"):
-        return read_through(stream) | {"layout": "en_jsonl"}
-    for name, layout in CSV_LAYOUTS.items():
-        if shape := layout.shape(line):
-            return read_through(stream) | {"layout": name, "shape": shape}
-    raise BrokenFile(UNRECOGNISED if line else EMPTY)
+def _decode(split: Split) -> Iterator[Columns]:
+    opening = _first_line_opening(split)
+    if opening == b"{":
+        layout, batches = "en_jsonl", decode_lines(split)
+    elif split.start:
+        # Only lines can be read from the middle. Any other file is left to its first split.
+        return
+    else:
+        # The names sought are ASCII, and neither charset uses a comma, a quote or a line end within a character.
+        header, _ = header_and_records(split, "latin-1")
+        layout = next((name for name, candidate in CSV_LAYOUTS.items() if candidate.positions(header)), None)
+        if layout is None:
+            raise BrokenFile(UNRECOGNISED if opening else EMPTY)
+        batches = CSV_LAYOUTS[layout].decode(split)
+    for columns in batches:
+        yield columns | {"layout": pa.repeat(layout, len(next(iter(columns.values()))))}
 
 
-def _records(files: DataFrame) -> DataFrame:
-    def of(layout: str) -> DataFrame:
-        return files.where(F.col("layout") == layout)
+def _first_line_opening(split: Split) -> bytes:
+    """The first byte of the file's first line that is not blank; empty if there is none."""
+    for block in split.whole().line_blocks():
+        if line := re.search(rb"(?m)^(?=[^\S\n]*\S).", block.removeprefix(codecs.BOM_UTF8)):
+            return line[0]
+    return b""
 
-    def labelled(records: DataFrame, text: str, label: Column) -> DataFrame:
-        bad_line = F.col("bad_line") if "bad_line" in records.columns else F.lit(None).cast("string")
-        columns = F.col(text).alias("text"), label.cast("int").alias("label"), bad_line.alias("bad_line")
-        return records.select("origin.file", "file_name", *columns)
 
-    english, chinese = (scan_files(of(name), layout) for name, layout in CSV_LAYOUTS.items())
-    overall, score = parse_number(F.col("overall")), parse_number(F.col("score"))
-    parts = {
-        "en_csv": labelled(english, "review_text", F.when(overall.isin(0, 1), overall)),
-        "zh_csv": labelled(chinese.withColumn("score", score), "content", label_threshold("score")),
-    }
-    if dumps := reader_paths(of("en_jsonl")):
-        parsed = parse_review_dump(read_lines(files.sparkSession.read, dumps, origin()))
-        parts["en_jsonl"] = labelled(parsed, "review_text", label_polarity("overall"))
-    return union_tagged("layout", parts)
+def _label(records: DataFrame) -> DataFrame:
+    parsed = parse_review_dump(with_text_lines(records)).withColumn("rating", parse_number(F.col("rating")))
+    layout, rating = F.col("layout"), F.col("rating")
+    label = (
+        F.when(layout == "en_jsonl", label_polarity("overall"))
+        .when(layout == "zh_csv", label_threshold("rating"))
+        .when(rating.isin(0, 1), rating.cast("int"))
+    )
+    labelled = parsed.withColumns({"text": F.coalesce("review_text", "text"), "label": label})
+    return labelled.drop("rating", "overall", "review_text")

@@ -17,8 +17,9 @@ from tonebridge.operators.vocabulary import top_vocabulary
 from tonebridge.plans.sizing import spread
 from tonebridge.plans.workspace import materialize, scratch_path
 from tonebridge.sources import reviews, vector_files, word_lists
+from tonebridge.sources.intake import Intake
 from tonebridge.sources.model_store import load_classifier, load_map
-from tonebridge.sources.records import bad_lines, number_records, origin
+from tonebridge.sources.scans import number_records
 from tonebridge.sources.tables import read_table, read_vector_pairs, write_table
 from tonebridge.streaming.runtime import stream_table
 
@@ -27,11 +28,12 @@ OPTIONAL_COLUMNS = ("product_id", "reviewer_id", "summary", "verified", "reviewe
 
 @dataclass(frozen=True)
 class Location:
-    """Where an input lies, where its broken lines are to be set aside, and how many leading vectors to take."""
+    """Where the input ``name`` lies, where its job's ``output`` goes, and how many leading vectors to take."""
 
     spark: SparkSession
+    name: str
     path: str
-    quarantine: str
+    output: str
     limit: int | None = None
 
     def table(self, name: str) -> DataFrame:
@@ -42,31 +44,34 @@ class Location:
             raise ValueError(f"{self.path} is no {name} table: it lacks {', '.join(absent)}")
         return table
 
-    def good_lines(self, parsed: DataFrame) -> DataFrame:
-        parsed = materialize(parsed)
-        write_table(bad_lines(parsed), self.quarantine)
-        return parsed.where(F.isnull("bad_line")).drop("bad_line")
+    def good_lines(self, intake: Intake) -> DataFrame:
+        """Broken lines and files are listed beside the output. The job goes on, unless no file at all is sound."""
+        ledger = f"{self.output}/_ledger/{self.name}"
+        totals = intake.account(f"{self.output}/_quarantine/{self.name}", ledger)
+        if totals["n_files_rejected"] and not totals["n_files_loaded"]:
+            raise ValueError(f"no file at {self.path} can be read; see {ledger}")
+        return intake.records
 
 
 def _review_dumps(at: Location) -> DataFrame:
-    return number_records(at.good_lines(reviews.read_review_dumps(at.spark, at.path, origin())), "review_id")
+    return number_records(at.good_lines(reviews.read_review_dumps(at.spark, at.path)), "review_id")
 
 
 def _labelled_csv(at: Location) -> DataFrame:
-    records = number_records(reviews.read_labelled_csv(at.spark, at.path), "review_id")
+    records = number_records(materialize(reviews.read_labelled_csv(at.spark, at.path)), "review_id")
     usable = records.where(F.isnotnull("review_text") & F.col("overall").isin(0, 1))
     return usable.select("review_id", F.col("overall").cast("int").alias("label"), "review_text")
 
 
 def _chinese_csv(at: Location, by_name: bool) -> DataFrame:
-    records = number_records(reviews.read_chinese_csv(at.spark, at.path, by_name), "review_id")
+    records = number_records(materialize(reviews.read_chinese_csv(at.spark, at.path, by_name)), "review_id")
     # Only a job that labels reviews by their file ever evaluates this.
     unsorted = F.raise_error(F.format_string("the name of %s says neither pos nor neg", "file_name"))
     return records.withColumn("source_file", F.coalesce("source_file", unsorted))
 
 
 def _glossary_tsv(at: Location) -> DataFrame:
-    return number_records(at.good_lines(word_lists.read_glossary_tsv(at.spark, at.path, origin())), "line_id")
+    return number_records(at.good_lines(word_lists.read_glossary_tsv(at.spark, at.path)), "line_id")
 
 
 def _one_vocabulary(loaded: vector_files.VectorFiles) -> DataFrame:

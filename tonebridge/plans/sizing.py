@@ -21,6 +21,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file one task is to read."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Repartition a file scan or checkpoint with too few partitions to occupy the cluster; leave a larger one alone."""
     width = cores(scan.sparkSession)

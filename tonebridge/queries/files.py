@@ -10,34 +10,38 @@ from tonebridge.operators.vocabulary import ENGLISH_VOCABULARY_CAP
 from tonebridge.queries.dataset import Dataset
 from tonebridge.sources import reviews, vector_files, word_lists
 from tonebridge.sources.csv_files import read_written_csv, write_csv
-from tonebridge.sources.records import ingest
+from tonebridge.sources.intake import Intake
+from tonebridge.sources.scans import ORIGIN, file_name
+
+
+def _accounted(data: Dataset, intake: Intake) -> Intake:
+    intake.account(data.output("quarantine"), data.output("ledger"))
+    return intake
 
 
 def scan_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-blank line of the review dumps, with its rating and text, or marked as bad and quarantined."""
     data = Dataset(spark, data_dir)
-    records = ingest(reviews.read_review_dumps(spark, data.landed("reviews_jsonl")), data.output("review-dumps"))
-    return records.select("file_name", "overall", "review_text", F.isnotnull("bad_line").alias("is_bad"))
+    dumps = _accounted(data, reviews.read_review_dumps(spark, data.landed("reviews_jsonl")))
+    return dumps.rows.select(file_name(), "overall", "review_text", F.isnotnull("bad_line").alias("is_bad"))
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the labelled English CSV files, with its index where the file has one."""
-    return reviews.read_labelled_csv(spark, Dataset(spark, data_dir).landed("reviews_csv")).drop("origin")
+    return reviews.read_labelled_csv(spark, Dataset(spark, data_dir).landed("reviews_csv")).drop(*ORIGIN)
 
 
 def scan_csv_gbk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the positive and negative Chinese review files."""
-    return reviews.read_chinese_csv(spark, Dataset(spark, data_dir).landed("reviews_gbk")).drop("origin")
+    return reviews.read_chinese_csv(spark, Dataset(spark, data_dir).landed("reviews_gbk")).drop(*ORIGIN)
 
 
 def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of the similarity lists and glossaries. Lines with too many fields are quarantined."""
     data = Dataset(spark, data_dir)
-    lines = union_all(
-        word_lists.read_wordsim_tsv(spark, data.landed("wordsim_tsv")),
-        word_lists.read_glossary_tsv(spark, data.landed("glossary_tsv")),
-    )
-    return ingest(lines, data.output("word-lists")).where(F.isnull("bad_line")).drop("bad_line")
+    wordsim = _accounted(data, word_lists.read_wordsim_tsv(spark, data.landed("wordsim_tsv")))
+    glossary = _accounted(data, word_lists.read_glossary_tsv(spark, data.landed("glossary_tsv")))
+    return union_all(wordsim.records, glossary.records).select(file_name(), *word_lists.WORDSIM_FIELDS)
 
 
 def scan_vectors_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,16 @@ The application reaches them through Spark's Hadoop client, and tasks through Ar
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+from tonebridge.plans.workspace import scratch_path
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
@@ -25,11 +29,29 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """Like ``qualified_uri``, but with names as they are spelled, without percent-encoding."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed with all that it holds at the end of the block."""
+    path = scratch_path(spark, name)
+    make_folder(spark, path)
+    try:
+        yield path
+    finally:
+        file_system, location = hadoop_path(spark, path)
+        file_system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
@@ -78,3 +100,8 @@ def task_path(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     if parts.scheme == "file":
         return pyarrow.fs.LocalFileSystem(), unquote(parts.path)
     return pyarrow.fs.FileSystem.from_uri(parts._replace(scheme="s3").geturl() if parts.scheme == "s3a" else uri)
+
+
+def task_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """``task_path`` for a ``qualified_path``."""
+    return task_path(quote(path, safe="/:@"))

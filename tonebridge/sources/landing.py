@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from tonebridge.sources.files import make_folder, qualified_uri, task_path
 
+# Hadoop's suffix for a file that is still being written. Listings pass over it.
+UNFINISHED = "._COPYING_"
+
 
 def lay_out(files: DataFrame, folder: str) -> int:
     """Write each row's ``content``, byte for byte, as ``folder/<file_name>``. Returns how many were written.
 
-    Executors do the writing. A task that runs again writes the same bytes under the same names.
+    A name may lead through subfolders. Executors do the writing, and a file gets its name only once it is whole, so
+    a stream may watch the folder meanwhile. A task that runs again writes the same bytes under the same names.
     """
     make_folder(files.sparkSession, folder)
     uri = qualified_uri(files.sparkSession, folder)
@@ -23,11 +27,14 @@ def lay_out(files: DataFrame, folder: str) -> int:
         file_system, root = task_path(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                # Spark takes a file whose name starts with a dot or an underscore as hidden, and would skip it.
-                if not name or "/" in name or name.startswith((".", "_")):
+                if {"", ".", ".."} & set(name.split("/")):
                     raise ValueError(f"not a plain file name: {name!r}")
-                with file_system.open_output_stream(f"{root}/{name}", compression=None) as stream:
+                path = f"{root}/{name}"
+                if "/" in name:
+                    file_system.create_dir(path.rpartition("/")[0])
+                with file_system.open_output_stream(path + UNFINISHED, compression=None) as stream:
                     stream.write(content.as_buffer())
+                file_system.move(path + UNFINISHED, path)
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     written = files.select("file_name", "content").mapInArrow(write, "n_files bigint")

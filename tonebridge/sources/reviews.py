@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonebridge.functions.text import parse_number
-from tonebridge.sources.csv_files import CsvLayout, read_csv, read_written_csv, write_csv
-from tonebridge.sources.records import read_lines
+from tonebridge.sources.csv_files import CsvLayout, read_written_csv, write_csv
+from tonebridge.sources.intake import Intake, take_in
+from tonebridge.sources.listing import list_files
+from tonebridge.sources.scans import FileFormat, file_name, lines_matching, read_strictly
 
 ENGLISH_CSV = CsvLayout(("overall", "review_text"), (("overall", "reviewText"),))
-# GB18030 contains GBK, and the JVM's own GBK table has the wrong character for the bytes A8 92.
+# GB18030 contains GBK, and adds the characters that it lacks.
 CHINESE_CSV = CsvLayout(("content", "score"), (("content", "score"),), "GB18030")
 CORPUS_COLUMNS = ("review_id", "label", "review_text")
 # The last "pos" or "neg" that stands as a word of its own in a file's name.
@@ -25,13 +29,13 @@ def parse_review_dump(lines: DataFrame) -> DataFrame:
     """Replace each non-blank ``line`` of a JSON-lines dump by ``overall``, ``review_text`` and ``bad_line``.
 
     A line that is not one complete object, or has a field of the wrong type, is kept raw in ``bad_line``
-    and gives no values. Works on batches and on streams.
+    and gives no values.
     """
     # Spark stops at the end of the first value. Reading on to a second one exposes anything in between. That
     # one holds the line's own hash, so the line cannot supply it and close the array itself.
     seal = F.xxhash64("line").cast("string")
     wrapped = F.concat(F.lit("["), "line", F.lit(',{"reviewText":"'), seal, F.lit('"}]'))
-    parsed = lines.where(F.col("line").rlike(r"\S")).withColumn(
+    parsed = lines_matching(lines, r"\S").withColumn(
         "parsed", F.from_json(wrapped, f"array<struct<{DUMP_FIELDS}>>", STRICT_JSON)
     )
     record = F.get("parsed", 0)
@@ -54,31 +58,42 @@ def _is_absent_or(value: Column, types: str) -> Column:
     return value.isNull() | F.schema_of_variant(value).rlike(f"^(VOID|{types})")
 
 
-def read_review_dumps(spark: SparkSession, path: str, *extra: Column) -> DataFrame:
-    """Plain or gzipped JSON-lines files, parsed by ``parse_review_dump``."""
-    return parse_review_dump(read_lines(spark.read, path, *extra))
+def _parse_labelled(records: DataFrame) -> DataFrame:
+    typed = {"row_index": F.col("row_index").try_cast("bigint"), "overall": parse_number(F.col("overall"))}
+    return records.withColumns(typed)
 
 
-def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
-    """English reviews whose ``overall`` is already 0 or 1. Each file's header tells where its columns are."""
-    return read_csv(spark, path, ENGLISH_CSV).withColumns(
-        {"row_index": F.col("row_index").try_cast("bigint"), "overall": parse_number(F.col("overall"))}
-    )
+def _parse_chinese(records: DataFrame) -> DataFrame:
+    sort = F.nullif(F.regexp_extract(F.lower(file_name()), SORT_IN_NAME, 1), F.lit("")).alias("source_file")
+    origin = records.drop("row_index", *CHINESE_CSV.columns).columns
+    return records.select(*origin, sort, "row_index", "content", parse_number(F.col("score")).alias("score"))
 
 
-def read_chinese_csv(spark: SparkSession, path: str, by_name: bool = False) -> DataFrame:
-    """GBK review files as one table. Their fields are an index, the content and the score, unless read ``by_name``.
+REVIEW_DUMPS = FileFormat.of_lines(parse_review_dump, "review_text")
+LABELLED_FILES = ENGLISH_CSV.format(_parse_labelled, "review_text")
+
+
+def chinese_files(by_name: bool = False) -> FileFormat:
+    """GBK review files. Their fields are an index, the content and the score, unless they are read ``by_name``.
 
     ``source_file`` is ``pos`` or ``neg`` where the file's name says so, and else null.
     """
-    return read_csv(spark, path, CHINESE_CSV, by_name).select(
-        "file_name",
-        F.nullif(F.regexp_extract(F.lower("file_name"), SORT_IN_NAME, 1), F.lit("")).alias("source_file"),
-        "row_index",
-        "content",
-        parse_number(F.col("score")).alias("score"),
-        "origin",
-    )
+    return replace(CHINESE_CSV, by_name=by_name).format(_parse_chinese, "content")
+
+
+def read_review_dumps(spark: SparkSession, path: str) -> Intake:
+    """All plain or compressed JSON-lines files under ``path``, parsed by ``parse_review_dump``."""
+    return take_in(list_files(spark, path), REVIEW_DUMPS)
+
+
+def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """English reviews whose ``overall`` is already 0 or 1. Each file's header must tell where its columns are."""
+    return read_strictly(spark, path, LABELLED_FILES)
+
+
+def read_chinese_csv(spark: SparkSession, path: str, by_name: bool = False) -> DataFrame:
+    """All ``chinese_files`` under ``path`` as one table."""
+    return read_strictly(spark, path, chinese_files(by_name))
 
 
 def write_corpus(corpus: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from typing import BinaryIO, NamedTuple
+from dataclasses import replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,12 @@ from pyspark.sql import functions as F
 from tonebridge.plans.arrays import from_matrix
 from tonebridge.plans.lookup import lookup_join
 from tonebridge.plans.ordering import with_running_totals
-from tonebridge.plans.sizing import never_broadcast, shuffle_width
+from tonebridge.plans.sizing import never_broadcast
 from tonebridge.plans.workspace import materialize
-from tonebridge.sources.listing import READ_BYTES, BrokenFile, inspect_files, list_files, open_file, read_through
-from tonebridge.sources.records import number_records, origin, read_lines
+from tonebridge.sources.intake import Intake, take_in
+from tonebridge.sources.listing import list_files
+from tonebridge.sources.scans import Columns, FileFormat, file_name, number_records
+from tonebridge.sources.splits import LONGEST_RECORD, READ_BYTES, TOO_LONG, BrokenFile, Split
 from tonebridge.sources.tables import write_table
 
 HEADER = r"^([0-9]{1,18}) ([1-9][0-9]{0,5}) *$"
@@ -32,10 +36,6 @@ NO_HEADER = "no valid header"
 TOO_FEW_ENTRIES = "fewer entries than the header says"
 WRONG_LENGTH = "an entry does not have as many numbers as the header says"
 
-_BINARY_RECORDS = pa.schema(
-    [("entry_no", pa.int64()), ("word", pa.string()), ("vector", pa.list_(pa.float32())), ("reason", pa.string())]
-)
-
 
 class VectorFiles(NamedTuple):
     """``vectors`` has file_name, word_id, word and vector; ``rejected`` has file_name and reason."""
@@ -49,36 +49,54 @@ class VectorFiles(NamedTuple):
 
 
 def read_text_vectors(spark: SparkSession, path: str) -> VectorFiles:
-    """Plain or bz2 text files. Both kinds are splittable, so many tasks share one large file.
-
-    A file that cannot be decompressed just ends early, and so is rejected. Rejected files are then read once more,
-    to give damage as the reason and to let a failure of the storage raise.
-    """
-    line, files = F.col("line"), _vector_files(spark, path)
-    lines = read_lines(spark.read.options(ignoreCorruptFiles=True, recursiveFileLookup=True), path, origin()).select(
-        "file_name",
-        "origin",
-        F.regexp_extract(line, HEADER, 1).try_cast("bigint").alias("count"),
-        F.regexp_extract(line, HEADER, 2).try_cast("int").alias("dim"),
-        _delete_invalid_bytes(F.substring_index(line, " ", 1)).alias("word"),
-        _numbers_after_word(line).alias("vector"),
-    )
-    lines = number_records(lines, "entry_no", per_file=True)
-    headers = materialize(lines.where(F.col("entry_no") == 0).select("file_name", "count", "dim"))
-    entries = lookup_join(lines.drop("count", "dim"), headers, "file_name", salt_by="entry_no")
-    entries = entries.where(F.col("entry_no").between(1, F.col("count")))
-
-    complete = F.array_size("vector").eqNullSafe(F.col("dim")) & ~F.exists("vector", lambda x: x.isNull())
-    found = entries.groupBy("file_name").agg(F.count("*").alias("n_found"), F.every(complete).alias("complete"))
-    reason = (
+    """All text files under ``path``, whose names must differ."""
+    return _by_name(take_in_text_vectors(list_files(spark, path)))
+
+
+def read_binary_vectors(spark: SparkSession, path: str, limit: int | None = None) -> VectorFiles:
+    """All entries, or only the first ``limit``, of each binary file under ``path``. Their names must differ."""
+    return _by_name(take_in_binary_vectors(list_files(spark, path), limit=limit))
+
+
+def take_in_text_vectors(files: DataFrame, staging: str | None = None) -> Intake:
+    """``file, word_id, word, vector`` from listed text files. Many tasks share one that is plain or bz2."""
+    intake = take_in(files, FileFormat.of_lines(_parse_text_line, "word"), staging)
+    lines = number_records(intake.rows, "line_no", per_file=True).withColumnRenamed("line_no", "record_no")
+    headers = materialize(intake.rows.where(F.isnotnull("count")).select("file", "count", "dim"))
+    entries = lookup_join(lines.drop("count", "dim"), headers, "file", salt_by="record_no")
+    entries = entries.where(F.col("record_no").between(1, F.col("count")))
+
+    fitting = F.every(F.col("n_numbers").eqNullSafe(F.col("dim"))).alias("fitting")
+    found = entries.groupBy("file").agg(F.count("*").alias("n_found"), fitting)
+    fault = (
         F.when(F.col("count").isNull(), NO_HEADER)
         .when(F.coalesce("n_found", F.lit(0)) < F.col("count"), TOO_FEW_ENTRIES)
-        .when(~F.col("complete"), WRONG_LENGTH)
+        .when(~F.col("fitting"), WRONG_LENGTH)
     )
-    verdicts = files.join(headers, "file_name", "left").join(found, "file_name", "left")
-    faulty = materialize(verdicts.select(*files.columns, reason.alias("fault")).dropna(subset="fault"))
-    reread = inspect_files(faulty, read_through).join(faulty.select("uri", "fault"), "uri")
-    return _accept(entries, reread.withColumn("reason", F.coalesce("reason", "fault")))
+    verdicts = files.join(headers, "file", "left").join(found, "file", "left").select("file", fault.alias("fault"))
+    return _first_entries(replace(intake, rows=entries).rejecting(verdicts))
+
+
+def take_in_binary_vectors(files: DataFrame, staging: str | None = None, limit: int | None = None) -> Intake:
+    """``file, word_id, word, vector`` from listed binary files, which cannot be split: one task streams each."""
+    form = FileFormat("word string, vector array<float>", partial(_binary_entries, limit), lambda rows: rows, "word")
+    return _first_entries(take_in(files, form, staging))
+
+
+def _parse_text_line(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    header = F.when((F.col("split") == 0) & (F.col("record_no") == 0), line)
+    parsed = lines.withColumns(
+        {
+            "count": F.regexp_extract(header, HEADER, 1).try_cast("bigint"),
+            "dim": F.regexp_extract(header, HEADER, 2).try_cast("int"),
+            "word": _delete_invalid_bytes(F.substring_index(line, " ", 1)),
+            "vector": _numbers_after_word(line),
+        }
+    )
+    # With this beside them, the vectors need not be read to check a file.
+    n_numbers = F.when(~F.exists("vector", lambda x: x.isNull()), F.array_size("vector"))
+    return parsed.withColumn("n_numbers", n_numbers).drop("line")
 
 
 def _delete_invalid_bytes(word: Column) -> Column:
@@ -93,30 +111,8 @@ def _numbers_after_word(line: Column) -> Column:
     return F.split(F.rtrim(numbers), " ").try_cast("array<float>")
 
 
-def read_binary_vectors(spark: SparkSession, path: str, limit: int | None = None) -> VectorFiles:
-    """All entries of each plain or compressed binary file, or only the first ``limit``.
-
-    The format cannot be split, so one task streams each file, holding one buffer at a time.
-    """
-
-    def records(uri: str) -> Iterator[pa.RecordBatch]:
-        try:
-            with open_file(uri) as stream:
-                yield from _binary_entries(stream, limit)
-        except BrokenFile as fault:
-            yield pa.RecordBatch.from_pylist([{"reason": str(fault)}], _BINARY_RECORDS)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            for decoded in records(file["uri"]):
-                yield decoded.append_column("file_name", pa.repeat(file["file_name"], len(decoded)))
-
-    schema = "entry_no bigint, word string, vector array<float>, reason string, file_name string"
-    entries = materialize(_vector_files(spark, path).repartition(shuffle_width(spark)).mapInArrow(decode, schema))
-    return _accept(entries.where(F.col("reason").isNull()), entries)
-
-
-def _binary_entries(stream: BinaryIO, limit: int | None) -> Iterator[pa.RecordBatch]:
+def _binary_entries(limit: int | None, split: Split) -> Iterator[Columns]:
+    stream = split.content()
     first_line = stream.readline(256).decode("ascii", "replace")
     header = re.match(HEADER, first_line.rstrip("\r\n"))
     if not header or not first_line.endswith("\n"):
@@ -126,29 +122,28 @@ def _binary_entries(stream: BinaryIO, limit: int | None) -> Iterator[pa.RecordBa
     entry = re.compile(rb"\n*+([^ ]*+) (.{%d})|(.+)" % (4 * dim), re.DOTALL)
     done, rest = 0, b""
     while done < count:
-        if not (buffer := stream.read1(READ_BYTES)):
-            raise BrokenFile(TOO_FEW_ENTRIES)
+        if not (buffer := stream.read(READ_BYTES)) or len(rest) > LONGEST_RECORD:
+            raise BrokenFile(TOO_LONG if buffer else TOO_FEW_ENTRIES)
         words, vectors, (*_, rest) = zip(*entry.findall(rest + buffer))
         if found := min(len(words) - bool(rest), count - done):
             spelled = b" ".join(words[:found]).decode(errors="ignore").split(" ")
             matrix = np.frombuffer(b"".join(vectors[:found]), "<f4").reshape(found, dim)
-            columns = [np.arange(done, done + found), spelled, from_matrix(matrix), [None] * found]
-            yield pa.record_batch(columns, _BINARY_RECORDS)
+            yield {"word": pa.array(spelled), "vector": from_matrix(matrix)}
             done += found
+    # Only the checksum at the very end of a compressed file vouches for the entries before it.
+    while split.codec and stream.read(READ_BYTES):
+        pass
 
 
-def _vector_files(spark: SparkSession, path: str) -> DataFrame:
-    files = materialize(list_files(spark, [path]).where(~F.col("hidden")))
-    if not files.groupBy("file_name").count().where("count > 1").isEmpty():
-        raise ValueError(f"the vector files under {path} must have distinct names")
-    return files
+def _first_entries(intake: Intake) -> Intake:
+    """Drop repeated words, and number what is left. Only the last join moves vectors."""
+    firsts = intake.rows.groupBy("file", "word").agg(F.min("record_no").alias("record_no")).drop("word")
+    ranked = with_running_totals(firsts, ["file"], "record_no", {"rank": F.lit(1)})
+    kept = never_broadcast(intake.rows).join(ranked, ["file", "record_no"]).withColumn("word_id", F.col("rank") - 1)
+    return replace(intake, rows=kept.select("file", "word_id", "word", "vector", "bad_line"))
 
 
-def _accept(entries: DataFrame, verdicts: DataFrame) -> VectorFiles:
-    """Drop rejected files and repeated words, and number what is left. Only the last join moves vectors."""
-    rejected = materialize(verdicts.where(F.col("reason").isNotNull()).select("file_name", "reason"))
-    firsts = entries.groupBy("file_name", "word").agg(F.min("entry_no").alias("entry_no")).drop("word")
-    kept = lookup_join(firsts, rejected, "file_name", salt_by="entry_no", how="left_anti")
-    ranked = with_running_totals(kept, ["file_name"], "entry_no", {"rank": F.lit(1)})
-    vectors = never_broadcast(entries).join(ranked, ["file_name", "entry_no"])
-    return VectorFiles(vectors.select("file_name", (F.col("rank") - 1).alias("word_id"), "word", "vector"), rejected)
+def _by_name(intake: Intake) -> VectorFiles:
+    if twice := intake.files.where(F.isnull("reason")).groupBy(file_name()).count().where("count > 1").first():
+        raise ValueError(f"vector files must have distinct names, but there are several {twice.file_name}")
+    return VectorFiles(intake.records.select(file_name(), "word_id", "word", "vector"), intake.rejected)

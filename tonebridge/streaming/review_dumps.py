@@ -6,23 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tonebridge.operators.corpus import label_by_rating
-from tonebridge.sources.records import bad_lines, read_lines
-from tonebridge.sources.reviews import parse_review_dump
-from tonebridge.streaming.runtime import append_batch, file_stream, read_appended, start
+from tonebridge.sources.intake import take_in
+from tonebridge.sources.reviews import REVIEW_DUMPS
+from tonebridge.sources.scans import file_name
+from tonebridge.streaming.folder_watch import POLL_SECONDS, FileBatch, read_committed, watch_folder
 
 
 def start_review_intake(
-    spark: SparkSession, folder: str, output: str, checkpoint: str, follow: bool = False
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    checkpoint: str,
+    follow: bool = False,
+    poll_seconds: int = POLL_SECONDS,
 ) -> StreamingQuery:
-    """Append each new file's labelled reviews to ``output/reviews`` and its bad lines to ``output/quarantine``."""
+    """Append each new file's labelled reviews to ``output/reviews`` and its bad lines to ``output/quarantine``.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(label_by_rating(batch).select("file_name", "review_text", "label"), f"{output}/reviews", batch_id)
-        append_batch(bad_lines(batch), f"{output}/quarantine", batch_id)
+    ``output/ledger`` lists every file at any depth. A damaged one adds nothing, and does not stop the stream.
+    """
 
-    return start(parse_review_dump(read_lines(file_stream(spark), folder)), handle, checkpoint, follow)
+    def load(batch: FileBatch) -> DataFrame:
+        dumps = take_in(batch.files, REVIEW_DUMPS, f"{batch.staging}/dumps")
+        batch.append(label_by_rating(dumps.records).select(file_name(), "review_text", "label"), "reviews")
+        batch.append(dumps.bad_lines, "quarantine")
+        return dumps.ledger()
+
+    return watch_folder(spark, folder, output, checkpoint, load, follow, poll_seconds)
 
 
 def read_intake(spark: SparkSession, output: str) -> DataFrame:
     """The labelled reviews taken in so far."""
-    return read_appended(spark, f"{output}/reviews", "file_name string, review_text string, label int")
+    return read_committed(spark, output, "reviews", "file_name string, review_text string, label int")

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from tonebridge.plans.literals import literal_table
 from tonebridge.plans.sizing import cores
 from tonebridge.plans.workspace import materialize, with_setting
-from tonebridge.sources.files import matching_paths
+from tonebridge.sources.files import exists
 from tonebridge.sources.snapshots import SnapshotTable
-from tonebridge.sources.tables import SCHEMAS
+from tonebridge.sources.tables import SCHEMAS, write_table
 
 BATCH_BYTES_PER_CORE = 256 << 20
 # By default Spark silently skips a file dated a week before the newest one, as a moved or backfilled file may be.
@@ -59,8 +59,10 @@ def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
     return stamped.dropDuplicatesWithinWatermark([key]).drop("_arrived")
 
 
-def start(stream: DataFrame, handle: BatchHandler, checkpoint: str, follow: bool = False) -> StreamingQuery:
-    """Pass each micro-batch to ``handle``. Unless ``follow`` is set, stop once the present input is done.
+def start(
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, follow: bool = False, poll_seconds: int = 0
+) -> StreamingQuery:
+    """Pass each micro-batch to ``handle``. Stop once the present input is done, or ``follow`` it by polling.
 
     After a crash the last batch is handed over again under the same id, so ``handle`` must be idempotent.
     State is kept on disk in RocksDB, unless the session names another store.
@@ -70,21 +72,23 @@ def start(stream: DataFrame, handle: BatchHandler, checkpoint: str, follow: bool
     spark = stream.sparkSession
     # A stream copies the session's settings when it starts, so the session can be put back right afterwards.
     with with_setting(spark, STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)):
-        return (writer if follow else writer.trigger(availableNow=True)).start()
+        trigger = {"processingTime": f"{poll_seconds} seconds"} if follow else {"availableNow": True}
+        return writer.trigger(**trigger).start()
 
 
-def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Add a batch to a Parquet table as a partition of its own, which a replay replaces."""
-    if matching_paths(rows.sparkSession, f"{table}/batch_id={batch_id + 1}"):
+def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Add a batch to a Parquet table as a partition of its own, which a replay replaces. Returns what was written."""
+    if exists(rows.sparkSession, f"{table}/batch_id={batch_id + 1}"):
         raise RuntimeError(f"{table} is ahead of this stream: it was written under another checkpoint")
-    rows.write.parquet(f"{table}/batch_id={batch_id}", mode="overwrite")
+    return write_table(rows, f"{table}/batch_id={batch_id}")
 
 
-def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All that ``append_batch`` has added to the table."""
-    if not matching_paths(spark, table):
+def read_appended(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """All that ``append_batch`` has added to the table, or only the batches ``before`` a given one."""
+    if not exists(spark, table):
         return literal_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(table).drop("batch_id")
+    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(table)
+    return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
 
 
 def upsert_with(table: SnapshotTable, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> BatchHandler:
