@@ -33,6 +33,17 @@ def pages(spark, rows):
     return literal_table(spark, rows, "page_id long, url string, html string")
 
 
+def solved_verdicts(ruled, links):
+    """The method's verdict for each host of ``ruled`` (host, the rule's verdict), from the linear system itself."""
+    hosts = sorted({host for host, _ in ruled} | {host for link in links for host in link})
+    adjacent, scores = np.array([[a != b and (a, b) in links for b in hosts] for a in hosts], float), []
+    for verdict, matrix in (("allow", adjacent), ("block", adjacent.T)):
+        seeds = [np.mean([given == verdict for own, given in ruled if own == host] or [0]) for host in hosts]
+        shares = matrix / matrix.sum(axis=1, keepdims=True).clip(1)
+        scores.append(np.linalg.solve(np.eye(len(hosts)) - 0.85 * shares.T, 0.15 * np.array(seeds)))
+    return {host: "block" if bad >= 0.01 and bad > 2 * good else "allow" for host, good, bad in zip(hosts, *scores)}
+
+
 def test_hosts_paths_and_rules_with_repeated_rows_and_clashing_columns(spark):
     rows = pages(spark, [(None, row[0], None) for row in RULED * 2]).withColumns({"host": F.lit(1), "trust": F.lit(2)})
     assert_same_rows([row[1:5] for row in rows_of(judge_urls(rows, queries.URL_RULES))], [row[1:] for row in RULED * 2])
@@ -42,7 +53,8 @@ def test_hosts_paths_and_rules_with_repeated_rows_and_clashing_columns(spark):
 
 def test_the_pages_table(spark, corpus_dir, sql):
     verdicts = {row[0]: row[1:5] for row in rows_of(queries.url_verdicts(spark, corpus_dir))}
-    for page_id, url in sql("SELECT page_id, url FROM pages"):
+    judged, links = [], set()
+    for page_id, url, html in sql("SELECT page_id, url, html FROM pages"):
         host, slash, rest = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
         host, path = host.lower(), slash + rest
         on_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
@@ -50,8 +62,32 @@ def test_the_pages_table(spark, corpus_dir, sql):
         rule = max(fits, key=lambda rule: len(rule.host + rule.path), default=None)
         found = verdicts.pop(page_id)
         assert found[:3] == (host, path, rule and rule.host + rule.path)
-        assert found[3] in ([rule.verdict] if rule else ["allow", "block"])
-    assert not verdicts
+        judged.append((host, rule and rule.verdict, found[3]))
+        links |= {(host, target.lower()) for target in re.findall(r'<a [^>]*href="https?://([^/"]+)', html or "")}
+    by_method = solved_verdicts([row[:2] for row in judged], links)
+    assert not verdicts and all(found == (ruled or by_method[host]) for host, ruled, found in judged)
+
+
+def test_verdicts_on_a_graph_with_cycles_are_those_of_the_solved_system(spark):
+    links = {(f"h{a}.test", f"h{b}.test") for a, b in np.random.default_rng(1).integers(0, 200, (330, 2)).tolist()}
+    rules = [Rule("allow" if n % 3 else "block", f"h{n}.test") for n in range(30)]
+    found = rows_of(judge_urls(pages(spark, [(0, f"http://{a}/", f'<a href="//{b}">') for a, b in links]), rules))
+    expected = solved_verdicts([(row[1], row[3] and row[4]) for row in found], links)
+    unruled = {row[1]: row[4] for row in found if row[3] is None}
+    assert unruled.items() <= expected.items() and 10 < list(unruled.values()).count("block") < 100
+
+
+@pytest.mark.parametrize("size", [2_000, 20_000])
+def test_a_hub_is_blocked_however_many_hosts_its_link_farm_has(spark, size):
+    farm = [(n, f"http://f{n}.test/", '<a href="//spam.test">') for n in range(size)]
+    hub = (-1, "http://hub.test/", "".join(f'<a href="//f{n}.test">' for n in range(size)))
+    judged = judge_urls(pages(spark, [hub, (-2, "http://spam.test/", ""), *farm]), [Rule("block", "spam.test")])
+    assert_same_rows(judged.where("page_id = -1").select("verdict", "distrust"), [("block", 0.15 * 0.85**2)])
+
+
+def test_of_equally_long_rules_the_one_that_blocks_wins(spark):
+    rules = [Rule("allow", "a.test", "/"), Rule("block", "test", "/ab"), Rule("allow", "test", "/ab")]
+    assert rows_of(judge_urls(pages(spark, [(1, "http://a.test/abc", None)]), rules))[0][3:5] == ("test/ab", "block")
 
 
 def test_only_anchors_that_name_a_host_are_links(spark):

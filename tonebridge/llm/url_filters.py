@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonebridge.plans.sizing import broadcast_if_small
+from tonebridge.plans.sizing import broadcast_if_small, fits_broadcast, never_broadcast, total_bytes
 from tonebridge.plans.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -34,7 +34,7 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Propagation:
-    """A host passes on the share ``damping`` of what reaches it, until no score grows by ``tolerance`` in a step.
+    """A host passes on the share ``damping`` of what reaches it. All scores together end within ``tolerance``.
 
     It is blocked if its distrust is at least ``min_distrust`` and more than ``margin`` times its trust. A seed of
     weight 1 starts at ``1 - damping`` however many seeds there are, so these limits suit a graph of any size.
@@ -102,8 +102,11 @@ def propagate(links: DataFrame, seeds: DataFrame, settings: Propagation = Propag
     weights = seeds.where(F.col("host") != "").unpivot("host", ["trust", "distrust"], "kind", "gain")
     start = weights.groupBy("kind", "host").agg(((1 - settings.damping) * F.sum("gain")).alias("gain"))
     steps = [materialize(start.where(F.col("gain") > 0))]
-    while (steps[-1].agg(F.max("gain")).first()[0] or 0) >= settings.tolerance:
-        moved = arcs.join(broadcast_if_small(steps[-1]), ["kind", "host"]).groupBy("kind", F.col("next").alias("host"))
+    # Many tiny gains can meet in one host, so it is their sum that bounds what any host has yet to receive.
+    still_to_come = F.coalesce(F.sum("gain"), F.lit(0.0)) * settings.damping / (1 - settings.damping)
+    while (last := steps[-1].agg(still_to_come, total_bytes(steps[-1])).first())[0] >= settings.tolerance:
+        gains = F.broadcast(steps[-1]) if fits_broadcast(steps[-1], last[1]) else never_broadcast(steps[-1])
+        moved = arcs.join(gains, ["kind", "host"]).groupBy("kind", F.col("next").alias("host"))
         gain = settings.damping * F.sum(F.col("gain") / F.col("degree"))
         steps.append(materialize(moved.agg(gain.alias("gain")), free_shuffles=True))
 
@@ -117,6 +120,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], settings: Propagation =
     A rule that fits decides. The rules also give the seeds: a host is trusted by the share of its pages that they
     allow, and distrusted by the share that they block. Any other page gets the verdict of its host, and is allowed
     if distrust does not reach that host or the URL has none. Null html has no links.
+
+    Of equally long rules, one that blocks wins. A repeated row is judged again, and counts again in its host's
+    shares. An empty table gives no rows, and other columns are ignored.
     """
     ruled = apply_rules(pages, rules)
 
