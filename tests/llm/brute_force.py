@@ -1,4 +1,4 @@
-"""The plainest statement of what the deduplicating operators compute."""
+"""The plainest statement of what the operators on words compute."""
 
 from __future__ import annotations
 
@@ -10,6 +10,11 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def terms_of(text: str | None) -> list[str]:
+    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
 def shingles_of(text: str | None) -> set[tuple]:
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, min(len(words), 1)))}

@@ -15,6 +15,6 @@ def corpus_dir(request):
 def sql(corpus_dir):
     """Runs a statement in DuckDB over the corpus tables."""
     connection = duckdb.connect()
-    for name in ("documents", "embeddings", "pages"):
+    for name in ("documents", "embeddings", "pages", "benchmark"):
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{corpus_dir}/{name}.parquet'")
     return lambda statement: connection.execute(statement).fetchall()

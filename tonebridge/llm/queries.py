@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonebridge.llm.bpe import BytePairTokenizer, token_count
+from tonebridge.llm.lexical_search import Bm25, rank_documents
+from tonebridge.llm.mixing import Recipe, document_sizes, mixed_amounts, weights_in_turn
 from tonebridge.llm.near_duplicates import near_duplicate_groups
 from tonebridge.llm.packing import cut_into_pieces, pack_pieces
 from tonebridge.llm.quality import QualityModel, fit_quality
+from tonebridge.llm.resampling import Draw, Features, importance_ranks
 from tonebridge.llm.substrings import remove_repeats
 from tonebridge.llm.top_k import quantize, top_k
 from tonebridge.llm.toxicity import ToxicityModel, fit_toxicity
@@ -176,5 +179,49 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(table(spark, data_dir, "pages"), URL_RULES)
 
 
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if it is among the quarter drawn by that."""
+    draw, features = Draw(percent=25, min_words=20, seed=7), Features(max_words=2, buckets=10_000)
+    return importance_ranks(_texts(spark, data_dir), table(spark, data_dir, "benchmark"), draw, features)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the twenty documents with the highest BM25 score."""
+    return rank_documents(table(spark, data_dir, "benchmark"), _texts(spark, data_dir), 20, Bm25(k1=12, b=25))
+
+
+RANKED_DOCUMENTS_SQL = r"""
+WITH terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT DISTINCT item_id, text FROM benchmark)
+), held AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE doc_id IS NOT NULL GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM held
+), scored AS (
+    SELECT item_id, held.doc_id, sum(
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * n_documents // n_terms))))::BIGINT AS score
+    FROM terms JOIN held USING (term), corpus
+    WHERE item_id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 20
+"""
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes of each document, with sources weighing 1, 2 and 3 in turn."""
+    sized = document_sizes(table(spark, data_dir, "documents"))
+    return mixed_amounts(sized, weights_in_turn(sized, (1, 2, 3)), Recipe(budget=1.0, max_epochs=3))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")

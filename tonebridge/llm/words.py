@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tonebridge.plans.arrays import ArrowColumn, contiguous, pieces
 
 WHITESPACE = b" \t\n\v\f\r"
+NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Working arrays are some tens of times the size of the text, so batches are worked off in slices.
 SLICE_BYTES = 1 << 20
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
@@ -135,6 +136,11 @@ class Words:
         """The number of each word's text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def spelled(self) -> pa.LargeBinaryArray:
+        """The words themselves."""
+        edges = np.concatenate([[0], np.stack([self.starts, self.ends], axis=1).ravel()])
+        return cut_bytes(self.data, edges).take(np.arange(1, len(edges) - 1, 2))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
         lengths = self.ends - self.starts
