@@ -9,9 +9,10 @@ from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import Expected
 from tonebridge.models.affine import fit_affine
-from tonebridge.operators import approximate_neighbours, neighbours
+from tonebridge.operators import approximate_neighbours, cones, neighbours
 from tonebridge.operators.alignment import refine_alignment
-from tonebridge.plans import tiles
+from tonebridge.operators.cones import Cones
+from tonebridge.plans.blocks import BLOCK_SETTING
 from tonebridge.plans.literals import literal_table
 from tonebridge.queries import alignments, translations
 
@@ -59,7 +60,8 @@ def test_vectors_of_unequal_length_are_rejected(spark):
 @pytest.mark.parametrize("k", [1, 4, 500])
 def test_exact_search_over_many_blocks_agrees_with_brute_force(spark, monkeypatch, setting, either_lookup, k):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    monkeypatch.setattr(tiles, "MAX_BLOCK_ROWS", 40)
+    setting(BLOCK_SETTING, "3000")
+    monkeypatch.setattr(cones, "GATHERING_COST", 0)
     random = np.random.default_rng(1)
     queries, targets = random.integers(-2, 3, (70, 3)) * 1.0, random.integers(-2, 3, (150, 3)) * 1.0
     queries[0], targets[::3] = 0, np.outer(np.arange(50), queries[1])
@@ -69,8 +71,40 @@ def test_exact_search_over_many_blocks_agrees_with_brute_force(spark, monkeypatc
     assert_same_rows(found.drop("tgt_id"), expected)
 
 
-def test_mutual_neighbours_agree_with_two_brute_force_searches(spark, monkeypatch, either_lookup):
-    monkeypatch.setattr(tiles, "MAX_BLOCK_ROWS", 150)
+def clustered(count, seed):
+    """Unit vectors around 20 directions, with an outlier now and then, and the number of each one's direction."""
+    random, directions = np.random.default_rng(seed), np.random.default_rng(0).normal(size=(20, 24))
+    around = random.integers(0, 20, count)
+    vectors = directions[around] + random.normal(size=(count, 24)) * np.where(random.random((count, 1)) < 0.02, 9, 0.2)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True), around
+
+
+@pytest.mark.parametrize("k", [1, 5])
+def test_cones_rule_out_most_targets_but_never_a_nearest_one(k):
+    (queries, cells), (targets, _) = clustered(2_000, 1), clustered(3_000, 2)
+    cosines, reached = queries @ targets.T, np.zeros((2_000, 3_000), int)
+
+    def floor_after(rows, columns):
+        return np.sort(cosines[np.ix_(rows, columns)], axis=1)[:, -k]
+
+    for rows, columns in Cones(queries, cells).in_reach(targets.astype(np.float32), floor_after, k, 1e-5):
+        reached[np.ix_(rows, columns)] += 1
+    assert np.take_along_axis(reached, np.argsort(cosines, axis=1)[:, -k:], axis=1).all()
+    assert reached.max() == 1 and reached.mean() < 0.15
+
+
+def test_pruned_search_of_clustered_vectors_agrees_with_brute_force(spark, setting, nothing_fits_broadcast):
+    setting(BLOCK_SETTING, "1000000")
+    (queries, _), (targets, _) = clustered(8_000, 1), clustered(4_000, 2)
+    cosines = queries @ targets.T
+    best = np.argsort(-cosines, axis=1)[:, :2].tolist()
+    expected = [(f"w{q}", rank, t, cosines[q, t]) for q in range(8_000) for rank, t in enumerate(best[q], 1)]
+    found = neighbours.nearest_words(word_table(spark, queries), word_table(spark, targets), 2)
+    assert_same_rows(found.drop("tgt_word"), expected)
+
+
+def test_mutual_neighbours_agree_with_two_brute_force_searches(spark, monkeypatch, setting, either_lookup):
+    setting(BLOCK_SETTING, "12000")
     monkeypatch.setattr(neighbours, "QUERIES_PER_PRODUCT", 16)
     left, right = np.random.default_rng(3).integers(-2, 3, (2, 400, 4)) * 1.0
     backward, forward = searchable(left), searchable(right)
@@ -79,9 +113,9 @@ def test_mutual_neighbours_agree_with_two_brute_force_searches(spark, monkeypatc
     assert_same_rows(neighbours.mutual_neighbours(word_table(spark, left), word_table(spark, right)), expected)
 
 
-@pytest.mark.parametrize("block_rows", [1, 1_000])
-def test_only_cosines_within_the_tolerance_of_the_highest_tie(spark, monkeypatch, either_lookup, block_rows):
-    monkeypatch.setattr(tiles, "MAX_BLOCK_ROWS", block_rows)
+@pytest.mark.parametrize("batch_rows", ["1", "1000"])
+def test_only_cosines_within_the_tolerance_of_the_highest_tie(spark, setting, either_lookup, batch_rows):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     targets = [[cosine, np.sqrt(1 - cosine**2)] for cosine in (0.5 - 1.3e-9, 0.5 - 0.6e-9, 0.5)]
     assert neighbours.nearest_word(word_table(spark, [[2.0, 0.0]]), word_table(spark, targets)).first().tgt_word == "w1"
 

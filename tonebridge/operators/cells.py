@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tonebridge.models.affine import AffineMap
 from tonebridge.operators.sampling import HASH_BITS, random_order, sample_n
 from tonebridge.plans.arrays import ArrowColumn, from_matrix, sum_by_key, to_matrix
-from tonebridge.plans.sizing import cores
+from tonebridge.plans.sizing import cores, spread
 from tonebridge.plans.workspace import materialize
 
 GRID = 4_000
@@ -86,6 +86,14 @@ class Cells:
         return Cells(self.numbers[kept], self.centres[kept])
 
 
+def with_cells(words: DataFrame, mapping: AffineMap | None = None, seed: int = 17) -> DataFrame:
+    """The words whose vector, or its image under ``mapping``, is not zero, each with the ``cell`` that it lies in."""
+    coded = materialize(spread(words, "word_id").withColumn("code", encode("vector", mapping)).dropna(subset="code"))
+    if not (n_rows := coded.count()):
+        return coded.select(*words.columns, F.lit(0).alias("cell"))
+    return Cells.fit(coded, n_rows, seed).assign(coded, 1).select(*words.columns, F.col("cells")[0].alias("cell"))
+
+
 def _on_grid(vectors: np.ndarray) -> np.ndarray:
     exact = vectors.astype(np.float64, copy=False)
     lengths = np.linalg.norm(exact, axis=1, keepdims=True)

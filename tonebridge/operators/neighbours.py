@@ -3,9 +3,10 @@
 Zero vectors take no part on either side. Cosines within ``TIE`` tie, and the lower word_id wins. Each task
 passes on the few targets that could still win, and a window ranks those.
 
-Queries that fit a broadcast go to the targets, which are read where they lie. Beyond that, both sides are cut
-into the tiles of a block-matrix product. Given a ``mapping``, the queries travel as they are stored, and each
-task moves them into the target space.
+The queries go to the targets, which are read where they lie and never copied. Queries that do not fit one broadcast
+are first sorted into cells of like direction, and then go in blocks of whole cells. A task holds each cell only
+against the targets that the triangle inequality on angles leaves in reach, which changes no result. Given a
+``mapping``, the queries travel as they are stored, and each task moves them into the target space.
 """
 
 from __future__ import annotations
@@ -14,13 +15,16 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonebridge.models.affine import AffineMap
+from tonebridge.operators.cells import with_cells
+from tonebridge.operators.cones import Cones
 from tonebridge.plans.arrays import to_matrix
-from tonebridge.plans.sizing import cores, fits_broadcast, spread, total_bytes
-from tonebridge.plans.tiles import grid_shape, over_tiles
+from tonebridge.plans.blocks import in_broadcast_blocks
+from tonebridge.plans.sizing import fits_broadcast, spread, total_bytes
 
 TIE = 1e-9
 QUERIES_PER_PRODUCT = 512
@@ -29,6 +33,9 @@ ROWS_PER_RESCORING = 64
 MANY_QUERIES = 4_096
 MATCH_SCHEMA = "src_word string, tgt_id bigint, tgt_word string, cosine double"
 
+# Cosines in single precision, with the numbers of their rows and, in ascending order, of their columns.
+Patch = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def nearest_words(queries: DataFrame, targets: DataFrame, k: int, mapping: AffineMap | None = None) -> DataFrame:
     """The ``k`` targets of highest cosine to each query: src_word, rank, tgt_id, tgt_word and cosine."""
@@ -58,22 +65,22 @@ def _search(
     spark, schema = queries.sparkSession, f"{MATCH_SCHEMA}, backward boolean"
     queries, targets = (side.select("word_id", "word", "vector") for side in (queries, targets))
     n_queries, size = queries.agg(F.count("*"), total_bytes(queries)).first()
-    if fits_broadcast(queries, size):
-        shared = spark.sparkContext.broadcast(queries.toArrow())
+    targets = spread(targets, "word_id") if n_queries >= MANY_QUERIES else targets
 
+    def search(block: Broadcast) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for found in _search_blocks(shared.value, batches, k, mapping, both_ways):
+            for found in _search_blocks(block.value, batches, k, mapping, both_ways):
                 yield from found.to_batches()
 
-        found = (spread(targets, "word_id") if n_queries >= MANY_QUERIES else targets).mapInArrow(scan, schema)
-    else:
-        rows, columns = grid_shape(n_queries, targets.count(), cores(spark))
-
-        def multiply(own_queries: pa.Table, own_targets: pa.Table) -> pa.Table:
-            return pa.concat_tables(_search_blocks(own_queries, [own_targets], k, mapping, both_ways))
+        return targets.mapInArrow(scan, schema)
 
-        grid = F.lit(rows), F.lit(columns), F.lit(0)
-        found = over_tiles(queries, targets, "word_id", grid, rows * columns, multiply, schema)
+    if fits_broadcast(queries, size):
+        found = search(spark.sparkContext.broadcast(queries.toArrow()))
+    elif both_ways:
+        # A target that is out of a query's reach may still have that query as its nearest, so nothing can be pruned.
+        found = in_broadcast_blocks(queries, search)
+    else:
+        found = in_broadcast_blocks(with_cells(queries, mapping), search, together=["cell"])
     unmatched = queries.select(F.col("word").alias("src_word"), F.lit(False).alias("backward"))
     contenders = found.unionByName(unmatched, allowMissingColumns=True)
     # A contender is ranked at the highest cosine that it ties with.
@@ -97,66 +104,87 @@ class _Block:
             whole = vectors[kept].view(f"V{vectors[0].nbytes}")[:, 0]
             alike = np.argsort(whole, kind="stable")
             kept = np.delete(kept, alike[max_copies:][whole[alike[max_copies:]] == whole[alike[:-max_copies]]])
-        self.words = words.select(["word_id", "word"]).take(kept)
+        self.words = words.drop_columns("vector").take(kept)
         self.units = vectors[kept].astype(np.float64, copy=False)
         self.units /= np.sqrt(np.einsum("ij,ij->i", self.units, self.units))[:, None]
+        self.rough = self.units.astype(np.float32)
 
 
 class _Contenders:
-    """Collects, for each word of ``own``, the words of ``other`` that may be among its best ``k``.
+    """Collects, for each word of ``own``, the other words that may be among its best ``k``.
 
-    ``floor`` holds the cosine that a contender has to reach, and is raised in place.
+    ``floor`` holds the cosine that a contender has to reach, and only ever rises.
     """
 
-    def __init__(self, own: _Block, other: _Block, k: int, floor: np.ndarray | None = None) -> None:
-        self._own, self._other, self._k = own, other, k
+    def __init__(self, own: _Block, k: int) -> None:
+        self._own, self._k = own, k
         # Twice the worst error of a single-precision product of unit vectors.
-        self._margin = 2 * (own.units.shape[1] + 2) * np.finfo(np.float32).eps
-        self._floor = np.full(len(own.words), -np.inf, np.float32) if floor is None else floor
-        self._found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        self.margin = 2 * (own.units.shape[1] + 2) * np.finfo(np.float32).eps
+        self.floor = np.full(len(own.words), -np.inf, np.float32)
+        self._found: list[tuple[np.ndarray, pa.RecordBatch | pa.Table, np.ndarray]] = []
 
-    def screen(self, rough: np.ndarray, first_row: int, first_column: int) -> None:
-        """Take in a patch of single-precision cosines, and redo in double precision those that come close."""
-        k = self._k
+    def raise_floor(self, rough: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Take in single-precision cosines of ``rows`` with distinct other words. Returns each row's highest."""
         # The k-th highest of the stripes' maxima is a cheap lower bound for the k-th highest of all.
-        stripes = np.array_split(rough, min(rough.shape[1], 8 * k - 7), axis=1)
+        stripes = np.array_split(rough, min(rough.shape[1], 8 * self._k - 7), axis=1)
         peaks = np.sort([stripe.max(axis=1) for stripe in stripes], axis=0)
-        floor = self._floor[first_row : first_row + len(rough)]
-        if len(peaks) >= k:
-            np.maximum(floor, peaks[-k] - self._margin, out=floor)
-        hopeful = np.flatnonzero(peaks[-1] >= floor)
-        for start in range(0, len(hopeful), ROWS_PER_RESCORING):
-            rows = hopeful[start : start + ROWS_PER_RESCORING]
-            columns = first_column + np.flatnonzero((rough[rows] >= floor[rows, None]).any(axis=0))
-            exact = self._own.units[first_row + rows] @ self._other.units[columns].T
-            at_row, at_column = np.nonzero(_could_win(exact, min(k, len(columns))))
-            self._found.append((first_row + rows[at_row], columns[at_column], exact[at_row, at_column]))
-
-    def to_table(self, backward: bool) -> pa.Table:
-        rows, columns, cosines = (np.concatenate(part) for part in zip(*self._found))
-        still = cosines >= self._floor[rows]
-        own, other = self._own.words.take(rows[still]), self._other.words.take(columns[still])
-        words = {"src_word": own["word"], "tgt_id": other["word_id"], "tgt_word": other["word"]}
-        return pa.table(words | {"cosine": cosines[still], "backward": np.full(len(own), backward)})
+        if len(peaks) >= self._k:
+            self.floor[rows] = np.maximum(self.floor[rows], peaks[-self._k] - self.margin)
+        return peaks[-1]
+
+    def screen(self, other: _Block, patches: Iterable[Patch]) -> None:
+        """Take in patches of single-precision cosines, and redo in double precision those that come close."""
+        found = []
+        for rough, rows, columns in patches:
+            hopeful = np.flatnonzero(self.raise_floor(rough, rows) >= self.floor[rows])
+            for start in range(0, len(hopeful), ROWS_PER_RESCORING):
+                some = hopeful[start : start + ROWS_PER_RESCORING]
+                close = columns[(rough[some] >= self.floor[rows[some], None]).any(axis=0)]
+                exact = self._own.units[rows[some]] @ other.units[close].T
+                at_row, at_column = np.nonzero(_could_win(exact, min(self._k, len(close))))
+                found.append((rows[some[at_row]], close[at_column], exact[at_row, at_column]))
+        if found:
+            rows, columns, cosines = map(np.concatenate, zip(*found))
+            self._found.append((rows, other.words.take(columns), cosines))
+
+    def tables(self, backward: bool) -> Iterator[pa.Table]:
+        """The contenders that still reach the floor."""
+        for rows, others, cosines in self._found:
+            still = np.flatnonzero(cosines >= self.floor[rows])
+            own, other = self._own.words.take(rows[still]), others.take(still)
+            words = {"src_word": own["word"], "tgt_id": other["word_id"], "tgt_word": other["word"]}
+            yield pa.table(words | {"cosine": cosines[still], "backward": np.full(len(own), backward)})
 
 
 def _search_blocks(
-    query_rows: pa.Table, target_blocks: Iterable[pa.Table], k: int, mapping: AffineMap | None, both_ways: bool
+    query_rows: pa.Table, target_blocks: Iterable[pa.RecordBatch], k: int, mapping: AffineMap | None, both_ways: bool
 ) -> Iterator[pa.Table]:
     queries = _Block(query_rows, mapping)
-    floor = np.full(len(queries.words), -np.inf, np.float32)
+    forward = _Contenders(queries, k)
+    cones = Cones(queries.units, queries.words["cell"].to_numpy() if "cell" in query_rows.column_names else None)
+
+    def patches(targets: _Block, backward: _Contenders) -> Iterator[Patch]:
+        def floor_after(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+            forward.raise_floor(queries.rough[rows] @ targets.rough[columns].T, rows)
+            return forward.floor[rows]
+
+        room = np.empty(QUERIES_PER_PRODUCT * len(targets.words), np.float32)
+        for in_reach, columns in cones.in_reach(targets.rough, floor_after, k, forward.margin):
+            reached = targets.rough if len(columns) == len(targets.words) else targets.rough[columns]
+            for rows in np.split(in_reach, range(QUERIES_PER_PRODUCT, len(in_reach), QUERIES_PER_PRODUCT)):
+                rough = room[: len(rows) * len(columns)].reshape(len(rows), -1)
+                np.matmul(queries.rough[rows], reached.T, out=rough)
+                if both_ways:
+                    backward.screen(queries, [(rough.T, columns, rows)])
+                yield rough, rows, columns
+
     for target_rows in target_blocks:
         targets = _Block(target_rows, max_copies=k)
-        forward, backward = _Contenders(queries, targets, k, floor), _Contenders(targets, queries, k)
-        rough_targets = targets.units.astype(np.float32).T
-        patch = np.empty((QUERIES_PER_PRODUCT, len(targets.words)), np.float32)
-        for start in range(0, len(queries.words) if patch.size else 0, QUERIES_PER_PRODUCT):
-            chunk = queries.units[start : start + QUERIES_PER_PRODUCT].astype(np.float32)
-            rough = np.matmul(chunk, rough_targets, out=patch[: len(chunk)])
-            forward.screen(rough, start, 0)
-            if both_ways:
-                backward.screen(rough.T, 0, start)
-        yield pa.concat_tables([forward.to_table(backward=False), backward.to_table(backward=True)])
+        if len(targets.words):
+            backward = _Contenders(targets, k)
+            forward.screen(targets, patches(targets, backward))
+            yield from backward.tables(backward=True)
+    yield from forward.tables(backward=False)
 
 
 def _could_win(cosines: np.ndarray, k: int) -> np.ndarray:

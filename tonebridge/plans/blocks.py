@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark import Broadcast
@@ -11,29 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonebridge.plans.sizing import total_bytes
-from tonebridge.plans.workspace import materialize
+from tonebridge.plans.workspace import materialize, scratch_path
 
 BLOCK_SETTING = "spark.tonebridge.queryBlockBytes"
 DEFAULT_BLOCK_BYTES = 32 << 20
 
 
-def in_broadcast_blocks(queries: DataFrame, search: Callable[[Broadcast], DataFrame]) -> DataFrame:
+def in_broadcast_blocks(
+    queries: DataFrame, search: Callable[[Broadcast], DataFrame], together: Sequence[str] = ()
+) -> DataFrame:
     """The union of ``search(block)`` over blocks of ``queries``, each broadcast as an Arrow table.
 
     The queries are measured and dealt into blocks of a bounded size. Only one block is held at a time: its result
     is checkpointed before the next is fetched. Every core works on every block, as ``search`` scans the other table.
+    Queries that are equal in the columns ``together`` share a block, as far as its size allows.
     """
     spark, columns = queries.sparkSession, queries.columns
-    stored = materialize(queries.withColumn("_row", F.monotonically_increasing_id()))
+    stored = materialize(queries.withColumn("_lot", F.xxhash64(F.monotonically_increasing_id())))
     size = stored.agg(total_bytes(stored)).first()[0]
     count = math.ceil(size / int(spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_BYTES))))
     if count <= 1:
         return search(spark.sparkContext.broadcast(stored.select(columns).toArrow()))
 
-    results = []
+    dealt = stored.repartitionByRange(count, *together, "_lot").withColumn("_block", F.spark_partition_id())
+    dealt.write.partitionBy("_block").parquet(folder := scratch_path(spark, "blocks"))
+    blocks, results = spark.read.schema(dealt.schema).parquet(folder), []
     for number in range(count):
-        rows = stored.where(F.pmod(F.xxhash64("_row"), count) == number).select(columns)
-        block = spark.sparkContext.broadcast(rows.toArrow())
+        block = spark.sparkContext.broadcast(blocks.where(F.col("_block") == number).select(columns).toArrow())
         results.append(materialize(search(block), free_shuffles=True))
         block.destroy()
     return reduce(DataFrame.unionByName, results)
