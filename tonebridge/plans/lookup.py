@@ -2,24 +2,27 @@
 
 Word frequencies are heavily skewed, so a plain shuffle join on the word would send a large share of
 the corpus to one task. Everything here measures the table first. A small one is broadcast, and so
-is a large one of which the corpus uses little. Otherwise each slice of the corpus lists the distinct keys
-it needs and receives only those rows, so the most frequent key costs one row per slice.
+is a large one of which the corpus uses little. Otherwise the table is split by use: the most frequent keys
+are broadcast, and each slice of the corpus is joined only to the rare ones that it needs.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tonebridge.plans.arrays import contiguous, list_lengths, pieces, positions_in, to_lists
-from tonebridge.plans.sizing import fits_broadcast, never_broadcast, shuffle_width
+from tonebridge.plans.sizing import broadcast_if_small, fits_broadcast, never_broadcast, shuffle_width, total_bytes
 from tonebridge.plans.workspace import materialize
 
 # A kernel takes a batch of values and the prepared table, and yields the results in consecutive pieces.
@@ -32,6 +35,8 @@ ORDINARY_LENGTH = 128
 ELEMENTS_PER_PIECE = 4_096
 # Spark's increasing ids hold the partition number above this many bits of row number.
 ROW_NUMBER_BITS = 33
+# Keys are ranked by use in this many grades per doubling, and within a grade by a hash in this many steps.
+GRADES_PER_DOUBLING, STEPS_PER_GRADE = 4, 32
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: str, salt_by: str, how: str = "left") -> DataFrame:
@@ -56,6 +61,19 @@ def keep_listed(table: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return table.join(F.broadcast(distinct) if fits_broadcast(distinct) else never_broadcast(distinct), on, "left_semi")
 
 
+def split_by_use(table: DataFrame, key: str, uses: str) -> tuple[DataFrame, DataFrame]:
+    """The most used rows of a stored table, as many as fit a broadcast, and all the others. ``uses`` is dropped.
+
+    A histogram of bounded size finds the cut, so the table is not sorted.
+    """
+    rank = F.floor(GRADES_PER_DOUBLING * F.log2(uses)) * STEPS_PER_GRADE + F.pmod(F.hash(key), STEPS_PER_GRADE)
+    histogram = sorted(table.groupBy(rank).agg(total_bytes(table.drop(uses))).collect(), reverse=True)
+    totals = list(accumulate(size for _, size in histogram))
+    fitting = bisect_left(totals, True, key=lambda total: not fits_broadcast(table, total))
+    common = rank >= histogram[fitting - 1][0] if fitting else F.lit(False)
+    return table.where(common).drop(uses), table.where(~common).drop(uses)
+
+
 class TaskLookup:
     """A table that Python tasks consult beside their rows. Build it once and apply it many times.
 
@@ -86,9 +104,10 @@ class TaskLookup:
         kept = [name for name in rows.columns if name not in (output.name, *drop)]
         valued, table, shared = rows.select(*kept, values.alias("_values")), self._table, self._broadcast
         if shared is None:
-            keys = valued.select(F.explode_outer(needed_keys(F.col("_values"))))
-            table = materialize(keep_listed(table, keys, self._key).select(table.columns))
-            shared = self._shared_if_small(table)
+            keys = valued.select(F.explode_outer(needed_keys(F.col("_values"))).alias(self._key))
+            uses = materialize(keys.groupBy(self._key).agg(F.count("*").alias("_uses")))
+            table = materialize(table.join(broadcast_if_small(uses), self._key).select(*table.columns, "_uses"))
+            shared = self._shared_if_small(table.drop("_uses"))
         if shared is None:
             return self._apply_by_slice(_with_slices(valued, slice_rows), table, kernel, output, needed_keys)
 
@@ -112,17 +131,24 @@ class TaskLookup:
         output: StructField,
         needed_keys: Callable[[Column], Column],
     ) -> DataFrame:
-        prepare, width = self._prepare, shuffle_width(sliced.sparkSession)
-        needed = sliced.select("_slice", F.explode(needed_keys(F.col("_values"))).alias(self._key)).distinct()
+        spark, key, prepare = sliced.sparkSession, self._key, self._prepare
+        common, rare = split_by_use(table, key, "_uses")
+        shared, width = spark.sparkContext.broadcast(common.toArrow()), shuffle_width(spark)
+        needed = sliced.select("_slice", F.explode(needed_keys(F.col("_values"))).alias(key))
+        needed = needed.join(F.broadcast(common.select(key)), key, "left_anti").distinct()
         # The alias tells the two sides' slice columns apart, although one derives from the other.
-        entries = needed.join(never_broadcast(table), self._key).withColumn("_slice", F.col("_slice"))
+        entries = needed.join(never_broadcast(rare), key).withColumn("_slice", F.col("_slice"))
 
-        def look_up(own_rows: pa.Table, own_entries: pa.Table) -> pa.Table:
-            results = list(kernel(contiguous(own_rows["_values"]), prepare(own_entries)))
-            return own_rows.drop_columns(["_slice", "_values"]).append_column(output.name, pa.chunked_array(results))
+        def look_up(own_rows: pa.Table, own_rare: pa.Table) -> pa.Table:
+            wanted = pc.unique(contiguous(own_rows["_keys"]).flatten())
+            own_common = shared.value.filter(pc.is_in(shared.value[key], wanted))
+            own_entries = pa.concat_tables([own_common, own_rare.drop_columns("_slice")], promote_options="default")
+            results = pa.chunked_array(list(kernel(contiguous(own_rows["_values"]), prepare(own_entries))))
+            return own_rows.drop_columns(["_slice", "_values", "_keys"]).append_column(output.name, results)
 
         return (
             sliced.repartition(width, "_slice")
+            .withColumn("_keys", needed_keys(F.col("_values")))
             .groupBy("_slice")
             .cogroup(entries.repartition(width, "_slice").groupBy("_slice"))
             .applyInArrow(look_up, StructType([*sliced.drop("_slice", "_values").schema, output]))
