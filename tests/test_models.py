@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import replace
 
 import numpy as np
@@ -15,7 +14,7 @@ from tonebridge.models.affine import AffineMap
 from tonebridge.models.classifier import InvalidModelError
 from tonebridge.operators.scoring import PRECISION_SETTING, EnglishScorer, TransferScorer
 from tonebridge.sources import model_store
-from tonebridge.sources.files import write_json
+from tonebridge.sources.files import read_json, write_json
 
 
 @pytest.fixture
@@ -50,16 +49,17 @@ def test_a_missing_model_or_one_of_another_kind_is_rejected(spark, saved):
 def test_a_saved_model_that_lacks_a_tensor_is_rejected(spark, saved):
     tensors = model_store.load_classifier(spark, saved).tensors
     del tensors["top.u"]
-    model_store.write_tensors(spark, tensors, f"{saved}/tensors")
+    model_store.write_tensors(spark, tensors, f"{model_store.Versions(spark, saved).folder()}/tensors")
     with pytest.raises(InvalidModelError, match="top.u is missing"):
         model_store.load_classifier(spark, saved)
 
 
 @pytest.mark.parametrize("shape", [[8, 3], [2, 8]])
-def test_a_saved_tensor_that_disagrees_with_its_shape_is_rejected(spark, saved, tmp_path, shape):
-    manifest = json.loads((tmp_path / model_store.MANIFEST).read_text())
+def test_a_saved_tensor_that_disagrees_with_its_shape_is_rejected(spark, saved, shape):
+    path = f"{model_store.Versions(spark, saved).folder()}/{model_store.MANIFEST}"
+    manifest = read_json(spark, path)
     manifest["shapes"]["top.u"] = shape
-    write_json(spark, f"{saved}/{model_store.MANIFEST}", manifest)
+    write_json(spark, path, manifest)
     with pytest.raises(InvalidModelError, match="top.u.*shape"):
         model_store.load_classifier(spark, saved)
 

@@ -15,6 +15,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import Expected
 from tonebridge.queries import streams
 from tonebridge.streaming import evaluation, folder_watch, live_scoring, review_dumps, runtime, translation_table
+from tonebridge.streaming.redeliveries import HORIZON_SETTING
 
 
 def run_until_crash(module, start):
@@ -105,7 +106,7 @@ def test_evaluation(spark, awkward, deliver_roughly):
 
 def test_bounded_state_still_catches_copies_within_the_horizon(spark, awkward, deliver_roughly, setting):
     expected = rows_of(streams.evaluation_stream(spark, awkward.folder))
-    setting(runtime.HORIZON_SETTING, "1 hour")
+    setting(HORIZON_SETTING, "1 hour")
     output = deliver_roughly("eval_logits", evaluation, evaluation.start_evaluation, awkward["en_reviews"])
     assert_same_rows(evaluation.read_evaluation(spark, output), expected)
 

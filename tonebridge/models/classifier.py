@@ -29,7 +29,8 @@ class Classifier:
     ``length`` is how many leading tokens a BiLSTM reads, or the fixed length that a stacked network's input
     is brought to. Pretrained words from the id ``cap`` on are unknown to the model. ``tokenizer`` names how it
     splits text, if that was chosen, and a Chinese model may bring the ``dictionary`` (word, freq, is_new) for that.
-    ``added_tokens`` are the special tokens that have a vector without being pretrained words.
+    ``added_tokens`` are the special tokens that have a vector without being pretrained words. A model that was
+    loaded knows its ``version``.
     """
 
     network: Network
@@ -40,6 +41,7 @@ class Classifier:
     tokenizer: str | None = None
     dictionary: DataFrame | None = None
     added_tokens: tuple[str, ...] = ()
+    version: int | None = None
 
     def __post_init__(self) -> None:
         check_shapes(self.tensors, self.network.shapes())

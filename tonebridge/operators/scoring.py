@@ -7,7 +7,7 @@ columns: tasks receive tokens and gather the vectors themselves, which keeps row
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tonebridge.functions.linguistic import ENGLISH_TOKENIZERS
 from tonebridge.functions.sequences import enclose, pad_fixed, truncate_head
+from tonebridge.functions.text import tokenize_chars
 from tonebridge.models.affine import AffineMap
 from tonebridge.models.classifier import Classifier, InvalidModelError
 from tonebridge.models.networks import Tensors, predict, project_words
@@ -31,6 +32,9 @@ from tonebridge.plans.lookup import TaskLookup
 # "single" about doubles the speed of scoring, but lets batching show in the last few digits of a probability.
 PRECISION_SETTING = "spark.tonebridge.scoringPrecision"
 
+# The tokenizer of a BiLSTM whose words are Chinese characters, each with the vector of its translation.
+TRANSLATED_CHARACTERS = "translated-characters"
+
 # Together these bound a task's working memory, however large the vocabulary is.
 TOKENS_PER_PROJECTION = 200_000
 SEQUENCES_PER_PASS = 96
@@ -99,6 +103,8 @@ class EnglishScorer:
     """Scores English text with a BiLSTM: the leading tokens between two markers, unlisted ones as ``<unk>``."""
 
     def __init__(self, model: Classifier) -> None:
+        if model.tokenizer == TRANSLATED_CHARACTERS:
+            raise InvalidModelError("this model has been translated, and reads only Chinese")
         vectors, zeros = model.vectors.select("word", "vector"), [0.0] * model.network.input_dim
         specials = dict(vectors.where(F.col("word").isin(START, END, UNKNOWN)).collect())
         lacking = [(marker, zeros) for marker in (START, END) if marker not in specials]
@@ -167,13 +173,7 @@ class TransferScorer:
         cls, model: Classifier, mapping: AffineMap, source: DataFrame, target: DataFrame, as_trained: bool = False
     ) -> TransferScorer:
         """Translate each word of ``source`` into the word of ``target`` that is nearest to its mapped vector."""
-        check_dimensions(source, target, mapping)
-        if mapping.output_dim != model.network.input_dim:
-            raise InvalidModelError(
-                f"the map gives vectors of length {mapping.output_dim}, but the network reads {model.network.input_dim}"
-            )
-        borrowed = borrow_vectors(translate_words(source, target, mapping), target)
-        return cls(model, vectors_or_zeros(borrowed, mapping.output_dim), as_trained)
+        return cls(model, translated_vectors(model, mapping, source, target), as_trained)
 
     def score(self, rows: DataFrame, tokens: Column) -> DataFrame:
         """Add n_tokens, n_embedded, logit, probability and prediction, which is 1 above one half."""
@@ -184,5 +184,25 @@ class TransferScorer:
         return with_decisions(scored)
 
 
+def translated_vectors(model: Classifier, mapping: AffineMap, source: DataFrame, target: DataFrame) -> DataFrame:
+    """Each ``word`` of ``source`` with the ``vector`` of its nearest word in ``target``, for ``model`` to read."""
+    check_dimensions(source, target, mapping)
+    if mapping.output_dim != model.network.input_dim:
+        raise InvalidModelError(
+            f"the map gives vectors of length {mapping.output_dim}, but the network reads {model.network.input_dim}"
+        )
+    return vectors_or_zeros(borrow_vectors(translate_words(source, target, mapping), target), mapping.output_dim)
+
+
+def self_contained_scorer(model: Classifier) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that scores a column of Chinese text with nothing but the model, be it stacked or translated."""
+    if model.network.kind == "stacked":
+        return ChineseScorer.with_dictionary(model, None).score
+    if model.tokenizer != TRANSLATED_CHARACTERS:
+        raise InvalidModelError("this model reads English, and has to be translated before it can score Chinese")
+    scorer = TransferScorer(model, model.vectors)
+    return lambda rows, text: scorer.score(rows, tokenize_chars(text))
+
+
 def _marked(tokens: Column, model: Classifier) -> Column:
     return enclose(truncate_head(tokens, model.length), START, END)

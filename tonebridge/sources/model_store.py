@@ -1,23 +1,31 @@
 """Loading and saving models.
 
 Models come either from a weight table, which holds all tensors as ``<model>.<tensor>`` rows, or from a
-self-contained folder::
+self-contained folder, which keeps every version that was saved to it::
 
-    manifest.json   the kind of model, its tensor shapes and its settings; written last
-    tensors/        Parquet: name, row_no, weights
-    embedding/      Parquet: word_id, word, vector (classifiers only)
-    dictionary/     Parquet: word, freq, is_new (trained Chinese classifiers only)
+    releases/           a commit per change: which version is current, and where each version lies
+    versions/<name>/
+        manifest.json   the kind of model, its version, its tensor shapes and its settings
+        tensors/        Parquet: name, row_no, weights
+        embedding/      Parquet: word_id, word, vector (classifiers only)
+        dictionary/     Parquet: word, freq, is_new (Chinese classifiers only)
+
+A save writes a new version beside the others, loads it back, and only then releases it. No version is ever changed,
+so a model that is in use stays whole, and a save that is stopped at any point leaves the current one as it was.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import asdict
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonebridge.models.affine import AffineMap
@@ -26,8 +34,8 @@ from tonebridge.models.networks import Network, Tensors
 from tonebridge.operators.encoding import MAX_ENGLISH_TOKENS
 from tonebridge.operators.vocabulary import CHINESE_VOCABULARY_CAP, top_vocabulary, vector_dim
 from tonebridge.plans.arrays import contiguous, from_matrix
-from tonebridge.plans.workspace import materialize
-from tonebridge.sources.files import read_json, write_json
+from tonebridge.sources.commits import CommitLog
+from tonebridge.sources.files import exists, read_json, write_json
 from tonebridge.sources.tables import VECTORS
 
 MANIFEST = "manifest.json"
@@ -77,36 +85,86 @@ class WeightTable:
         return {name.removeprefix(prefix): tensor for name, tensor in self._tensors.items() if name.startswith(prefix)}
 
 
-def save_map(spark: SparkSession, mapping: AffineMap, path: str) -> None:
-    """Write the map to its own folder, replacing the model that is there."""
+class Versions:
+    """The versions of the model at ``path`` as of now, numbered from 1. ``current`` is 0 if there is none."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path, self._releases = path, CommitLog(spark, f"{path}/releases")
+        self._n_releases = self._releases.count()
+        # The folder of a single version, copied elsewhere, is a model too.
+        alone = ["."] if not self._n_releases and exists(spark, f"{path}/{MANIFEST}") else []
+        release = self._releases.read(self._n_releases - 1) if self._n_releases else {}
+        self._folders, self.current = release.get("folders", alone), release.get("current", len(alone))
+
+    def folder(self, version: int | None = None) -> str:
+        """Where the given version lies, or else the current one."""
+        if not self._folders:
+            raise InvalidModelError(f"there is no saved model at {self._path}")
+        if version is not None and not 1 <= version <= len(self._folders):
+            raise InvalidModelError(f"the model at {self._path} has no version {version}")
+        return f"{self._path}/{self._folders[(version or self.current) - 1]}"
+
+    @contextmanager
+    def adding(self) -> Iterator[tuple[str, int]]:
+        """The folder and the number of a new version, which is released if the block ends without an error."""
+        name = f"versions/{len(self._folders) + 1}-{uuid.uuid4().hex}"
+        yield f"{self._path}/{name}", len(self._folders) + 1
+        self._folders.append(name)
+        self.release(len(self._folders))
+
+    def release(self, version: int) -> None:
+        """Make a version the current one. Of two writers that started from the same release, the second fails."""
+        self._releases.commit(self._n_releases, {"current": version, "folders": self._folders})
+        self._n_releases, self.current = self._n_releases + 1, version
+
+
+def save_map(spark: SparkSession, mapping: AffineMap, path: str) -> int:
+    """Make the map the current model at ``path``, and return its version."""
     manifest = {"kind": "map", "input_dim": mapping.input_dim, "output_dim": mapping.output_dim}
-    _save(spark, path, manifest, {"w": mapping.weights, "b": mapping.bias})
+    with Versions(spark, path).adding() as (folder, version):
+        _save(spark, folder, manifest | {"version": version}, {"w": mapping.weights, "b": mapping.bias})
+        load_map(spark, folder)
+    return version
 
 
-def load_map(spark: SparkSession, path: str) -> AffineMap:
-    _, tensors = _load(spark, path, ("map",))
+def load_map(spark: SparkSession, path: str, version: int | None = None) -> AffineMap:
+    """The current map at ``path``, or the given version."""
+    _, tensors = _load(spark, Versions(spark, path).folder(version), ("map",))
     return AffineMap(tensors["w"], tensors["b"])
 
 
-def save_classifier(model: Classifier, path: str) -> None:
-    """Write the classifier with its word vectors to its own folder, replacing the model that is there."""
+def save_classifier(model: Classifier, path: str) -> int:
+    """Make the classifier, with its word vectors, the current model at ``path``, and return its version."""
+    spark = model.vectors.sparkSession
     manifest = {"kind": model.network.kind, "network": asdict(model.network), "length": model.length, "cap": model.cap}
     manifest |= {"tokenizer": model.tokenizer, "has_dictionary": model.dictionary is not None}
     manifest["added_tokens"] = model.added_tokens
-    tables = {"embedding": model.vectors.select("word_id", "word", "vector")}
+    tables = {"embedding": model.vectors.select("word_id", "word", _of_length("vector", model.network.input_dim))}
     if model.dictionary is not None:
         tables["dictionary"] = model.dictionary
-    _save(model.vectors.sparkSession, path, manifest, model.tensors, **tables)
+    with Versions(spark, path).adding() as (folder, version):
+        _save(spark, folder, manifest | {"version": version}, model.tensors, **tables)
+        load_classifier(spark, folder)
+    return version
+
+
+def load_classifier(spark: SparkSession, path: str, kind: str | None = None, version: int | None = None) -> Classifier:
+    """The current classifier at ``path``, or the given version. It must be of the given ``kind`` if one is named."""
+    folder = Versions(spark, path).folder(version)
+    manifest, tensors = _load(spark, folder, (kind,) if kind else ("bilstm", "stacked"))
+    vectors = spark.read.schema(VECTORS).parquet(f"{folder}/embedding")
+    dictionary = spark.read.parquet(f"{folder}/dictionary") if manifest.get("has_dictionary") else None
+    reading = manifest["length"], manifest["cap"], manifest.get("tokenizer"), dictionary
+    model = Classifier(Network(**manifest["network"]), tensors, vectors, *reading, version=manifest.get("version", 1))
+    return _checked(replace(model, added_tokens=tuple(manifest.get("added_tokens", ()))))
 
 
-def load_classifier(spark: SparkSession, path: str, kind: str | None = None) -> Classifier:
-    """The classifier saved at ``path``, which must be of the given ``kind`` if one is named."""
-    manifest, tensors = _load(spark, path, (kind,) if kind else ("bilstm", "stacked"))
-    vectors = spark.read.schema(VECTORS).parquet(f"{path}/embedding")
-    dictionary = spark.read.parquet(f"{path}/dictionary") if manifest.get("has_dictionary") else None
-    reading = manifest["length"], manifest["cap"], manifest.get("tokenizer"), dictionary
-    added = tuple(manifest.get("added_tokens", ()))
-    return _checked(Classifier(Network(**manifest["network"]), tensors, vectors, *reading, added))
+def restore_version(spark: SparkSession, path: str, version: int) -> None:
+    """Make an earlier version of the model at ``path`` current again, provided that it still loads."""
+    versions = Versions(spark, path)
+    manifest = read_json(spark, f"{versions.folder(version)}/{MANIFEST}") or {}
+    (load_map if manifest.get("kind") == "map" else load_classifier)(spark, path, version=version)
+    versions.release(version)
 
 
 def tensor_rows(spark: SparkSession, tensors: Tensors) -> DataFrame:
@@ -138,13 +196,9 @@ def read_tensors(spark: SparkSession, path: str, shapes: dict[str, tuple[int, ..
 
 
 def _save(spark: SparkSession, path: str, manifest: dict, tensors: Tensors, **tables: DataFrame) -> None:
-    if read_json(spark, f"{path}/{MANIFEST}") is not None:
-        # The tables may be those of the model that is being replaced, which must not look complete meanwhile.
-        tables = {name: materialize(rows) for name, rows in tables.items()}
-        write_json(spark, f"{path}/{MANIFEST}", {"kind": "unfinished"})
     write_tensors(spark, tensors, f"{path}/tensors")
     for name, rows in tables.items():
-        rows.write.parquet(f"{path}/{name}", mode="overwrite")
+        rows.write.parquet(f"{path}/{name}")
     shapes = {name: tensor.shape for name, tensor in tensors.items()}
     write_json(spark, f"{path}/{MANIFEST}", manifest | {"shapes": shapes})
 
@@ -158,6 +212,11 @@ def _load(spark: SparkSession, path: str, kinds: tuple[str, ...]) -> tuple[dict,
     return manifest, read_tensors(spark, f"{path}/tensors", manifest["shapes"])
 
 
+def _of_length(vector: str, length: int) -> Column:
+    message = F.format_string(f"the network reads vectors of length {length}, but that of %s has another", "word")
+    return F.when(F.array_size(vector) == length, F.col(vector)).otherwise(F.raise_error(message)).alias(vector)
+
+
 def _reshape(name: str, values: np.ndarray, shape: list[int]) -> np.ndarray:
     if values.size != math.prod(shape):
         raise InvalidModelError(f"tensor {name} has {values.size} values, but its shape is {tuple(shape)}")

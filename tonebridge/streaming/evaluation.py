@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tonebridge.operators.metrics import CONFUSION_CELLS, confusion, label_logged_logits, with_accuracy
 from tonebridge.plans.lookup import keep_listed
 from tonebridge.sources.snapshots import SnapshotTable
-from tonebridge.streaming.runtime import drop_redeliveries, start, upsert_with
+from tonebridge.streaming.redeliveries import drop_redeliveries
+from tonebridge.streaming.runtime import start, upsert_with
 
 EVALUATION_TABLE = (
     "model_tag string, true_pos bigint, false_pos bigint, true_neg bigint, false_neg bigint, accuracy double"

@@ -1,12 +1,10 @@
-"""What the streaming jobs share: reading, dropping redeliveries, and sinks that a replay cannot corrupt."""
+"""What the streaming jobs share: reading, starting, and sinks that a replay cannot corrupt."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -21,7 +19,6 @@ from tonebridge.sources.tables import SCHEMAS, write_table
 BATCH_BYTES_PER_CORE = 256 << 20
 # By default Spark silently skips a file dated a week before the newest one, as a moved or backfilled file may be.
 NO_AGE_LIMIT = "3650000d"
-HORIZON_SETTING = "spark.tonebridge.redeliveryHorizon"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -39,26 +36,6 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES_PER_CORE * cores(spark), maxFileAge=NO_AGE_LIMIT)
 
 
-def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
-    """One row per value of the integer column ``key``. No row is ever lost for being late.
-
-    By default the state holds every key seen, so a copy is recognised however late it comes. Where copies
-    are known to arrive within, say, ``7 days`` of the first delivery, ``HORIZON_SETTING`` bounds the state.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    # Streaming deduplication has no map-side step, so a flood of copies of one row would all reach one task.
-    thinned = stream.mapInArrow(first_of_each, stream.schema)
-    horizon = stream.sparkSession.conf.get(HORIZON_SETTING, None)
-    if horizon is None:
-        return thinned.dropDuplicates([key])
-    stamped = thinned.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
-    return stamped.dropDuplicatesWithinWatermark([key]).drop("_arrived")
-
-
 def start(
     stream: DataFrame, handle: BatchHandler, checkpoint: str, follow: bool = False, poll_seconds: int = 0
 ) -> StreamingQuery:
