@@ -12,6 +12,7 @@ import pytest
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import Expected
 from tonebridge import cli
+from tonebridge.jobs.lexicon import stored_lexicon
 
 QUICK = "--epochs 2 --batch-size 8 --workers 1 --learning-rate 0.01"
 
@@ -120,8 +121,11 @@ def test_deliveries_can_be_merged_in_any_order_and_more_than_once(spark, run, aw
         run(f"merge-lexicon --glossary {tmp_path}/{delivery} --output {tmp_path}/stored")
     version = run(f"merge-lexicon --wordsim {awkward.path('wordsim')} --output {tmp_path}/stored")["version"]
     run(f"query --name merge_lexicon --tables {awkward.folder} --output {tmp_path}/at-once")
-    stored = spark.read.parquet(f"{tmp_path}/stored/version-{version:010d}-*")
+    stored = stored_lexicon(spark, f"{tmp_path}/stored").read(version)
     assert_same_rows(stored, rows_of(spark.read.parquet(f"{tmp_path}/at-once/result")))
+    vectors = f"--zh-vectors {awkward.path('zh_vectors')} --en-vectors {awkward.path('en_vectors')}"
+    embedded = run(f"embed-lexicon --lexicon {tmp_path}/stored --lexicon-format stored {vectors} --output {tmp_path}/e")
+    assert embedded["n_pairs"] == stored.count()
 
 
 def test_live_scoring_with_an_exported_model(spark, run, awkward, tmp_path):

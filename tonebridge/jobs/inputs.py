@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonebridge.jobs.lexicon import stored_lexicon
 from tonebridge.operators.corpus import label_by_rating
 from tonebridge.operators.vocabulary import top_vocabulary
 from tonebridge.plans.sizing import spread
@@ -74,6 +75,12 @@ def _glossary_tsv(at: Location) -> DataFrame:
     return number_records(at.good_lines(word_lists.read_glossary_tsv(at.spark, at.path)), "line_id")
 
 
+def _stored_pairs(at: Location) -> DataFrame:
+    if (table := stored_lexicon(at.spark, at.path)).latest_version() < 0:
+        raise FileNotFoundError(f"there is no stored lexicon at {at.path}")
+    return table.read().select("src_word", "tgt_word")
+
+
 def _one_vocabulary(loaded: vector_files.VectorFiles) -> DataFrame:
     if rejected := loaded.rejected.first():
         raise ValueError(f"the vector file {rejected.file_name} is broken: {rejected.reason}")
@@ -112,7 +119,7 @@ READERS: dict[str, dict[str, Callable[[Location], Any]]] = {
         "tsv": lambda at: at.good_lines(word_lists.read_wordsim_tsv(at.spark, at.path)),
     },
     "glossary": {"parquet": lambda at: at.table("glossary"), "tsv": _glossary_tsv},
-    "lexicon": {"csv": lambda at: word_lists.read_lexicon(at.spark, at.path)},
+    "lexicon": {"csv": lambda at: word_lists.read_lexicon(at.spark, at.path), "stored": _stored_pairs},
     "pairs": {"parquet": lambda at: read_vector_pairs(at.spark, at.path)},
     "zh_dictionary": {"parquet": lambda at: at.table("zh_dictionary")},
     "en_vectors": VECTOR_READERS,
