@@ -14,7 +14,19 @@ from types import NoneType
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tonebridge.jobs import alignment, chinese, crosslingual, english, ingest, lexicon, reviews, transfer, vectors
+from tonebridge.jobs import (
+    alignment,
+    chinese,
+    crosslingual,
+    discovery,
+    english,
+    ingest,
+    lexicon,
+    publishing,
+    reviews,
+    transfer,
+    vectors,
+)
 from tonebridge.jobs.inputs import READERS, VECTOR_READERS, Location
 from tonebridge.jobs.results import JobResult, finish
 from tonebridge.queries.catalog import all_queries
@@ -42,8 +54,13 @@ COMMANDS: dict[str, Callable] = {
     "load-vectors": vectors.load_vectors,
     "learn-word-vectors": vectors.learn_word_vectors,
     "export-models": vectors.export_models,
+    "publish-crosslingual": publishing.publish_crosslingual,
+    "publish-chinese": publishing.publish_chinese,
+    "restore-model": publishing.restore_model,
     "align-languages": alignment.align_languages,
     "refine-alignment": alignment.refine_alignment,
+    "evaluate-word-similarity": alignment.evaluate_word_similarity,
+    "measure-discovery": discovery.measure_discovery,
     "train-english": english.train_english,
     "score-english": english.score_english,
     "train-chinese": chinese.train_chinese,
@@ -52,6 +69,7 @@ COMMANDS: dict[str, Callable] = {
     "train-and-transfer": transfer.train_and_transfer,
     "stream-scores": live_scoring.start_polarity_scores,
     "serve-chinese": live_scoring.start_serving,
+    "serve-published": live_scoring.start_published_scores,
     "stream-crosslingual": live_scoring.start_transfer_scores,
     "stream-hourly-polarity": live_scoring.start_hourly_polarity,
     "stream-translations": translation_table.start_translation_table,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonebridge.functions import linguistic, sequences, text
+from tonebridge.jobs.discovery import measure_discovery
 from tonebridge.operators import vocabulary, word_discovery
 from tonebridge.operators.encoding import MAX_ENGLISH_TOKENS
 from tonebridge.queries.dataset import ENGLISH_WORDS_SQL, Dataset
@@ -80,6 +81,13 @@ def discover_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_discovery.discover_words(data.chinese_words(), data.segmenter.words)
 
 
+def recover_withheld_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With a fifth of the dictionary withheld: each frequent term that it lacks, and whether discovery finds it."""
+    data = Dataset(spark, data_dir)
+    inputs = data.spread("zh_reviews"), data["zh_dictionary"], data["zh_vectors"]
+    return measure_discovery(*inputs, data.output("withheld-words")).rows
+
+
 def segment_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Chinese review segmented with the dictionary plus the words of ``discover_words``."""
     data = Dataset(spark, data_dir)
