@@ -2,14 +2,18 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import words_left, words_of
 from tests.llm.corpora import documents, odd_documents, prose
 from tests.support.compare import assert_same_rows, rows_of
-from tonebridge.llm import queries
+from tonebridge.llm import post, queries, substrings
+from tonebridge.llm.post import MAX_FAN_OUT, Post
 from tonebridge.llm.substrings import remove_repeats
+from tonebridge.llm.words import Words
 
 
 def assert_as_brute_force(texts, window=13):
@@ -64,3 +68,32 @@ def test_texts_are_shuffled_once(spark, corpus_dir):
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert plan.count("FileScan") == 1
+
+
+def test_words_that_only_hash_alike_are_no_repeat(spark):
+    # The second word was constructed to collide with the first.
+    twins = ["internationalise", "xznuvlfeZ7Wdgqbf"]
+    assert len(set(Words.of(pa.array(twins)).hashes())) == 1
+    sizes = enumerate([(6, 6), (20, 5), (14, 30)])
+    texts = [[*prose(before, n), twin, *prose(after, 10 + n)] for n, (before, after) in sizes for twin in twins]
+    assert_as_brute_force(documents(spark, enumerate(texts)))
+
+
+def test_a_repeat_may_draw_on_several_rows_that_share_an_id(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "cores", lambda _: 0)
+    passage = prose(40, 0)
+    rows = [(1, passage[:25]), (1, prose(13, 1) + passage[13:]), (2, passage)]
+    assert sorted(row[3] for row in rows_of(remove_repeats(documents(spark, rows), 13))) == [0, 0, 40]
+
+
+@pytest.mark.parametrize("receivers", [60, 125_000, 12_500_000, 10**9])
+def test_a_sender_writes_a_bounded_number_of_rows_however_many_receivers_there_are(receivers):
+    to = np.random.default_rng(0).integers(0, receivers, 600_000)
+    messages = Post(receivers, ({"values": "long"},)).pack((to, to))
+    assert len(messages) <= MAX_FAN_OUT and np.array_equal(np.sort(*post.opened(messages, "values")), np.sort(to))
+
+
+def test_relays_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(post, "MAX_FAN_OUT", 4)
+    rows = [(n, prose(n % 9, 100 + n) + prose(20 + n % 11, n % 7) + prose(n % 5, 300 + n)) for n in range(150)]
+    assert_as_brute_force(documents(spark, rows))

@@ -5,29 +5,35 @@ So only those blocks need an index:
 
 1. **Probe.** The index is probed with the rolling window of ``b`` words at every position of every document. A
    block that is met anywhere else is a hit. A probe is four bytes, since a false hit only costs a little work.
-2. **Extend.** Each hit is extended to the left and right in the ``b`` ways that make it a full window. Equal
-   extensions meet under their fingerprint and learn which came first, so a passage that a third of the corpus
-   shares yields no pairs.
-3. **Join.** Extensions that continue one another in the same source are joined into maximal repeats, and cut out.
-
-Texts are shuffled once, into chunks of bounded size. All else travels in arrays, one row per sender and receiver,
-and a sender names each value only once, so no receiver is hot.
+2. **Find a source.** Each hit is widened to the left and right in the ``b`` ways that make it a full window. Equal
+   windows meet under their fingerprint and learn which came first, so a passage that a third of the corpus shares
+   yields no pairs. Windows that continue one another in the same source are joined into one maximal repeat.
+3. **Hold it against the source.** The source's own words confirm each repeat. If a fingerprint has misled, they are
+   sent over, and the repeat extends only as far as the two agree word for word.
+
+Texts are shuffled once, into chunks of bounded size. Probes and windows travel in arrays (see ``post``). A sender
+names each value only once, so even a passage that every document holds costs its receiver one entry per chunk.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tonebridge.llm.post import Post, opened
 from tonebridge.llm.words import Words, cut_bytes, release_memory, run_hashes, text_slices
-from tonebridge.plans.arrays import contiguous, list_lengths, positions_in, run_starts, spans, to_lists
+from tonebridge.plans.arrays import contiguous, positions_in, run_starts, spans, to_lists
 from tonebridge.plans.sizing import cores
 from tonebridge.plans.workspace import materialize
 
@@ -35,6 +41,13 @@ from tonebridge.plans.workspace import materialize
 CHUNK_BYTES, PART_BYTES = 4 << 20, 8 << 20
 REPEAT = "struct<start: int, length: int, source_id: long, source_start: int>"
 FINDINGS = f"n_words long, n_removed long, repeats array<{REPEAT}>"
+WINDOWS = {"windows": "long", "doc_ids": "long", "positions": "int", "chunks": "int"}
+# A note to a chunk is a repeat claimed in its ``row``, a question from ``asker``, or an answer with the true ``words``.
+PASSAGE = ["length", "source_id", "source_start", "digest"]
+NOTES = (
+    "chunk int, length int, source_id long, source_start int, digest binary, "
+    "row int, start int, asker int, words binary"
+)
 
 
 def remove_repeats(documents: DataFrame, window: int) -> DataFrame:
@@ -43,12 +56,13 @@ def remove_repeats(documents: DataFrame, window: int) -> DataFrame:
     Words are split at ASCII white space and compared unchanged, always on the input texts. The white space between
     the words that stay is kept, so a text without repeats, null or empty included, comes back as it was. Rows that
     share an id do not count against each other, and a row without an id neither loses words nor causes any loss.
+    A text is held whole however long it is, which takes some tens of times its size in memory.
 
     Every row and column is returned, with three more columns that replace any of the same names: ``n_words``,
     ``n_removed`` and ``repeats``, which lists each maximal repeat, in words, with its earliest source.
 
-    Windows are compared by 64-bit fingerprints, and a second hash deals them into parts of about a million at most,
-    so at any size of corpus fewer than one window in 10**13 is mistaken for another.
+    No word is cut unless its source confirms the whole repeat by SHA-256. Sources are found by 64-bit fingerprints
+    within parts of bounded size, so by chance fewer than one window in 10**13 gets a false source and stays.
     """
     findings = StructType.fromDDL(FINDINGS)
     documents = documents.drop(*findings.names)
@@ -62,13 +76,19 @@ def remove_repeats(documents: DataFrame, window: int) -> DataFrame:
         "text",
         F.struct("*").withField("text", F.lit("")).alias("row"),
     )
-    hits = materialize(_probe(chunked.drop("row"), window, parts), free_shuffles=True)
-    sources = _earliest_sources(chunked, hits, window, parts)
+    hits = materialize(_probe(chunked.drop("row"), window, chunks, parts), free_shuffles=True)
+    sources = _earliest_sources(chunked, hits, window, chunks, parts)
     news = hits.unionByName(sources, allowMissingColumns=True)
 
-    schema = StructType([chunked.schema["row"]]).add("text", "string")
-    cut = chunked.groupBy("chunk").cogroup(news.groupBy("chunk"))
-    cut = cut.applyInArrow(lambda rows, told: _cut_chunk(rows, told, window), StructType([*schema, *findings]))
+    notes, cleaned = StructType.fromDDL(NOTES), StructType([chunked.schema["row"]]).add("text", "string")
+    blank = to_arrow_schema(notes).empty_table()
+
+    def as_notes(*parts: pa.Table) -> pa.Table:
+        return pa.concat_tables([blank, *parts], promote_options="default")
+
+    claimed = _by_chunk(chunked, news, lambda rows, told: as_notes(*_claim(rows, told, window)), notes)
+    checked = _by_chunk(chunked, claimed, lambda rows, told: as_notes(*_answer(rows, told)), notes)
+    cut = _by_chunk(chunked, checked, lambda rows, told: _cut(rows, told, window), StructType([*cleaned, *findings]))
     restored = cut.withColumn("row", F.col("row").withField("text", F.col("text")))
     return restored.select("row.*", *findings.names)
 
@@ -104,10 +124,26 @@ class _Extensions:
         # The distinct fingerprints, which of them each window has, and the first window with each.
         self.fingerprints, self.codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         self.earliest = np.flatnonzero(run_starts(np.maximum.accumulate(self.codes)))
+        chunks = rows["chunk"].to_numpy()[self.rows[self.earliest]]
+        self.firsts = self.doc_ids[self.earliest], self.positions[self.earliest], chunks
+
+
+def _by_chunk(
+    chunked: DataFrame, told: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Run ``task`` on each chunk's documents, always in the same order, and on the rows of ``told`` for that chunk."""
+
+    def in_order(rows: pa.Table, own: pa.Table) -> pa.Table:
+        release_memory()
+        return task(rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]), own)
+
+    return chunked.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(in_order, schema)
 
 
-def _probe(chunked: DataFrame, window: int, parts: int) -> DataFrame:
+def _probe(chunked: DataFrame, window: int, chunks: int, parts: int) -> DataFrame:
     """``chunk, anchors``: the hashes of each chunk's blocks that also occur somewhere else."""
+    there = Post(parts, ({"probes": "int"}, {"anchors": "long", "chunks": "int", "certain": "boolean"}))
+    back = Post(chunks, ({"anchors": "long"},))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
@@ -117,85 +153,134 @@ def _probe(chunked: DataFrame, window: int, parts: int) -> DataFrame:
             new, anchors = run_starts(probes), blocks.rolling[blocks.starts]
             # A block that repeats right here needs no answer, so it can pass through any part.
             certain = _among(anchors, probes[~new])
-            routes = np.where(certain, np.arange(len(anchors)) % parts, _part_of(anchors, parts))
-            chunks = rows["chunk"].to_numpy()[blocks.rows]
-            index = {"anchors": anchors.view(np.int64), "chunks": chunks, "certain": certain}
-            probing = {"probes": probes[new].astype(np.int32)}
-            yield _addressed("part", (_part_of(probes[new], parts), probing), (routes, index))
+            routes = _part_of(np.where(certain, np.cumsum(anchors), anchors), parts)
+            index = routes, anchors.view(np.int64), rows["chunk"].to_numpy()[blocks.rows], certain
+            yield from there.pack((_part_of(probes[new], parts), probes[new].astype(np.int32)), index).to_batches()
 
     def answer(messages: pa.Table) -> pa.Table:
-        probes, anchors, chunks, certain = _opened(messages, "probes", "anchors", "chunks", "certain")
+        probes, anchors, owners, certain = opened(messages, "probes", "anchors", "chunks", "certain")
         probes = np.sort(probes)
         # Every block is also probed by its own sender, so it takes two.
         hit = certain | _among(anchors.astype(np.int32), probes[~run_starts(probes)])
-        return pa.table(_addressed("chunk", (chunks[hit], {"anchors": anchors[hit]})))
+        return back.pack((owners[hit], anchors[hit]))
 
-    schema = "part int, probes array<int>, anchors array<long>, chunks array<int>, certain array<boolean>"
-    return chunked.mapInArrow(send, schema).groupBy("part").applyInArrow(answer, "chunk int, anchors array<long>")
+    asked = there.deliver(chunked.mapInArrow(send, there.schema)).groupBy("receiver")
+    return back.deliver(asked.applyInArrow(answer, back.schema)).withColumnRenamed("receiver", "chunk")
 
 
-def _earliest_sources(chunked: DataFrame, hits: DataFrame, window: int, parts: int) -> DataFrame:
+def _earliest_sources(chunked: DataFrame, hits: DataFrame, window: int, chunks: int, parts: int) -> DataFrame:
     """For each chunk, its windows that stand in an earlier document of another chunk, and where."""
-    names, lists = ("windows", "doc_ids", "positions"), "windows array<long>, doc_ids array<long>, positions array<int>"
+    there, back = (Post(receivers, (WINDOWS,)) for receivers in (parts, chunks))
 
     def send(rows: pa.Table, own_hits: pa.Table) -> pa.Table:
-        release_memory()
-        found = _Extensions(rows.sort_by("doc_id"), *_opened(own_hits, "anchors"), window)
+        found = _Extensions(rows, *opened(own_hits, "anchors"), window)
         totals, starts = np.cumsum(np.append(np.uint64(0), found.blocks.hashes)), found.starts[found.earliest]
-        columns = (found.fingerprints, found.doc_ids[found.earliest], found.positions[found.earliest])
         routes = _part_of(totals[starts + window] - totals[starts], parts)
-        messages = pa.table(_addressed("part", (routes, dict(zip(names, columns)))))
-        return messages.append_column("sender", rows["chunk"].take(np.zeros(len(messages), np.int64)))
+        return there.pack((routes, found.fingerprints, *found.firsts))
 
     def answer(messages: pa.Table) -> pa.Table:
-        windows, doc_ids, positions = _opened(messages, *names)
+        windows, doc_ids, positions, senders = opened(messages, *WINDOWS)
         codes = pc.dictionary_encode(pa.array(windows)).indices.to_numpy()
         first_id = _least_of_kind(codes, doc_ids)
-        later = doc_ids > first_id
-        first_position = _least_of_kind(codes, np.where(later, np.iinfo(np.int32).max, positions))
-        senders = np.repeat(messages["sender"].to_numpy(), list_lengths(messages["windows"]))
-        columns = (windows[later], first_id[later], first_position[later])
-        return pa.table(_addressed("chunk", (senders[later], dict(zip(names, columns)))))
+        later, places = doc_ids > first_id, positions.astype(np.int64) << 32 | senders
+        first = _least_of_kind(codes, np.where(later, np.iinfo(np.int64).max, places))[later]
+        source = first_id[later], (first >> 32).astype(np.int32), first.astype(np.int32)
+        return back.pack((senders[later], windows[later], *source))
 
-    sent = chunked.groupBy("chunk").cogroup(hits.groupBy("chunk")).applyInArrow(send, f"part int, {lists}, sender int")
-    return sent.groupBy("part").applyInArrow(answer, f"chunk int, {lists}")
+    asked = there.deliver(_by_chunk(chunked, hits, send, there.schema)).groupBy("receiver")
+    return back.deliver(asked.applyInArrow(answer, back.schema)).withColumnRenamed("receiver", "chunk")
 
 
-def _cut_chunk(rows: pa.Table, news: pa.Table, window: int) -> pa.Table:
-    release_memory()
-    rows = rows.sort_by("doc_id")
-    anchors, windows, doc_ids, positions = _opened(news, "anchors", "windows", "doc_ids", "positions")
+def _claim(rows: pa.Table, news: pa.Table, window: int) -> tuple[pa.Table, pa.Table]:
+    """The chunk's maximal repeats by fingerprint, and one question to the source of each distinct passage."""
+    anchors, windows, *earlier = opened(news, "anchors", *WINDOWS)
     found = _Extensions(rows, anchors, window)
-    source_ids, source_starts = found.doc_ids[found.earliest], found.positions[found.earliest]
+    source_ids, source_starts, source_chunks = found.firsts
     elsewhere = positions_in(pa.array(windows), pa.array(found.fingerprints))
-    source_ids[elsewhere], source_starts[elsewhere] = doc_ids, positions
+    source_ids[elsewhere], source_starts[elsewhere], source_chunks[elsewhere] = earlier
 
     repeated = np.flatnonzero(source_ids[found.codes] < found.doc_ids)
     starts, owners, codes = found.starts[repeated], found.rows[repeated], found.codes[repeated]
     # Within one repeat, the position and the source's position both go up in steps of one.
     steps = np.arange(len(repeated))
-    steady = (owners, source_ids[codes], starts - steps, source_starts[codes] - steps)
+    steady = (owners, source_ids[codes], source_chunks[codes], starts - steps, source_starts[codes] - steps)
     heads = np.flatnonzero(np.any([run_starts(values) for values in steady], axis=0))
-    lengths = (np.diff(heads, append=len(repeated)) + window - 1).astype(np.int32)
-    repeats = pa.StructArray.from_arrays(
-        [found.positions[repeated[heads]], lengths, source_ids[codes[heads]], source_starts[codes[heads]]],
-        ["start", "length", "source_id", "source_start"],
-    )
-
-    words = found.blocks.words
+    lengths, codes = (np.diff(heads, append=len(repeated)) + window - 1).astype(np.int32), codes[heads]
+    digests = [_digest(_spelled(found.blocks.words, *span)) for span in zip(starts[heads].tolist(), lengths.tolist())]
+
+    passages = dict(zip(PASSAGE, [lengths, source_ids[codes], source_starts[codes], pa.array(digests, pa.binary())]))
+    own_chunk = rows["chunk"].take(owners[heads])
+    claims = {"chunk": own_chunk, "row": owners[heads].astype(np.int32), "start": found.positions[repeated[heads]]}
+    questions = {"chunk": source_chunks[codes], "asker": own_chunk}
+    return pa.table(passages | claims), _distinct(pa.table(passages | questions))
+
+
+def _answer(rows: pa.Table, notes: pa.Table) -> Iterator[pa.Table]:
+    """The chunk's own claims, passed on, and the true words for every question that it cannot confirm."""
+    yield notes.filter(notes["row"].is_valid())
+    questions, words = notes.filter(notes["asker"].is_valid()), Words.of(rows["text"])
+    spans_of = defaultdict(list)
+    for doc_id, first, count in zip(rows["doc_id"].to_pylist(), words.firsts().tolist(), words.counts.tolist()):
+        spans_of[doc_id].append((first, count))
+    for length, doc_id, start, digest in zip(*_distinct(questions.select(PASSAGE)).to_pydict().values()):
+        held = {_spelled(words, first + start, min(length, n - start)) for first, n in spans_of[doc_id] if n > start}
+        if digest not in map(_digest, held):
+            alike = (pc.field("source_id") == doc_id) & (pc.field("source_start") == start)
+            asked = questions.filter(alike & (pc.field("digest") == digest))
+            answers = asked.select([*PASSAGE, "asker"]).rename_columns({"asker": "chunk"})
+            yield from (answers.append_column("words", pa.repeat(passage, len(asked))) for passage in held)
+
+
+def _cut(rows: pa.Table, notes: pa.Table, window: int) -> pa.Table:
+    claims, answers = (notes.filter(notes[name].is_valid()) for name in ("row", "words"))
+    words = Words.of(rows["text"])
+    if len(answers):
+        claims = pa.Table.from_pylist(list(_as_far_as_equal(claims, answers, words, window)), claims.schema)
+    claims = claims.sort_by([("row", "ascending"), ("start", "ascending")])
+    owners, starts, lengths = (claims[name].to_numpy() for name in ("row", "start", "length"))
     removed = np.zeros(len(words.starts), bool)
-    removed[spans(starts[heads], lengths)] = True
+    removed[spans(words.firsts()[owners] + starts, lengths)] = True
+    names = ["start", "length", "source_id", "source_start"]
+    repeats = pa.StructArray.from_arrays([contiguous(claims[name]) for name in names], names)
     return pa.table(
         {
             "row": rows["row"],
             "text": pc.if_else(rows["text"].is_valid(), _without(words, removed).cast(pa.string()), None),
             "n_words": words.counts,
             "n_removed": np.bincount(words.owners()[removed], minlength=len(rows)),
-            "repeats": to_lists(repeats, np.bincount(owners[heads], minlength=len(rows))),
+            "repeats": to_lists(repeats, np.bincount(owners, minlength=len(rows))),
         }
     )
 
 
+def _as_far_as_equal(claims: pa.Table, answers: pa.Table, words: Words, window: int) -> Iterator[dict]:
+    """The claims, with each that its source denies cut down to the windows in which the two do agree."""
+    passage_of, firsts, truths = itemgetter(*PASSAGE), words.firsts(), defaultdict(list)
+    for answer in answers.to_pylist():
+        truths[passage_of(answer)].append(answer["words"].split())
+    for claim in claims.to_pylist():
+        own = _spelled(words, firsts[claim["row"]] + claim["start"], claim["length"]).split()
+        for truth in truths.get(passage_of(claim), [own]):
+            equal = np.array([False, *map(bytes.__eq__, own, truth), False])
+            for begin, end in np.flatnonzero(np.diff(equal)).reshape(-1, 2).tolist():
+                if end - begin >= window:
+                    moved = {name: claim[name] + begin for name in ("start", "source_start")}
+                    yield claim | moved | {"length": end - begin}
+
+
+def _spelled(words: Words, first: int, length: int) -> bytes:
+    """So many words from the ``first`` on, with single spaces between them."""
+    return b" ".join(words.data[words.starts[first] : words.ends[first + length - 1]].tobytes().split())
+
+
+def _digest(passage: bytes) -> bytes:
+    return hashlib.sha256(passage).digest()
+
+
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+
+
 def _without(words: Words, removed: np.ndarray) -> pa.Array:
     """The texts without the marked words. Each takes the white space after it along."""
     gone = np.flatnonzero(removed)
@@ -220,19 +305,3 @@ def _least_of_kind(kinds: np.ndarray, values: np.ndarray) -> np.ndarray:
     least = np.full(len(values), np.iinfo(values.dtype).max, values.dtype)
     np.minimum.at(least, kinds, values)
     return least[kinds]
-
-
-def _addressed(key: str, *loads: tuple[np.ndarray, dict[str, np.ndarray]]) -> pa.RecordBatch:
-    """One row per receiver, with its share of every column as an array. A load is receivers and their columns."""
-    receivers = np.flatnonzero(np.bincount(np.concatenate([routes for routes, _ in loads]))).astype(np.int32)
-    message = {key: receivers}
-    for routes, columns in loads:
-        order = np.argsort(routes, kind="stable")
-        lengths = np.diff(np.searchsorted(routes[order], receivers), append=len(routes))
-        message |= {name: to_lists(values[order], lengths) for name, values in columns.items()}
-    return pa.record_batch(message)
-
-
-def _opened(messages: pa.Table, *names: str) -> list[np.ndarray]:
-    """The arrays of all messages, end to end."""
-    return [contiguous(messages[name]).flatten().to_numpy(zero_copy_only=False) for name in names]
