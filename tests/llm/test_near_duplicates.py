@@ -52,6 +52,35 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, setting, either_lookup
     assert 100 < sum(row[3] for row in assert_as_brute_force(documents(spark, enumerate(texts)))) < 300
 
 
+@pytest.fixture
+def tiled_members(monkeypatch):
+    """Gathers the bucket members that go on to be compared in tiles."""
+    with_seekers, members = near_duplicates._with_seekers, []
+
+    def watched(*arguments):
+        result = with_seekers(*arguments)
+        members.extend(result.collect())
+        return result
+
+    monkeypatch.setattr(near_duplicates, "_with_seekers", watched)
+    monkeypatch.setattr(near_duplicates, "HOME_TEXTS", 8)
+    monkeypatch.setattr(near_duplicates, "TILE_SIDE", 32)
+    return members
+
+
+def test_pages_from_one_template_are_not_held_against_each_other(spark, tiled_members):
+    pages = [(n, prose(100, 0) + prose(17 + n % 20, 1 + n)) for n in range(600)]
+    assert all(row[3] for row in rows_of(near_duplicate_groups(documents(spark, pages))))
+    assert all(member.n_members <= 8 for member in tiled_members)
+
+
+def test_only_the_bare_template_seeks_among_its_pages_and_finds_those_right_at_the_threshold(spark, tiled_members):
+    pages = [(n, prose(100, 0) + prose(n and 28 + n % 8, 1 + n)) for n in range(401)]
+    linked = [row[0] for row in assert_as_brute_force(documents(spark, pages)) if not row[3]]
+    assert sorted(linked) == [n for n in range(1, 401) if n % 8 <= 4]
+    assert {member.doc_id for member in tiled_members if member.seeker and member.n_members > 50} == {0}
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     first, second = " ".join(prose(50, 1)), " ".join(prose(50, 2))
     rows = [(first, "a", 3), (first + " more", "b", 2), *[(second, "c", 5)] * 2, (None, "d", 6), (first, "e", None)]

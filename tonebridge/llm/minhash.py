@@ -56,15 +56,19 @@ class Similarity:
             fewest.append(int(np.searchsorted(np.cumsum(binomial), self.miss_probability)))
         return fewest
 
-    def sign(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, the number of distinct shingles and the signature: a 64-bit integer for each band."""
+    def shingle_hashes(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
+        """A 64-bit hash of every shingle, repeats included, and how many of them each text has."""
         words, gap = Words.of(texts, fold_case=True), self.shingle_words - 1
         # Zeros after every text let a short text's only shingle end where the text does.
         spaced = np.zeros(len(words.starts) + gap * len(texts), np.uint64)
         spaced[np.arange(len(words.starts)) + gap * words.owners()] = words.hashes()
         counts = np.maximum(words.counts - gap, words.counts > 0)
-        shingles = run_hashes(spaced, self.shingle_words)[spans(words.firsts() + gap * np.arange(len(texts)), counts)]
+        starts = spans(words.firsts() + gap * np.arange(len(texts)), counts)
+        return run_hashes(spaced, self.shingle_words)[starts], counts
 
+    def sign(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, the number of distinct shingles and the signature: a 64-bit integer for each band."""
+        shingles, counts = self.shingle_hashes(texts)
         sizes, minima = np.zeros(len(texts), np.int64), np.zeros((len(texts), self.bands * ROWS_PER_BAND), np.uint32)
         filled, ends = np.flatnonzero(counts), np.cumsum(counts)
         for some in (filled[rows] for rows in pieces(counts[filled], SHINGLES_AT_ONCE)):

@@ -9,8 +9,10 @@ listed. Instead:
 3. First, one text of each bucket visits the homes of the others. That joins most of any real group in linear time.
 4. Then the *strays*, which are not in their bucket's largest group, are held against the rest of the bucket, in
    tiles and by signature alone. A stray visits the homes in which the Bayesian test leaves it a partner.
+5. Pages made from one template are nearly all strays. Where there are many, their shingles are counted first, and
+   only texts that share enough with other groups to have a link go on (see ``overlap_bounds``).
 
-So every candidate pair is either examined or known to be connected already.
+So every candidate pair is examined, or known to be connected already, or known to fall short.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tonebridge.llm.components import connected_components
 from tonebridge.llm.minhash import Similarity
+from tonebridge.llm.overlap_bounds import hopeful_members
 from tonebridge.llm.words import release_memory, text_slices
 from tonebridge.plans.arrays import from_matrix, pieces, spans, to_matrix
 from tonebridge.plans.sizing import broadcast_if_small, never_broadcast, shuffle_width
@@ -33,6 +36,8 @@ from tonebridge.plans.workspace import materialize, splittable
 # A home holds about this many texts or this many shingles, whichever is less.
 HOME_TEXTS, HOME_SHINGLES = 256, 500_000
 TILE_SIDE = 512
+# A bucket is crowded if it has more strays than this share of a tile's side, and more members than a home.
+CROWD_SHARE = 1 / 8
 PAIRS_AT_ONCE = 1 << 16
 
 
@@ -42,7 +47,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     Documents that are alike on their full shingle sets are linked. ``component_id`` is the smallest id that links
     lead to, and that document is the one kept. A text without words, or null, is linked with nothing. So is a row
     without an id, which is kept under a null ``component_id``. Repeated rows get the same answer each. An id names
-    one document, so different texts that are the first of their kind under one id fall into one group.
+    one document, so different texts that are the first of their kind under one id fall into one group. A text is
+    held whole however long it is, which takes some tens of times its size in memory. An empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     signed = materialize(_signed(texts, similarity))
@@ -228,28 +234,22 @@ class _Home:
 
 def _stray_visits(members: DataFrame, residents: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id, home``: the homes in which a text has a plausible candidate of another group."""
-    members = materialize(members.select("bucket", "band", "doc_id", "home", "group"))
-    sizes = members.groupBy("bucket", "group").count()
-    buckets = sizes.groupBy("bucket").agg(
-        F.max_by("group", "count").alias("main"),
-        F.ceil((F.sum("count") - F.max("count")) / TILE_SIDE).alias("rows"),
-        F.ceil(F.sum("count") / TILE_SIDE).alias("columns"),
-    )
-    mixed = splittable(buckets.where(F.col("rows") > 0))
+    members = materialize(members.select("bucket", "band", "doc_id", "n_shingles", "home", "group"))
+    members = _with_seekers(members, residents, similarity)
 
-    # A bucket's tiles form a grid. A stray seeks along one row, and every member waits down one column.
-    rows, columns, stray = F.col("rows"), F.col("columns"), F.col("group") != F.col("main")
+    # A bucket's tiles form a grid. A seeker goes along one row, and every member waits down one column.
+    rows, columns = (F.ceil(F.col(count) / TILE_SIDE) for count in ("n_seekers", "n_members"))
+    seeker = F.col("seeker")
     row, column = F.pmod(F.xxhash64("doc_id"), rows), F.pmod(F.xxhash64("doc_id"), columns)
     down = F.sequence(column, column + (rows - 1) * columns, columns)
     along = F.sequence(row * columns, (row + 1) * columns - 1)
     tiled = (
-        members.join(mixed, "bucket")
-        .join(never_broadcast(residents.select("doc_id", "signature")), "doc_id")
-        .withColumn("cell", F.explode(F.when(stray, F.array_union(down, along)).otherwise(down)))
+        members.join(never_broadcast(residents.select("doc_id", "signature")), "doc_id")
+        .withColumn("cell", F.explode(F.when(seeker, F.array_union(down, along)).otherwise(down)))
         .select(
             F.xxhash64("bucket", "cell").alias("tile"),
-            stray.alias("stray"),
-            (stray & (F.floor(F.col("cell") / columns) == row)).alias("seeking"),
+            seeker,
+            (seeker & (F.floor(F.col("cell") / columns) == row)).alias("seeking"),
             (F.col("cell") % columns == column).alias("waiting"),
             *("band", "doc_id", "home", "group", "signature"),
         )
@@ -263,6 +263,28 @@ def _stray_visits(members: DataFrame, residents: DataFrame, similarity: Similari
     return dealt.mapInArrow(screen, "doc_id long, home long").distinct()
 
 
+def _with_seekers(members: DataFrame, residents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of the buckets that may hide a further link, with ``seeker``, ``n_seekers`` and ``n_members``.
+
+    Every such link has a stray at one end, and its smaller text is tight. So either kind will do as a bucket's seekers.
+    """
+    sizes = members.groupBy("bucket", "group").count().groupBy("bucket")
+    counts = (F.sum("count") - F.max("count")).alias("n_seekers"), F.sum("count").alias("n_members")
+    mixed = materialize(sizes.agg(F.max_by("group", "count").alias("main"), *counts).where(F.col("n_seekers") > 0))
+    marked = members.join(never_broadcast(mixed), "bucket").withColumn("seeker", F.col("group") != F.col("main"))
+    crowded = (F.col("n_seekers") > CROWD_SHARE * TILE_SIDE) & (F.col("n_members") > HOME_TEXTS)
+    if mixed.where(crowded).isEmpty():
+        return marked
+
+    hopeful = hopeful_members(marked.where(crowded).drop("n_seekers", "n_members"), residents, similarity)
+    strays, tight = F.count_if("seeker"), F.count_if("tight")
+    counts = F.least(strays, tight).alias("n_seekers"), F.count("*").alias("n_members")
+    chosen = hopeful.groupBy("bucket").agg((tight < strays).alias("by_tight"), *counts).where(F.col("n_seekers") > 0)
+    seeker = F.when(F.col("by_tight"), F.col("tight")).otherwise(F.col("seeker"))
+    thinned = hopeful.join(splittable(chosen), "bucket").withColumn("seeker", seeker)
+    return marked.where(~crowded).unionByName(thinned.select(marked.columns))
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by tile, so that no tile is split."""
     held = []
@@ -277,7 +299,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _screen_tiles(rows: pa.Table, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    tile, stray, seeking, waiting, band, doc_id, home, group = (column.to_numpy() for column in rows.columns[:-1])
+    tile, seeks, seeking, waiting, band, doc_id, home, group = (column.to_numpy() for column in rows.columns[:-1])
     signatures = to_matrix(rows["signature"], similarity.bands)
     seekers, waiters = np.flatnonzero(seeking), np.flatnonzero(waiting)
     starts, ends = (np.searchsorted(tile[waiters], tile[seekers], side) for side in ("left", "right"))
@@ -285,8 +307,9 @@ def _screen_tiles(rows: pa.Table, similarity: Similarity) -> Iterator[pa.RecordB
     by_band = np.ascontiguousarray(signatures.T)
     for some in pieces(counts, PAIRS_AT_ONCE):
         seeker, waiter = np.repeat(seekers[some], counts[some]), waiters[spans(starts[some], counts[some])]
-        # Two strays find each other twice, and texts of one home have met already.
-        keep = (~stray[waiter] | (group[waiter] < group[seeker])) & (home[waiter] != home[seeker])
+        # Two seekers find each other twice, and texts of one home have met already.
+        keep = np.where(seeks[waiter], group[waiter] < group[seeker], group[waiter] != group[seeker])
+        keep &= home[waiter] != home[seeker]
         seeker, waiter = seeker[keep], waiter[keep]
         # A pair counts only in the first band that it shares.
         for earlier, minima in enumerate(by_band[: band[seekers[some]].max()]):
