@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tonebridge.llm import queries
-from tonebridge.llm.top_k import quantize, read_sorted_lists, top_k
+from tonebridge.llm.top_k import _Race, quantize, read_sorted_lists, top_k
 from tonebridge.plans.blocks import BLOCK_SETTING
 from tonebridge.plans.literals import literal_table
 
@@ -54,9 +54,17 @@ def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
 
 
 def test_the_bounds_enclose_every_value_and_close_in_on_it():
-    vectors = np.random.default_rng(1).integers(-50, 50, (200, 5))
-    truth, gaps = np.concatenate([vectors.T, -vectors.T]), []
-    for least, most in read_sorted_lists(vectors):
-        assert (least <= truth).all() and (truth <= most).all()
-        gaps.append((most - least).sum())
+    vectors = np.random.default_rng(1).integers(-50, 50, (201, 5))
+    known, gaps = 0, []
+    for fresh, middle, gap in read_sorted_lists(vectors):
+        known = known + fresh
+        assert (np.abs(2 * (vectors - known) - middle) <= gap).all()
+        gaps.append(gap.sum())
     assert gaps == sorted(gaps, reverse=True) and gaps[0] > gaps[-1] == 0
+
+
+def test_beaten_candidates_leave_the_race_and_most_queries_stop_before_the_lists_end():
+    vectors = np.random.default_rng(2).normal(0, 100, (4_000, 64)).round()
+    race = _Race(vectors[:100], np.full(100, -1e9), 10)
+    left = [race.rows for _ in race.run(list(read_sorted_lists(vectors)), np.ones((100, 4_000), bool))]
+    assert len(left[0]) < 0.05 * 100 * 4_000 and len(set(left[-2])) < 50 and not len(left[-1])

@@ -1,15 +1,18 @@
 """Exact top-k search by integer inner product, with no-random-access aggregation.
 
-A task sorts a block of candidates into one list per component and sign. It reads all lists from the top in step
-and keeps a lower and an upper bound on every score, until no outsider can displace the leaders; only the
-leaders' scores are then resolved (Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware", 2003).
-Queries are broadcast in bounded blocks, and the candidates are read where they lie.
+A task sorts a block of candidates into one list per component, and reads all lists in step from both ends. It keeps a
+lower and an upper bound on every score, and drops for good each candidate that ``k`` others are sure to beat. A query
+stops once no outsider is left, and only then are its leaders' scores resolved (Fagin, Lotem and Naor, "Optimal
+Aggregation Algorithms for Middleware", 2003). Queries are broadcast in bounded blocks, and the candidates are read
+where they lie.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +25,9 @@ from tonebridge.plans.blocks import in_broadcast_blocks
 
 CANDIDATE_BLOCK = 4_096
 QUERIES_AT_ONCE = 128
+VALUES_AT_ONCE = 1 << 20
 # The share of each list that has been read whenever the bounds are compared.
-DEPTHS = (1 / 16, 1 / 2, 7 / 8, 63 / 64, 1)
+DEPTHS = (3 / 4, 7 / 8, 15 / 16, 31 / 32, 1)
 LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 
 
@@ -38,7 +42,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     Both tables have ``vec_id`` and an integer array ``vector``. Ties go to the smaller id, and a candidate with
     the query's own id is passed over. Rows with a null id, vector or component take no part. A shorter vector
     counts as padded with zeros. Of queries that share an id the least vector is used, whereas every row of
-    ``candidates`` competes on its own. A score beyond 64 bits is reported as the nearest that fits.
+    ``candidates`` competes on its own. A score beyond 64 bits is reported as the nearest that fits. If either table
+    is empty, so is the result. Other columns are ignored.
     """
     targets = _usable(candidates)
 
@@ -57,19 +62,29 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     return in_broadcast_blocks(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")), search)
 
 
-def read_sorted_lists(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Read the lists ever deeper, and give the least and the most that each candidate can hold in each list.
+class Reading(NamedTuple):
+    """What is known of each candidate's components after reading the lists to some depth.
 
-    A value that has not been read yet lies between its list's minimum and the last value read.
+    ``fresh`` has the values met since the reading before. A value that has not been met lies between the last two read
+    from its list: ``middle`` has their sum and ``gap`` their difference. Elsewhere, all three are zero.
     """
-    unsorted = np.concatenate([vectors.T, -vectors.T])
-    owners = np.argsort(-unsorted, axis=1)
-    values = np.take_along_axis(unsorted, owners, axis=1)
-    least, read = np.repeat(values[:, -1:], len(vectors), axis=1), 0
-    for depth in sorted({math.ceil(share * len(vectors)) for share in DEPTHS}):
-        np.put_along_axis(least, owners[:, read:depth], values[:, read:depth], axis=1)
-        read = depth
-        yield least, np.maximum(least, values[:, depth - 1 : depth])
+
+    fresh: np.ndarray
+    middle: np.ndarray
+    gap: np.ndarray
+
+
+def read_sorted_lists(vectors: np.ndarray) -> Iterator[Reading]:
+    """Sort the candidates by each component, and read on from both ends to each of the ``DEPTHS``."""
+    owners, count = np.argsort(vectors, axis=0), len(vectors)
+    values, unread, read = np.take_along_axis(vectors, owners, axis=0), np.ones(vectors.shape, bool), 0
+    for share in DEPTHS:
+        depth, fresh = math.ceil(share * count / 2), np.zeros_like(vectors)
+        places = np.r_[read:depth, count - depth : count - read]
+        np.put_along_axis(fresh, owners[places], values[places], axis=0)
+        np.put_along_axis(unread, owners[places], False, axis=0)
+        low, high, read = values[depth - 1], values[count - depth], depth
+        yield Reading(fresh, unread * (low + high), unread * (high - low))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -88,6 +103,65 @@ def _magnitude(matrix: np.ndarray) -> int:
     return max(int(matrix.max(initial=1)), -int(matrix.min(initial=0)))
 
 
+def _paired_products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    some = np.array_split(np.arange(len(rows)), len(rows) * left.shape[1] // VALUES_AT_ONCE + 1)
+    return np.concatenate([(left[rows[pairs]] * right[columns[pairs]]).sum(axis=1) for pairs in some])
+
+
+def _saturated(doubled: np.ndarray) -> np.ndarray:
+    return doubled.clip(2 * LOWEST, 2 * HIGHEST) if doubled.dtype == object else doubled
+
+
+class _Race:
+    """Some queries against one block of candidates. Bounds are kept doubled, so that they stay whole numbers.
+
+    The pairs that are still in the race are listed in ``rows`` and ``columns``, and the others cost no more work.
+    """
+
+    def __init__(self, queries: np.ndarray, bar: np.ndarray, k: int) -> None:
+        self.queries, self.sizes, self.bar, self.k = queries, np.abs(queries), 2 * bar, k
+        self.rows = self.columns = np.empty(0, np.intp)
+
+    def run(self, readings: list[Reading], admitted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """After each reading, the winning pairs of the queries that it settles."""
+        known, lower, upper = self._enter(readings[0], admitted)
+        for number, reading in enumerate(readings):
+            if number:
+                known = known + 2 * _paired_products(self.queries, self.rows, reading.fresh, self.columns)
+                centre = known + _paired_products(self.queries, self.rows, reading.middle, self.columns)
+                doubt = _paired_products(self.sizes, self.rows, reading.gap, self.columns)
+                lower, upper = _saturated(centre - doubt), _saturated(centre + doubt)
+            alive = self._unbeaten(lower, upper)
+            settled = np.bincount(self.rows[alive], minlength=len(self.queries))[self.rows] <= self.k
+            winners = self.rows[alive & settled], self.columns[alive & settled]
+            self.rows, self.columns, known = (values[alive & ~settled] for values in (self.rows, self.columns, known))
+            yield winners
+            if not len(known):
+                return
+
+    def _enter(self, reading: Reading, admitted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bound all pairs by the first reading, and list those that it leaves a chance."""
+        centre, doubt = self.queries @ (2 * reading.fresh + reading.middle).T, self.sizes @ reading.gap.T
+        upper = _saturated(centre + doubt)
+        hopeful = admitted & (upper >= self.bar[:, None])
+        # Where earlier blocks have set no useful bar, this block's own leaders set one.
+        if len(crowded := np.flatnonzero(np.count_nonzero(hopeful, axis=1) > 8 * self.k)):
+            lower = _saturated(centre[crowded] - doubt[crowded])
+            lower[~hopeful[crowded]] = lower.min()
+            hopeful[crowded] &= upper[crowded] >= np.partition(lower, -self.k, axis=1)[:, -self.k, None]
+        self.rows, self.columns = pairs = np.nonzero(hopeful)
+        known = 2 * _paired_products(self.queries, self.rows, reading.fresh, self.columns)
+        return known, _saturated(centre[pairs] - doubt[pairs]), upper[pairs]
+
+    def _unbeaten(self, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+        """Which pairs can still reach the bar and their query's ``k``-th lower bound. Ties go to the earlier column."""
+        counts = np.bincount(self.rows, minlength=len(self.queries))
+        places = np.cumsum(counts) - counts + np.minimum(counts, self.k) - 1
+        last = np.lexsort((-lower, self.rows))[places[self.rows]]
+        ahead = (upper > lower[last]) | ((upper == lower[last]) & (self.columns <= self.columns[last]))
+        return ahead & (upper >= self.bar[self.rows])
+
+
 class _Leaders:
     """The best ``k`` candidates so far for each query of a block."""
 
@@ -97,42 +171,24 @@ class _Leaders:
         self.best = np.empty((3, 0), np.int64)
         # The score that a newcomer must reach.
         self.bar = np.full(len(queries), LOWEST)
+        # For each depth, how many times a query had to read on beyond it.
+        self.still_reading = Counter()
 
     def challenge(self, candidates: pa.RecordBatch) -> None:
         """Let a block of candidates, in order of id, compete."""
-        count, width = len(candidates), self.queries.shape[1]
+        width = self.queries.shape[1]
         ids, vectors = candidates["vec_id"].to_numpy(), _padded(candidates["vector"], width)[:, :width]
-        reach = (width * _magnitude(self.queries) * _magnitude(vectors) + 1) * count
+        reach = 4 * width * _magnitude(self.queries) * _magnitude(vectors)
         exact = np.float64 if reach < 1 << 53 else np.int64 if reach <= HIGHEST else object
-        queries, vectors = self.queries.astype(exact), vectors.astype(exact)
-        weights = np.maximum(np.concatenate([queries, -queries], axis=1), 0) * count
-        # Scores are stretched by ``count`` to make room for a term that breaks ties in favour of the smaller id.
-        precedence = np.arange(count)[::-1].astype(exact)
-        bar = np.where(self.bar > LOWEST, self.bar.astype(exact).clip(-reach // count, reach // count) * count, -reach)
-
-        def standing(asked: np.ndarray, values: np.ndarray) -> np.ndarray:
-            scores = weights[asked] @ values
-            return (scores.clip(LOWEST * count, HIGHEST * count) if exact is object else scores) + precedence
-
-        unsettled, winners = np.ones(len(queries), bool), [self.best]
-        for least, most in read_sorted_lists(vectors):
-            waiting = np.flatnonzero(unsettled)
-            for asked in np.split(waiting, range(QUERIES_AT_ONCE, len(waiting), QUERIES_AT_ONCE)):
-                lower, upper = standing(asked, least), standing(asked, most)
-                own = self.query_ids[asked, None] == ids
-                lower[own] = -reach
-                place = max(count - self.k, 0)
-                needed = np.maximum(np.partition(lower, place, axis=1)[:, place], bar[asked])
-                contenders = (upper >= needed[:, None]) & ~own
-                settled = np.count_nonzero(contenders, axis=1) <= self.k
-                unsettled[asked[settled]] = False
-
-                row, winner = np.nonzero(contenders[settled])
-                query = asked[settled][row]
-                scores = (queries[query] * vectors[winner]).sum(axis=1).clip(LOWEST, HIGHEST).astype(np.int64)
-                winners.append(np.stack([query, ids[winner], scores]))
-            if not unsettled.any():
-                break
+        readings, winners = list(read_sorted_lists(vectors := vectors.astype(exact))), [self.best]
+        for first in range(0, len(self.queries), QUERIES_AT_ONCE):
+            asked = slice(first, first + QUERIES_AT_ONCE)
+            queries, bar = self.queries[asked].astype(exact), self.bar[asked].astype(exact)
+            race = _Race(queries, bar.clip(-reach // 4, reach // 4), self.k)
+            for depth, (row, winner) in zip(DEPTHS, race.run(readings, self.query_ids[asked, None] != ids)):
+                scores = _paired_products(queries, row, vectors, winner).clip(LOWEST, HIGHEST).astype(np.int64)
+                winners.append(np.stack([first + row, ids[winner], scores]))
+                self.still_reading[depth] += len(np.unique(race.rows))
         self._keep_best(np.concatenate(winners, axis=1))
 
     def to_arrow(self) -> pa.RecordBatch:
