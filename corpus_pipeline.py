@@ -2,11 +2,16 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before it kept and ``sf_dir`` is the
 folder whose ``documents`` and ``labels`` the classifiers learn from. All but the last return the columns of ``docs``.
-A stage can be run on its own, so each one bounds the session's Arrow batches (see ``use_small_batches``).
+Texts are taken whole, and an empty table gives an empty one.
+
+A stage that is called on its own bounds the session's Arrow batches (see ``use_small_batches``), as its plan runs only
+later. ``run`` leaves the session as it was.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,25 +20,38 @@ from tonebridge.llm.near_duplicates import drop_near_duplicates
 from tonebridge.llm.quality import drop_low_quality
 from tonebridge.llm.substrings import remove_repeats
 from tonebridge.llm.toxicity import drop_toxic
-from tonebridge.llm.words import use_small_batches
+from tonebridge.llm.words import BATCH_BYTES, BATCH_SETTING, use_small_batches
+from tonebridge.plans.checksums import table_checksum
 from tonebridge.plans.sizing import spread
-from tonebridge.plans.workspace import scratch_path
+from tonebridge.plans.workspace import scratch_path, with_setting
+from tonebridge.sources.files import read_json, write_json
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality classifier rejects, as it does every null text and every text without words."""
+    """Drop the rows that the quality classifier rejects, as it does every null text and every text without words.
+
+    Each row is judged on its own, so repeated rows stay or go together. All columns are kept, whatever their names.
+    """
     use_small_batches(spark)
     return drop_low_quality(spread(docs, "doc_id"), queries.quality_model(spark, sf_dir), queries.QUALITY.threshold)
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the toxicity classifier rejects. A null text is judged as an empty one."""
+    """Drop the rows that the toxicity classifier rejects. A null text is judged as an empty one.
+
+    Each row is judged on its own, so repeated rows stay or go together. All columns are kept, whatever their names.
+    """
     use_small_batches(spark)
     return drop_toxic(spread(docs, "doc_id"), queries.toxicity_model(spark, sf_dir), queries.TOXICITY.threshold)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep one row: that with the smallest id. Rows without words or id stay."""
+    """Of each group of near duplicates, keep one row: that with the smallest id. Rows without words or id stay.
+
+    Of rows that share an id, one stays. All columns are kept, whatever their names.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(spread(docs, "doc_id"))
 
@@ -41,7 +59,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what a document with a smaller id already says, and recount ``n_chars`` where that changes the text.
 
-    Every row stays, even if nothing is left of its text.
+    Every row stays, even if nothing is left of its text, and a null text stays null. Rows that share an id do not
+    count against each other. All columns are kept, whatever their names.
     """
     use_small_batches(spark)
     rest = F.struct("*").withField("text", F.lit("")).alias("rest")
@@ -53,7 +72,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 1024. A null or empty text is just the end-of-document id."""
+    """Place every row's tokens in sequences of 1024. A null or empty text is just the end-of-document id.
+
+    Repeated rows and rows without an id are placed like any other. Columns other than id and text are dropped.
+    """
     use_small_batches(spark)
     return queries.packing_plan(docs)
 
@@ -67,10 +89,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
-    docs, folder = queries.table(spark, sf_dir, "documents"), scratch_path(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, sequences: bool = False) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to ``output/<stage>`` and read back for the next.
+
+    Without ``output``, a new folder in the shared one is used. With it, a stopped run can simply be started again:
+    stages that have finished on the same documents and labels are skipped. ``sequences`` also writes the packed token
+    ids themselves, to ``output/sequences``.
+    """
+    docs, folder = queries.table(spark, sf_dir, "documents"), output or scratch_path(spark, "corpus")
+    lineage = [_checksum(queries.table(spark, sf_dir, name)) for name in ("documents", "labels")] if output else []
+
+    def finished(name: str, stage: Stage, given: DataFrame) -> DataFrame:
+        lineage.append(name)
+        # The record is written last and inside the table's folder, so it goes whenever the table is replaced.
+        table, record = f"{folder}/{name}", f"{folder}/{name}/_lineage.json"
+        if read_json(spark, record) != {"lineage": lineage}:
+            stage(spark, given, sf_dir).write.parquet(table, mode="overwrite")
+            write_json(spark, record, {"lineage": lineage})
+        return spark.read.parquet(table)
+
+    with with_setting(spark, BATCH_SETTING, spark.conf.get(BATCH_SETTING, None) or str(BATCH_BYTES)):
+        for name, stage in STAGES:
+            given, docs = docs, finished(name, stage, docs)
+        if sequences:
+            finished("sequences", lambda _, kept, __: queries.token_sequences(kept), given)
     return docs
+
+
+def _checksum(table: DataFrame) -> str:
+    return table_checksum(table.select(F.to_json(F.struct("*")).alias("row")))

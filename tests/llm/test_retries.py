@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import GroupedData, PandasCogroupedOps
 
 from tests.support.compare import assert_same_rows, rows_of
 from tonebridge.llm import queries
@@ -13,24 +14,38 @@ from tonebridge.llm import queries
     "query",
     [
         queries.toxicity_scores,
+        queries.quality_scores,
         queries.archived_pages,
         queries.nearest_embeddings,
         queries.packed_documents,
         queries.near_duplicate_documents,
         queries.repeated_passages,
+        queries.resampled_documents,
+        queries.ranked_documents,
     ],
 )
 def test_a_second_attempt_changes_nothing(spark, corpus_dir, monkeypatch, query):
-    frame = type(spark.range(0))
-    calm, map_in_arrow = rows_of(query(spark, corpus_dir)), frame.mapInArrow
+    frame, calm = type(spark.range(0)), rows_of(query(spark, corpus_dir))
+    on_batches, on_groups, on_pairs = frame.mapInArrow, GroupedData.applyInArrow, PandasCogroupedOps.applyInArrow
+
+    def unless_lost(result=None):
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 4 == 0:
+            raise RuntimeError("lost executor")
+        return result
 
     def map_and_die(rows, task, schema):
         def doomed(batches):
             yield from task(batches)
-            if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 4 == 0:
-                raise RuntimeError("lost executor")
+            unless_lost()
+
+        return on_batches(rows, doomed, schema)
 
-        return map_in_arrow(rows, doomed, schema)
+    def apply_and_die(groups, task, schema):
+        if isinstance(groups, GroupedData):
+            return on_groups(groups, lambda rows: unless_lost(task(rows)), schema)
+        return on_pairs(groups, lambda left, right: unless_lost(task(left, right)), schema)
 
     monkeypatch.setattr(frame, "mapInArrow", map_and_die)
+    for kind in (GroupedData, PandasCogroupedOps):
+        monkeypatch.setattr(kind, "applyInArrow", apply_and_die)
     assert_same_rows(query(spark, corpus_dir), calm)

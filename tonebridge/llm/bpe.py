@@ -69,7 +69,8 @@ class BytePairTokenizer:
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, with nothing added, cut or padded. A null or empty text has none.
 
-        The spelling of a special token in a text becomes that token.
+        The spelling of a special token in a text becomes that token. A text is held whole however long it is, which
+        takes some tens of times its size in memory.
         """
         shared = self._shared
         return by_slices(text, lambda texts: _codec(shared).encode(texts).cast(pa.binary()), "binary", SLICE_BYTES)

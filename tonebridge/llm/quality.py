@@ -60,7 +60,10 @@ class QualityModel:
         spark.createDataFrame(self.to_arrow()).write.parquet(path)
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is good, from all of it. A text without words, or null, scores 0."""
+        """The probability that a text is good, from all of it. A text without words, or null, scores 0.
+
+        A text is held whole however long it is, which takes some tens of times its size in memory.
+        """
         # The output layer is linear, so it can be applied to each bucket before the mean is taken.
         bucket_margins = self.embeddings @ (self.output[1] - self.output[0])
         return by_slices(text, lambda texts: pa.array(_probabilities(texts, bucket_margins)), "double")

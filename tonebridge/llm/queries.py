@@ -12,7 +12,7 @@ from tonebridge.llm.bpe import BytePairTokenizer, token_count
 from tonebridge.llm.lexical_search import Bm25, rank_documents
 from tonebridge.llm.mixing import Recipe, document_sizes, mixed_amounts, weights_in_turn
 from tonebridge.llm.near_duplicates import near_duplicate_groups
-from tonebridge.llm.packing import cut_into_pieces, pack_pieces
+from tonebridge.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from tonebridge.llm.quality import QualityModel, fit_quality
 from tonebridge.llm.resampling import Draw, Features, importance_ranks
 from tonebridge.llm.substrings import remove_repeats
@@ -130,10 +130,13 @@ QUALIFY rank <= 10
 
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of each document goes in sequences of 1024 tokens, with a checksum of its ids."""
-    ids = tokenizer(documents.sparkSession, "byte_bpe_50k.json").encode("text")
-    encoded = spread(documents.select("doc_id", "text"), "doc_id").select("doc_id", ids.alias("ids"))
-    pieces = cut_into_pieces(encoded, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS, documents.count())
+    pieces = _token_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces, SEQUENCE_TOKENS, documents.count())
+
+
+def token_sequences(documents: DataFrame) -> DataFrame:
+    """``sequence_id, ids, doc_ids, offsets``: the sequences of the ``packing_plan``, with their tokens."""
+    return assemble_sequences(pack_pieces(_token_pieces(documents), SEQUENCE_TOKENS, documents.count()))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,5 +226,11 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed_amounts(sized, weights_in_turn(sized, (1, 2, 3)), Recipe(budget=1.0, max_epochs=3))
 
 
+def _token_pieces(documents: DataFrame) -> DataFrame:
+    ids = tokenizer(documents.sparkSession, "byte_bpe_50k.json").encode("text")
+    encoded = spread(documents.select("doc_id", "text"), "doc_id").select("doc_id", ids.alias("ids"))
+    return cut_into_pieces(encoded, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")

@@ -15,10 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tonebridge.llm.examples import SampleBound, fit_in_a_task, labelled_sample, shuffled_passes
-from tonebridge.llm.words import MULTIPLIER, Words, by_slices, in_slices, mix, release_memory, remaining
+from tonebridge.llm.words import MULTIPLIER, NOT_ALPHANUMERIC, Words, by_slices, in_slices, mix, release_memory, remaining
 from tonebridge.plans.arrays import ArrowColumn, sorted_distinct
 
-NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 NON_ASCII_PUNCTUATION = r"[^\x00-\x7f\p{L}\p{N}\p{M}]"
 # How far apart the two words of a feature stand: single words, bigrams, and bigrams that skip one or two words.
 DISTANCES = (0, 1, 2, 3)
@@ -78,7 +77,10 @@ class ToxicityModel:
         return _sigmoid(np.bincount(owners, self.weights[np.searchsorted(self.features, features)], len(texts)))
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is toxic, from all of its words. A null or empty text scores the bias alone."""
+        """The probability that a text is toxic, from all of its words. A null or empty text scores the bias alone.
+
+        A text is held whole however long it is, which takes some tens of times its size in memory.
+        """
         return by_slices(text, lambda texts: pa.array(self.probabilities(texts)), "double")
 
 

@@ -37,7 +37,10 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def text_slices(texts: ArrowColumn, size: int = SLICE_BYTES) -> list[slice]:
-    """Consecutive runs of whole texts, of about ``size`` bytes each."""
+    """Consecutive runs of whole texts, of about ``size`` bytes each.
+
+    A longer text is a slice of its own. It is never cut, so a task needs some tens of times its size in memory.
+    """
     return pieces(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1, size)
 
 
