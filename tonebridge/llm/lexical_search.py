@@ -56,7 +56,7 @@ class Bm25:
 class _Statistics:
     n_documents: int
     n_terms: int
-    weights: np.ndarray
+    weights: Broadcast
 
     @classmethod
     def of(cls, counted: DataFrame, width: int) -> _Statistics:
@@ -64,13 +64,13 @@ class _Statistics:
         holding = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
         weights, ratios = np.zeros(width, np.int64), (2 * n_documents + 2) / (2 * holding["count"].to_numpy() + 1)
         weights[holding["term"].to_numpy()] = [math.floor(1000 * math.log(ratio)) for ratio in ratios]
-        return cls(n_documents, n_terms, weights)
+        return cls(n_documents, n_terms, counted.sparkSession.sparkContext.broadcast(weights))
 
     def vectors(self, counts: SparseRows, lengths: list[int], bm25: Bm25) -> SparseRows:
         # Python's integers keep the product exact however large the corpus is.
         norms = np.array([100 - bm25.b + bm25.b * length * self.n_documents // self.n_terms for length in lengths])
         saturated = 10**9 * counts.values // (1000 * counts.values + bm25.k1 * np.repeat(norms, counts.lengths))
-        return replace(counts, values=self.weights[counts.columns] * saturated)
+        return replace(counts, values=self.weights.value[counts.columns] * saturated)
 
 
 def rank_documents(items: DataFrame, documents: DataFrame, k: int, bm25: Bm25 = Bm25()) -> DataFrame:
@@ -94,10 +94,10 @@ def rank_documents(items: DataFrame, documents: DataFrame, k: int, bm25: Bm25 =
         vocabulary = context.broadcast(pc.unique(pa.chunked_array(spelled, pa.large_binary())))
         counts = by_slices("text", lambda texts: _count_terms(texts, vocabulary.value), COUNTED).alias("counted")
         counted = materialize(documents.select(F.col("doc_id").cast("long"), counts).select("doc_id", "counted.*"))
-        statistics = context.broadcast(_Statistics.of(counted, len(vocabulary.value)))
+        statistics = _Statistics.of(counted, len(vocabulary.value))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _search(batches, block.value, vocabulary.value, statistics.value, bm25, k)
+            yield from _search(batches, block.value, vocabulary.value, statistics, bm25, k)
             release_memory()
 
         candidates = counted.where(F.isnotnull("doc_id") & (F.array_size("terms") > 0))
