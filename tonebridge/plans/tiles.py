@@ -13,13 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BLOCK_ROWS = 24_576
 MIN_BLOCK_ROWS = 1_024
 
 
-def grid_shape(n_left: int, n_right: int, tasks: int, block_rows: int | None = None) -> tuple[int, int]:
+def grid_shape(n_left: int, n_right: int, tasks: int, block_rows: int) -> tuple[int, int]:
     """Into how many blocks to cut each side: enough to bound a task's memory, and to occupy ``tasks`` cores."""
-    left, right = (max(1, math.ceil(n / (block_rows or MAX_BLOCK_ROWS))) for n in (n_left, n_right))
+    left, right = (max(1, math.ceil(n / block_rows)) for n in (n_left, n_right))
     while left * right < tasks and max(n_left / left, n_right / right) >= 2 * MIN_BLOCK_ROWS:
         left, right = (2 * left, right) if n_left / left >= n_right / right else (left, 2 * right)
     if left * right > tasks:
