@@ -21,6 +21,7 @@ import hashlib
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import cache
 from operator import itemgetter
 
 import numpy as np
@@ -206,9 +207,9 @@ def _claim(rows: pa.Table, news: pa.Table, window: int) -> tuple[pa.Table, pa.Ta
     steady = (owners, source_ids[codes], source_chunks[codes], starts - steps, source_starts[codes] - steps)
     heads = np.flatnonzero(np.any([run_starts(values) for values in steady], axis=0))
     lengths, codes = (np.diff(heads, append=len(repeated)) + window - 1).astype(np.int32), codes[heads]
-    digests = [_digest(_spelled(found.blocks.words, *span)) for span in zip(starts[heads].tolist(), lengths.tolist())]
+    digests = _digests(found.blocks.words, starts[heads], lengths)
 
-    passages = dict(zip(PASSAGE, [lengths, source_ids[codes], source_starts[codes], pa.array(digests, pa.binary())]))
+    passages = dict(zip(PASSAGE, [lengths, source_ids[codes], source_starts[codes], digests]))
     own_chunk = rows["chunk"].take(owners[heads])
     claims = {"chunk": own_chunk, "row": owners[heads].astype(np.int32), "start": found.positions[repeated[heads]]}
     questions = {"chunk": source_chunks[codes], "asker": own_chunk}
@@ -277,6 +278,13 @@ def _digest(passage: bytes) -> bytes:
     return hashlib.sha256(passage).digest()
 
 
+def _digests(words: Words, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The digest of each of many passages. Most are boilerplate, so each distinct one is hashed only once."""
+    data, digest_of = words.data.tobytes(), cache(lambda passage: _digest(b" ".join(passage.split())))
+    bounds = zip(words.starts[firsts].tolist(), words.ends[firsts + lengths - 1].tolist())
+    return pa.array([digest_of(data[start:end]) for start, end in bounds], pa.binary())
+
+
 def _distinct(rows: pa.Table) -> pa.Table:
     return rows.group_by(rows.column_names, use_threads=False).aggregate([])
 
