@@ -11,7 +11,7 @@ So only those blocks need an index:
 3. **Hold it against the source.** The source's own words confirm each repeat. If a fingerprint has misled, they are
    sent over, and the repeat extends only as far as the two agree word for word.
 
-Texts are shuffled once, into chunks of bounded size. Probes and windows travel in arrays (see ``post``). A sender
+Texts are shuffled once, into chunks of bounded size. All else travels in arrays (see ``post``). A sender
 names each value only once, so even a passage that every document holds costs its receiver one entry per chunk.
 """
 
@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import hashlib
 import math
+import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache
-from operator import itemgetter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tonebridge.llm.post import Post, opened
+from tonebridge.llm.post import Load, Post, opened
 from tonebridge.llm.words import Words, cut_bytes, release_memory, run_hashes, text_slices
-from tonebridge.plans.arrays import contiguous, positions_in, run_starts, spans, to_lists
+from tonebridge.plans.arrays import (
+    contiguous,
+    first_equal_rows,
+    list_lengths,
+    positions_in,
+    run_starts,
+    spans,
+    to_lists,
+)
 from tonebridge.plans.sizing import cores
 from tonebridge.plans.workspace import materialize
 
@@ -43,12 +52,16 @@ CHUNK_BYTES, PART_BYTES = 4 << 20, 8 << 20
 REPEAT = "struct<start: int, length: int, source_id: long, source_start: int>"
 FINDINGS = f"n_words long, n_removed long, repeats array<{REPEAT}>"
 WINDOWS = {"windows": "long", "doc_ids": "long", "positions": "int", "chunks": "int"}
-# A note to a chunk is a repeat claimed in its ``row``, a question from ``asker``, or an answer with the true ``words``.
-PASSAGE = ["length", "source_id", "source_start", "digest"]
-NOTES = (
-    "chunk int, length int, source_id long, source_start int, digest binary, "
-    "row int, start int, asker int, words binary"
-)
+# A chunk claims its repeats, and asks the source of each distinct passage a numbered question, with a 128-bit digest.
+CLAIMS = {
+    "row": "int",
+    "start": "int",
+    "length": "int",
+    "source_id": "long",
+    "source_start": "int",
+    "question": "int",
+}
+QUESTIONS = {"asker": "int", "number": "int", "size": "int", "id": "long", "at": "int", "high": "long", "low": "long"}
 
 
 def remove_repeats(documents: DataFrame, window: int) -> DataFrame:
@@ -62,8 +75,8 @@ def remove_repeats(documents: DataFrame, window: int) -> DataFrame:
     Every row and column is returned, with three more columns that replace any of the same names: ``n_words``,
     ``n_removed`` and ``repeats``, which lists each maximal repeat, in words, with its earliest source.
 
-    No word is cut unless its source confirms the whole repeat by SHA-256. Sources are found by 64-bit fingerprints
-    within parts of bounded size, so by chance fewer than one window in 10**13 gets a false source and stays.
+    No word is cut unless its source confirms the whole repeat by 128 bits of SHA-256. Sources are found by 64-bit
+    fingerprints within parts of bounded size, so fewer than one window in 10**13 gets a false source and stays.
     """
     findings = StructType.fromDDL(FINDINGS)
     documents = documents.drop(*findings.names)
@@ -81,14 +94,8 @@ def remove_repeats(documents: DataFrame, window: int) -> DataFrame:
     sources = _earliest_sources(chunked, hits, window, chunks, parts)
     news = hits.unionByName(sources, allowMissingColumns=True)
 
-    notes, cleaned = StructType.fromDDL(NOTES), StructType([chunked.schema["row"]]).add("text", "string")
-    blank = to_arrow_schema(notes).empty_table()
-
-    def as_notes(*parts: pa.Table) -> pa.Table:
-        return pa.concat_tables([blank, *parts], promote_options="default")
-
-    claimed = _by_chunk(chunked, news, lambda rows, told: as_notes(*_claim(rows, told, window)), notes)
-    checked = _by_chunk(chunked, claimed, lambda rows, told: as_notes(*_answer(rows, told)), notes)
+    checked = _checked_claims(chunked, news, window, chunks)
+    cleaned = StructType([chunked.schema["row"]]).add("text", "string")
     cut = _by_chunk(chunked, checked, lambda rows, told: _cut(rows, told, window), StructType([*cleaned, *findings]))
     restored = cut.withColumn("row", F.col("row").withField("text", F.col("text")))
     return restored.select("row.*", *findings.names)
@@ -192,7 +199,23 @@ def _earliest_sources(chunked: DataFrame, hits: DataFrame, window: int, chunks:
     return back.deliver(asked.applyInArrow(answer, back.schema)).withColumnRenamed("receiver", "chunk")
 
 
-def _claim(rows: pa.Table, news: pa.Table, window: int) -> tuple[pa.Table, pa.Table]:
+def _checked_claims(chunked: DataFrame, news: DataFrame, window: int, chunks: int) -> DataFrame:
+    """For each chunk, its ``CLAIMS``, and the source's true ``words`` for each question that was ``denied``."""
+    post = Post(chunks, (CLAIMS, QUESTIONS))
+    sent = _by_chunk(chunked, news, lambda rows, told: post.pack(*_claim(rows, told, window)), post.schema)
+    notes = post.deliver(sent).withColumnRenamed("receiver", "chunk")
+    schema = StructType([*notes.select("chunk", *CLAIMS).schema, *StructType.fromDDL("denied int, words binary")])
+    arrow_schema = to_arrow_schema(schema)
+
+    def answer(rows: pa.Table, own: pa.Table) -> pa.Table:
+        denials = pa.Table.from_pylist(list(_denials(rows, *opened(own, *QUESTIONS))), arrow_schema)
+        claims = own.select(["chunk", *CLAIMS]).filter(list_lengths(own["row"]) > 0)
+        return pa.concat_tables([denials, claims], promote_options="default")
+
+    return _by_chunk(chunked, notes, answer, schema)
+
+
+def _claim(rows: pa.Table, news: pa.Table, window: int) -> tuple[Load, Load]:
     """The chunk's maximal repeats by fingerprint, and one question to the source of each distinct passage."""
     anchors, windows, *earlier = opened(news, "anchors", *WINDOWS)
     found = _Extensions(rows, anchors, window)
@@ -207,36 +230,31 @@ def _claim(rows: pa.Table, news: pa.Table, window: int) -> tuple[pa.Table, pa.Ta
     steady = (owners, source_ids[codes], source_chunks[codes], starts - steps, source_starts[codes] - steps)
     heads = np.flatnonzero(np.any([run_starts(values) for values in steady], axis=0))
     lengths, codes = (np.diff(heads, append=len(repeated)) + window - 1).astype(np.int32), codes[heads]
-    digests = _digests(found.blocks.words, starts[heads], lengths)
+    passages = [lengths, source_ids[codes], source_starts[codes], *_digests(found.blocks.words, starts[heads], lengths)]
 
-    passages = dict(zip(PASSAGE, [lengths, source_ids[codes], source_starts[codes], digests]))
-    own_chunk = rows["chunk"].take(owners[heads])
-    claims = {"chunk": own_chunk, "row": owners[heads].astype(np.int32), "start": found.positions[repeated[heads]]}
-    questions = {"chunk": source_chunks[codes], "asker": own_chunk}
-    return pa.table(passages | claims), _distinct(pa.table(passages | questions))
+    own_chunk, asked = rows["chunk"].to_numpy()[owners[heads]], source_chunks[codes]
+    numbers = _first_alike(asked, *passages)
+    claims = own_chunk, owners[heads].astype(np.int32), found.positions[repeated[heads]], *passages[:3], numbers
+    return claims, tuple(column[np.unique(numbers)] for column in (asked, own_chunk, numbers, *passages))
 
 
-def _answer(rows: pa.Table, notes: pa.Table) -> Iterator[pa.Table]:
-    """The chunk's own claims, passed on, and the true words for every question that it cannot confirm."""
-    yield notes.filter(notes["row"].is_valid())
-    questions, words = notes.filter(notes["asker"].is_valid()), Words.of(rows["text"])
-    spans_of = defaultdict(list)
+def _denials(rows: pa.Table, askers: np.ndarray, numbers: np.ndarray, *passages: np.ndarray) -> Iterator[dict]:
+    """The true words for every question that this chunk's documents do not confirm."""
+    words, spans_of, alike = Words.of(rows["text"]), defaultdict(list), _first_alike(*passages)
     for doc_id, first, count in zip(rows["doc_id"].to_pylist(), words.firsts().tolist(), words.counts.tolist()):
         spans_of[doc_id].append((first, count))
-    for length, doc_id, start, digest in zip(*_distinct(questions.select(PASSAGE)).to_pydict().values()):
+    distinct = np.unique(alike)
+    for kind, length, doc_id, start, *digest in zip(distinct, *(column[distinct].tolist() for column in passages)):
         held = {_spelled(words, first + start, min(length, n - start)) for first, n in spans_of[doc_id] if n > start}
-        if digest not in map(_digest, held):
-            alike = (pc.field("source_id") == doc_id) & (pc.field("source_start") == start)
-            asked = questions.filter(alike & (pc.field("digest") == digest))
-            answers = asked.select([*PASSAGE, "asker"]).rename_columns({"asker": "chunk"})
-            yield from (answers.append_column("words", pa.repeat(passage, len(asked))) for passage in held)
+        if tuple(digest) not in map(_digest, held):
+            for question, passage in product(np.flatnonzero(alike == kind), held):
+                yield {"chunk": askers[question], "denied": numbers[question], "words": passage}
 
 
 def _cut(rows: pa.Table, notes: pa.Table, window: int) -> pa.Table:
-    claims, answers = (notes.filter(notes[name].is_valid()) for name in ("row", "words"))
-    words = Words.of(rows["text"])
-    if len(answers):
-        claims = pa.Table.from_pylist(list(_as_far_as_equal(claims, answers, words, window)), claims.schema)
+    words, claims = Words.of(rows["text"]), pa.table(dict(zip(CLAIMS, opened(notes, *CLAIMS))))
+    if len(denials := notes.filter(notes["denied"].is_valid())):
+        claims = pa.Table.from_pylist(list(_as_far_as_equal(claims, denials, words, window)), claims.schema)
     claims = claims.sort_by([("row", "ascending"), ("start", "ascending")])
     owners, starts, lengths = (claims[name].to_numpy() for name in ("row", "start", "length"))
     removed = np.zeros(len(words.starts), bool)
@@ -254,14 +272,14 @@ def _cut(rows: pa.Table, notes: pa.Table, window: int) -> pa.Table:
     )
 
 
-def _as_far_as_equal(claims: pa.Table, answers: pa.Table, words: Words, window: int) -> Iterator[dict]:
+def _as_far_as_equal(claims: pa.Table, denials: pa.Table, words: Words, window: int) -> Iterator[dict]:
     """The claims, with each that its source denies cut down to the windows in which the two do agree."""
-    passage_of, firsts, truths = itemgetter(*PASSAGE), words.firsts(), defaultdict(list)
-    for answer in answers.to_pylist():
-        truths[passage_of(answer)].append(answer["words"].split())
+    firsts, truths = words.firsts(), defaultdict(list)
+    for denial in denials.to_pylist():
+        truths[denial["denied"]].append(denial["words"].split())
     for claim in claims.to_pylist():
         own = _spelled(words, firsts[claim["row"]] + claim["start"], claim["length"]).split()
-        for truth in truths.get(passage_of(claim), [own]):
+        for truth in truths.get(claim["question"], [own]):
             equal = np.array([False, *map(bytes.__eq__, own, truth), False])
             for begin, end in np.flatnonzero(np.diff(equal)).reshape(-1, 2).tolist():
                 if end - begin >= window:
@@ -274,19 +292,20 @@ def _spelled(words: Words, first: int, length: int) -> bytes:
     return b" ".join(words.data[words.starts[first] : words.ends[first + length - 1]].tobytes().split())
 
 
-def _digest(passage: bytes) -> bytes:
-    return hashlib.sha256(passage).digest()
+def _digest(passage: bytes) -> tuple[int, int]:
+    return struct.unpack_from("<2q", hashlib.sha256(passage).digest())
 
 
-def _digests(words: Words, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """The digest of each of many passages. Most are boilerplate, so each distinct one is hashed only once."""
+def _digests(words: Words, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Both halves of the digests of many passages. Most are boilerplate, so each distinct one is hashed once."""
     data, digest_of = words.data.tobytes(), cache(lambda passage: _digest(b" ".join(passage.split())))
     bounds = zip(words.starts[firsts].tolist(), words.ends[firsts + lengths - 1].tolist())
-    return pa.array([digest_of(data[start:end]) for start, end in bounds], pa.binary())
+    return np.array([digest_of(data[start:end]) for start, end in bounds], np.int64).reshape(-1, 2).T
 
 
-def _distinct(rows: pa.Table) -> pa.Table:
-    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+def _first_alike(*columns: np.ndarray) -> np.ndarray:
+    """For each row, the number of the first that equals it in all the columns."""
+    return first_equal_rows(np.stack(columns, axis=1).ravel(), np.full(len(columns[0]), len(columns)))
 
 
 def _without(words: Words, removed: np.ndarray) -> pa.Array:
