@@ -15,7 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tonebridge.llm.examples import SampleBound, fit_in_a_task, labelled_sample, shuffled_passes
-from tonebridge.llm.words import MULTIPLIER, NOT_ALPHANUMERIC, Words, by_slices, in_slices, mix, release_memory, remaining
+from tonebridge.llm.words import (
+    MULTIPLIER,
+    NOT_ALPHANUMERIC,
+    Words,
+    by_slices,
+    in_slices,
+    mix,
+    release_memory,
+    remaining,
+)
 from tonebridge.plans.arrays import ArrowColumn, sorted_distinct
 
 NON_ASCII_PUNCTUATION = r"[^\x00-\x7f\p{L}\p{N}\p{M}]"
