@@ -36,9 +36,10 @@ def ingest_reviews(spark: SparkSession, paths: list[str], output: str) -> JobRes
 
     The corpus has file_name, layout, text and label for each record with both a text and a label. Bad lines go to
     ``output/quarantine``. ``output/ledger`` accounts for every file, with the records read and kept, or with the
-    reason why it gave none. Each file is recognised by the task that reads it, in a single pass.
+    reason why it gave none. Each file is recognised by the tasks that read it, and many share a large one.
     """
-    intake = take_in(list_files(spark, paths), FileFormat(RAW_FIELDS, _decode, _label, "text", splittable=True))
+    any_layout = FileFormat(RAW_FIELDS, _decode, _label, "text", splittable=True, quoting=True)
+    intake = take_in(list_files(spark, paths), any_layout)
     kept = F.isnotnull("text") & F.isnotnull("label")
     corpus = write_table(intake.records.where(kept).select(file_name(), "layout", "text", "label"), f"{output}/corpus")
     totals = intake.account(f"{output}/quarantine", f"{output}/ledger", n_kept=F.count_if(kept), layout=F.max("layout"))
@@ -49,12 +50,9 @@ def _decode(split: Split) -> Iterator[Columns]:
     opening = _first_line_opening(split)
     if opening == b"{":
         layout, batches = "en_jsonl", decode_lines(split)
-    elif split.start:
-        # Only lines can be read from the middle. Any other file is left to its first split.
-        return
     else:
         # The names sought are ASCII, and neither charset uses a comma, a quote or a line end within a character.
-        header, _ = header_and_records(split, "latin-1")
+        header, _ = header_and_records(split.whole(), "latin-1")
         layout = next((name for name, candidate in CSV_LAYOUTS.items() if candidate.positions(header)), None)
         if layout is None:
             raise BrokenFile(UNRECOGNISED if opening else EMPTY)
