@@ -103,9 +103,34 @@ def test_pruned_search_of_clustered_vectors_agrees_with_brute_force(spark, setti
     assert_same_rows(found.drop("tgt_word"), expected)
 
 
+def test_cones_rule_out_most_queries_but_none_that_reaches_the_floor_of_a_target():
+    (queries, cells), (targets, _) = clustered(2_000, 1), clustered(3_000, 2)
+    cosines, reached = queries @ targets.T, np.zeros((2_000, 3_000), int)
+    floors = np.sort(cosines, axis=0)[-3]
+    for rows, columns in Cones(queries, cells).rivals(targets.astype(np.float32), floors, 1e-5):
+        reached[np.ix_(rows, columns)] += 1
+    assert reached[cosines >= floors].all() and reached.max() == 1 and reached.mean() < 0.15
+
+
+def test_pruned_mutual_neighbours_of_clustered_vectors_agree_with_brute_force(spark, setting, nothing_fits_broadcast):
+    setting(BLOCK_SETTING, "1000000")
+    (queries, _), (targets, _) = clustered(8_000, 1), clustered(4_000, 2)
+    queries[7_000:], targets[3_500:] = queries[:1_000], targets[:500]
+    cosines = (queries @ targets.T)[:7_000, :3_500]
+    forward, backward = cosines.argmax(axis=1), cosines.argmax(axis=0)
+    expected = [(f"w{q}", f"w{t}", cosines[q, t]) for q, t in enumerate(forward) if backward[t] == q]
+    assert_same_rows(neighbours.mutual_neighbours(word_table(spark, queries), word_table(spark, targets)), expected)
+
+
+@pytest.mark.parametrize("left, right", [([[0.0, 0.0]], [[1.0, 0.0]]), ([[1.0, 0.0]], [])])
+def test_there_are_no_mutual_neighbours_without_a_vector_on_each_side(spark, nothing_fits_broadcast, left, right):
+    assert neighbours.mutual_neighbours(word_table(spark, left), word_table(spark, right)).isEmpty()
+
+
 def test_mutual_neighbours_agree_with_two_brute_force_searches(spark, monkeypatch, setting, either_lookup):
     setting(BLOCK_SETTING, "12000")
     monkeypatch.setattr(neighbours, "QUERIES_PER_PRODUCT", 16)
+    monkeypatch.setattr(cones, "GATHERING_COST", 0)
     left, right = np.random.default_rng(3).integers(-2, 3, (2, 400, 4)) * 1.0
     backward, forward = searchable(left), searchable(right)
     choices = [(f"w{n}", *hit) for n, vector in enumerate(left) for hit in forward.nearest(vector)]

@@ -3,6 +3,9 @@
 Let a query stand at the angle ``a`` from its cell's axis, and let its best targets so far lie within the angle ``b``
 of it. Any better target then lies within ``a + b`` of the axis. So one product of the axis with the targets rules
 most of them out for the whole cell, if the vectors cluster. If they do not, it costs one more query per cell.
+
+The same holds the other way round: if a target has a query within ``b``, and stands more than ``a + b`` from the axis,
+no query of the cell is nearer to it.
 """
 
 from __future__ import annotations
@@ -19,6 +22,10 @@ GATHERING_COST = 16
 FIRST_TARGETS = 16
 AXES_PER_PRODUCT = 128
 
+# From a cone's queries, their angles to its axis and the targets' cosines with it: a number for each of those queries
+# and one for each target, such that a pair matters only if the target's is at least the query's.
+Bounds = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 class Cones:
     """Queries of length 1, grouped by their ``cells``. Without cells, every target is in reach of every query."""
@@ -41,19 +48,32 @@ class Cones:
         ``floor_after(queries, targets)`` gives the cosines that those queries have to beat once they have seen those
         targets. ``margin`` covers the rounding of a product.
         """
-        unpruned, first = np.ones(self._size, bool), min(len(targets), k + FIRST_TARGETS)
-        for (rows, offsets), closeness in zip(self._cones, self._closeness(targets)):
+        first = min(len(targets), k + FIRST_TARGETS)
+
+        def bounds(rows: np.ndarray, offsets: np.ndarray, closeness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             floor = floor_after(rows, np.argpartition(closeness, -first)[-first:])
-            least = np.cos(np.minimum(offsets + _angle(floor), np.pi)) - margin
+            return np.cos(np.minimum(offsets + _angle(floor), np.pi)) - margin, closeness
+
+        return self._prune(targets, bounds)
+
+    def rivals(self, targets: np.ndarray, floors: np.ndarray, margin: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Like ``in_reach``, but it is each target that has a cosine to beat, given in ``floors``."""
+        reach = _angle(floors)
+        return self._prune(targets, lambda _, offsets, closeness: (-offsets, reach - _angle(closeness + margin)))
+
+    def _prune(self, targets: np.ndarray, bounds: Bounds) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        unpruned = np.ones(self._size, bool)
+        for (rows, offsets), closeness in zip(self._cones, self._closeness(targets)):
+            least, offered = bounds(rows, offsets, closeness)
             narrowest_first = np.argsort(-least)
-            needed = len(targets) - np.searchsorted(np.sort(closeness), least[narrowest_first].astype(np.float32))
+            needed = len(targets) - np.searchsorted(np.sort(offered), least[narrowest_first].astype(offered.dtype))
             # An outlier would widen the cone for all, so it is cheaper to hold it to every target.
             sizes = np.arange(1, len(rows) + 1)
             savings = sizes * len(targets) - (sizes + GATHERING_COST) * needed
             if savings.max() > 0:
                 inside = narrowest_first[: savings.argmax() + 1]
                 unpruned[rows[inside]] = False
-                if len(columns := np.flatnonzero(closeness >= least[inside[-1]])):
+                if len(columns := np.flatnonzero(offered >= least[inside[-1]])):
                     yield rows[inside], columns
         if unpruned.any():
             yield np.flatnonzero(unpruned), np.arange(len(targets))

@@ -11,7 +11,8 @@ against the targets that the triangle inequality on angles leaves in reach, whic
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from tonebridge.operators.cones import Cones
 from tonebridge.plans.arrays import to_matrix
 from tonebridge.plans.blocks import in_broadcast_blocks
 from tonebridge.plans.sizing import fits_broadcast, spread, total_bytes
+from tonebridge.plans.workspace import materialize
 
 TIE = 1e-9
 QUERIES_PER_PRODUCT = 512
@@ -49,7 +51,11 @@ def nearest_word(queries: DataFrame, targets: DataFrame, mapping: AffineMap | No
 
 
 def mutual_neighbours(queries: DataFrame, targets: DataFrame, mapping: AffineMap | None = None) -> DataFrame:
-    """src_word, tgt_word and cosine of the words that are each other's nearest. One product serves both ways."""
+    """src_word, tgt_word and cosine of the words that are each other's nearest.
+
+    While the queries fit one broadcast, one product serves both ways. Beyond that, a pruned search finds each query's
+    target. Only those targets are then searched from, and only for a query that beats the best that chose them.
+    """
     backward = F.col("backward")
     pair = (
         F.when(backward, F.col(other)).otherwise(F.col(own)).alias(own)
@@ -62,27 +68,42 @@ def mutual_neighbours(queries: DataFrame, targets: DataFrame, mapping: AffineMap
 def _search(
     queries: DataFrame, targets: DataFrame, k: int, mapping: AffineMap | None, both_ways: bool = False
 ) -> DataFrame:
-    spark, schema = queries.sparkSession, f"{MATCH_SCHEMA}, backward boolean"
     queries, targets = (side.select("word_id", "word", "vector") for side in (queries, targets))
     n_queries, size = queries.agg(F.count("*"), total_bytes(queries)).first()
     targets = spread(targets, "word_id") if n_queries >= MANY_QUERIES else targets
+    at_once = fits_broadcast(queries, size)
+    search = partial(_scan, targets, partial(_search_blocks, k=k, mapping=mapping, both_ways=both_ways and at_once))
 
-    def search(block: Broadcast) -> DataFrame:
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for found in _search_blocks(block.value, batches, k, mapping, both_ways):
-                yield from found.to_batches()
-
-        return targets.mapInArrow(scan, schema)
-
-    if fits_broadcast(queries, size):
-        found = search(spark.sparkContext.broadcast(queries.toArrow()))
-    elif both_ways:
-        # A target that is out of a query's reach may still have that query as its nearest, so nothing can be pruned.
-        found = in_broadcast_blocks(queries, search)
+    if at_once:
+        found = search(queries.sparkSession.sparkContext.broadcast(queries.toArrow()))
     else:
-        found = in_broadcast_blocks(with_cells(queries, mapping), search, together=["cell"])
+        in_blocks = partial(in_broadcast_blocks, with_cells(queries, mapping), together=["cell"])
+        found = in_blocks(search)
+        if both_ways:
+            found = materialize(_best(found, 1).select(found.columns))
+            found = found.unionByName(_rivals(found, targets, in_blocks, mapping))
     unmatched = queries.select(F.col("word").alias("src_word"), F.lit(False).alias("backward"))
-    contenders = found.unionByName(unmatched, allowMissingColumns=True)
+    return _best(found.unionByName(unmatched, allowMissingColumns=True), k)
+
+
+def _rivals(choices: DataFrame, targets: DataFrame, in_blocks: Callable, mapping: AffineMap | None) -> DataFrame:
+    """The backward contenders of the chosen targets. The claims on them go in blocks too, so that no target moves."""
+
+    def search(claims: Broadcast) -> DataFrame:
+        return in_blocks(partial(_scan, targets, partial(_search_rivals, claims=claims, mapping=mapping)))
+
+    return in_broadcast_blocks(choices.groupBy("tgt_id").agg(F.max("cosine").alias("claim")), search)
+
+
+def _scan(targets: DataFrame, kernel: Callable[..., Iterator[pa.Table]], block: Broadcast) -> DataFrame:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in kernel(block.value, batches):
+            yield from found.to_batches()
+
+    return targets.mapInArrow(scan, f"{MATCH_SCHEMA}, backward boolean")
+
+
+def _best(contenders: DataFrame, k: int) -> DataFrame:
     # A contender is ranked at the highest cosine that it ties with.
     ties = f"PARTITION BY src_word, backward ORDER BY cosine RANGE BETWEEN CURRENT ROW AND {TIE} FOLLOWING"
     levelled = contenders.withColumn("level", F.expr(f"max(cosine) OVER ({ties})"))
@@ -168,15 +189,11 @@ def _search_blocks(
             forward.raise_floor(queries.rough[rows] @ targets.rough[columns].T, rows)
             return forward.floor[rows]
 
-        room = np.empty(QUERIES_PER_PRODUCT * len(targets.words), np.float32)
-        for in_reach, columns in cones.in_reach(targets.rough, floor_after, k, forward.margin):
-            reached = targets.rough if len(columns) == len(targets.words) else targets.rough[columns]
-            for rows in np.split(in_reach, range(QUERIES_PER_PRODUCT, len(in_reach), QUERIES_PER_PRODUCT)):
-                rough = room[: len(rows) * len(columns)].reshape(len(rows), -1)
-                np.matmul(queries.rough[rows], reached.T, out=rough)
-                if both_ways:
-                    backward.screen(queries, [(rough.T, columns, rows)])
-                yield rough, rows, columns
+        in_reach = cones.in_reach(targets.rough, floor_after, k, forward.margin)
+        for rough, rows, columns in _products(queries, targets, in_reach):
+            if both_ways:
+                backward.screen(queries, [(rough.T, columns, rows)])
+            yield rough, rows, columns
 
     for target_rows in target_blocks:
         targets = _Block(target_rows, max_copies=k)
@@ -187,6 +204,35 @@ def _search_blocks(
     yield from forward.tables(backward=False)
 
 
+def _search_rivals(
+    query_rows: pa.Table, target_blocks: Iterable[pa.RecordBatch], claims: Broadcast, mapping: AffineMap | None
+) -> Iterator[pa.Table]:
+    """For each target in ``claims``, the queries that may be its nearest, given that one reaches the cosine claimed."""
+    claimed, cosines = (column.to_numpy() for column in claims.value.sort_by("tgt_id").columns)
+    queries = _Block(query_rows, mapping)
+    cones = Cones(queries.units, queries.words["cell"].to_numpy())
+    for target_rows in target_blocks:
+        ids = target_rows["word_id"].to_numpy()
+        if not len(chosen := target_rows.filter(claimed.searchsorted(ids) < claimed.searchsorted(ids, "right"))):
+            continue
+        backward = _Contenders(targets := _Block(chosen), 1)
+        backward.floor[:] = cosines[claimed.searchsorted(targets.words["word_id"].to_numpy())] - backward.margin
+        rivals = cones.rivals(targets.rough, backward.floor, backward.margin)
+        patches = _products(queries, targets, ((np.sort(rows), columns) for rows, columns in rivals))
+        backward.screen(queries, ((rough.T, columns, rows) for rough, rows, columns in patches))
+        yield from backward.tables(backward=True)
+
+
+def _products(queries: _Block, targets: _Block, pairings: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[Patch]:
+    """The cosines of sets of queries with sets of targets. Each patch overwrites the one before."""
+    room = np.empty(QUERIES_PER_PRODUCT * len(targets.words), np.float32)
+    for in_reach, columns in pairings:
+        reached = targets.rough if len(columns) == len(targets.words) else targets.rough[columns]
+        for rows in np.split(in_reach, range(QUERIES_PER_PRODUCT, len(in_reach), QUERIES_PER_PRODUCT)):
+            rough = room[: len(rows) * len(columns)].reshape(len(rows), -1)
+            yield np.matmul(queries.rough[rows], reached.T, out=rough), rows, columns
+
+
 def _could_win(cosines: np.ndarray, k: int) -> np.ndarray:
     """Which columns, given by ascending id, may be among a row's best ``k`` whatever the other tiles hold.
 
