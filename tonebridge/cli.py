@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonebridge.jobs import (
     alignment,
+    audit,
     chinese,
     crosslingual,
     discovery,
@@ -76,6 +77,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-evaluation": evaluation.start_evaluation,
     "stream-reviews": review_dumps.start_review_intake,
     "stream-landing": landing.start_landing_intake,
+    "audit-landing": audit.audit_landing,
     "query": run_query,
 }
 

@@ -23,17 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonebridge.plans.sizing import cores
-from tonebridge.sources.commits import CommitLog
 from tonebridge.sources.files import exists, qualified_path, scratch_folder
-from tonebridge.sources.intake import REJECTED
 from tonebridge.sources.listing import FILE_COLUMNS, list_files
 from tonebridge.sources.tables import write_table
+from tonebridge.streaming.ledger import Ledger
 from tonebridge.streaming.runtime import BATCH_BYTES_PER_CORE, append_batch, read_appended, start
 
-LEDGER = (
-    "path string, size bigint, modified bigint, status string, reason string, "
-    "n_records bigint, n_bad bigint, n_chars bigint, batch bigint"
-)
 POLL_SECONDS = 30
 
 
@@ -74,18 +69,17 @@ def watch_folder(
     A loaded file is never read again. A rejected one is tried again once it has been replaced. Files must appear
     whole: write them elsewhere, in a ``_temporary`` folder or with the suffix ``._COPYING_``, and then rename them.
     """
-    root, commits = qualified_path(spark, folder), CommitLog(spark, f"{output}/_commits")
+    root, ledger = qualified_path(spark, folder), Ledger(spark, output)
 
     def commit_batch(files: DataFrame) -> None:
         with scratch_folder(spark, "staging") as staging:
-            batch = FileBatch(files, root, output, commits.count(), staging)
-            ledger = batch.with_path(load(batch)).drop("file")
-            batch.append(ledger.withColumn("batch", F.lit(batch.number).cast("bigint")), "ledger")
-            commits.commit(batch.number, {"folder": root})
+            batch = FileBatch(files, root, output, ledger.batches(), staging)
+            ledger.commit(batch.number, batch.with_path(load(batch)).drop("file"), root)
 
     def sweep(_tick: DataFrame, _number: int) -> None:
         with scratch_folder(spark, "sweep") as scratch:
-            new = write_table(_new_files(list_files(spark, root), root, _entries(spark, output)), f"{scratch}/files")
+            unsettled = ledger.unsettled(_with_path(list_files(spark, root), root))
+            new = write_table(unsettled.select(*FILE_COLUMNS), f"{scratch}/files")
             count, size = new.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
             batches = min(count, max(1, math.ceil(size / (BATCH_BYTES_PER_CORE * cores(spark)))))
             for share in range(batches):
@@ -98,26 +92,19 @@ def watch_folder(
 
 def read_committed(spark: SparkSession, output: str, table: str, schema: str) -> DataFrame:
     """What the finished batches have added to ``output/table``."""
-    return read_appended(spark, f"{output}/{table}", schema, before=CommitLog(spark, f"{output}/_commits").count())
+    return read_appended(spark, f"{output}/{table}", schema, before=Ledger(spark, output).batches())
 
 
 def read_ledger(spark: SparkSession, output: str) -> DataFrame:
-    """One row of ``LEDGER`` per file, from the last attempt at it. The rejected ones are the dead letters."""
-    entries = _entries(spark, output)
-    last = F.max_by(F.struct(*entries.drop("path").columns), "batch").alias("last")
-    return entries.groupBy("path").agg(last).select("path", "last.*")
+    """One row per file, from the last attempt at it. The rejected ones are the dead letters."""
+    return Ledger(spark, output).latest()
 
 
-def _entries(spark: SparkSession, output: str) -> DataFrame:
-    return read_committed(spark, output, "ledger", LEDGER)
+def reconcile_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """``Ledger.reconcile`` for the folder as it is now. It only reads, so the stream may be running."""
+    root = qualified_path(spark, folder)
+    return Ledger(spark, output).reconcile(_with_path(list_files(spark, root), root))
 
 
 def _with_path(rows: DataFrame, root: str) -> DataFrame:
     return rows.select(F.substr("file", F.lit(len(root.rstrip("/")) + 2)).alias("path"), "*")
-
-
-def _new_files(files: DataFrame, root: str, ledger: DataFrame) -> DataFrame:
-    files = _with_path(files, root)
-    unchanged = files["size"].eqNullSafe(ledger["size"]) & files["modified"].eqNullSafe(ledger["modified"])
-    settled = (files["path"] == ledger["path"]) & ((ledger["status"] != REJECTED) | unchanged)
-    return files.join(ledger, settled, "left_anti").select(*FILE_COLUMNS)
