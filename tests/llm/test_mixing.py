@@ -10,7 +10,15 @@ from tests.llm.brute_force import words_of
 from tests.llm.corpora import odd_documents
 from tests.support.compare import assert_same_rows, rows_of
 from tonebridge.llm import queries
-from tonebridge.llm.mixing import Recipe, document_sizes, mix, mixed_amounts, source_targets, weights_in_turn
+from tonebridge.llm.mixing import (
+    Recipe,
+    document_sizes,
+    interleave,
+    mix,
+    mixed_amounts,
+    source_targets,
+    weights_in_turn,
+)
 from tonebridge.plans.literals import literal_table
 
 
@@ -89,6 +97,20 @@ def test_the_mix_repeats_whole_rows_with_all_their_columns(spark):
     assert Counter((row[2], row[-1]) for row in found) == {("large", 0): 10, (None, 0): 4, (None, 1): 4, (None, 2): 2}
 
 
+def test_every_part_of_an_interleaved_run_has_the_mix_and_no_epoch_starts_before_the_last_has_ended(spark):
+    rows = [(n, "two words", "large" if n % 5 else None) for n in range(10_000)] + [(None, None, "unweighted")]
+    weights = literal_table(spark, [("large", 1), (None, 1)], "source string, weight int")
+    run = interleave(corpus(spark, rows).withColumn("progress", F.lit("unrelated")), weights)
+    assert run.columns == ["doc_id", "text", "source", "epoch", "progress"]
+    copies = sorted(run.collect(), key=lambda row: row.progress)
+    assert Counter(row.source for row in copies) == {"large": 5_000, None: 5_000}
+    fifths = Counter((int(5 * row.progress), row.source) for row in copies)
+    assert len(fifths) == 10 and all(900 < count < 1_100 for count in fifths.values())
+    small = [row.doc_id for row in copies if row.source is None]
+    first, second = small[:2_000], small[2_000:4_000]
+    assert first != second and sorted(first) == sorted(second) == list(range(0, 10_000, 5))
+
+
 def test_sources_without_weight_get_nothing_even_if_the_budget_is_not_met(spark):
     sized = document_sizes(corpus(spark, [(n, "w " * 10, source) for n, source in enumerate("abcde")]))
     given = [("a", 1.0), ("a", 2.0), ("b", 0.0), ("c", None), ("d", float("nan")), ("absent", 9.0)]

@@ -10,6 +10,7 @@ Only sums are shuffled, and the lots around each cut. A source that holds most o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -116,18 +117,37 @@ def mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     All columns are kept. ``epoch``, which replaces any of that name, numbers a row's copies from 0.
     """
+    return _repeated(documents.drop("epoch"), weights, recipe).select("row.*", "epoch")
+
+
+def interleave(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """The ``mix`` with ``progress``, which replaces any column of that name: when to train on each copy, from 0 to 1.
+
+    Each source's epochs follow one another, each in a new seeded order, and are stretched evenly over the whole run.
+    So every part of the run has about the proportions of the mix, and no document comes again before all others of its
+    source have come as often. Nothing is sorted: ``floor(progress * n)`` cuts the run into ``n`` shards.
+    """
+    epoch, epochs = F.col("epoch"), F.col("epochs")
+    # A last, partial epoch holds just the lots up to the cut, so those lots are its order.
+    lot = F.when(epoch < epochs, _lot(recipe, "epoch")).otherwise(_lot(recipe))
+    progress = (epoch + lot / 2.0**LOT_BITS) / (epochs + (F.col("cut") + 1) / 2.0**LOT_BITS)
+    below_one = F.least(progress, F.lit(math.nextafter(1.0, 0.0))).alias("progress")
+    return _repeated(documents.drop("epoch", "progress"), weights, recipe).select("row.*", "epoch", below_one)
+
+
+def _repeated(documents: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     plan = broadcast_if_small(mixing_plan(document_sizes(documents), weights, recipe))
-    rows = documents.drop("epoch").select("doc_id", "source", _size().alias("size"), F.struct("*").alias("row"))
+    rows = documents.select("doc_id", "source", _size().alias("size"), F.struct("*").alias("row"))
     epochs = F.posexplode(F.array_repeat(F.lit(0), _copies(recipe).cast("int"))).alias("epoch", "unused")
-    return _with_source(rows, plan).select("row", epochs).select("row.*", "epoch")
+    return _with_source(rows, plan).select("*", epochs)
 
 
 def _size() -> Column:
     return F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def _lot(recipe: Recipe) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "size"), 64 - LOT_BITS)
+def _lot(recipe: Recipe, *salt: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "size", *salt), 64 - LOT_BITS)
 
 
 def _copies(recipe: Recipe) -> Column:
