@@ -43,6 +43,7 @@ def test_the_documents_table(spark, corpus_dir, sql):
     result = queries.resampled_documents(spark, corpus_dir)
     assert result.dtypes == [(name, "bigint") for name in ("doc_id", "n_features", "weight", "score", "rank")]
     assert_same_rows(result, plain_ranks(sql("SELECT doc_id, text FROM documents"), target))
+    assert_same_rows(result, sql(queries.RESAMPLED_DOCUMENTS_SQL))
 
 
 @pytest.mark.parametrize(

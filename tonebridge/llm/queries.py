@@ -188,6 +188,46 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance_ranks(_texts(spark, data_dir), table(spark, data_dir, "benchmark"), draw, features)
 
 
+# DuckDB has no CRC-32, so it is worked out bit by bit, with the reflected polynomial 0xEDB88320.
+RESAMPLED_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT text FROM benchmark)
+), words AS (
+    SELECT doc_id, unnest(words) AS word, unnest(words[2:]) AS next_word FROM texts
+), features AS (
+    SELECT doc_id, word AS feature FROM words
+    UNION ALL SELECT doc_id, word || ' ' || next_word FROM words WHERE next_word IS NOT NULL
+), hashed AS (
+    SELECT feature, xor(4294967295, list_reduce(
+        list_transform(range(bit_length(bits)), lambda n: get_bit(bits, xor(n, 7)::INT)::BIGINT),
+        lambda crc, digit: xor(crc >> 1, (xor(crc, digit) & 1) * 3988292384), 4294967295)) % 10000 AS bucket
+    FROM (SELECT DISTINCT feature, encode(feature)::BIT AS bits FROM features)
+), counts AS (
+    SELECT bucket, count(doc_id) AS s, count(*) - count(doc_id) AS t
+    FROM features JOIN hashed USING (feature) GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts
+), weighed AS (
+    SELECT doc_id, count(*) AS n_features, floor(sum(gain) / count(*))::BIGINT AS weight
+    FROM features JOIN hashed USING (feature) JOIN gains USING (bucket) GROUP BY doc_id
+), scored AS (
+    SELECT doc_id, len(words) >= 20 AS eligible, coalesce(n_features, 0) AS n_features, coalesce(weight, 0) AS weight,
+           coalesce(weight, 0)
+           + floor(-1000 * ln(-ln((('0x' || sha256('7:' || doc_id)[:8])::BIGINT + 0.5) / 4294967296)))::BIGINT AS score
+    FROM texts LEFT JOIN weighed USING (doc_id) WHERE doc_id IS NOT NULL
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY eligible ORDER BY score DESC, doc_id) AS place,
+           25 * count(*) OVER (PARTITION BY eligible) // 100 AS n_drawn
+    FROM scored
+)
+SELECT doc_id, n_features, weight, score, CASE WHEN eligible AND place <= n_drawn THEN place END AS rank FROM placed
+"""
+
+
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each benchmark item, the twenty documents with the highest BM25 score."""
     return rank_documents(table(spark, data_dir, "benchmark"), _texts(spark, data_dir), 20, Bm25(k1=12, b=25))
