@@ -14,6 +14,7 @@ from tonebridge.llm import ball_tree, lexical_search, queries
 from tonebridge.llm.ball_tree import Ball, BestFirstSearch, SparseRows
 from tonebridge.llm.lexical_search import Bm25, rank_documents
 from tonebridge.plans.blocks import BLOCK_SETTING
+from tonebridge.plans.sizing import BROADCAST_SETTING
 
 
 def plain_ranking(items, rows, k, bm25):
@@ -56,7 +57,9 @@ def test_nothing_to_ask_or_to_find(spark, items, rows):
     assert_as_plain(spark, items, documents(spark, rows), 3)
 
 
-def test_many_blocks_trees_and_groups_with_copies_and_a_term_that_all_share(spark, setting, monkeypatch):
+def test_many_blocks_trees_and_groups_with_copies_and_a_term_that_all_share(spark, setting, monkeypatch, either_lookup):
+    passes, count = [], lexical_search._Counted.of
+    monkeypatch.setattr(lexical_search._Counted, "of", lambda *given: passes.append(given) or count(*given))
     setting(BLOCK_SETTING, "900")
     monkeypatch.setattr(ball_tree, "LEAF_ROWS", 3)
     monkeypatch.setattr(lexical_search, "ENTRIES_PER_TREE", 400)
@@ -64,6 +67,7 @@ def test_many_blocks_trees_and_groups_with_copies_and_a_term_that_all_share(spar
     texts = ["the " + " ".join(word[-2:] for word in prose(1 + n % 9, n)) for n in range(600)]
     rows = [(n * 7 % 900, texts[n] if n < 600 else texts[0]) for n in range(900)]
     assert_as_plain(spark, [*enumerate(texts[::23]), (99, "the")], documents(spark, rows), 5, Bm25(k1=9, b=75))
+    assert (len(passes) == 1) == (spark.conf.get(BROADCAST_SETTING, None) is None)
 
 
 @pytest.mark.parametrize("size", [2, 10**6, 10**16])

@@ -2,10 +2,11 @@
 
 A BM25 score is an inner product: the query's term counts times the document's weighted, saturated term counts. So:
 
-1. Queries are broadcast in blocks of bounded size. One pass over the texts cuts each document down to its length and
-   its counts of the block's terms.
+1. One pass over the texts cuts each document down to its length and its counts of the queries' terms. Only if those
+   terms are too many for a broadcast does each block of queries make a pass of its own.
 2. Sums over those give the corpus statistics.
-3. Each task turns its documents into vectors, searches ball trees over them, and sends on its best for each query.
+3. Queries are broadcast in blocks of bounded size. Each task turns its documents into vectors, searches ball trees
+   over them, and sends on its best for each query.
 
 Neither texts nor postings are shuffled, so a term that every document holds is no hot key.
 """
@@ -15,6 +16,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +28,29 @@ from pyspark.sql import functions as F
 
 from tonebridge.llm.ball_tree import Ball, BestFirstSearch, SparseRows
 from tonebridge.llm.words import NOT_ALPHANUMERIC, Words, by_slices, in_slices, release_memory
-from tonebridge.plans.arrays import contiguous, list_lengths, pieces, positions_in, run_starts, to_lists
+from tonebridge.plans.arrays import (
+    ArrowColumn,
+    contiguous,
+    list_lengths,
+    pieces,
+    positions_in,
+    run_starts,
+    sum_by_key,
+    to_lists,
+)
 from tonebridge.plans.blocks import in_broadcast_blocks
+from tonebridge.plans.sizing import fits_broadcast
 from tonebridge.plans.workspace import materialize
 
 COUNTED = "struct<length: long, terms: array<int>, counts: array<int>>"
 ENTRIES_PER_TREE = 500_000
 # Queries search together while their distinct terms, with one more for each query, add up to about this.
 ENTRIES_PER_SEARCH = 16_384
+# Beside its spelling, a broadcast term has an offset and a weight.
+BYTES_PER_TERM = 16
+
+# The length of each text; the pairs of text and term that occur, each as one number; and how often they do.
+Tally = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -73,6 +91,21 @@ class _Statistics:
         return replace(counts, values=self.weights.value[counts.columns] * saturated)
 
 
+class _Counted(NamedTuple):
+    """The stored ``doc_id`` and ``COUNTED`` fields of all documents, whose terms are places in the ``vocabulary``."""
+
+    rows: DataFrame
+    vocabulary: Broadcast
+    statistics: _Statistics
+
+    @classmethod
+    def of(cls, documents: DataFrame, terms: pa.Array) -> _Counted:
+        vocabulary = documents.sparkSession.sparkContext.broadcast(terms)
+        counts = by_slices("text", lambda texts: _count_terms(texts, vocabulary.value), COUNTED).alias("counted")
+        rows = materialize(documents.select(F.col("doc_id").cast("long"), counts).select("doc_id", "counted.*"))
+        return cls(rows, vocabulary, _Statistics.of(rows, len(terms)))
+
+
 def rank_documents(items: DataFrame, documents: DataFrame, k: int, bm25: Bm25 = Bm25()) -> DataFrame:
     """``item_id, rank, doc_id, score``: for each of ``items`` (``item_id, text``), the ``k`` best ``documents``.
 
@@ -80,21 +113,25 @@ def rank_documents(items: DataFrame, documents: DataFrame, k: int, bm25: Bm25 =
     compared as they are spelled, and one that an item repeats counts again. Only scores above 0 are listed, so an
     item may have fewer rows, or none. Equal scores go by ascending ``doc_id``.
 
-    A text is held whole however long it is. One that is null or has no terms neither finds nor counts for anything.
+    A very long text is read stretch by stretch. One that is null or has no terms neither finds nor counts for anything.
     A document without an id counts in the statistics but is not listed, and repeated documents each take a rank. An
     item without an id is ignored, and of items that share an id the least text is used. If either table is empty,
     so is the result. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    context = documents.sparkSession.sparkContext
+    asked = items.select(F.col("item_id").cast("long"), "text").dropna()
+    asked = asked.groupBy("item_id").agg(F.min("text").alias("text"))
+    n_items = asked.count()
+
+    @cache
+    def counted_for_all_items() -> _Counted | None:
+        vocabulary = _whole_vocabulary(asked)
+        return None if vocabulary is None else _Counted.of(documents, vocabulary)
 
     def search(block: Broadcast) -> DataFrame:
-        spelled = [pc.unique(_terms(texts).spelled()) for texts in in_slices(block.value["text"])]
-        vocabulary = context.broadcast(pc.unique(pa.chunked_array(spelled, pa.large_binary())))
-        counts = by_slices("text", lambda texts: _count_terms(texts, vocabulary.value), COUNTED).alias("counted")
-        counted = materialize(documents.select(F.col("doc_id").cast("long"), counts).select("doc_id", "counted.*"))
-        statistics = _Statistics.of(counted, len(vocabulary.value))
+        shared = counted_for_all_items() if len(block.value) < n_items else None
+        counted, vocabulary, statistics = shared or _Counted.of(documents, _vocabulary(block.value["text"]))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from _search(batches, block.value, vocabulary.value, statistics, bm25, k)
@@ -105,23 +142,47 @@ def rank_documents(items: DataFrame, documents: DataFrame, k: int, bm25: Bm25 =
         rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
         return found.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
 
-    asked = items.select(F.col("item_id").cast("long"), "text").dropna()
-    return in_broadcast_blocks(asked.groupBy("item_id").agg(F.min("text").alias("text")), search)
+    return in_broadcast_blocks(asked, search)
+
+
+def _terms(texts: ArrowColumn) -> Iterator[Words]:
+    return (words for words, _ in Words.in_stretches(texts, NOT_ALPHANUMERIC, fold_case=True))
+
 
+def _vocabulary(texts: ArrowColumn) -> pa.Array:
+    spelled = [pc.unique(words.spelled()) for some in in_slices(texts) for words in _terms(some)]
+    return pc.unique(pa.chunked_array(spelled, pa.large_binary()))
 
-def _terms(texts: pa.Array) -> Words:
-    return Words.of(texts, NOT_ALPHANUMERIC, fold_case=True)
+
+def _whole_vocabulary(items: DataFrame) -> pa.Array | None:
+    """The distinct terms of all items; None if they are measured to be too many for a broadcast."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"term": _vocabulary(batch["text"]).cast(pa.binary())}) for batch in batches)
+
+    terms = materialize(items.select("text").mapInArrow(spell, "term binary").distinct())
+    size = terms.agg(F.sum(F.octet_length("term") + BYTES_PER_TERM)).first()[0] or 0
+    return contiguous(terms.toArrow()["term"].cast(pa.large_binary())) if fits_broadcast(terms, size) else None
 
 
 def _count_terms(texts: pa.Array, vocabulary: pa.Array) -> pa.StructArray:
     """Per text, the number of all its terms, and which of the vocabulary's it holds how often."""
-    words = _terms(texts)
-    numbers = positions_in(words.spelled(), vocabulary)
-    cells = np.sort((words.owners() << 32 | numbers)[numbers < len(vocabulary)])
-    firsts = np.flatnonzero(run_starts(cells))
-    sizes = np.bincount(cells[firsts] >> 32, minlength=len(texts))
-    lists = (to_lists(values.astype(np.int32), sizes) for values in (cells[firsts], np.diff(firsts, append=len(cells))))
-    return pa.StructArray.from_arrays([words.counts, *lists], ["length", "terms", "counts"])
+
+    def tally(words: Words) -> Tally:
+        numbers = positions_in(words.spelled(), vocabulary)
+        cells = np.sort((words.owners() << 32 | numbers)[numbers < len(vocabulary)])
+        firsts = np.flatnonzero(run_starts(cells))
+        return words.counts, cells[firsts], np.diff(firsts, append=len(cells))
+
+    def add(earlier: Tally, later: Tally) -> Tally:
+        lengths, cells, counts = zip(earlier, later)
+        cells, counts = sum_by_key(np.concatenate(cells), np.concatenate(counts)[:, None])
+        return sum(lengths), cells, counts[:, 0]
+
+    lengths, cells, counts = reduce(add, map(tally, _terms(texts)))
+    sizes = np.bincount(cells >> 32, minlength=len(texts))
+    lists = (to_lists(values.astype(np.int32), sizes) for values in (cells, counts))
+    return pa.StructArray.from_arrays([lengths, *lists], ["length", "terms", "counts"])
 
 
 def _as_rows(counted: pa.RecordBatch | pa.Table, width: int) -> SparseRows:

@@ -42,17 +42,19 @@ class Features:
     max_words: int = 2
     buckets: int = 10_000
 
-    def of(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Inside a task: for each length of run, the buckets of all runs, and how many of them each text has."""
-        words = Words.of(texts, NOT_ALPHANUMERIC, fold_case=True)
-        checksums, room = _Checksums(words), remaining(words.counts)
-        # What stands before each word in the run that ends with it.
-        before = np.zeros(len(room), np.uint32)
-        for length in range(1, self.max_words + 1):
-            runs = checksums.after_words(before)
-            whole = np.flatnonzero(room >= length) + length - 1
-            yield runs[whole] % np.uint32(self.buckets), (words.counts - length + 1).clip(0)
-            before = np.roll(checksums.after_space(runs), 1)
+    def of(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Inside a task, in bounded portions: a length of run, the buckets of such runs, and how many each text has."""
+        for words, repeated in Words.in_stretches(texts, NOT_ALPHANUMERIC, fold_case=True, overlap=self.max_words - 1):
+            checksums, room = _Checksums(words), remaining(words.counts)
+            # What stands before each word in the run that ends with it.
+            before = np.zeros(len(room), np.uint32)
+            for length in range(1, self.max_words + 1):
+                runs = checksums.after_words(before)
+                whole = np.flatnonzero(room >= length) + length - 1
+                new = whole[whole.searchsorted(repeated) :]
+                per_text = np.diff(new.searchsorted(np.cumsum(words.counts)), prepend=0)
+                yield length, runs[new] % np.uint32(self.buckets), per_text
+                before = np.roll(checksums.after_space(runs), 1)
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ def bucket_counts(documents: DataFrame, features: Features) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(features.buckets, np.int64)
         for texts in (texts for batch in batches for texts in in_slices(batch["text"])):
-            for buckets, _ in features.of(texts):
+            for _, buckets, _ in features.of(texts):
                 totals += np.bincount(buckets, minlength=features.buckets)
         release_memory()
         yield pa.record_batch({"bucket": np.flatnonzero(totals), "n": totals[totals > 0]})
@@ -97,10 +99,10 @@ def importance_weights(documents: DataFrame, target: DataFrame, features: Featur
     gains = documents.sparkSession.sparkContext.broadcast(bucket_gains(documents, target, features))
 
     def weigh(texts: pa.Array) -> pa.Array:
-        total, counts = np.zeros(len(texts), np.int64), []
-        for buckets, per_text in features.of(texts):
+        total, counts = np.zeros(len(texts), np.int64), np.zeros((features.max_words, len(texts)), np.int64)
+        for length, buckets, per_text in features.of(texts):
             total += np.diff(np.cumsum(np.append(0, gains.value[buckets]))[np.cumsum(per_text)], prepend=0)
-            counts.append(per_text)
+            counts[length - 1] += per_text
         columns = counts[0], sum(counts), total // sum(counts).clip(1)
         return pa.StructArray.from_arrays(columns, ["n_words", "n_features", "weight"])
 
@@ -115,7 +117,7 @@ def importance_ranks(
 
     ``score`` is the weight plus noise that depends only on the seed and the id. The drawn rows are ranked from 1 by
     falling score, ties going to the smaller id, and the others have a null rank. A null text, in either table, is an
-    empty one, and a text is held whole however long it is. A row without an id takes part, and loses every tie.
+    empty one, and a very long one is read stretch by stretch. A row without an id takes part, and loses every tie.
     Repeated rows each count and each get a rank of their own, so the cutoff may fall between them. With an empty
     target, all buckets are equally likely there; without documents there are no rows. Other columns are ignored.
     """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import re
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ WHITESPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Working arrays are some tens of times the size of the text, so batches are worked off in slices.
 SLICE_BYTES = 1 << 20
+STRETCH_BYTES = 2 * SLICE_BYTES
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 # Longer words are hashed one by one, shorter ones together in steps of eight bytes.
 SHORT_WORD_BYTES = 32
@@ -39,7 +41,8 @@ def use_small_batches(spark: SparkSession) -> None:
 def text_slices(texts: ArrowColumn, size: int = SLICE_BYTES) -> list[slice]:
     """Consecutive runs of whole texts, of about ``size`` bytes each.
 
-    A longer text is a slice of its own. It is never cut, so a task needs some tens of times its size in memory.
+    A longer text ends its slice, and is not cut. Splitting it into words at once takes some tens of times its size in
+    memory, which ``Words.in_stretches`` avoids.
     """
     return pieces(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1, size)
 
@@ -131,6 +134,27 @@ class Words:
         starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
         return cls(np.frombuffer(raw, np.uint8), offsets, starts, ends, np.diff(np.searchsorted(starts, offsets)))
 
+    @classmethod
+    def in_stretches(
+        cls, texts: ArrowColumn, separators: bytes, fold_case: bool, overlap: int = 0
+    ) -> Iterator[tuple[Words, int]]:
+        """Like ``of``, for about ``STRETCH_BYTES`` at a time. Each stretch lists all texts, with the part that it has.
+
+        No word is cut. A stretch starts with the last ``overlap`` words before it, or as many as there are, and comes
+        with their number. So every run of ``overlap + 1`` words is whole in the stretch in which its last word is new.
+        """
+        data, offsets = text_bytes(texts)
+        boundary, start, end, repeated = re.compile(b"[%b]|\\Z" % re.escape(separators)), 0, 0, 0
+        while True:
+            # Reading on for at least as long as the overlap is keeps the work linear, however far apart words stand.
+            end = boundary.search(memoryview(data), end + max(STRETCH_BYTES, end - start)).start()
+            words = cls.of(cut_bytes(data, offsets.clip(start, end)), separators, fold_case)
+            yield words, repeated
+            if end == len(data):
+                return
+            repeated = min(overlap, len(words.starts))
+            start = start + int(words.starts[-repeated]) if repeated else end
+
     def firsts(self) -> np.ndarray:
         """The number of each text's first word."""
         return np.cumsum(self.counts) - self.counts
