@@ -142,6 +142,13 @@ def test_each_codec_reads_appended_parts_and_tells_a_cut_from_a_storage_fault(tm
         read_in_splits(path, 1_000)
 
 
+@pytest.mark.parametrize("pack", [gzip.compress, bz2.compress, lzma.compress, zstd_compress])
+def test_a_damaged_later_part_is_not_taken_for_the_end_of_the_file(tmp_path, pack):
+    (tmp_path / "file").write_bytes(pack(b"one\n") + b"?" + pack(b"two\n")[1:] + pack(b"three\n"))
+    with pytest.raises(BrokenFile, match=DAMAGED):
+        read_in_splits(tmp_path / "file", 1_000)
+
+
 @pytest.mark.parametrize("step", [9_001, 60_000, 200_000])
 def test_bz2_is_read_from_the_middle(tmp_path, monkeypatch, many_blocks, step):
     monkeypatch.setattr(splits, "READ_BYTES", 30_011)
