@@ -18,8 +18,8 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.test_file_scans import write_tree
 from tonebridge.jobs.ingest import ingest_reviews
 from tonebridge.plans.literals import literal_table
-from tonebridge.sources import reviews, splits
-from tonebridge.sources.csv_files import OPEN_QUOTE, header_and_records
+from tonebridge.sources import csv_files, reviews, splits
+from tonebridge.sources.csv_files import OPEN_QUOTE, CsvLayout, header_and_records
 from tonebridge.sources.intake import take_in
 from tonebridge.sources.listing import list_files
 from tonebridge.sources.quotes import EFFECT, Effect, decode_effect, with_quoted
@@ -40,6 +40,11 @@ def records_in_splits(path: Path, step: int) -> list[list[str]]:
     return [header, *records] if header else records
 
 
+def decoded(path: Path, layout: CsvLayout) -> list[tuple]:
+    with open_split(f"file:{path}", path.stat().st_size, 0, path.stat().st_size) as split:
+        return [row for batch in layout.decode(split) for row in zip(*(batch[n].to_pylist() for n in layout.columns))]
+
+
 def written(rows, encoding="utf-8") -> bytes:
     csv.writer(text := io.StringIO()).writerows(rows)
     return text.getvalue().encode(encoding)
@@ -64,6 +69,38 @@ def test_any_text_cut_anywhere_gives_the_records_of_a_plain_reader(tmp_path, mon
                 assert records_in_splits(path, step) == expected, (text, step)
 
 
+@pytest.mark.parametrize("read_bytes, encoding", [(5, "UTF-8"), (60, "GB18030"), (100_000, "UTF-8")])
+def test_columns_hold_the_fields_of_a_plain_reader_whatever_the_quoting(tmp_path, monkeypatch, read_bytes, encoding):
+    monkeypatch.setattr(splits, "READ_BYTES", read_bytes)
+    draw, path = random.Random(read_bytes), tmp_path / "file"
+    layout = CsvLayout(("last", "first"), (("c", "a"),), encoding, null_values=["NA"])
+    even = ["", " ", "好𠀀", "\ufeff", "NA", '"NA"', "null", '""', '""""', '"x,\r\n\r"', '"x"y"z', 'x"y', ' "x"', "\\"]
+    for fields in [even, [*even, ",", "\n", "long text \0 with a NUL"]] * 150:
+        ends = draw.choices(["\n", "\r\n", "\r", "\n\r\n"], k=draw.randrange(12))
+        text = "".join(",".join(draw.choices(fields, k=3)) + end for end in ends)
+        path.write_bytes(f"a,b,c\n{text}".encode(encoding))
+        records = [[*record, "", ""] for record in csv.reader(io.StringIO(text, newline="")) if record]
+        expected = [tuple(None if record[at] in ("", "NA") else record[at] for at in (2, 0)) for record in records]
+        assert decoded(path, layout) == expected, text
+
+
+def test_only_the_block_with_a_ragged_record_is_read_record_by_record(tmp_path, monkeypatch):
+    slow, records = [], csv_files._records
+    monkeypatch.setattr(splits, "READ_BYTES", 10_000)
+    monkeypatch.setattr(csv_files, "_records", lambda block: slow.append(block) or records(block))
+    rows = [("1", text) for text in MISLEADING * 30]
+    (tmp_path / "file").write_bytes(written([("overall", "reviewText"), *rows, ("0",), *rows]))
+    assert decoded(tmp_path / "file", reviews.ENGLISH_CSV) == [*rows, ("0", None), *rows] and len(slow) == 1
+
+
+def test_a_quote_that_is_never_closed_cannot_fill_the_memory(tmp_path, monkeypatch):
+    monkeypatch.setattr(splits, "READ_BYTES", 100_000)
+    monkeypatch.setattr(csv_files, "LONGEST_RECORD", 1_000_000)
+    (tmp_path / "file").write_bytes(b'overall,reviewText\n1,"' + b"0,a\n" * 500_000)
+    with pytest.raises(BrokenFile, match=splits.TOO_LONG):
+        decoded(tmp_path / "file", reviews.ENGLISH_CSV)
+
+
 def test_the_window_agrees_with_following_the_effects_one_by_one(spark):
     rows, expected = [], []
     for file, effects in enumerate(product([Effect(*bits) for bits in product([False, True], repeat=2)], repeat=4)):

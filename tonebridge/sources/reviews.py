@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,12 +74,12 @@ REVIEW_DUMPS = FileFormat.of_lines(parse_review_dump, "review_text")
 LABELLED_FILES = ENGLISH_CSV.format(_parse_labelled, "review_text")
 
 
-def chinese_files(by_name: bool = False) -> FileFormat:
+def chinese_files(by_name: bool = False, null_values: Sequence[str] = ()) -> FileFormat:
     """GBK review files. Their fields are an index, the content and the score, unless they are read ``by_name``.
 
     ``source_file`` is ``pos`` or ``neg`` where the file's name says so, and else null.
     """
-    return replace(CHINESE_CSV, by_name=by_name).format(_parse_chinese, "content")
+    return replace(CHINESE_CSV, by_name=by_name, null_values=null_values).format(_parse_chinese, "content")
 
 
 def read_review_dumps(spark: SparkSession, path: str) -> Intake:
@@ -86,14 +87,17 @@ def read_review_dumps(spark: SparkSession, path: str) -> Intake:
     return take_in(list_files(spark, path), REVIEW_DUMPS)
 
 
-def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_labelled_csv(spark: SparkSession, path: str, null_values: Sequence[str] = ()) -> DataFrame:
     """English reviews whose ``overall`` is already 0 or 1. Each file's header must tell where its columns are."""
-    return read_strictly(spark, path, LABELLED_FILES)
+    layout = replace(ENGLISH_CSV, null_values=null_values)
+    return read_strictly(spark, path, replace(LABELLED_FILES, decode=layout.decode))
 
 
-def read_chinese_csv(spark: SparkSession, path: str, by_name: bool = False) -> DataFrame:
+def read_chinese_csv(
+    spark: SparkSession, path: str, by_name: bool = False, null_values: Sequence[str] = ()
+) -> DataFrame:
     """All ``chinese_files`` under ``path`` as one table."""
-    return read_strictly(spark, path, chinese_files(by_name))
+    return read_strictly(spark, path, chinese_files(by_name, null_values))
 
 
 def write_corpus(corpus: DataFrame, path: str) -> DataFrame:
