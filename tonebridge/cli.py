@@ -51,6 +51,9 @@ COMMANDS: dict[str, Callable] = {
     "prepare-balanced-reviews": reviews.prepare_balanced_reviews,
     "build-lexicon": lexicon.build_lexicon,
     "merge-lexicon": lexicon.merge_lexicon,
+    "retract-pairs": lexicon.retract_pairs,
+    "restore-lexicon": lexicon.restore_lexicon,
+    "lexicon-changes": lexicon.lexicon_changes,
     "embed-lexicon": lexicon.embed_lexicon,
     "load-vectors": vectors.load_vectors,
     "learn-word-vectors": vectors.learn_word_vectors,
@@ -123,7 +126,7 @@ def _add_option(options: argparse.ArgumentParser, name: str, hint: typing.Any, d
     parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _filled if kind is str else kind}
     if typing.get_origin(hint) is typing.Literal:
         parsing = {"choices": typing.get_args(hint)}
-    elif typing.get_origin(hint) is list:
+    elif typing.get_origin(hint) in (list, Sequence):
         parsing["nargs"] = "+"
     if default is inspect.Parameter.empty:
         options.add_argument(_flag(name), required=True, **parsing)

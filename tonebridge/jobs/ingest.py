@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +32,15 @@ UNRECOGNISED = "neither JSON lines nor a CSV of reviews"
 EMPTY = "empty"
 
 
-def ingest_reviews(spark: SparkSession, paths: list[str], output: str) -> JobResult:
+def ingest_reviews(spark: SparkSession, paths: list[str], output: str, null_values: Sequence[str] = ()) -> JobResult:
     """Load English JSON lines, English CSV and Chinese GBK CSV from files and folders into ``output/corpus``.
 
     The corpus has file_name, layout, text and label for each record with both a text and a label. Bad lines go to
     ``output/quarantine``. ``output/ledger`` accounts for every file, with the records read and kept, or with the
     reason why it gave none. Each file is recognised by the tasks that read it, and many share a large one.
+    A CSV field that equals one of the ``null_values``, such as ``NA``, counts as missing.
     """
-    any_layout = FileFormat(RAW_FIELDS, _decode, _label, "text", splittable=True, quoting=True)
+    any_layout = FileFormat(RAW_FIELDS, partial(_decode, null_values), _label, "text", splittable=True, quoting=True)
     intake = take_in(list_files(spark, paths), any_layout)
     kept = F.isnotnull("text") & F.isnotnull("label")
     corpus = write_table(intake.records.where(kept).select(file_name(), "layout", "text", "label"), f"{output}/corpus")
@@ -46,7 +48,7 @@ def ingest_reviews(spark: SparkSession, paths: list[str], output: str) -> JobRes
     return finish(output, corpus, totals | {"n_kept": corpus.count()})
 
 
-def _decode(split: Split) -> Iterator[Columns]:
+def _decode(null_values: Sequence[str], split: Split) -> Iterator[Columns]:
     opening = _first_line_opening(split)
     if opening == b"{":
         layout, batches = "en_jsonl", decode_lines(split)
@@ -56,7 +58,7 @@ def _decode(split: Split) -> Iterator[Columns]:
         layout = next((name for name, candidate in CSV_LAYOUTS.items() if candidate.positions(header)), None)
         if layout is None:
             raise BrokenFile(UNRECOGNISED if opening else EMPTY)
-        batches = CSV_LAYOUTS[layout].decode(split)
+        batches = replace(CSV_LAYOUTS[layout], null_values=null_values).decode(split)
     for columns in batches:
         yield columns | {"layout": pa.repeat(layout, len(next(iter(columns.values()))))}
 

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonebridge.jobs.lexicon import stored_lexicon
+from tonebridge.jobs.lexicon import existing_lexicon
 from tonebridge.operators.corpus import label_by_rating
 from tonebridge.operators.vocabulary import top_vocabulary
 from tonebridge.plans.sizing import spread
@@ -76,9 +76,7 @@ def _glossary_tsv(at: Location) -> DataFrame:
 
 
 def _stored_pairs(at: Location) -> DataFrame:
-    if (table := stored_lexicon(at.spark, at.path)).latest_version() < 0:
-        raise FileNotFoundError(f"there is no stored lexicon at {at.path}")
-    return table.read().select("src_word", "tgt_word")
+    return existing_lexicon(at.spark, at.path).read().select("src_word", "tgt_word")
 
 
 def _one_vocabulary(loaded: vector_files.VectorFiles) -> DataFrame:

@@ -113,3 +113,32 @@ MERGE_LEXICON_SQL = f"""
 SELECT src_word, tgt_word, bool_or(source = 'wordsim') AS in_wordsim, min(line_id) AS first_line_id
 FROM ({OFFERED_PAIRS_SQL}) WHERE src_word <> '' AND tgt_word <> '' GROUP BY src_word, tgt_word
 """
+
+
+def lexicon_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What upserting the glossary changes in a stored lexicon of the similarity list: pairs inserted and updated."""
+    data = Dataset(spark, data_dir)
+    stored = data.output("stored-lexicon")
+    before = lexicon_jobs.merge_lexicon(stored, wordsim=data["wordsim"]).report["version"]
+    lexicon_jobs.merge_lexicon(stored, glossary=data["glossary"])
+    return lexicon_jobs.lexicon_changes(spark, stored, data.output("changes"), since=before).rows
+
+
+LEXICON_CHANGES_SQL = f"""
+SELECT *, if(in_wordsim, 'updated', 'inserted') AS change FROM ({MERGE_LEXICON_SQL}) WHERE first_line_id IS NOT NULL
+"""
+
+
+def retract_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lexicon of both lists, after the pairs with a word that has no vector have been taken out of it."""
+    data = Dataset(spark, data_dir)
+    stored = data.output("stored-lexicon")
+    merged = lexicon_jobs.merge_lexicon(stored, data["wordsim"], data["glossary"]).rows
+    unusable = lexicon.lexicon_misses(merged, data["zh_vectors"], data["en_vectors"])
+    return lexicon_jobs.retract_pairs(unusable, stored).rows
+
+
+RETRACT_PAIRS_SQL = f"""
+SELECT * FROM ({MERGE_LEXICON_SQL})
+WHERE src_word IN (SELECT word FROM zh_vectors) AND tgt_word IN (SELECT word FROM en_vectors)
+"""

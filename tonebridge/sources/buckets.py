@@ -1,12 +1,13 @@
 """A large Parquet table that takes upserts without being rewritten, and without a table format.
 
-Rows are hashed into buckets by their key. An upsert writes new copies of the buckets that it touches, and then
+Rows are hashed into buckets by their key. An upsert writes new copies of the buckets in which a row changes, and then
 commits a manifest that names the present copy of every bucket::
 
     manifests/                 one commit per version
     data/<name>/bucket=N/      the buckets that one upsert wrote
 
 No file is ever changed, so readers see whole versions, and a writer that is stopped leaves the table as it was.
+Two versions differ only where their manifests name different copies, so nothing else is read to compare them.
 """
 
 from __future__ import annotations
@@ -18,12 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonebridge.plans.literals import literal_table
+from tonebridge.plans.sizing import broadcast_if_small
 from tonebridge.plans.workspace import materialize
 from tonebridge.sources.commits import CommitLog
 
 MIN_BUCKETS = 16
 ROWS_PER_BUCKET = 1_000_000
 
+INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
+
 
 class BucketedTable:
     """The table at ``path``, in which the columns ``key`` are unique."""
@@ -40,33 +44,92 @@ class BucketedTable:
         """The newest version, or the given one; no rows if nothing was written yet."""
         return self._read(self._manifest(self.latest_version() if version is None else version)["buckets"].values())
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The present rows that have one of the ``keys``. Only their buckets are read."""
+        return self._lookup(self._manifest(self.latest_version()), keys)
+
+    def changes(self, since: int, until: int | None = None) -> DataFrame:
+        """The rows that differ between two versions, with their ``change``: inserted, updated or deleted.
+
+        A deleted row has the values that it had, any other those of ``until``, which by default is the newest version.
+        What was changed and changed back in between is no change. Version -1 is the empty table.
+        """
+        versions = since, self.latest_version() if until is None else until
+        old, new = (self._manifest(version)["buckets"] for version in versions)
+        before = self._read(entry for bucket, entry in old.items() if entry != new.get(bucket))
+        after = self._read(entry for bucket, entry in new.items() if entry != old.get(bucket))
+        return self._differences(before, after)
+
     def upsert(self, delivery: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-        """Replace the buckets of the delivered keys by ``merge(their rows, delivery)``. Returns how many those are.
+        """Replace the rows of the delivered keys by ``merge(those rows, delivery)``. Returns the buckets written.
 
-        Whenever the buckets might outgrow ``ROWS_PER_BUCKET``, their number is doubled and all are rewritten, which
-        over the life of a table costs no more than writing it twice. Of two writers at once, the second fails.
+        A bucket in which no row changes keeps its files, so a list that is delivered again with a few corrections
+        writes only those. Whenever the buckets outgrow ``ROWS_PER_BUCKET``, their number is doubled and all are
+        rewritten, which over the life of a table costs no more than writing it twice. Of two writers at once, the
+        second fails.
         """
         version, delivery = self.latest_version(), materialize(delivery)
         manifest = self._manifest(version)
         stored, count = manifest["buckets"], manifest["n_buckets"]
-        delivered = self._sizes(delivery.select(*self._key).distinct().select(self._bucket(count)))
-        while sum(delivered.values()) + sum(entry["rows"] for entry in stored.values()) > count * ROWS_PER_BUCKET:
+        known = materialize(self._lookup(manifest, delivery))
+        changes, change = materialize(self._differences(known, merge(known, delivery))), F.col("change")
+        gain = F.count_if(change == INSERTED) - F.count_if(change == DELETED)
+        growth = {str(bucket): rows for bucket, rows in changes.groupBy(self._bucket(count)).agg(gain).collect()}
+        while sum(growth.values()) + sum(entry["rows"] for entry in stored.values()) > count * ROWS_PER_BUCKET:
             count *= 2
-        untouched = stored.keys() - delivered.keys() if count == manifest["n_buckets"] else set()
+        untouched = stored.keys() - growth.keys() if count == manifest["n_buckets"] else set()
+
+        written = {}
+        if growth or untouched != stored.keys():
+            outdated = self._read(stored[bucket] for bucket in stored.keys() - untouched)
+            staying = self._join_keys(outdated, changes.select(*self._key), "left_anti")
+            rows = staying.unionByName(changes.where(change != DELETED).drop("change"))
+            written = self._write(rows, count, f"data/{version + 1}-{uuid.uuid4().hex}")
+        buckets = {bucket: stored[bucket] for bucket in untouched} | written
+        self._manifests.commit(version + 1, {"n_buckets": count, "buckets": buckets})
+        return len(written)
 
-        folder = f"data/{version + 1}-{uuid.uuid4().hex}"
-        merged = merge(self._read(stored[bucket] for bucket in stored.keys() - untouched), delivery)
-        merged = merged.select("*", self._bucket(count))
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{self._path}/{folder}")
-        sizes = self._sizes(self._spark.read.schema(merged.schema).parquet(f"{self._path}/{folder}"))
+    def delete(self, keys: DataFrame) -> int:
+        """Add a version without the rows that have one of the ``keys``. Returns the buckets written."""
+        return self.upsert(keys, lambda known, _: known.limit(0))
 
-        buckets = {bucket: stored[bucket] for bucket in untouched}
-        buckets |= {bucket: {"folder": f"{folder}/bucket={bucket}", "rows": rows} for bucket, rows in sizes.items()}
-        self._manifests.commit(version + 1, {"n_buckets": count, "buckets": buckets})
-        return len(sizes)
+    def restore(self, version: int) -> None:
+        """Add a version that equals an earlier one. Only a manifest is written."""
+        self._manifests.commit(self.latest_version() + 1, self._manifest(version))
 
     def _manifest(self, version: int) -> dict:
-        return self._manifests.read(version) if version >= 0 else {"n_buckets": MIN_BUCKETS, "buckets": {}}
+        if version == -1:
+            return {"n_buckets": MIN_BUCKETS, "buckets": {}}
+        if (manifest := self._manifests.read(version)) is None:
+            raise ValueError(f"{self._path} has no version {version}")
+        return manifest
+
+    def _lookup(self, manifest: dict, keys: DataFrame) -> DataFrame:
+        # A hash depends on the type, so a key finds its bucket only as the type that it is stored in.
+        keys = materialize(keys.to(self._read([]).select(*self._key).schema).distinct())
+        wanted = self._sizes(keys.select(self._bucket(manifest["n_buckets"])))
+        rows = self._read(entry for bucket, entry in manifest["buckets"].items() if bucket in wanted)
+        return self._join_keys(rows, keys, "left_semi")
+
+    def _join_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        # Within a struct, null equals null.
+        key = F.struct(*self._key)
+        return rows.join(broadcast_if_small(keys).select(key.alias("_key")), key == F.col("_key"), how)
+
+    def _differences(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        key, row = F.struct(*self._key).alias("key"), F.struct(*before.columns)
+        paired = before.select(key, row.alias("old")).join(
+            after.to(before.schema).select(key, row.alias("new")), "key", "full"
+        )
+        change = F.when(F.isnull("old"), INSERTED).when(F.isnull("new"), DELETED).otherwise(UPDATED).alias("change")
+        differing = paired.where(~F.col("old").eqNullSafe(F.col("new")))
+        return differing.select(F.coalesce("new", "old").alias("row"), change).select("row.*", "change")
+
+    def _write(self, rows: DataFrame, count: int, folder: str) -> dict[str, dict]:
+        rows = rows.select("*", self._bucket(count))
+        rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{self._path}/{folder}")
+        sizes = self._sizes(self._spark.read.schema(rows.schema).parquet(f"{self._path}/{folder}"))
+        return {bucket: {"folder": f"{folder}/bucket={bucket}", "rows": size} for bucket, size in sizes.items()}
 
     def _read(self, entries: Iterable[dict]) -> DataFrame:
         if not (folders := sorted(f"{self._path}/{entry['folder']}" for entry in entries)):
