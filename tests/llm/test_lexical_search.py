@@ -89,3 +89,15 @@ def test_documents_on_other_topics_are_pruned_without_being_scored():
     search.visit(Ball(sparse(vectors), np.arange(4_096)))
     assert (search.ids == np.argsort(-asked @ vectors.T, axis=1, kind="stable")[:, :5]).all()
     assert search.pairs_scored < 0.25 * len(asked) * len(vectors)
+
+
+def test_long_unrelated_documents_are_pruned_by_the_terms_that_they_lack():
+    draw = np.random.default_rng(1)
+    vectors = draw.integers(1, 100, (4_000, 216)) * (draw.random((4_000, 216)) < 0.2)
+    vectors[:, :16], asked = 0, np.eye(16, 216, dtype=np.int64)
+    for term in range(16):
+        vectors[draw.choice(4_000, 5, replace=False), term] = 50
+    search = BestFirstSearch(sparse(asked), 3)
+    search.visit(Ball(sparse(vectors), np.arange(4_000)))
+    assert (search.ids == np.argsort(-asked @ vectors.T, axis=1, kind="stable")[:, :3]).all()
+    assert search.pairs_scored < 0.15 * len(asked) * len(vectors)

@@ -2,7 +2,9 @@
 
 No vector in a ball can score more than ``query . centre + |query| * radius``, so a ball whose bound misses a query's
 k-th best score is passed over with all that it holds (Ram and Gray, "Maximum Inner-Product Search Using Cone Trees",
-2012). Bounds are computed in floating point and rounded outwards; scores are computed in integers.
+2012). That bound lets the whole radius point along the query, but texts stray from their centre mostly along terms
+that the query lacks. So a ball also has a radius along each axis, which gives the bound ``query . (centre + radii)``,
+and the lower of the two holds. Bounds are computed in floating point and rounded outwards; scores in integers.
 """
 
 from __future__ import annotations
@@ -68,11 +70,16 @@ class SparseRows:
     def column_sums(self) -> np.ndarray:
         return np.bincount(self.columns, self.values, self.width).astype(np.float64, copy=False)
 
+    def column_maxima(self) -> np.ndarray:
+        maxima = np.zeros(self.width, self.values.dtype)
+        np.maximum.at(maxima, self.columns, self.values)
+        return maxima
+
     def squared_norms(self) -> np.ndarray:
         return self.row_sums(np.square(self.values, dtype=np.float64))
 
     def dot(self, dense: np.ndarray) -> np.ndarray:
-        return self.row_sums(self.values * dense[self.columns])
+        return self.row_sums(self.values * dense.take(self.columns))
 
     def times(self, other: SparseRows) -> np.ndarray:
         """The matrix product, dense and in exact integers."""
@@ -94,10 +101,13 @@ class Ball:
         self._from_centre = self._squared_distances(self.centre)
         # A squared distance is a difference of terms that together reach at most four times the largest squared norm.
         self.radius = np.sqrt(self._from_centre.max() + 4 * self._rounding * self._squared_norms.max())
+        # The centre plus the radius along each axis, found without the rounding of a difference and a sum.
+        self.corner = vectors.column_maxima().astype(np.float64)
 
     def bounds(self, queries: SparseRows, norms: np.ndarray) -> np.ndarray:
         """For each query, a number that no score within this ball exceeds."""
-        return (queries.dot(self.centre) + norms * self.radius) * (1 + 2 * self._rounding)
+        lower = np.minimum(queries.dot(self.centre) + norms * self.radius, queries.dot(self.corner))
+        return lower * (1 + 2 * self._rounding)
 
     def parts(self) -> list[Ball]:
         """Cut the line from the outermost vector to the one farthest from that, where the two sides differ most."""
