@@ -6,6 +6,7 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from tests.llm.corpora import documents, odd_documents, prose
 from tests.support.compare import assert_same_rows, rows_of
 from tonebridge.llm import queries, selection
 from tonebridge.llm.resampling import Draw, Features, importance_ranks, resample
+from tonebridge.llm.run_checksums import RunChecksums
+from tonebridge.llm.words import Words
 from tonebridge.plans.literals import literal_table
 
 
@@ -85,3 +88,12 @@ def test_the_pivot_discards_a_quarter_however_the_keys_are_partitioned(seed):
     parts = [sorted(keys[start:end]) for start, end in zip(cuts, cuts[1:])]
     (pivot,) = selection.weighted_median([((part[len(part) // 2],), len(part)) for part in parts])
     assert min(pivot + 1, 1_000 - pivot) >= 250
+
+
+def test_checksums_of_runs_equal_those_of_zlib_for_words_of_every_length():
+    draw = random.Random(0)
+    spelled = [draw.randbytes(length).replace(b" ", b"\0") for length in draw.sample([*range(1, 70)] * 5, 345)]
+    found = RunChecksums().of(Words.of(pa.array([b"  ".join(spelled)]), b" "))
+    for length, runs in zip(range(1, 5), found):
+        expected = [zlib.crc32(b" ".join(spelled[end - length : end])) for end in range(length, len(spelled) + 1)]
+        assert runs[length - 1 :].tolist() == expected

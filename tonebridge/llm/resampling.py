@@ -11,7 +11,6 @@ The texts are read twice, to count and to weigh, and are never shuffled.
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonebridge.llm.run_checksums import RunChecksums
 from tonebridge.llm.selection import key_literal, kth_smallest
 from tonebridge.llm.words import NOT_ALPHANUMERIC, Words, by_slices, in_slices, release_memory, remaining
 from tonebridge.plans.ordering import with_position
@@ -28,8 +28,6 @@ from tonebridge.plans.workspace import materialize
 
 # Logarithms are kept as whole thousandths, so that sums do not depend on their order.
 SCALE = 1_000
-# The checksums of words up to this length advance together, byte by byte. Longer words take theirs one by one.
-SHORT_WORD_BYTES = 48
 
 
 @dataclass(frozen=True)
@@ -44,17 +42,14 @@ class Features:
 
     def of(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Inside a task, in bounded portions: a length of run, the buckets of such runs, and how many each text has."""
+        checksums = RunChecksums()
         for words, repeated in Words.in_stretches(texts, NOT_ALPHANUMERIC, fold_case=True, overlap=self.max_words - 1):
-            checksums, room = _Checksums(words), remaining(words.counts)
-            # What stands before each word in the run that ends with it.
-            before = np.zeros(len(room), np.uint32)
-            for length in range(1, self.max_words + 1):
-                runs = checksums.after_words(before)
+            room = remaining(words.counts)
+            for length, runs in zip(range(1, self.max_words + 1), checksums.of(words)):
                 whole = np.flatnonzero(room >= length) + length - 1
                 new = whole[whole.searchsorted(repeated) :]
                 per_text = np.diff(new.searchsorted(np.cumsum(words.counts)), prepend=0)
                 yield length, runs[new] % np.uint32(self.buckets), per_text
-                before = np.roll(checksums.after_space(runs), 1)
 
 
 @dataclass(frozen=True)
@@ -151,32 +146,3 @@ def _gumbel_noise(seed: int) -> Column:
     digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 2.0**32
     return F.floor(-SCALE * F.ln(-F.ln(uniform)))
-
-
-class _Checksums:
-    """Carries one CRC-32 per word onwards, as ``zlib.crc32`` does with its second argument."""
-
-    def __init__(self, words: Words) -> None:
-        self.words, lengths = words, words.ends - words.starts
-        self.table = np.array([zlib.crc32(bytes([byte])) ^ zlib.crc32(b"\0") for byte in range(256)], np.uint32)
-        self.long = np.flatnonzero(lengths > SHORT_WORD_BYTES)
-        lengths[self.long] = 0
-        # In order of length, the words that still have a byte at some place are the last so many.
-        self.order = np.argsort(lengths.astype(np.uint8), kind="stable")
-        starts, finished = words.starts[self.order], np.cumsum(np.bincount(lengths))
-        self.bytes_by_place = [words.data[starts[first:] + place] for place, first in enumerate(finished[:-1])]
-
-    def after_words(self, before: np.ndarray) -> np.ndarray:
-        state, after, words = ~before[self.order], np.empty_like(before), self.words
-        for column in self.bytes_by_place:
-            state[-len(column) :] = self._step(state[-len(column) :], column)
-        after[self.order] = ~state
-        for word in self.long:
-            after[word] = zlib.crc32(words.data[words.starts[word] : words.ends[word]], before[word])
-        return after
-
-    def after_space(self, before: np.ndarray) -> np.ndarray:
-        return ~self._step(~before, np.uint8(ord(" ")))
-
-    def _step(self, state: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        return self.table.take(state.astype(np.uint8) ^ byte) ^ state >> 8
