@@ -5,18 +5,19 @@ the target (Xie, Santurkar, Ma and Liang, "Data Selection for Language Models vi
 model is one small array, in which tasks look up all n-grams of their texts. Adding Gumbel noise turns a draw without
 replacement into taking the highest scores. Their cutoff is found by selection, so only the winners are sorted.
 
-The texts are read twice, to count and to weigh, and are never shuffled.
+The texts are read twice, to count and to weigh, and are never shuffled. Counts add up, so a saved model follows a
+growing corpus, or turns to a new target, without counting the corpus again.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonebridge.llm.run_checksums import RunChecksums
@@ -25,6 +26,7 @@ from tonebridge.llm.words import NOT_ALPHANUMERIC, Words, by_slices, in_slices,
 from tonebridge.plans.ordering import with_position
 from tonebridge.plans.sizing import broadcast_if_small
 from tonebridge.plans.workspace import materialize
+from tonebridge.sources.commits import CommitLog
 
 # Logarithms are kept as whole thousandths, so that sums do not depend on their order.
 SCALE = 1_000
@@ -82,16 +84,56 @@ def bucket_counts(documents: DataFrame, features: Features) -> np.ndarray:
     return counts
 
 
-def bucket_gains(documents: DataFrame, target: DataFrame, features: Features) -> np.ndarray:
-    """For each bucket, the logarithm of how much likelier it is in ``target``, with add-one smoothing."""
-    raw, wanted = (bucket_counts(corpus, features) + 1 for corpus in (documents, target))
-    ratios = wanted * float(raw.sum()) / (raw * float(wanted.sum()))
-    return np.array([math.floor(SCALE * math.log(ratio)) for ratio in ratios], np.int64)
+@dataclass(frozen=True, eq=False)
+class ImportanceModel:
+    """The ``bucket_counts`` of a corpus and of its target. All likelihoods are taken with add-one smoothing."""
 
+    features: Features
+    corpus: np.ndarray
+    target: np.ndarray
 
-def importance_weights(documents: DataFrame, target: DataFrame, features: Features = Features()) -> DataFrame:
+    @classmethod
+    def fit(cls, documents: DataFrame, target: DataFrame, features: Features = Features()) -> ImportanceModel:
+        return cls(features, bucket_counts(documents, features), bucket_counts(target, features))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ImportanceModel:
+        """The model that was last saved whole at ``path``."""
+        if not (saved := CommitLog(spark, path).latest()):
+            raise FileNotFoundError(f"there is no importance model at {path}")
+        return cls(Features(**saved["features"]), np.array(saved["corpus"]), np.array(saved["target"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        versions, counts = CommitLog(spark, path), {"corpus": self.corpus.tolist(), "target": self.target.tolist()}
+        versions.commit(versions.count(), {"features": asdict(self.features)} | counts)
+
+    def with_documents(self, added: DataFrame) -> ImportanceModel:
+        """Exactly the model of the corpus and the ``added`` documents together. Only those are read."""
+        return replace(self, corpus=self.corpus + bucket_counts(added, self.features))
+
+    def with_target(self, target: DataFrame) -> ImportanceModel:
+        """The model of the same corpus for another target."""
+        return replace(self, target=bucket_counts(target, self.features))
+
+    def gains(self) -> np.ndarray:
+        """For each bucket, the logarithm of how much likelier it is in the target."""
+        raw, wanted = self.corpus + 1, self.target + 1
+        ratios = wanted * float(raw.sum()) / (raw * float(wanted.sum()))
+        return np.array([math.floor(SCALE * math.log(ratio)) for ratio in ratios], np.int64)
+
+    def kl_reduction(self, drawn: DataFrame) -> float:
+        """By how many nats the target diverges less from the ``drawn`` documents than from the whole corpus.
+
+        It tells whether a draw is worth training on before any training. Documents taken at random give about 0.
+        """
+        smoothed = (counts + 1 for counts in (self.target, bucket_counts(drawn, self.features), self.corpus))
+        wanted, chosen, raw = (counts / counts.sum() for counts in smoothed)
+        return float(wanted @ np.log(chosen / raw))
+
+
+def importance_weights(documents: DataFrame, model: ImportanceModel) -> DataFrame:
     """``doc_id, n_words, n_features, weight``: the mean gain of each row's features, rounded down; 0 without any."""
-    gains = documents.sparkSession.sparkContext.broadcast(bucket_gains(documents, target, features))
+    gains, features = documents.sparkSession.sparkContext.broadcast(model.gains()), model.features
 
     def weigh(texts: pa.Array) -> pa.Array:
         total, counts = np.zeros(len(texts), np.int64), np.zeros((features.max_words, len(texts)), np.int64)
@@ -116,8 +158,12 @@ def importance_ranks(
     Repeated rows each count and each get a rank of their own, so the cutoff may fall between them. With an empty
     target, all buckets are equally likely there; without documents there are no rows. Other columns are ignored.
     """
-    score = F.col("weight") + _gumbel_noise(draw.seed)
-    scored = importance_weights(documents, target, features).withColumn("score", score)
+    return rank_weights(importance_weights(documents, ImportanceModel.fit(documents, target, features)), draw)
+
+
+def rank_weights(weights: DataFrame, draw: Draw = Draw()) -> DataFrame:
+    """``importance_ranks`` from ``importance_weights``. Once those are stored, a further draw reads no text."""
+    scored = weights.withColumn("score", F.col("weight") + _gumbel_noise(draw.seed))
     order = {
         "_shortfall": -F.col("score"),
         "_id": F.coalesce("doc_id", F.lit((1 << 63) - 1)),
