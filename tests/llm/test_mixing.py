@@ -15,8 +15,10 @@ from tonebridge.llm.mixing import (
     document_sizes,
     interleave,
     mix,
+    mix_report,
     mixed_amounts,
     source_targets,
+    weights_by_size,
     weights_in_turn,
 )
 from tonebridge.plans.literals import literal_table
@@ -116,3 +118,20 @@ def test_sources_without_weight_get_nothing_even_if_the_budget_is_not_met(spark)
     given = [("a", 1.0), ("a", 2.0), ("b", 0.0), ("c", None), ("d", float("nan")), ("absent", 9.0)]
     targets = source_targets(sized, literal_table(spark, given, "source string, weight double"), Recipe(max_epochs=2.5))
     assert dict(rows_of(targets.select("source", "target"))) == {"a": 25.0} | dict.fromkeys("bcde", 0.0)
+
+
+def test_a_mix_by_token_counts_with_flattened_weights_and_its_report(spark):
+    sizes = [("large", 10)] * 81 + [(None, 10)] * 16 + [("tiny", 10), ("void", None), ("void", -4)]
+    frame = literal_table(spark, [(n, *row) for n, row in enumerate(sizes)], "doc_id long, source string, size int")
+    recipe = Recipe(size_column="size")
+    sized = document_sizes(frame, recipe)
+    weights = weights_by_size(sized, 0.5)
+    # The weights stand as 9 to 4 to 1. The tiny source stops at 30, and the others share the remaining 950.
+    expected = [
+        ("large", 810, 950 * 9 / 13, 660, 66 / 81, 81, 15),
+        (None, 160, 950 * 4 / 13, 290, 29 / 16, 16, 0),
+        ("tiny", 10, 30.0, 30, 3.0, 1, 0),
+        ("void", 0, 0.0, 0, None, 2, 2),
+    ]
+    assert_same_rows(mix_report(mixed_amounts(sized, weights, recipe)), expected)
+    assert_same_rows(mix(frame, weights, recipe).groupBy("source").count(), [("large", 66), (None, 29), ("tiny", 3)])

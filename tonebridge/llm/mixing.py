@@ -25,20 +25,36 @@ LOT_BITS = 62
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix has ``budget`` times the words of the corpus, and no source more than ``max_epochs`` times its own."""
+    """The mix has ``budget`` times the words of the corpus, and no source more than ``max_epochs`` times its own.
+
+    To mix by another measure than words, such as tokens, name the ``size_column`` that holds it as a whole number.
+    """
 
     budget: float = 1.0
     max_epochs: float = 3.0
     seed: int = 0
+    size_column: str | None = None
 
     def __post_init__(self) -> None:
         if not (self.budget >= 0 and self.max_epochs >= 0):
             raise ValueError("the budget and the epochs must not be negative")
 
 
-def document_sizes(documents: DataFrame) -> DataFrame:
-    """``doc_id, source, size``, stored. The size counts the words between ASCII white space; a null text has none."""
-    return materialize(documents.select("doc_id", "source", _size().alias("size")))
+def document_sizes(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """``doc_id, source, size``, stored. The size counts the words between ASCII white space; a null text has none.
+
+    If the recipe names a size column, no text is read, and a size that is null or negative counts as 0.
+    """
+    return materialize(documents.select("doc_id", "source", _size(recipe).alias("size")))
+
+
+def weights_by_size(sized: DataFrame, exponent: float) -> DataFrame:
+    """``source, weight``: each source's size to a power. 1 keeps the proportions, and 0 weighs all sources alike.
+
+    Values in between lift small languages or domains. A source without any words gets no row.
+    """
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("size")).where(F.col("size") > 0)
+    return sizes.select("source", F.pow("size", float(exponent)).alias("weight"))
 
 
 def weights_in_turn(sized: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -112,6 +128,19 @@ def mixed_amounts(sized: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", _copies(recipe).alias("copies"))
 
 
+def mix_report(amounts: DataFrame) -> DataFrame:
+    """Per source of ``mixed_amounts``: its size, target and words taken, the ``epochs`` that makes, and its documents.
+
+    ``n_left_out`` counts the documents that the mix never takes. The epochs of a source without words are null.
+    """
+    return amounts.groupBy("source", "source_size", "target").agg(
+        F.sum("taken").alias("taken"),
+        F.try_divide(F.sum("taken"), "source_size").alias("epochs"),
+        F.count("*").alias("n_documents"),
+        F.count_if(F.col("copies") == 0).alias("n_left_out"),
+    )
+
+
 def mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix itself: each row of ``documents`` as often as ``mixed_amounts`` says, with whole texts of any length.
 
@@ -136,14 +165,15 @@ def interleave(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe
 
 
 def _repeated(documents: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    plan = broadcast_if_small(mixing_plan(document_sizes(documents), weights, recipe))
-    rows = documents.select("doc_id", "source", _size().alias("size"), F.struct("*").alias("row"))
+    plan = broadcast_if_small(mixing_plan(document_sizes(documents, recipe), weights, recipe))
+    rows = documents.select("doc_id", "source", _size(recipe).alias("size"), F.struct("*").alias("row"))
     epochs = F.posexplode(F.array_repeat(F.lit(0), _copies(recipe).cast("int"))).alias("epoch", "unused")
     return _with_source(rows, plan).select("*", epochs)
 
 
-def _size() -> Column:
-    return F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
+def _size(recipe: Recipe) -> Column:
+    size = F.col(recipe.size_column) if recipe.size_column else F.regexp_count("text", F.lit(r"\S+"))
+    return F.greatest(size.cast("long"), F.lit(0))
 
 
 def _lot(recipe: Recipe, *salt: str) -> Column:
