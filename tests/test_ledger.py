@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from tests.test_file_scans import write_tree
 from tonebridge import cli
 from tonebridge.plans.literals import literal_table
 from tonebridge.streaming import ledger
+from tonebridge.streaming.landing import read_quarantine, read_records, start_landing_intake
 from tonebridge.streaming.ledger import LEDGER, Ledger
 
 
@@ -73,3 +75,24 @@ def test_an_audit_finds_what_the_tables_lack(spark, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/audit/findings").select("path", "finding"), expected.items())
     counts = dict.fromkeys(ledger.FINDINGS, 1) | {"waiting": 2}
     assert json.loads(capsys.readouterr().out) == {"complete": False, "files": counts}
+
+
+def test_a_changed_file_replaces_its_records_in_one_commit(spark, tmp_path, monkeypatch):
+    def deliver(files, **options):
+        folder = write_tree(tmp_path / "in", {f"glossary_tsv/{name}": content for name, content in files.items()})
+        start_landing_intake(spark, folder, output, f"{tmp_path}/state", **options).awaitTermination()
+
+    def glosses():
+        return sorted(row.en1 for row in read_records(spark, output, "glossary_tsv").collect())
+
+    output = f"{tmp_path}/out"
+    deliver({"kept": b"a\tkept\n", "mended": b"b\told\nc\tone\ttoo many\n", "spoilt.gz": gzip.compress(b"d\tspoilt\n")})
+    with monkeypatch.context() as stopped, pytest.raises(Exception, match="Input/output error"):
+        stopped.setattr(Ledger, "commit", lambda *given: io_error(given))
+        deliver({"mended": b"b\tnew\nc\tone\n", "spoilt.gz": b"no gzip"}, reload_changed=True)
+    assert glosses() == ["kept", "old", "spoilt"]
+
+    deliver({}, reload_changed=True)
+    assert glosses() == ["kept", "new", "one"] and read_quarantine(spark, output).isEmpty()
+    latest = Ledger(spark, output).latest().select("status", "n_records", "batch")
+    assert_same_rows(latest, [("loaded", 1, 0), ("loaded", 2, 1), ("rejected", 0, 1)])

@@ -18,8 +18,8 @@ log = logging.getLogger(__name__)
 def audit_landing(spark: SparkSession, landing: str, loaded: str, output: str) -> JobResult:
     """Hold a watched folder against the ledger in ``loaded``, and write a finding per file to ``output/findings``.
 
-    A stream never reads a loaded file again, so this is how to learn that a sender has appended to one or rewritten
-    it. The report counts the files per finding. It is ``complete`` if none is waiting, rejected or changed.
+    By default a stream never reads a loaded file again, so this is how to learn that a sender has changed one.
+    The report counts the files per finding. It is ``complete`` if none is waiting, rejected or changed.
     """
     findings = write_table(reconcile_folder(spark, landing, loaded), f"{output}/findings")
     counts = dict.fromkeys(FINDINGS, 0) | dict(findings.groupBy("finding").count().collect())

@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tonebridge.plans.sizing import cores
+from tonebridge.plans.sizing import broadcast_if_small, cores
+from tonebridge.plans.workspace import materialize
 from tonebridge.sources.files import exists, qualified_path, scratch_folder
 from tonebridge.sources.listing import FILE_COLUMNS, list_files
 from tonebridge.sources.tables import write_table
 from tonebridge.streaming.ledger import Ledger
-from tonebridge.streaming.runtime import BATCH_BYTES_PER_CORE, append_batch, read_appended, start
+from tonebridge.streaming.runtime import BATCH_BYTES_PER_CORE, append_batch, read_appended, read_batches, start
 
 POLL_SECONDS = 30
 
@@ -63,11 +64,13 @@ def watch_folder(
     load: Callable[[FileBatch], DataFrame],
     follow: bool = False,
     poll_seconds: int = POLL_SECONDS,
+    reload_changed: bool = False,
 ) -> StreamingQuery:
     """Pass every file at any depth, however old, to ``load``, which appends to its tables and returns their ledger.
 
-    A loaded file is never read again. A rejected one is tried again once it has been replaced. Files must appear
-    whole: write them elsewhere, in a ``_temporary`` folder or with the suffix ``._COPYING_``, and then rename them.
+    A rejected file is tried again once it has been replaced. A loaded one is read again only with ``reload_changed``,
+    if its size or date changes; ``read_current`` then leaves its earlier rows out. Files must appear whole: write them
+    elsewhere, in a ``_temporary`` folder or with the suffix ``._COPYING_``, and then rename them.
     """
     root, ledger = qualified_path(spark, folder), Ledger(spark, output)
 
@@ -78,7 +81,7 @@ def watch_folder(
 
     def sweep(_tick: DataFrame, _number: int) -> None:
         with scratch_folder(spark, "sweep") as scratch:
-            unsettled = ledger.unsettled(_with_path(list_files(spark, root), root))
+            unsettled = ledger.unsettled(_with_path(list_files(spark, root), root), reload_changed)
             new = write_table(unsettled.select(*FILE_COLUMNS), f"{scratch}/files")
             count, size = new.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
             batches = min(count, max(1, math.ceil(size / (BATCH_BYTES_PER_CORE * cores(spark)))))
@@ -95,6 +98,19 @@ def read_committed(spark: SparkSession, output: str, table: str, schema: str) ->
     return read_appended(spark, f"{output}/{table}", schema, before=Ledger(spark, output).batches())
 
 
+def read_current(spark: SparkSession, output: str, table: str, schema: str) -> DataFrame:
+    """Like ``read_committed``, for a table with a ``path``, but only the rows from the last attempt at each file.
+
+    One commit thus swaps a file's old rows for its new ones in all tables, and no stored batch is ever rewritten.
+    """
+    ledger = Ledger(spark, output)
+    batches = ledger.batches()
+    rows = read_batches(spark, f"{output}/{table}", schema, batches)
+    reloaded = broadcast_if_small(materialize(ledger.reloaded(batches)))
+    outdated = (rows["path"] == reloaded["path"]) & (rows["batch_id"] < reloaded["last_batch"])
+    return rows.join(reloaded, outdated, "left_anti").drop("batch_id")
+
+
 def read_ledger(spark: SparkSession, output: str) -> DataFrame:
     """One row per file, from the last attempt at it. The rejected ones are the dead letters."""
     return Ledger(spark, output).latest()

@@ -20,7 +20,7 @@ from tonebridge.sources.intake import Intake, take_in
 from tonebridge.sources.listing import FILE_COLUMNS
 from tonebridge.sources.scans import FileFormat
 from tonebridge.sources.tables import SCHEMAS, VECTORS
-from tonebridge.streaming.folder_watch import POLL_SECONDS, FileBatch, read_committed, watch_folder
+from tonebridge.streaming.folder_watch import POLL_SECONDS, FileBatch, read_current, watch_folder
 
 UNKNOWN_KIND = "it does not lie in a folder that is named after a kind of file"
 QUARANTINE = "path string, raw_text string"
@@ -61,6 +61,7 @@ def start_landing_intake(
     vector_limit: int | None = None,
     follow: bool = False,
     poll_seconds: int = POLL_SECONDS,
+    reload_changed: bool = False,
 ) -> StreamingQuery:
     """Append the records of each file under ``landing/<kind>``, with its path, to the table ``output/<kind>``.
 
@@ -68,18 +69,22 @@ def start_landing_intake(
     vectors_binary, of which ``vector_limit`` may take only the leading entries. Bad lines go to
     ``output/quarantine``. ``output/ledger`` has every file's counts, or the reason why it was rejected and added
     nothing. A fault of the storage is never such a reason: it fails the run, and a restart tries again.
+
+    With ``reload_changed``, a file that is corrected or appended to is loaded again. Its earlier rows stay in storage,
+    so read the tables with ``read_records`` and ``read_quarantine``, which show what the ledger last says of each file.
     """
-    return watch_folder(spark, landing, output, checkpoint, partial(_load, kinds(vector_limit)), follow, poll_seconds)
+    load = partial(_load, kinds(vector_limit))
+    return watch_folder(spark, landing, output, checkpoint, load, follow, poll_seconds, reload_changed)
 
 
 def read_records(spark: SparkSession, output: str, kind: str) -> DataFrame:
     """The records of one kind that have been loaded so far."""
-    return read_committed(spark, output, kind, f"path string, {kinds()[kind].columns}")
+    return read_current(spark, output, kind, f"path string, {kinds()[kind].columns}")
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The bad lines of the files that have been loaded so far."""
-    return read_committed(spark, output, "quarantine", QUARANTINE)
+    return read_current(spark, output, "quarantine", QUARANTINE)
 
 
 def _load(known: dict[str, Kind], batch: FileBatch) -> DataFrame:

@@ -64,12 +64,22 @@ class Ledger:
         last = F.max_by(F.struct(*attempts.drop("path").columns), "batch").alias("last")
         return attempts.groupBy("path").agg(last).select("path", "last.*")
 
-    def unsettled(self, files: DataFrame) -> DataFrame:
-        """Those ``files`` (``path, size, modified``) that are new, or have been replaced since they were rejected."""
-        known = self.attempts()
+    def unsettled(self, files: DataFrame, reload_changed: bool = False) -> DataFrame:
+        """Those ``files`` (``path, size, modified``) that are new, or have been replaced since they were rejected.
+
+        ``reload_changed`` adds those that have changed since they were loaded.
+        """
+        known = self.latest()
         unchanged = files["size"].eqNullSafe(known["size"]) & files["modified"].eqNullSafe(known["modified"])
-        settled = (files["path"] == known["path"]) & ((known["status"] != REJECTED) | unchanged)
-        return files.join(known, settled, "left_anti")
+        watched = known["status"].isin([REJECTED, LOADED] if reload_changed else [REJECTED])
+        return files.join(known, (files["path"] == known["path"]) & (~watched | unchanged), "left_anti")
+
+    def reloaded(self, before: int) -> DataFrame:
+        """``path, last_batch`` of the files that a batch ``before`` the given one has read again after a load."""
+        batch = F.col("batch")
+        first_load = F.min(F.when(F.col("status") == LOADED, batch)).alias("first_load")
+        spans = self.attempts().where(batch < before).groupBy("path").agg(first_load, F.max(batch).alias("last_batch"))
+        return spans.where(F.col("first_load") < F.col("last_batch")).drop("first_load")
 
     def reconcile(self, files: DataFrame) -> DataFrame:
         """``path, finding, reason, size, n_records`` for every file that the ledger or the listing ``files`` has.
@@ -77,7 +87,7 @@ class Ledger:
         The finding is the file's status if both agree. Otherwise it is one of these:
 
         - ``waiting``: the next sweep will try it.
-        - ``changed``: its size or date is not that with which it was loaded. What it holds now is in no table.
+        - ``changed``: its size or date is not that with which it was loaded. Its new content awaits a reload.
         - ``gone``: it was loaded, and has been removed since. Its records stay.
         - ``withdrawn``: it was rejected, and has been removed instead of being replaced.
         """

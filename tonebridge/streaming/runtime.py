@@ -62,10 +62,16 @@ def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
 
 def read_appended(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
     """All that ``append_batch`` has added to the table, or only the batches ``before`` a given one."""
+    return read_batches(spark, table, schema, before).drop("batch_id")
+
+
+def read_batches(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """Like ``read_appended``, with the ``batch_id`` of each row."""
+    schema = f"{schema}, batch_id bigint"
     if not exists(spark, table):
         return literal_table(spark, [], schema)
-    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(table)
-    return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
+    rows = spark.read.schema(schema).parquet(table)
+    return rows if before is None else rows.where(F.col("batch_id") < before)
 
 
 def upsert_with(table: SnapshotTable, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> BatchHandler:
