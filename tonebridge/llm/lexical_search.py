@@ -38,7 +38,7 @@ from tonebridge.plans.arrays import (
     sum_by_key,
     to_lists,
 )
-from tonebridge.plans.blocks import in_broadcast_blocks
+from tonebridge.plans.blocks import Block, in_broadcast_blocks
 from tonebridge.plans.sizing import fits_broadcast
 from tonebridge.plans.workspace import materialize
 
@@ -129,7 +129,7 @@ def rank_documents(items: DataFrame, documents: DataFrame, k: int, bm25: Bm25 =
         vocabulary = _whole_vocabulary(asked)
         return None if vocabulary is None else _Counted.of(documents, vocabulary)
 
-    def search(block: Broadcast) -> DataFrame:
+    def search(block: Block) -> DataFrame:
         shared = counted_for_all_items() if len(block.value) < n_items else None
         counted, vocabulary, statistics = shared or _Counted.of(documents, _vocabulary(block.value["text"]))
 

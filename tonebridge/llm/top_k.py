@@ -16,12 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonebridge.plans.arrays import ArrowColumn, contiguous, list_lengths
-from tonebridge.plans.blocks import in_broadcast_blocks
+from tonebridge.plans.blocks import Block, in_broadcast_blocks
 
 CANDIDATE_BLOCK = 4_096
 QUERIES_AT_ONCE = 128
@@ -47,7 +46,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """
     targets = _usable(candidates)
 
-    def search(block: Broadcast) -> DataFrame:
+    def search(block: Block) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             leaders = _Leaders(block.value, k)
             for batch in batches:
