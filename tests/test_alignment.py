@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import plain
@@ -12,6 +13,7 @@ from tonebridge.models.affine import fit_affine
 from tonebridge.operators import approximate_neighbours, cones, neighbours
 from tonebridge.operators.alignment import refine_alignment
 from tonebridge.operators.cones import Cones
+from tonebridge.plans.arrays import from_matrix
 from tonebridge.plans.blocks import BLOCK_SETTING
 from tonebridge.plans.literals import literal_table
 from tonebridge.queries import alignments, translations
@@ -71,6 +73,20 @@ def test_exact_search_over_many_blocks_agrees_with_brute_force(spark, monkeypatc
     assert_same_rows(found.drop("tgt_id"), expected)
 
 
+def arrow_words(vectors):
+    ids = pa.array(np.arange(len(vectors)))
+    return pa.table({"word_id": ids, "word": ids.cast(pa.string()), "vector": from_matrix(vectors)})
+
+
+def test_a_task_passes_on_about_k_contenders_however_many_batches_it_reads():
+    queries, targets = np.split(np.random.default_rng(4).normal(size=(8_050, 16)), [50])
+    batches = arrow_words(targets).to_batches(200)
+    found = pa.concat_tables(neighbours._search_blocks(arrow_words(queries), batches, 10, None, False))
+    best = np.argsort(searchable(queries).units @ searchable(targets).units.T)[:, -10:]
+    pairs = set(zip(found["src_word"].to_pylist(), found["tgt_id"].to_pylist()))
+    assert pairs >= {(str(q), t) for q in range(50) for t in best[q]} and len(found) <= 50 * 11
+
+
 def clustered(count, seed):
     """Unit vectors around 20 directions, with an outlier now and then, and the number of each one's direction."""
     random, directions = np.random.default_rng(seed), np.random.default_rng(0).normal(size=(20, 24))
