@@ -6,9 +6,15 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from tonebridge.operators import approximate_neighbours
+from tests.support import plain
+from tests.support.awkward_tables import random_tensors
+from tonebridge.models import affine
+from tonebridge.models.networks import Network
+from tonebridge.operators import approximate_neighbours, neighbours, scoring
 from tonebridge.operators.cells import Cells
+from tonebridge.plans.arrays import from_matrix
 
 
 def with_peak(work):
@@ -29,3 +35,23 @@ def test_approximate_search_never_decodes_a_whole_block():
     found, peak = with_peak(lambda: approximate_neighbours._search_cells(queries, filed, cells))
     nearest = (points.astype(float) @ points[:120].T).argmax(axis=1)
     assert pa.Table.from_batches(found)["tgt_id"].to_pylist() == nearest.tolist() and peak < points.nbytes / 2
+
+
+def test_a_block_of_queries_is_mapped_without_further_copies_of_it():
+    ids, vectors = np.arange(20_000)[::-1], np.random.default_rng(1).standard_normal((20_000, 100), np.float32)
+    vectors[::10] = 0
+    words = pa.table({"word_id": ids, "vector": from_matrix(vectors)})
+    block, peak = with_peak(lambda: neighbours._Block(words, affine.AffineMap.identity(100)))
+    filled = vectors[vectors.any(axis=1)][::-1]
+    assert block.words["word_id"].to_pylist() == sorted(ids[vectors.any(axis=1)])
+    assert np.allclose(block.units, filled / np.linalg.norm(filled, axis=1, keepdims=True))
+    assert peak < 3.5 * vectors.nbytes
+
+
+def test_scoring_projects_a_bounded_number_of_words_at_a_time():
+    random = np.random.default_rng(2)
+    tensors, vectors = random_tensors(Network(4, 32), random), random.normal(size=(50_001, 4))
+    sequences, table = np.arange(50_000).reshape(-1, 10), (pa.array(np.arange(50_000)), vectors)
+    scores, peak = with_peak(lambda: next(scoring._score_batch(from_matrix(sequences), table, tensors)))
+    expected = [plain.logit(tensors, list(vectors[sequence])) for sequence in sequences[::100]]
+    assert scores.field("logit").to_pylist()[::100] == pytest.approx(expected, abs=1e-9) and peak < 25e6
