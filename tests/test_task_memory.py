@@ -14,7 +14,7 @@ from tonebridge.models import affine
 from tonebridge.models.networks import Network
 from tonebridge.operators import approximate_neighbours, neighbours, scoring
 from tonebridge.operators.cells import Cells
-from tonebridge.plans.arrays import from_matrix
+from tonebridge.plans.arrays import from_matrix, to_matrix
 
 
 def with_peak(work):
@@ -55,3 +55,10 @@ def test_scoring_projects_a_bounded_number_of_words_at_a_time():
     scores, peak = with_peak(lambda: next(scoring._score_batch(from_matrix(sequences), table, tensors)))
     expected = [plain.logit(tensors, list(vectors[sequence])) for sequence in sequences[::100]]
     assert scores.field("logit").to_pylist()[::100] == pytest.approx(expected, abs=1e-9) and peak < 25e6
+
+
+def test_a_map_is_fitted_without_copying_a_whole_batch():
+    sources = np.random.default_rng(3).standard_normal((40_000, 20), np.float32)
+    batch = pa.record_batch({"src_vector": from_matrix(sources), "tgt_vector": from_matrix(2 * sources)})
+    factor, peak = with_peak(lambda: to_matrix(next(affine._factor_pairs([batch], 20, 20))["equation"]))
+    assert np.allclose(np.linalg.solve(factor[:, :21], factor[:, 21:]), 2 * np.eye(21, 20)) and peak < batch.nbytes
