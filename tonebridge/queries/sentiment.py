@@ -97,7 +97,8 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each combination of label, cross-lingual prediction and Chinese-only prediction occurs."""
     data = Dataset(spark, data_dir)
     transferred = _by_characters(data).select("content", "label", F.col("prediction").alias("crosslingual"))
-    both = _native_scorer(data).score(transferred, "content").withColumnRenamed("prediction", "native")
+    # Chained in one task, the two classifiers would each keep Python workers and their tables alive at once.
+    both = _native_scorer(data).score(materialize(transferred), "content").withColumnRenamed("prediction", "native")
     return metrics.agreement(both, ["label", "crosslingual", "native"])
 
 
