@@ -36,8 +36,9 @@ def candidate_translations(source: DataFrame, target: DataFrame, mapping: Affine
 
 def borrow_vectors(translations: DataFrame, target: DataFrame) -> DataFrame:
     """word, tgt_word and vector: each source word with its translation's own vector, null if there is none."""
-    vectors = target.select(F.col("word").alias("tgt_word"), "vector")
-    borrowed = lookup_join(translations.select(*PAIR), vectors, "tgt_word", salt_by="src_word")
+    pairs, vectors = materialize(translations.select(*PAIR)), target.select(F.col("word").alias("tgt_word"), "vector")
+    lent = materialize(keep_listed(vectors, pairs.select("tgt_word"), "tgt_word"))
+    borrowed = lookup_join(pairs, lent, "tgt_word", salt_by="src_word")
     return materialize(borrowed.select(F.col("src_word").alias("word"), "tgt_word", "vector"))
 
 
