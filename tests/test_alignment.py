@@ -109,6 +109,21 @@ def test_cones_rule_out_most_targets_but_never_a_nearest_one(k):
     assert reached.max() == 1 and reached.mean() < 0.15
 
 
+def test_cones_that_save_nothing_are_tried_ever_less_often_but_not_given_up():
+    (queries, cells), (targets, _) = clustered(2_000, 1), clustered(300, 2)
+    cones_of_cells, tried, pairs = Cones(queries, cells), set(), []
+
+    def floor_after(rows, _columns):
+        tried.add(len(pairs))
+        return np.full(len(rows), -1.0 if len(pairs) < 10 else 0.9)
+
+    for _ in range(19):
+        in_reach = cones_of_cells.in_reach(targets.astype(np.float32), floor_after, 1, 1e-5)
+        pairs.append(sum(len(rows) * len(columns) for rows, columns in in_reach))
+    assert tried == {0, 1, 2, 4, 8, 16, 17, 18}
+    assert pairs[:16] == [600_000] * 16 and max(pairs[16:]) < 100_000
+
+
 def test_pruned_search_of_clustered_vectors_agrees_with_brute_force(spark, setting, nothing_fits_broadcast):
     setting(BLOCK_SETTING, "1000000")
     (queries, _), (targets, _) = clustered(8_000, 1), clustered(4_000, 2)
