@@ -6,6 +6,7 @@ import tracemalloc
 
 import numpy as np
 
+from tonebridge.plans.arrays import sum_by_key
 from tonebridge.training import shard_trainer
 
 
@@ -17,6 +18,14 @@ def with_peak_bytes(function, *arguments):
         tracemalloc.stop()
 
 
+def test_the_rows_of_a_frequent_key_are_summed_in_order_without_a_whole_copy():
+    random = np.random.default_rng(0)
+    keys, rows = random.integers(-200, 50, 20_000).clip(0), random.standard_normal((20_000, 64), np.float32)
+    expected = [sum(rows[keys == key]) for key in np.unique(keys)]
+    (_, sums), peak = with_peak_bytes(sum_by_key, keys, rows)
+    assert np.array_equal(sums, expected) and peak < rows.nbytes / 4
+
+
 def test_adam_updates_a_large_table_without_whole_copies():
     gradients = np.random.default_rng(2).standard_normal((5_000, 300), np.float32)
     value, mean, square = state = np.hsplit(np.zeros((5_000, 900), np.float32), 3)
