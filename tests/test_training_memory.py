@@ -6,6 +6,8 @@ import tracemalloc
 
 import numpy as np
 
+from tests.support.awkward_tables import random_tensors
+from tonebridge.models.networks import Network, loss_and_gradients
 from tonebridge.plans.arrays import sum_by_key
 from tonebridge.training import shard_trainer
 
@@ -32,3 +34,15 @@ def test_adam_updates_a_large_table_without_whole_copies():
     _, peak = with_peak_bytes(shard_trainer._adam, state, gradients, 0.01, 1)
     assert np.allclose(mean, 0.1 * gradients) and np.allclose(square, 0.001 * gradients**2)
     assert np.allclose(value, -0.01 * gradients / (abs(gradients) + 1e-8)) and peak < gradients.nbytes / 4
+
+
+def bilstm_values_per_token_and_unit(n_words):
+    random, tokens = np.random.default_rng(3), np.arange(10_000) % n_words
+    tensors, vectors = random_tensors(Network(3, 32), random), random.normal(size=(n_words, 3))
+    _, peak = with_peak_bytes(loss_and_gradients, tensors, vectors, tokens, np.full(100, 100), np.arange(100) % 2)
+    return peak / (8 * 10_000 * 32)
+
+
+def test_a_bilstm_joins_its_two_directions_only_at_their_last_steps():
+    # Each direction keeps four gates, two cell values and two states.
+    assert bilstm_values_per_token_and_unit(101) < 2 * 8 + 2
