@@ -7,6 +7,7 @@ import tracemalloc
 import numpy as np
 
 from tests.support.awkward_tables import random_tensors
+from tonebridge.models import lstm
 from tonebridge.models.networks import Network, loss_and_gradients
 from tonebridge.plans.arrays import sum_by_key
 from tonebridge.training import shard_trainer
@@ -28,6 +29,14 @@ def test_the_rows_of_a_frequent_key_are_summed_in_order_without_a_whole_copy():
     assert np.array_equal(sums, expected) and peak < rows.nbytes / 4
 
 
+def test_a_layer_that_reads_each_input_once_does_not_copy_its_gradient():
+    random, packing = np.random.default_rng(1), lstm.Packing(np.full(100, 50))
+    projected = random.normal(size=(5_000, 64))
+    states, backpropagate = lstm.unroll(random.normal(size=(64, 16)), projected, np.arange(5_000), packing)
+    (gradient, _), peak = with_peak_bytes(backpropagate, np.ones_like(states))
+    assert gradient.shape == projected.shape and peak < projected.nbytes / 4
+
+
 def test_adam_updates_a_large_table_without_whole_copies():
     gradients = np.random.default_rng(2).standard_normal((5_000, 300), np.float32)
     value, mean, square = state = np.hsplit(np.zeros((5_000, 900), np.float32), 3)
