@@ -55,3 +55,8 @@ def bilstm_values_per_token_and_unit(n_words):
 def test_a_bilstm_joins_its_two_directions_only_at_their_last_steps():
     # Each direction keeps four gates, two cell values and two states.
     assert bilstm_values_per_token_and_unit(101) < 2 * 8 + 2
+
+
+def test_the_activations_of_a_direction_are_freed_once_its_gradient_is_known():
+    # With every word distinct, the gradient of one direction's inputs takes four more values.
+    assert bilstm_values_per_token_and_unit(10_000) < 2 * 8 + 4 + 2
